@@ -43,7 +43,7 @@ def _change_order() -> list[Column]:
 
 
 def _without_redeliveries(records: DataFrame, key: str) -> DataFrame:
-    return latest_per_key(records, [key, "change_ts", "attr_hash"], ARRIVAL_ORDER)
+    return latest_per_key(records, [key, "change_ts", "attr_hash"], ARRIVAL_ORDER, in_key_order=True)
 
 
 def scd2_history(

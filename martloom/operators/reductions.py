@@ -35,12 +35,12 @@ class LatestWins:
 
     def build(self, raw: DataFrame) -> DataFrame:
         rows = self.prepare(raw)
-        if self.cluster_by:
-            if hot := find_hot_keys(raw, self.cluster_by):
-                ordinary, crowded = hot.split(rows, self.cluster_by)
-                rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
-            rows = rows.repartition(self.cluster_by)
-        return latest_per_key(rows, self.keys, self.order_by)
+        if not self.cluster_by:
+            return latest_per_key(rows, self.keys, self.order_by)
+        if hot := find_hot_keys(raw, self.cluster_by):
+            ordinary, crowded = hot.split(rows, self.cluster_by)
+            rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
+        return latest_per_key(rows.repartition(self.cluster_by), self.keys, self.order_by, in_key_order=True)
 
     def revise(self, built: DataFrame, raw: DataFrame) -> DataFrame:
         return latest_per_key(built.unionByName(self.prepare(raw)), self.keys, self.order_by)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.operators.numbering import with_position
-from martloom.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from martloom.operators.skew import HotKeys, find_hot_keys, hot_key_rows, task_count
 
 
 def is_first() -> Column:
@@ -49,9 +49,10 @@ class SlicedSequences(KeySequences):
         size = max(2, hot_key_rows(rows.sparkSession) // 10)
         numbered = with_position(rows.orderBy(self.key, *self.order_by), "_position")
         visited = F.expr(f"explode(sequence((_position - 1) div {size}, (_position + 1) div {size}))")
-        window = Window.partitionBy(self.key, "_slice").orderBy("_position")
+        window = Window.partitionBy("_slice", self.key).orderBy("_position")
         return (
             numbered.withColumn("_slice", visited)
+            .repartition(task_count(rows.sparkSession), "_slice")
             .withColumns({name: column.over(window) for name, column in columns.items()})
             .where(f"_slice = _position div {size}")
             .drop("_slice", "_position")

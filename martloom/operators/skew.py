@@ -8,7 +8,6 @@ import math
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +25,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to occupy the cluster."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a scan, and huge where it cannot tell."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -39,30 +43,35 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key column, null included, and how many pieces each should be cut into."""
+    """The hot values of a key column, and how many pieces each should be cut into.
 
-    pieces: Mapping[Any, int] = field(default_factory=dict)
+    Values are known by their ``xxhash64``, which covers null and every type alike and keeps
+    personal ids out of query plans. A collision merely splits an ordinary key as well.
+    """
+
+    pieces: Mapping[int, int] = field(default_factory=dict)
+    key_type: str = "string"
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
     def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(Counter(self.pieces) | Counter(other.pieces))
+        return HotKeys(Counter(self.pieces) | Counter(other.pieces), (self or other).key_type)
+
+    def _hashed(self, key: str) -> str:
+        return f"xxhash64(try_cast(`{key}` as {self.key_type}))"
 
-    def _named(self) -> dict[Any, int]:
-        return {value: count for value, count in self.pieces.items() if value is not None}
+    def _is_listed(self, key: str) -> str:
+        return f"{self._hashed(key)} in ({', '.join(f'{value}L' for value in self.pieces)})"
 
     def holds(self, key: str) -> Column:
         """Whether a row's key is hot; never null."""
-        return F.when(F.isnull(key), None in self.pieces).otherwise(F.col(key).isin(list(self._named())))
+        return F.expr(self._is_listed(key))
 
     def pieces_of(self, key: str) -> Column:
         """The number of pieces for a row's key; 1 for an ordinary key."""
-        pieces = F.when(F.isnull(key), self.pieces.get(None, 1))
-        if named := self._named():
-            by_value = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-            pieces = pieces.when(F.col(key).isin(list(named)), by_value[F.col(key)])
-        return pieces.otherwise(1)
+        by_value = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
+        return F.expr(f"if({self._is_listed(key)}, map({by_value})[{self._hashed(key)}], 1)")
 
     def split(self, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
@@ -85,7 +94,8 @@ def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
     if estimated_bytes(df) < threshold * _BYTES_PER_ROW:
         return NO_HOT_KEYS
     sightings = min(threshold, _SIGHTINGS_OF_A_HOT_KEY)
-    counts = df.select(key).sample(sightings / threshold, seed=0).groupBy(key).agg(F.count("*").alias("_seen"))
-    frequent = counts.where(F.col("_seen") >= sightings).orderBy(F.desc("_seen")).take(_MOST_HOT_KEYS)
-    most_pieces = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return HotKeys({value: min(most_pieces, math.ceil(4 * seen / sightings)) for value, seen in frequent})
+    counts = df.select(key).sample(sightings / threshold, seed=0).groupBy(F.xxhash64(key)).count()
+    frequent = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    most_pieces = 4 * task_count(spark)
+    pieces = {value: min(most_pieces, math.ceil(4 * seen / sightings)) for value, seen in frequent}
+    return HotKeys(pieces, dict(df.dtypes)[key])

@@ -57,6 +57,25 @@ class Domain:
             side_by_side(spark, domain.raw, cls.feeds)
         return domain
 
+    @classmethod
+    def from_store(cls, version: Version, folder: str, as_of: date = AS_OF) -> Self:
+        """The domain over the raw tables that loads keep in ``version``, and the others in ``folder``."""
+        spark = version.store.spark
+
+        def read_table(table: str) -> DataFrame:
+            if table in version:
+                return version.read(table).drop("line_id")
+            return read_raw(spark, folder, table, verify=True)
+
+        return cls(spark, read_table, as_of)
+
+    @classmethod
+    def published(cls, version: Version, folder: str) -> Self:
+        """The domain as readers see it: its reports read the marts of one published refresh."""
+        if "as_of" not in version.notes:
+            raise LookupError(f"No marts are published under {version.store.root}")
+        return cls.from_store(version, folder, date.fromisoformat(version.notes["as_of"])).use_stored(version)
+
     @classmethod
     def from_staged(cls, spark: SparkSession, staged: Mapping[str, DataFrame], as_of: date = AS_OF) -> Self:
         """The domain over feeds that are reduced already, as merges keep them."""

@@ -23,7 +23,7 @@ from martloom.plans.workforce.columns import DIMENSION_KEYS
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.staging import EMPLOYEES, history_view, with_text_bounds
 from martloom.session import side_by_side
-from martloom.sources.landing import QUARANTINE, check_lines, load_lines, rejected_lines
+from martloom.sources.landing import LINES, QUARANTINE, check_lines, load_deliveries, rejected_lines
 from martloom.sources.merge import merge_into
 from martloom.sources.raw import append_identified, import_raw, read_raw
 from martloom.sources.scratch import new_folder
@@ -97,21 +97,15 @@ def general_domain_refresh(spark: SparkSession, data_dir: str, output_root: str
 
 def landing_validation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Check all delivered lines without loading any, and quarantine those that would be rejected."""
-    rejected = rejected_lines(check_lines(read_raw(spark, data_dir, "landing_lines"))).dropDuplicates(["line_id"])
+    rejected = rejected_lines(check_lines(read_raw(spark, data_dir, LINES))).dropDuplicates(["line_id"])
     quarantine = Store(spark, output_root or new_folder(spark, "validation")).save(QUARANTINE, rejected)
     return quarantine.drop("line_text", "received_at")
 
 
-def _load_into(version: Version, data_dir: str, table: str) -> None:
-    lines = read_raw(version.store.spark, data_dir, "landing_lines", verify=True)
-    load_lines(version, lines.where(F.col("target_table") == table), [table])
-
-
 def _load(spark: SparkSession, data_dir: str, table: str, output_root: str | None) -> DataFrame:
     """Load one table's lines into its stored copy, and return the rows that came from lines."""
     version = Store(spark, output_root or new_folder(spark, "load")).current()
-    import_raw(version, data_dir, [table])
-    _load_into(version, data_dir, table)
+    load_deliveries(version, data_dir, [table])
     version.publish()
     return version.read(table).where("line_id is not null").selectExpr("line_id", "* except (line_id)")
 
@@ -176,17 +170,17 @@ def finance_sandbox_trial(
     base = Store(spark, output_root or new_folder(spark, Finance.name))
     version = base.current()
     import_raw(version, data_dir, Finance.feeds)
-    store_marts(Finance(spark, version.read), version)
+    store_marts(Finance.from_store(version, data_dir), version)
     version.publish()
 
     trial = base.sandbox(sandbox)
     version = trial.current()
-    _load_into(version, data_dir, BUDGET_ITEMS)
-    store_marts(Finance(spark, version.read), version, keep=Finance.marts_without([BUDGET_ITEMS]))
+    load_deliveries(version, data_dir, [BUDGET_ITEMS])
+    store_marts(Finance.from_store(version, data_dir), version, keep=Finance.marts_without([BUDGET_ITEMS]))
     version.publish()
 
     def report(environment: str, published: Version) -> DataFrame:
-        finance = Finance(spark, published.read).use_stored(published)
+        finance = Finance.published(published, data_dir)
         return finance.budget_variance_by_division.select(F.lit(environment).alias("environment"), "*")
 
     return report("base", base.current()).union(report("sandbox", trial.current()))
@@ -203,7 +197,7 @@ def hr_snapshot_restore(spark: SparkSession, data_dir: str, cutoff: date = BOOKS
     def load_and_refresh(arrived: Column) -> None:
         version = store.current()
         side_by_side(spark, lambda feed: append_identified(version, feed, source.raw(feed).where(arrived)), source.feeds)
-        store_marts(Workforce(spark, version.read), version)
+        store_marts(Workforce.from_store(version, data_dir), version)
         version.publish()
 
     live = {}

@@ -11,9 +11,10 @@ from martloom.plans.finance.models import Finance
 from martloom.plans.general.models import General
 from martloom.plans.refresh import store_marts
 from martloom.plans.workforce.models import Workforce
+from martloom.session import side_by_side
 from martloom.sources.files import Folder, Journal
 from martloom.sources.raw import table_file
-from martloom.sources.store import Store
+from martloom.sources.store import Store, Version
 
 DOMAINS: dict[str, type[Domain]] = {domain.name: domain for domain in (General, Workforce, Finance)}
 
@@ -51,9 +52,9 @@ class _Run:
         return [self._folder.read_json(file) for file in files if self._folder.exists(file)]
 
 
-def _refresh_once(run: _Run, domain: Domain, store: Store, inputs: Folder, stop_after: str | None) -> None:
-    version = store.current()
-    extents = {feed: inputs.extent(table_file(feed)) for feed in domain.feeds}
+def _refresh_once(run: _Run, domain: Domain, version: Version, inputs: Folder, stop_after: str | None) -> None:
+    side_by_side(domain.spark, domain.raw, domain.feeds)
+    extents = {feed: version.tables.get(feed) or inputs.extent(table_file(feed)) for feed in domain.feeds}
     reusable = {
         mart: outcome["table"]
         for mart in domain.marts()
@@ -90,9 +91,9 @@ def refresh_warehouse(
     run = _Run(spark, output_root, {"domains": list(domains), "input": inputs.uri, "as_of": as_of.isoformat()})
     try:
         for kind in kinds:
-            store = Store(spark, f"{output_root}/{kind.name}")
-            if store.current().notes.get("refresh") != run.refresh:
-                _refresh_once(run, kind.from_folder(spark, data_dir, as_of, verify=True), store, inputs, stop_after)
+            version = Store(spark, f"{output_root}/{kind.name}").current()
+            if version.notes.get("refresh") != run.refresh:
+                _refresh_once(run, kind.from_store(version, data_dir, as_of), version, inputs, stop_after)
     except _Stopped:
         return False
     run.record("finished")

@@ -10,13 +10,15 @@ from martloom.functions.delimited import field_value, fits_column, split_record
 from martloom.operators.numbering import with_position
 from martloom.operators.skew import fits_broadcast
 from martloom.session import side_by_side
-from martloom.sources.raw import append_raw
+from martloom.sources.raw import append_raw, import_raw, read_raw
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.store import Version
 
 # The tables that take deliveries, and the column that each one's lines begin with.
 TARGETS = {"employees_raw": "raw_sk", "budget_items_raw": "raw_row_id", "currency_rates_raw": "raw_row_id"}
 
+LINES = "landing_lines"
+
 QUARANTINE = "quarantine"
 """The stored table of rejected lines, with their text and the reason."""
 
@@ -59,7 +61,7 @@ def check_lines(lines: DataFrame, targets: Collection[str] = tuple(TARGETS)) ->
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The rows for the quarantine."""
-    return checked.where("reason is not null").select(*SCHEMAS["landing_lines"].names, "reason", "bad_column")
+    return checked.where("reason is not null").select(*SCHEMAS[LINES].names, "reason", "bad_column")
 
 
 def accepted_rows(checked: DataFrame, table: str, *carried: str) -> DataFrame:
@@ -104,6 +106,13 @@ def load_lines(version: Version, lines: DataFrame, targets: Collection[str] = tu
     side_by_side(lines.sparkSession, store, [*targets, QUARANTINE, HANDLED_LINES])
 
 
+def load_deliveries(version: Version, folder: str, targets: Collection[str]) -> None:
+    """Load the input folder's lines for ``targets``, first copying in any of those tables that is missing."""
+    import_raw(version, folder, targets)
+    lines = read_raw(version.store.spark, folder, LINES, verify=True)
+    load_lines(version, lines.where(F.col("target_table").isin(*targets)), targets)
+
+
 def lines_by_file(handled: DataFrame) -> DataFrame:
     """How many lines of each delivered file were loaded and how many rejected."""
     return handled.groupBy("target_table", "file_name").agg(

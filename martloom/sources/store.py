@@ -6,7 +6,6 @@ visible. So readers never see half a refresh, a stopped job leaves the last vers
 snapshot costs one file. A store takes one writer at a time.
 """
 
-import copy
 import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -167,11 +166,11 @@ class Store:
         The copy reads this store's folders, which never change, until it replaces a table.
         With ``own_files`` Spark rewrites every table there, so the copy outlives this store.
         """
-        tables = copy.deepcopy(self.current().tables)
-        for entry in tables.values():
+        source = self.current()
+        for entry in source.tables.values():
             entry["folders"] = {part: self.locate(folder) for part, folder in entry["folders"].items()}
-        first = Version(Store(self.spark, root), 0, tables)
+        first = Version(Store(self.spark, root), 0, source.tables, source.notes)
         if own_files:
-            side_by_side(self.spark, first.compact, tables)
+            side_by_side(self.spark, first.compact, source.tables)
         first.publish()
         return first.store

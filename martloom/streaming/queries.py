@@ -24,7 +24,7 @@ from martloom.plans.workforce.staging import (
     with_text_bounds,
 )
 from martloom.session import side_by_side
-from martloom.sources.landing import HANDLED_LINES, TARGETS, lines_by_file
+from martloom.sources.landing import HANDLED_LINES, LINES, TARGETS, lines_by_file
 from martloom.sources.raw import import_raw
 from martloom.sources.scratch import new_folder
 from martloom.sources.store import Store, Version
@@ -75,8 +75,8 @@ def stream_hr_marts(spark: SparkSession, data_dir: str, batches: int = BATCHES,
 
 def stream_budget_variance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Maintain both finance marts from their three feeds, and return the division report on them."""
-    published = _backfill_marts(spark, data_dir, Finance, batches, AS_OF)
-    return Finance(spark, published.read).use_stored(published).budget_variance_by_division
+    version = _backfill_marts(spark, data_dir, Finance, batches, AS_OF)
+    return Finance.published(version, data_dir).budget_variance_by_division
 
 
 def stream_landing_load(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -85,7 +85,7 @@ def stream_landing_load(spark: SparkSession, data_dir: str, batches: int = BATCH
     version = store.current()
     import_raw(version, data_dir, TARGETS)
     version.publish()
-    maintain_loads(backfill_feed(spark, data_dir, "landing_lines", batches), store)
+    maintain_loads(backfill_feed(spark, data_dir, LINES, batches), store)
     return lines_by_file(store.read(HANDLED_LINES))
 
 
