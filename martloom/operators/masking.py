@@ -42,16 +42,19 @@ def strictest(tags: Iterable[Tag]) -> Tag:
     return max(tags, key=lambda tag: tag.classification != CONFIDENTIAL)
 
 
-def tag_columns(df: DataFrame, tags: Mapping[str, Tag]) -> DataFrame:
-    """Attach tags to the columns of ``df`` that are named in ``tags``. No value changes."""
+def _labels(tag: Tag) -> dict[str, str]:
+    return {CATEGORY: tag.category, CLASSIFICATION: tag.classification}
 
-    def tagged(field: StructField) -> StructField:
-        if field.name not in tags:
-            return field
-        labels = dict(zip((CATEGORY, CLASSIFICATION), tags[field.name]))
-        return StructField(field.name, field.dataType, field.nullable, field.metadata | labels)
 
-    return df.to(StructType([tagged(field) for field in df.schema]))
+def tag_columns(df: DataFrame, tags: Mapping[str, Tag]) -> DataFrame:
+    """Attach tags to the columns of ``df`` that are named in ``tags``. No value changes."""
+    present = column_tags(df)
+    tagged = {
+        field.name: F.col(field.name).alias(field.name, metadata=field.metadata | _labels(tags[field.name]))
+        for field in df.schema
+        if field.name in tags and present.get(field.name) != tags[field.name]
+    }
+    return df.withColumns(tagged) if tagged else df
 
 
 def column_tags(df: DataFrame) -> dict[str, Tag]:
@@ -79,8 +82,9 @@ def masked_value(field: StructField, access: Access) -> Column:
 
 def mask(df: DataFrame, access: Access) -> DataFrame:
     """Mask every tagged column. Rows, column types and tags stay as they are."""
-    tags = column_tags(df)
-    return tag_columns(df.withColumns({name: masked_value(df.schema[name], access) for name in tags}), tags)
+    hidden = [df.schema[name] for name in column_tags(df) if access is not Access.FULL]
+    masked = {field.name: masked_value(field, access).alias(field.name, metadata=field.metadata) for field in hidden}
+    return df.withColumns(masked) if masked else df
 
 
 def tag_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -97,7 +101,7 @@ def tag_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col(column).alias("populated_count"),
             )
             for column, tag in tags.items()
-            for label, value in zip((CATEGORY, CLASSIFICATION), tag)
+            for label, value in _labels(tag).items()
         ]
         return table.agg(*[F.count(column).alias(column) for column in tags]).select(F.inline(F.array(*entries)))
 

@@ -131,10 +131,7 @@ class Domain:
             raise LookupError(f"The {self.name} domain has no model {name!r}")
         rows = self.raw(name) if name in self.feeds else getattr(self, name)
         tags = self.tags(name)
-        if not tags or tags.keys().isdisjoint(rows.columns):
-            return rows
-        tagged = tag_columns(rows, tags)
-        return tagged if access is Access.FULL else mask(tagged, access)
+        return mask(tag_columns(rows, tags), access) if tags else rows
 
     def use_stored(self, version: Version, *marts: str) -> Self:
         """Read the given marts, or all of them, from ``version`` instead of computing them."""
