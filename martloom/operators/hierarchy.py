@@ -1,24 +1,27 @@
-"""Walking parent links of any depth, rings included, by pointer doubling.
+"""Walking parent links of any depth, rings included, by pointer jumping.
 
-Each pass doubles the distance that every node can see, so a depth of d takes about log2(d)
-passes with one row per node. Pairs of ancestors and descendants are never listed.
+Each pass at least doubles the distance that every node can see, so a depth of d takes at most
+about log2(d) passes with one row per node. Pairs of ancestors and descendants are never listed.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martloom.operators.lookup import lookup
+from martloom.operators.skew import fits_broadcast
 from martloom.sources.scratch import as_table
 
 ROOTED = "ROOTED"
 BROKEN = "BROKEN"
 CYCLE = "CYCLE"
 
+_HOPS_WITHOUT_SHUFFLE = 5
+"""While all walks fit into a broadcast, joins are cheap and a pass appends several walks at once."""
+
 
 @dataclass(frozen=True)
 class Climb:
@@ -32,110 +35,102 @@ class Climb:
     """
 
     jumps: Sequence[DataFrame]
-    """``node`` and ``ancestor`` at distance 1, 2, 4 and so on, for nodes that have one."""
+    """Per pass, ``node`` and the ``ancestors`` that it jumped to: 1, 2, 3... strides up.
 
-    has_rings: bool
+    The stride starts at one step, and each pass's stride is the whole reach of the pass before. So
+    every ancestor is reached in exactly one way by taking at most one jump from each pass.
+    """
 
 
-def _double(walking: DataFrame, walks: DataFrame) -> DataFrame:
+def _hop(walks: DataFrame, onward: DataFrame) -> DataFrame:
     """Append to each unfinished walk the walk of the node just beyond it.
 
-    A walk has covered ``depth`` steps up to ``top`` and would go to ``beyond`` next. If two
-    consecutive walks have the same ``least`` node, that node was passed twice, so they are in a ring.
+    A walk has covered ``depth`` steps up to ``top``; ``beyond`` is where it goes next, or null once
+    it has a status. If both parts have the same ``least`` node, that node was passed twice: a ring.
     """
-    onward = walks.selectExpr("node as beyond", "struct(top, depth, beyond, least, status) as onward")
-    return lookup(walking, onward, "beyond", row_id=["node"]).selectExpr(
+    return lookup(walks, onward, "beyond", row_id=["node"]).selectExpr(
         "node",
         "parent",
         "coalesce(onward.top, top) as top",
         "depth + coalesce(onward.depth + 1, 0) as depth",
-        "onward.beyond",
+        "if(onward.least = least, null, onward.beyond) as beyond",
         f"if(onward.status = '{CYCLE}', onward.least, least(least, onward.least)) as least",
-        f"""case when onward is null then '{BROKEN}'
+        f"""case when onward is null then coalesce(status, '{BROKEN}')
                  when onward.least = least then '{CYCLE}'
                  else onward.status end as status""",
+        "if(onward is null, ancestors, array_append(ancestors, beyond)) as ancestors",
     )
 
 
+def _stored(walks: DataFrame) -> tuple[DataFrame, int]:
+    """The walks as a table, and how many of them are unfinished."""
+    tally = Observation()
+    return as_table(walks.observe(tally, F.count("beyond").alias("unfinished"))), tally.get["unfinished"]
+
+
 def climb(links: DataFrame) -> Climb:
     """Follow ``parent`` upward from every ``node``. Nodes are unique and not null."""
-    walks = links.selectExpr(
-        "node",
-        "parent",
-        "node as top",
-        "0L as depth",
-        "parent as beyond",
-        "node as least",
-        f"if(parent is null, '{ROOTED}', null) as status",
+    walks, unfinished = _stored(
+        links.selectExpr(
+            "node",
+            "parent",
+            "node as top",
+            "0L as depth",
+            "parent as beyond",
+            "node as least",
+            f"if(parent is null, '{ROOTED}', null) as status",
+        )
     )
-    finished, jumps, has_rings = [], [], False
-    while True:
-        tally = Observation()
-        counts = F.expr("count_if(status is null) as walking"), F.expr(f"count_if(status = '{CYCLE}') as circling")
-        walks = as_table(walks.observe(tally, *counts))
-        finished.append(walks.where("status is not null"))
-        has_rings = has_rings or tally.get["circling"] > 0
-        if not tally.get["walking"]:
-            break
-        walking = walks.where("status is null")
-        jumps.append(walking.selectExpr("node", "beyond as ancestor"))
-        walks = _double(walking, reduce(DataFrame.union, finished[:-1], walks))
-    ends = reduce(DataFrame.union, finished).selectExpr(
+    finished, jumps = [], []
+    while unfinished:
+        everyone = reduce(DataFrame.union, finished, walks)
+        onward = everyone.selectExpr("node as beyond", "struct(top, depth, beyond, least, status) as onward")
+        finished.append(walks.where("beyond is null"))
+        walking = walks.where("beyond is not null").withColumn("ancestors", F.slice(F.array("node"), 1, 0))
+        for _ in range(_HOPS_WITHOUT_SHUFFLE if fits_broadcast(onward) else 1):
+            walking = _hop(walking, onward)
+        walked, unfinished = _stored(walking)
+        jumps.append(walked.select("node", "ancestors"))
+        walks = walked.drop("ancestors")
+    ends = reduce(DataFrame.union, finished, walks).selectExpr(
         "node",
         "parent",
         "status",
         f"if(status = '{CYCLE}', least, top) as top",
         f"if(status = '{CYCLE}', null, depth) as depth",
     )
-    return Climb(ends, jumps, has_rings)
+    return Climb(ends, jumps)
 
 
-def _also_at_ancestor(rows: DataFrame, jump: DataFrame) -> DataFrame:
-    both = F.expr("explode(if(ancestor is null, array(node), array(node, ancestor)))")
-    return rows.join(jump, "node", "left").withColumn("node", both).drop("ancestor")
+def _also_at_ancestors(rows: DataFrame, jump: DataFrame) -> DataFrame:
+    places = F.expr("explode(coalesce(array_append(ancestors, node), array(node)))")
+    return rows.join(jump, "node", "left").withColumn("node", places).drop("ancestors")
 
 
 def roll_up(
-    values: DataFrame,
-    jumps: Sequence[DataFrame],
-    by: Sequence[str] = (),
-    sums: Sequence[str] = (),
-    maxima: Sequence[str] = (),
+    values: DataFrame, found: Climb, by: Sequence[str] = (), sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
     """Combine the values of each node with those of all nodes below it, per group of ``by``.
 
-    ``values`` is unique on ``node`` and ``by`` and has no node whose walk never ends. After the
-    pass for distance d a node holds everything less than 2d steps below it. A node with very many
-    descendants is no hot spot, because their values are combined before the shuffle. The unknown
-    parent of a BROKEN top gets a row as well.
+    ``values`` is unique on ``node`` and ``by``. A node with very many descendants is no hot spot,
+    because their values are combined before each shuffle. The rows of ring members mean nothing,
+    since values go round a ring more than once.
     """
     combined = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
-    for jump in jumps:
-        values = _also_at_ancestor(values, jump).groupBy("node", *by).agg(*combined)
+    for jump in found.jumps:
+        values = _also_at_ancestors(values, jump).groupBy("node", *by).agg(*combined)
     return values
 
 
-def covered_totals(links: DataFrame, values: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def covered_totals(values: DataFrame, found: Climb, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Sum, for every node, the values of all nodes whose parent links lead to it, each once.
 
-    The members of a ring cover each other. Each ring is cut above its least node, which turns
-    it into a tree, and the total at that tree's top is then given to every member.
+    The members of a ring cover each other, so each gets the total of the ring and all below it.
+    ``values`` is read twice; its rows for anything that is not a node count nowhere.
     """
-    first = climb(links)
-    nodes = first.ends.select("node")
-    values = values.join(nodes, "node", "left_semi")
-    if not first.has_rings:
-        return roll_up(values, first.jumps, by, sums).join(nodes, "node", "left_semi")
-
-    circling = first.ends.where(F.col("status") == CYCLE)
-    second = climb(circling.selectExpr("node", "if(node = top, null, parent) as parent"))
-    tree_jumps = [jump.join(circling, "node", "left_anti") for jump in first.jumps]
-    jumps = [reduce(DataFrame.union, filter(None, pair)) for pair in zip_longest(tree_jumps, second.jumps)]
-    totals = roll_up(values, jumps, by, sums)
-
-    below_cuts = circling.where("node = top").selectExpr("parent as node", "top")
-    members = reduce(_also_at_ancestor, second.jumps, below_cuts)
-    sources = nodes.join(members, "node", "left").selectExpr("node", "coalesce(top, node) as source")
-    return lookup(sources, totals.selectExpr("node as source", "struct(*) as total"), "source").where(
-        "total is not null"
-    ).select("node", *[f"total.{name}" for name in (*by, *sums)])
+    rings = found.ends.selectExpr("node", f"if(status = '{CYCLE}', top, null) as ring")
+    members = reduce(_also_at_ancestors, found.jumps, rings.where("node = ring")).distinct()
+    placed = values.join(rings, "node")
+    of_trees = roll_up(placed.drop("ring"), found, by, sums).join(members, "node", "left_anti")
+    of_rings = placed.groupBy("ring", *by).agg(*[F.sum(name).alias(name) for name in sums])
+    return of_trees.unionByName(members.join(of_rings, "ring").drop("ring"))

@@ -9,9 +9,9 @@ from enum import Enum
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
 CATEGORY = "PII_CATEGORY"
 CLASSIFICATION = "PII_CLASSIFICATION"
@@ -66,24 +66,26 @@ def column_tags(df: DataFrame) -> dict[str, Tag]:
     }
 
 
-def masked_value(field: StructField, access: Access) -> Column:
-    """A column as a reader with ``access`` sees it, in its own type.
+def masked_value(field: StructField, access: Access) -> str:
+    """The SQL for a column as a reader with ``access`` sees it, in its own type.
 
     Confidential text keeps its first character at partial access and nothing at none. Every
     other tagged value becomes null. A null stays null.
     """
-    value = F.col(field.name)
     if access is Access.FULL or CLASSIFICATION not in field.metadata:
-        return value
+        return f"`{field.name}`"
     if field.metadata[CLASSIFICATION] != CONFIDENTIAL or not isinstance(field.dataType, StringType):
-        return F.lit(None).cast(field.dataType)
-    return F.concat(F.substring(value, 1, 1 if access is Access.PARTIAL else 0), F.lit(MASK))
+        return f"cast(null as {field.dataType.simpleString()})"
+    return f"concat(left(`{field.name}`, {1 if access is Access.PARTIAL else 0}), '{MASK}')"
 
 
 def mask(df: DataFrame, access: Access) -> DataFrame:
     """Mask every tagged column. Rows, column types and tags stay as they are."""
-    hidden = [df.schema[name] for name in column_tags(df) if access is not Access.FULL]
-    masked = {field.name: masked_value(field, access).alias(field.name, metadata=field.metadata) for field in hidden}
+    masked = {
+        field.name: F.expr(masked_value(field, access)).alias(field.name, metadata=field.metadata)
+        for field in df.schema
+        if CLASSIFICATION in field.metadata and access is not Access.FULL
+    }
     return df.withColumns(masked) if masked else df
 
 

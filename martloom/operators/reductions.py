@@ -1,15 +1,14 @@
 """The two ways in which an append-only feed becomes a staging table.
 
-Each can build its table from all raw rows, or revise a built table with more raw rows. Both
-give the same table for any split and order of the rows and ignore repeats, which is what lets
-batch refreshes, merges and streams share one definition.
+Raw rows first go through ``prepare``. Then ``build`` makes the table from all of them, or
+``revise`` adds more of them to a built table. The result is the same for any split, order and
+repetition of the rows, which lets batch refreshes, merges and streams share one definition.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martloom.operators.history import CloseOn, scd2_history
 from martloom.operators.latest import latest_per_key
@@ -25,30 +24,29 @@ def _as_delivered(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LatestWins:
-    """One row per key: the greatest by ``order_by`` among the rows that ``prepare`` returns."""
+    """One row per key: the greatest by ``order_by``."""
 
     keys: tuple[str, ...]
     order_by: tuple[str, ...] = LOAD_ORDER
     prepare: Callable[[DataFrame], DataFrame] = _as_delivered
     cluster_by: str | None = None
-    """One of the keys. The table is built partitioned by it, which saves later windows a shuffle."""
+    """The first key. The table is built partitioned by it, which saves later windows a shuffle."""
 
-    def build(self, raw: DataFrame) -> DataFrame:
-        rows = self.prepare(raw)
+    def build(self, rows: DataFrame) -> DataFrame:
         if not self.cluster_by:
             return latest_per_key(rows, self.keys, self.order_by)
-        if hot := find_hot_keys(raw, self.cluster_by):
+        if hot := find_hot_keys(rows, self.cluster_by):
             ordinary, crowded = hot.split(rows, self.cluster_by)
             rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
         return latest_per_key(rows.repartition(self.cluster_by), self.keys, self.order_by, in_key_order=True)
 
-    def revise(self, built: DataFrame, raw: DataFrame) -> DataFrame:
-        return latest_per_key(built.unionByName(self.prepare(raw)), self.keys, self.order_by)
+    def revise(self, built: DataFrame, rows: DataFrame) -> DataFrame:
+        return latest_per_key(built.unionByName(rows), self.keys, self.order_by)
 
 
 @dataclass(frozen=True)
 class Versioned:
-    """The type-2 history of the records that ``prepare`` returns, with resends kept but flagged."""
+    """A type-2 history, with resends kept but flagged."""
 
     key: str
     prepare: Callable[[DataFrame], DataFrame]
@@ -58,20 +56,15 @@ class Versioned:
     def keys(self) -> tuple[str, ...]:
         return (self.key,)
 
-    def versions(self, raw: DataFrame, keep_resends: bool = False) -> DataFrame:
-        hot = find_hot_keys(raw, self.key)
-        return scd2_history(self.prepare(raw), self.key, self.close_on, keep_resends=keep_resends, hot=hot)
+    def build(self, records: DataFrame) -> DataFrame:
+        return scd2_history(records, self.key, self.close_on, keep_resends=True)
 
-    def build(self, raw: DataFrame) -> DataFrame:
-        return self.versions(raw, keep_resends=True)
-
-    def revise(self, built: DataFrame, raw: DataFrame) -> DataFrame:
-        """Rebuild the keys that have a new row, however late it is; copy the rows of all others."""
-        records = self.prepare(raw)
-        hot = find_hot_keys(built, self.key) | find_hot_keys(raw, self.key)
-        touched = raw.select(self.key, F.lit(True).alias("_touched")).distinct()
+    def revise(self, built: DataFrame, records: DataFrame) -> DataFrame:
+        """Rebuild the keys that have a new record, however late it is; copy the rows of all others."""
+        hot = find_hot_keys(built, self.key) | find_hot_keys(records, self.key)
+        touched = records.selectExpr(self.key, "true as _touched").distinct()
         marked = lookup(built, touched, self.key, match_null=True, hot=hot, row_id=["raw_sk"])
-        affected = marked.where("_touched").select(records.columns).union(records)
+        affected = marked.where("_touched").selectExpr(*records.columns).union(records)
         revised = scd2_history(affected, self.key, self.close_on, keep_resends=True, hot=hot)
         return marked.where("_touched is null").drop("_touched").unionByName(revised)
 

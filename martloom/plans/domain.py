@@ -45,8 +45,10 @@ class Domain:
         self.spark = spark
         self.as_of = as_of
         self.raw = cache(read_table)
+        self.cleaned = cache(lambda feed: self.feeds[feed].prepare(self.raw(feed)))
         self.stored_marts: set[str] = set()
         self._staged: dict[str, DataFrame] = {}
+        self._materialized: set[str] = set()
         self._hot: dict[tuple[str, str], HotKeys] = {}
 
     @classmethod
@@ -81,6 +83,7 @@ class Domain:
         """The domain over feeds that are reduced already, as merges keep them."""
         domain = cls(spark, staged.__getitem__, as_of)
         domain._staged.update(staged)
+        domain._materialized.update(staged)
         return domain
 
     @classmethod
@@ -105,16 +108,20 @@ class Domain:
     def staged(self, feed: str) -> DataFrame:
         """A feed reduced to its latest rows or to its history."""
         if feed not in self._staged:
-            self._staged[feed] = self.feeds[feed].build(self.raw(feed))
+            self._staged[feed] = self.feeds[feed].build(self.cleaned(feed))
         return self._staged[feed]
 
+    def stage(self, *feeds: str) -> None:
+        """Set up several staged feeds side by side, since each may have to probe for hot keys."""
+        side_by_side(self.spark, self.staged, {feed for feed in feeds if feed not in self._staged})
+
     def hot(self, feed: str, column: str) -> HotKeys:
         """The hot values of a column, probed once on the feed's scan rather than on derived rows."""
         if (feed, column) not in self._hot:
             self._hot[feed, column] = find_hot_keys(self.raw(feed), column)
         return self._hot[feed, column]
 
-    def prepare(self, *properties: str) -> None:
+    def evaluate(self, *properties: str) -> None:
         """Evaluate properties that run Spark jobs side by side instead of one after the other."""
         side_by_side(self.spark, partial(getattr, self), [name for name in properties if name not in vars(self)])
 
@@ -130,8 +137,7 @@ class Domain:
         if name not in self.layers() and name not in self.feeds:
             raise LookupError(f"The {self.name} domain has no model {name!r}")
         rows = self.raw(name) if name in self.feeds else getattr(self, name)
-        tags = self.tags(name)
-        return mask(tag_columns(rows, tags), access) if tags else rows
+        return mask(tag_columns(rows, self.tags(name)), access)
 
     def use_stored(self, version: Version, *marts: str) -> Self:
         """Read the given marts, or all of them, from ``version`` instead of computing them."""
@@ -146,5 +152,6 @@ class Domain:
 
     def register_views(self, access: Access = Access.FULL, prefix: str = "") -> None:
         """Offer every staging, mart and report model to ``spark.sql`` under its name."""
+        self.stage(*self.feeds)
         for name in self.layers():
             self.model(name, access).createOrReplaceTempView(prefix + name)

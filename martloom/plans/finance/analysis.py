@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martloom.functions.dates import fiscal_quarter_end, next_fiscal_quarter_end
 from martloom.functions.money import RATE, converted, total
 from martloom.operators.effects import median_ratios
-from martloom.operators.hierarchy import covered_totals
+from martloom.operators.hierarchy import climb, covered_totals
 from martloom.operators.intervals import interval_lookup
 from martloom.operators.latest import top_per_key
 from martloom.operators.lookup import join_on_keys, lookup
@@ -89,7 +89,7 @@ def account_totals(finance: Finance) -> DataFrame:
         )
     )
     links = finance.gl_accounts.selectExpr("account_id as node", "parent_account_id as parent").where("node is not null")
-    covered = covered_totals(links, booked, by, ["line_count", "total_budget", "total_actual"])
+    covered = covered_totals(booked, climb(links), by, ["line_count", "total_budget", "total_actual"])
     own = booked.select("node", *by, F.col("line_count").alias("own_lines"))
     return join_on_keys(covered, own, ["node", *by], "left").selectExpr(
         "node as account_id", *by, "line_count", "coalesce(own_lines, 0) as own_line_count", "total_budget", "total_actual"

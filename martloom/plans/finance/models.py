@@ -84,34 +84,35 @@ class Finance(Domain):
 
     # Reports. They add amounts across currencies and budget versions.
 
-    def _totals_with_center(self, *by: str) -> DataFrame:
-        """Totals per cost center and ``by``, with the center's attributes and ``is_known``.
-
-        Lines are summed before the join, so a center with very many lines is no hot spot. The
-        stored marts are read if there are any; without them no surrogate keys are needed.
-        """
-        if self.stored_marts.issuperset(self.marts()):
-            lines, centers, key = self.f_budget_variance, self.d_cost_center, "cost_center_key"
-        else:
-            lines, centers, key = with_variance(self.budget_items), self.cost_centers, "cost_center_id"
-        totals = lines.groupBy(key, *by).agg(*variance_totals())
-        return totals.join(centers.withColumn("is_known", F.lit(True)), key, "left")
+    def _is_stored(self) -> bool:
+        """Reports read the stored marts if there are any. Without them no surrogate keys are needed."""
+        return self.stored_marts.issuperset(self.marts())
 
     @cached_property
     def budget_variance_by_division(self) -> DataFrame:
+        if self._is_stored():
+            lines = self.f_budget_variance
+        else:
+            lines = with_variance(self.enrich(self.budget_items, self.cost_centers, "cost_center_id", "division"))
+        period = ["fiscal_year", "fiscal_quarter"]
         return (
-            self._totals_with_center("fiscal_year", "fiscal_quarter")
-            .groupBy("division", "fiscal_year", "fiscal_quarter")
-            .agg(*[F.sum(name).alias(name) for name in ("total_budget", "total_actual", "total_variance")])
+            lines.groupBy("division", *period)
+            .agg(*variance_totals())
             .withColumn("variance_pct", percent(F.col("total_variance"), F.col("total_budget")))
-            .orderBy(F.desc_nulls_first("fiscal_year"), F.desc_nulls_first("fiscal_quarter"), F.asc_nulls_last("division"))
+            .orderBy(*map(F.desc_nulls_first, period), F.asc_nulls_last("division"))
         )
 
     @cached_property
     def cost_center_summary(self) -> DataFrame:
+        """Lines are summed before the join, so a center with very many of them is no hot spot."""
+        if self._is_stored():
+            lines, centers, key = self.f_budget_variance, self.d_cost_center, "cost_center_key"
+        else:
+            lines, centers, key = with_variance(self.budget_items), self.cost_centers, "cost_center_id"
         return (
-            self._totals_with_center()
-            .where("is_known")
+            lines.groupBy(key)
+            .agg(*variance_totals())
+            .join(centers, key)
             .groupBy("cost_center_name", "division", "budget_owner")
             .agg(
                 F.sum("total_budget").alias("total_budget"),

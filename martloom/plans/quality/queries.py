@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.staging import DEPARTMENTS, EMPLOYEES, JOBS
+from martloom.session import side_by_side
 from martloom.sources.raw import read_raw
 from martloom.sources.schemas import BUSINESS_KEYS
 
@@ -43,6 +44,7 @@ def history_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     instant at which it expects a successor; an expectation that no start meets is a gap.
     """
     hr = Workforce.from_folder(spark, data_dir)
+    hr.stage(*_ENTITIES.values())
     histories = [
         hr.versions(feed).selectExpr(
             f"'{entity}' as entity", f"{hr.feeds[feed].key} as entity_id", "valid_from", "valid_to", "is_current"
@@ -103,28 +105,32 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw table: its rows, replayed rows, keys, fullest key, rows without a key and last load.
 
-    Rows with the same ``raw_sk`` are copies and share their business key, so counting identities
-    within each key counts those of the table.
+    Distinct identities are counted as set bits, 64 to a word, which is exact and shuffles little.
     """
 
     def keyed(table: str) -> DataFrame:
         keys = BUSINESS_KEYS[table]
+        padded = [*keys, *["null"] * (max(map(len, BUSINESS_KEYS.values())) - len(keys))]
         return read_raw(spark, data_dir, table).selectExpr(
             f"{list(BUSINESS_KEYS).index(table)}L as id",
-            *[f"string({key}) as key_{place}" for place, key in enumerate(keys)],
+            *[f"string({key}) as key_{place}" for place, key in enumerate(padded)],
             f"{' or '.join(f'{key} is null' for key in keys)} as is_null_key",
             "raw_sk",
             "load_ts",
         )
 
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(keyed, BUSINESS_KEYS))
+    rows = reduce(DataFrame.union, side_by_side(spark, keyed, BUSINESS_KEYS))
     keys = rows.groupBy(rows.drop("raw_sk", "load_ts").columns).agg(
-        F.expr("count(*) as rows"), F.expr("count(distinct raw_sk) as identities"), F.expr("max(load_ts) as load_ts")
+        F.expr("count(*) as rows"), F.expr("max(load_ts) as load_ts")
     )
-    even_if_empty = spark.range(0, len(BUSINESS_KEYS), 1, 1).selectExpr("id", "0L as rows", "0L as identities")
-    profile = keys.unionByName(even_if_empty, allowMissingColumns=True).groupBy("id").agg(
+    words = rows.groupBy("id", F.expr("shiftright(raw_sk, 6) as word")).agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(raw_sk & 63)))) as identities")
+    )
+    even_if_empty = spark.range(0, len(BUSINESS_KEYS), 1, 1).selectExpr("id", "0L as rows", "0 as identities")
+    counts = keys.unionByName(words, allowMissingColumns=True).unionByName(even_if_empty, allowMissingColumns=True)
+    profile = counts.groupBy("id").agg(
         F.expr("sum(rows) as row_count"),
-        F.expr("sum(rows - identities) as replayed_rows"),
+        F.expr("sum(rows) - sum(identities) as replayed_rows"),
         F.expr("count_if(rows > 0) as key_count"),
         F.expr("max(rows) as max_rows_per_key"),
         F.expr("sum(if(is_null_key, rows, 0)) as null_key_rows"),

@@ -1,7 +1,6 @@
 """The workforce models, from cleaned records to reports."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.dates import calendar_years_between
 from martloom.functions.text import full_name
-from martloom.operators.history import CloseOn, current_rows
+from martloom.operators.history import CloseOn, current_rows, scd2_history
 from martloom.operators.intervals import point_in_time_join
 from martloom.operators.lookup import lookup
 from martloom.operators.masking import Tag
@@ -48,6 +47,12 @@ _LINKS = (
     _Link("department_id", DEPARTMENTS, columns.DEPARTMENT_DETAILS),
     _Link("manager_employee_id", EMPLOYEES, ("manager_name",)),
 )
+_FULL_NAMES = ("employee_name", "manager_name")
+_SPELL_ID = ("employee_id", "valid_from")
+
+
+def _links_for(wanted: Collection[str]) -> list[_Link]:
+    return [link for link in _LINKS if any(name in wanted for name in link.brings)]
 
 
 class Workforce(Domain):
@@ -104,33 +109,38 @@ class Workforce(Domain):
             elif feed == PAY_EVENTS:
                 self.pay_spells = self.numbered_pay_spells
             else:
-                if feed not in self._staged:
-                    self._staged[feed] = checkpointed(self.versions(feed).drop("raw_sk", "raw_row_id", "attr_hash"))
-                numbered = {EMPLOYEES: "numbered_employees", DEPARTMENTS: "d_department_current", JOBS: "d_job_current"}
-                self.prepare(numbered[feed])
+                self._share_history(feed)
+                self.evaluate(self._numbered_from(feed))
 
         side_by_side(self.spark, share, self.feeds)
 
+    def _share_history(self, feed: str) -> None:
+        if feed not in self._materialized:
+            self._staged[feed] = checkpointed(self.versions(feed).drop("raw_sk", "raw_row_id", "attr_hash"))
+            self._materialized.add(feed)
+
+    def _numbered_from(self, feed: str) -> str:
+        """The property that gives the surrogate keys for a history's ids."""
+        employees = "d_employee_current" if "d_employee_current" in self.stored_marts else "numbered_employees"
+        return {EMPLOYEES: employees, DEPARTMENTS: "d_department_current", JOBS: "d_job_current"}[feed]
+
     # Staging
 
     def versions(self, feed: str) -> DataFrame:
         """The history of employees, departments or jobs, with the columns that time joins need."""
         return self.staged(feed).where("is_version")
 
-    def _base(self, feed: str) -> DataFrame:
-        return self.feeds[feed].prepare(self.raw(feed)).drop("raw_sk")
-
     @cached_property
     def employees_base(self) -> DataFrame:
-        return self._base(EMPLOYEES)
+        return self.cleaned(EMPLOYEES).drop("raw_sk")
 
     @cached_property
     def departments_base(self) -> DataFrame:
-        return self._base(DEPARTMENTS)
+        return self.cleaned(DEPARTMENTS).drop("raw_sk")
 
     @cached_property
     def jobs_base(self) -> DataFrame:
-        return self._base(JOBS)
+        return self.cleaned(JOBS).drop("raw_sk")
 
     @cached_property
     def employees_history(self) -> DataFrame:
@@ -138,7 +148,7 @@ class Workforce(Domain):
 
     @cached_property
     def employees_history_gapless(self) -> DataFrame:
-        return history_view(replace(self.feeds[EMPLOYEES], close_on=CloseOn.NEXT_CHANGE).versions(self.raw(EMPLOYEES)))
+        return history_view(scd2_history(self.cleaned(EMPLOYEES), "employee_id", CloseOn.NEXT_CHANGE))
 
     @cached_property
     def departments_history(self) -> DataFrame:
@@ -186,27 +196,27 @@ class Workforce(Domain):
         Only the histories that supply a ``wanted`` column are joined; Spark cannot drop an
         interval join by itself, since it does not know that intervals never overlap.
         """
-        for link in _LINKS:
-            brought = [name for name in link.brings if name in wanted]
-            if brought:
-                spells = point_in_time_join(
-                    spells,
-                    self.versions(link.history),
-                    link.column,
-                    "valid_from",
-                    [full_name().alias(name) if name in ("employee_name", "manager_name") else name for name in brought],
-                    history_key=self.feeds[link.history].key,
-                    hot=self.hot(feed, link.column),
-                    row_id=["employee_id", "valid_from"],
-                )
+        for link in _links_for(wanted):
+            spells = point_in_time_join(
+                spells,
+                self.versions(link.history),
+                link.column,
+                "valid_from",
+                [full_name().alias(name) if name in _FULL_NAMES else name for name in link.brings if name in wanted],
+                history_key=self.feeds[link.history].key,
+                hot=self.hot(feed, link.column),
+                row_id=_SPELL_ID,
+            )
         return spells
 
     @cached_property
     def employee_job_history(self) -> DataFrame:
+        self.stage(JOB_EVENTS, EMPLOYEES, DEPARTMENTS, JOBS)
         return self.describe(self.job_spells, JOB_EVENTS, columns.JOB_HISTORY).select(*columns.JOB_HISTORY)
 
     @cached_property
     def employee_comp_history(self) -> DataFrame:
+        self.stage(PAY_EVENTS, EMPLOYEES)
         return self.describe(self.pay_spells, PAY_EVENTS, columns.NAMES).select(*columns.PAY_HISTORY)
 
     # Current employees
@@ -219,7 +229,7 @@ class Workforce(Domain):
         ):
             keys = dimension.select(natural, surrogate)
             hot = self.hot(JOB_EVENTS, natural)
-            job_spells = lookup(job_spells, keys, natural, hot=hot, row_id=["employee_id", "valid_from"])
+            job_spells = lookup(job_spells, keys, natural, hot=hot, row_id=_SPELL_ID)
         return job_spells
 
     def staff(self, *wanted: str) -> DataFrame:
@@ -234,13 +244,17 @@ class Workforce(Domain):
         def taken(sources: Mapping[str, str]) -> list[str]:
             return [f"{source} as {name}" for name, source in sources.items() if name in wanted]
 
-        people = self.numbered_employees if "employee_key" in wanted else self.employees_current
         keys = [name for name in ("department_key", "job_key") if name in wanted]
-        if from_pay := taken(columns.FROM_OPEN_PAY):
+        from_job, from_pay = taken(columns.FROM_OPEN_JOB) + keys, taken(columns.FROM_OPEN_PAY)
+        details = [columns.FROM_OPEN_JOB.get(name) for name in wanted]
+        events = [feed for feed, taking in ((JOB_EVENTS, from_job), (PAY_EVENTS, from_pay)) if taking]
+        self.stage(EMPLOYEES, *events, *[link.history for link in _links_for(details)])
+
+        people = self.numbered_employees if "employee_key" in wanted else self.employees_current
+        if from_pay:
             open_pay = self.pay_spells.where("is_current_comp")
             people = people.join(open_pay.selectExpr("employee_id", *from_pay), "employee_id", "left")
-        if from_job := taken(columns.FROM_OPEN_JOB) + keys:
-            details = [columns.FROM_OPEN_JOB.get(name) for name in wanted]
+        if from_job:
             open_jobs = self.describe(self.job_spells.where("is_current_job"), JOB_EVENTS, details)
             open_jobs = self._with_assignment_keys(open_jobs) if keys else open_jobs
             people = people.join(open_jobs.selectExpr("employee_id", *from_job), "employee_id", "left")
@@ -260,16 +274,17 @@ class Workforce(Domain):
 
     @cached_property
     def numbered_employees(self) -> DataFrame:
+        self._share_history(EMPLOYEES)
         people = self.employees_current.select("employee_id", "first_name", "last_name", *columns.PERSONAL_DETAILS)
         return with_surrogate_key(people, ["employee_id"], "employee_key")
 
     @cached_property
     def numbered_job_spells(self) -> DataFrame:
-        return with_surrogate_key(self.job_spells, ["employee_id", "valid_from"], "employee_job_history_key")
+        return with_surrogate_key(self.job_spells, _SPELL_ID, "employee_job_history_key")
 
     @cached_property
     def numbered_pay_spells(self) -> DataFrame:
-        return with_surrogate_key(self.pay_spells, ["employee_id", "valid_from"], "employee_comp_history_key")
+        return with_surrogate_key(self.pay_spells, _SPELL_ID, "employee_comp_history_key")
 
     @cached_property
     def d_department_current(self) -> DataFrame:
@@ -281,7 +296,7 @@ class Workforce(Domain):
         return with_surrogate_key(self.jobs_current.select("job_id", *JOB_ATTRIBUTES), ["job_id"], "job_key")
 
     def _prepare_keys(self, *others: str) -> None:
-        self.prepare("numbered_employees", "d_department_current", "d_job_current", *others)
+        self.evaluate(*map(self._numbered_from, (EMPLOYEES, DEPARTMENTS, JOBS)), *others)
 
     @cached_property
     def d_employee_current(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.hierarchy import CYCLE, Climb, climb, roll_up
 from martloom.plans.workforce.models import Workforce
+from martloom.sources.scratch import as_table
 
 
 def _climb_managers(hr: Workforce) -> Climb:
@@ -27,19 +28,19 @@ def chains(hr: Workforce) -> DataFrame:
 def total_spans(hr: Workforce) -> DataFrame:
     """The size and height of the organisation below each manager. Lines that run in a ring drop out."""
     found = _climb_managers(hr)
-    placed = found.ends.where(F.col("status") != CYCLE)
-    people = placed.join(hr.employees_current.selectExpr("employee_id as node", "is_active"), "node", "left")
-    teams = people.where("depth > 0").groupBy(F.col("parent").alias("node"))
-    teams = teams.agg(
-        F.count("*").alias("total_reports"), F.count_if("is_active").alias("active_reports"), F.max("depth").alias("lowest")
+    reports = found.ends.where("depth > 0")
+    reports = reports.join(hr.employees_current.selectExpr("employee_id as node", "is_active"), "node", "left")
+    teams = as_table(
+        reports.groupBy(F.col("parent").alias("node")).agg(
+            F.count("*").alias("people"), F.count_if("is_active").alias("active"), F.max("depth").alias("lowest")
+        )
     )
-    below = roll_up(teams, found.jumps, sums=["total_reports", "active_reports"], maxima=["lowest"])
-    direct = placed.where("depth > 0").groupBy(F.col("parent").alias("node"))
-    direct = direct.agg(F.count("*").alias("direct_reports"), F.max("depth").alias("team_depth"))
+    below = roll_up(teams, found, sums=["people", "active"], maxima=["lowest"])
+    direct = teams.selectExpr("node", "people as direct_reports", "lowest - 1 as own_depth")
     return direct.join(below, "node").selectExpr(
         "node as manager_employee_id",
         "direct_reports",
-        "total_reports",
-        "active_reports",
-        "lowest - team_depth + 1 as levels_below",
+        "people as total_reports",
+        "active as active_reports",
+        "lowest - own_depth as levels_below",
     )

@@ -1,12 +1,12 @@
 """Handing workforce data to readers who may see only part of it."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.masking import MASK, Access, column_tags, masked_value, tag_audit
+from martloom.operators.masking import MASK, Access, column_tags, mask, masked_value, tag_audit
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.policy import access_of
 from martloom.plans.workforce.staging import EMPLOYEES, PAY_EVENTS
@@ -40,26 +40,22 @@ def audit_stored_tags(store: Store) -> DataFrame:
     return tag_audit({table: version.read(table) for table in sorted(version.tables)})
 
 
-def _exposure(model: DataFrame) -> DataFrame:
-    """One row per tagged column, with what each access level gets of it; a null column if none is."""
+def _served_cells(name: str, model: DataFrame, levels: Collection[Access]) -> DataFrame:
+    """Each tagged value of a model, with whether each level gets it unchanged or as a first character."""
+
+    def cell(column: str | None) -> str:
+        value = f"`{column}`" if column else "null"
+        labels = (f"'{column}'", f"'{tags[column].classification}'") if column else ("string(null)",) * 2
+        flags = [f"{labels[0]} as column_name", f"{labels[1]} as classification", f"isnotnull({value}) as is_populated"]
+        for access in levels:
+            served = masked_value(model.schema[column], access) if column else "null"
+            flags.append(f"({served} = {value}) is true as is_readable_{access.value}")
+            flags.append(f"({served} <> {value} and string({served}) <> '{MASK}') is true as is_hinted_{access.value}")
+        return f"struct({', '.join(flags)})"
+
     tags = column_tags(model)
-    counts, entries = [F.count("*").alias("row_count")], []
-    for name, tag in tags.items():
-        counts.append(F.count(name).alias(name))
-        for access in Access:
-            served = masked_value(model.schema[name], access)
-            is_readable = served == F.col(name)
-            is_hinted = ~is_readable & (served.cast("string") != MASK)
-            counts.append(F.count_if(is_readable).alias(f"{name}_{access.value}_readable"))
-            counts.append(F.count_if(is_hinted).alias(f"{name}_{access.value}_hinted"))
-            entries.append(
-                f"'{access.value}', '{name}', '{tag.category}', '{tag.classification}', {name}, "
-                f"{name}_{access.value}_readable, {name}_{access.value}_hinted"
-            )
-    nothing = "string(null), string(null), string(null), 0L, 0L, 0L"
-    entries = entries or [f"'{access.value}', {nothing}" for access in Access]
-    names = "access_level, column_name, category, classification, populated_values, readable_values, hinted_values"
-    return model.agg(*counts).selectExpr("row_count", f"stack({len(entries)}, {', '.join(entries)}) as ({names})")
+    cells = ", ".join(map(cell, tags or [None]))
+    return model.selectExpr(f"'{name}' as model", f"'{Workforce.layers()[name]}' as layer", f"inline(array({cells}))")
 
 
 def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
@@ -69,26 +65,28 @@ def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
     ``populated_values`` exist, ``readable_values`` arrive unchanged and ``hinted_values`` arrive as
     their first character. A model without personal data has one row with a null ``column_name``.
     """
-    levels = {role: access_of(role) for role in roles}
-    for role, access in levels.items():
-        hr.register_views(access, prefix=f"{role}_")
-    exposures = [
-        _exposure(hr.model(model)).withColumns({"model": F.lit(model), "layer": F.lit(layer)})
-        for model, layer in hr.layers().items()
+    access_by_role = {role: access_of(role) for role in roles}
+    levels = list(dict.fromkeys(access_by_role.values()))
+
+    def serve(name: str) -> DataFrame:
+        model = hr.model(name)
+        masked = {access: mask(model, access) for access in levels}
+        for role, access in access_by_role.items():
+            masked[access].createOrReplaceTempView(f"`{role}_{name}`")
+        return _served_cells(name, model, levels)
+
+    hr.stage(*hr.feeds)
+    cells = reduce(DataFrame.union, side_by_side(hr.spark, serve, hr.layers()))
+    per_role = [
+        F.struct(
+            F.lit(role).alias("role"),
+            F.lit(access.value).alias("access_level"),
+            F.count("*").alias("row_count"),
+            F.count_if("is_populated").alias("populated_values"),
+            F.count_if(f"is_readable_{access.value}").alias("readable_values"),
+            F.count_if(f"is_hinted_{access.value}").alias("hinted_values"),
+        )
+        for role, access in access_by_role.items()
     ]
-    readers = F.array_compact(
-        F.array(*[F.when(F.col("access_level") == access.value, role) for role, access in levels.items()])
-    )
-    return reduce(DataFrame.union, exposures).select(
-        F.explode(readers).alias("role"),
-        "access_level",
-        "layer",
-        "model",
-        "column_name",
-        "category",
-        "classification",
-        "row_count",
-        "populated_values",
-        "readable_values",
-        "hinted_values",
-    )
+    column = ["layer", "model", "column_name", "classification"]
+    return cells.groupBy(column).agg(F.array(*per_role).alias("roles")).select(*column, F.inline("roles"))

@@ -19,7 +19,7 @@ from martloom.operators.numbering import with_surrogate_key
 from martloom.operators.spells import overlay
 from martloom.plans.workforce.columns import PAY
 from martloom.plans.workforce.models import Workforce
-from martloom.plans.workforce.staging import EMPLOYEE_ATTRIBUTES, EMPLOYEES, JOB_EVENTS, clean_employees
+from martloom.plans.workforce.staging import EMPLOYEE_ATTRIBUTES, EMPLOYEES, JOB_EVENTS
 from martloom.session import side_by_side
 
 _IDENTIFIED = "employee_id is not null"
@@ -32,7 +32,7 @@ def _dated(events: DataFrame, *values: str) -> DataFrame:
 def _in_force(events: DataFrame, day: date, *values: str) -> DataFrame:
     """The values of each employee's latest event on or before ``day``."""
     past = _dated(events, *values).where(F.col("effective_date") <= day)
-    return latest_per_key(past, ["employee_id"], ["effective_date"]).drop("effective_date")
+    return latest_per_key(past, ["employee_id"], ["effective_date"], in_key_order=True).drop("effective_date")
 
 
 def _active_on(hr: Workforce, day: date) -> DataFrame:
@@ -44,6 +44,7 @@ def workforce_on(hr: Workforce, day: date) -> DataFrame:
 
     The department name is looked up strictly: it is null in a gap or before the history starts.
     """
+    hr.evaluate("employees_history_gapless", "departments_history", "employee_job_events", "compensation_events")
     assignments = _in_force(hr.employee_job_events, day, "department_id", "job_id", "manager_employee_id")
     pay = _in_force(hr.compensation_events, day, "salary_amount", "currency_code")
     people = _active_on(hr, day).join(assignments, "employee_id", "left").join(pay, "employee_id", "left")
@@ -69,6 +70,7 @@ def month_end_headcount(hr: Workforce, calendar: DataFrame) -> DataFrame:
     People are not repeated for every month. Each stay in a department adds one in its first month
     and takes one away after its last, and a running sum per department gives the level.
     """
+    hr.evaluate("employees_history_gapless", "employee_job_events")
     spans = day_spans(hr.employees_history_gapless.where(f"is_active and {_IDENTIFIED}"), ["employee_id"])
     moves = _dated(hr.employee_job_events, "department_id")
     steps = spans.selectExpr(
@@ -102,14 +104,14 @@ def restated_headcount(hr: Workforce, cutoff: date) -> DataFrame:
     """Headcount on the day before ``cutoff`` as it was known then, against what is known now."""
     day = cutoff - timedelta(days=1)
 
-    def posts(known: Workforce, is_restated: bool) -> DataFrame:
+    def posts(known: Workforce) -> DataFrame:
         departments = _in_force(known.employee_job_events, day, "department_id")
         placed = _active_on(known, day).join(departments, "employee_id", "left")
-        return placed.select("department_id", F.lit(is_restated).alias("is_restated"))
+        return placed.select("department_id", F.lit(known is hr).alias("is_restated"))
 
+    reported, restated = side_by_side(hr.spark, posts, [hr.known_before(cutoff), hr])
     return (
-        posts(hr.known_before(cutoff), False)
-        .union(posts(hr, True))
+        reported.union(restated)
         .groupBy("department_id")
         .agg(
             F.count_if(~F.col("is_restated")).alias("reported_headcount"),
@@ -178,9 +180,8 @@ def pay_steps(hr: Workforce) -> DataFrame:
 
 def attribute_changes(hr: Workforce) -> DataFrame:
     """One row per employee version and attribute that differs from the version before."""
-    records = clean_employees(hr.raw(EMPLOYEES).where(_IDENTIFIED))
-    hot = hr.hot(EMPLOYEES, "employee_id")
-    compared = with_previous_version(records, "employee_id", EMPLOYEE_ATTRIBUTES, "before", hot=hot)
+    records = hr.cleaned(EMPLOYEES).where(_IDENTIFIED)
+    compared = with_previous_version(records, "employee_id", EMPLOYEE_ATTRIBUTES, "before")
     pairs = ", ".join(
         f"'{name}', nullif(string(before.{name}), ''), nullif(string({name}), '')" for name in EMPLOYEE_ATTRIBUTES
     )

@@ -34,15 +34,15 @@ def merge_into(version: Version, table: str, reduction: Reduction, raw: DataFram
     The table is cut into buckets by a hash of its key. Only buckets that get a row are read and
     rewritten; raw rows of earlier merges are not needed again. Merging rows twice changes nothing.
     """
-    count = _bucket_count(version, table, raw)
+    rows, count = reduction.prepare(raw), _bucket_count(version, table, raw)
     bucket = F.pmod(F.xxhash64(*reduction.keys), F.lit(count))
-    arriving = reduction.prepare(raw).select(bucket)
+    arriving = rows.select(bucket)
     is_outgrown = table in version and version.bucket_count(table) != count
     if is_outgrown:
         arriving = arriving.union(version.read(table).select(bucket))
     touched = [number for (number,) in arriving.distinct().collect()]
     if table not in version:
-        version.replace_buckets(table, reduction.build(raw), bucket, touched, count)
+        version.replace_buckets(table, reduction.build(rows), bucket, touched, count)
     elif touched:
         stored = version.read(table, None if is_outgrown else touched)
-        version.replace_buckets(table, reduction.revise(stored, raw), bucket, touched, count)
+        version.replace_buckets(table, reduction.revise(stored, rows), bucket, touched, count)

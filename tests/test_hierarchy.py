@@ -5,15 +5,15 @@ from collections import Counter
 
 import pytest
 
-from martloom.operators.hierarchy import BROKEN, CYCLE, ROOTED, climb, covered_totals
-from tests.support import bag, frame
+from martloom.operators.hierarchy import BROKEN, CYCLE, ROOTED, Climb, climb, covered_totals
+from tests.support import bag, frame, setting
 
 
-def forest(with_rings: bool) -> dict[str, str | None]:
+def forest() -> dict[str, str | None]:
     """A deep chain, a wide star, a broken line, rings of several sizes and random branches on all."""
     parents = {f"chain{n}": f"chain{n - 1}" if n else None for n in range(70)}
     parents |= {f"star{n}": "chain3" for n in range(50)} | {"lost": "unknown", "alone": None}
-    for size in (1, 2, 3, 8, 21) if with_rings else ():
+    for size in (1, 2, 3, 6, 8, 21, 36, 37):
         parents |= {f"ring{size}.{n}": f"ring{size}.{(n + 1) % size}" for n in range(size)}
     chance = random.Random(5)
     for number in range(300):
@@ -28,8 +28,14 @@ def path_from(node: str, parents: dict) -> list[str]:
     return path
 
 
-def test_every_walk_ends_where_single_steps_do(spark):
-    parents, expected = forest(with_rings=True), []
+@pytest.fixture(scope="module", params=["10MB", "-1"], ids=["broadcast", "shuffled"])
+def found(spark, request) -> Climb:
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", request.param):
+        return climb(frame(spark, "node string, parent string", forest().items()))
+
+
+def test_every_walk_ends_where_single_steps_do(found):
+    parents, expected = forest(), []
     for node, parent in parents.items():
         path = path_from(node, parents)
         beyond = parents[path[-1]]
@@ -37,21 +43,19 @@ def test_every_walk_ends_where_single_steps_do(spark):
             expected.append((node, parent, CYCLE, min(path[path.index(beyond) :]), None))
         else:
             expected.append((node, parent, BROKEN if beyond else ROOTED, path[-1], len(path) - 1))
-    found = climb(frame(spark, "node string, parent string", parents.items()))
     assert bag(found.ends) == bag(expected)
     assert len(found.jumps) <= 8
 
 
-@pytest.mark.parametrize("with_rings", [False, True])
-def test_each_value_counts_once_for_every_node_above_it(spark, with_rings):
-    parents, chance = forest(with_rings), random.Random(6)
+def test_each_value_counts_once_for_every_node_above_it(spark, found):
+    parents, chance = forest(), random.Random(6)
     values = [(node, group, chance.randrange(10**9)) for node in parents for group in ("x", None) if chance.random() < 0.4]
     expected = Counter()
     for node, group, amount in values:
         expected.update({(above, group): amount for above in path_from(node, parents)})
     totals = covered_totals(
-        frame(spark, "node string, parent string", parents.items()),
         frame(spark, "node string, kind string, amount long", [*values, ("unknown", "x", 1)]),
+        found,
         by=["kind"],
         sums=["amount"],
     )
