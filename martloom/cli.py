@@ -34,8 +34,10 @@ def _published(spark: SparkSession, options: Options) -> Domain:
 
 def _refresh_all(spark: SparkSession, options: Options) -> None:
     """Refresh several domains in order. After a stop, the same command carries on."""
-    done = refresh_warehouse(spark, options.domains, options.input, options.warehouse, options.as_of, options.stop_after)
-    print("All domains are published." if done else f"Stopped after {options.stop_after}; run again to finish.")
+    if refresh_warehouse(spark, options.domains, options.input, options.warehouse, options.as_of, options.stop_after):
+        print("All domains are published.")
+    else:
+        print(f"Stopped after {options.stop_after}; run again to finish.")
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
@@ -80,6 +82,18 @@ def _restore(spark: SparkSession, options: Options) -> None:
     _store(spark, options).restore(options.label)
 
 
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Rewrite a table that many small loads have appended to into one folder."""
+    version = _store(spark, options).current()
+    version.compact(options.table)
+    version.publish()
+
+
+def _unused(spark: SparkSession, options: Options) -> None:
+    """Print the table folders that no recent version, snapshot or sandbox reads. Nothing is deleted."""
+    print(*_store(spark, options).unused_folders(options.keep_versions), sep="\n")
+
+
 def _extract(spark: SparkSession, options: Options) -> None:
     """Write a workforce table or model once per access level, masked for the given roles."""
     write_extracts(_published(spark, options), options.model, options.roles, options.output)
@@ -135,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
 
     domain_command("snapshot", _snapshot, reads_input=False).add_argument("label")
     domain_command("restore", _restore, reads_input=False).add_argument("label")
+    domain_command("compact", _compact, reads_input=False).add_argument("table")
+    domain_command("unused", _unused, reads_input=False).add_argument("--keep-versions", type=int, default=10)
 
     sub = domain_command("extract", _extract, only=Workforce.name)
     sub.add_argument("model")

@@ -36,10 +36,15 @@ def split_record(line: Column) -> Column:
     return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquote))
 
 
+def is_free_text(column: StructField) -> bool:
+    """Whether a column takes any field as it is."""
+    return isinstance(column.dataType, StringType) and MAX_LENGTH not in column.metadata
+
+
 def fits_column(text: Column, column: StructField) -> Column:
     """Whether a field can be loaded into ``column``. An empty field is a valid null."""
     if isinstance(column.dataType, StringType):
-        return F.length(text) <= column.metadata[MAX_LENGTH] if MAX_LENGTH in column.metadata else F.lit(True)
+        return F.lit(True) if is_free_text(column) else F.length(text) <= column.metadata[MAX_LENGTH]
     pattern = _VALUE_PATTERNS[type(column.dataType)]
     return (text == "") | (text.rlike(rf"\A{pattern}\z") & text.try_cast(column.dataType).isNotNull())
 

@@ -1,6 +1,6 @@
 """Type-2 slowly changing history: one row per version of a record, with its validity interval."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from enum import Enum
 
@@ -51,6 +51,7 @@ def scd2_history(
     key: str,
     close_on: CloseOn = CloseOn.NEXT_RECORD,
     *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
     keep_resends: bool = False,
     hot: HotKeys | None = None,
 ) -> DataFrame:
@@ -64,10 +65,13 @@ def scd2_history(
     - ``history_start``: the earliest ``valid_from`` among the key's versions.
     - ``is_version``: false for the resends that ``keep_resends`` retains. A stored history needs
       them, because a change that arrives late can turn a resend into a version.
+
+    Raw rows may be passed along with the function that would ``prepare`` them. The costly cleaning
+    and hashing then runs after the shuffle, on evenly sized partitions, whatever the files look like.
     """
 
     def versions(rows: DataFrame, sequences: KeySequences) -> DataFrame:
-        rows = _without_redeliveries(rows, key)
+        rows = _without_redeliveries(prepare(rows), key)
         behind = {"_previous_hash": F.lag("attr_hash")}
         ahead = {"_next_ts": F.lead("change_ts"), "is_current": is_last()}
         is_version = F.expr(_IS_CHANGED)

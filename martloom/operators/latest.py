@@ -22,7 +22,9 @@ def top_per_key(
     return ranked.where(f"`{rank}` <= {count}")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], in_key_order: bool = False) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], in_key_order: bool = False
+) -> DataFrame:
     """One row per key: the greatest by the ``order_by`` columns, where null is greatest."""
     newest_first = [F.desc_nulls_first(name) for name in order_by]
     return top_per_key(df, keys, newest_first, 1, "_rank", in_key_order).drop("_rank")

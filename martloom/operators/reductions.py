@@ -1,14 +1,15 @@
 """The two ways in which an append-only feed becomes a staging table.
 
-Raw rows first go through ``prepare``. Then ``build`` makes the table from all of them, or
-``revise`` adds more of them to a built table. The result is the same for any split, order and
-repetition of the rows, which lets batch refreshes, merges and streams share one definition.
+``build`` makes the table from all raw rows, and ``revise`` adds more raw rows to a built table.
+The result is the same for any split, order and repetition of the rows, which lets batch
+refreshes, merges and streams share one definition. ``prepare`` cleans or filters raw rows one by
+one and must leave the leading key as it is.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from martloom.operators.history import CloseOn, scd2_history
 from martloom.operators.latest import latest_per_key
@@ -17,11 +18,18 @@ from martloom.operators.skew import find_hot_keys
 
 LOAD_ORDER = ("load_ts", "raw_sk")
 
+BUCKET = "bucket"
+
 
 def _as_delivered(raw: DataFrame) -> DataFrame:
     return raw
 
 
+def in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Add the bucket column and gather each bucket in one task, or in several if it is oversized."""
+    return rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+
+
 @dataclass(frozen=True)
 class LatestWins:
     """One row per key: the greatest by ``order_by``."""
@@ -29,19 +37,28 @@ class LatestWins:
     keys: tuple[str, ...]
     order_by: tuple[str, ...] = LOAD_ORDER
     prepare: Callable[[DataFrame], DataFrame] = _as_delivered
-    cluster_by: str | None = None
-    """The first key. The table is built partitioned by it, which saves later windows a shuffle."""
+    clustered: bool = False
+    """Whether to build the table partitioned by its leading key, which saves later windows a shuffle."""
 
-    def build(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
+    @property
+    def key(self) -> str:
+        """The leading key."""
+        return self.keys[0]
+
+    def build(self, raw: DataFrame) -> DataFrame:
+        rows = self.prepare(raw)
+        if not self.clustered:
             return latest_per_key(rows, self.keys, self.order_by)
-        if hot := find_hot_keys(rows, self.cluster_by):
-            ordinary, crowded = hot.split(rows, self.cluster_by)
+        if hot := find_hot_keys(raw, self.key):
+            ordinary, crowded = hot.split(rows, self.key)
             rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
-        return latest_per_key(rows.repartition(self.cluster_by), self.keys, self.order_by, in_key_order=True)
+        return latest_per_key(rows.repartition(self.key), self.keys, self.order_by, in_key_order=True)
 
-    def revise(self, built: DataFrame, rows: DataFrame) -> DataFrame:
-        return latest_per_key(built.unionByName(rows), self.keys, self.order_by)
+    def revise(self, built: DataFrame, raw: DataFrame, bucket: Column) -> DataFrame:
+        """The table with ``raw`` merged in, gathered by ``bucket``. The built rows are shuffled once."""
+        rivals = built.unionByName(latest_per_key(self.prepare(raw), self.keys, self.order_by))
+        gathered = rivals.withColumn(BUCKET, bucket).repartition(BUCKET)
+        return latest_per_key(gathered, [BUCKET, *self.keys], self.order_by)
 
 
 @dataclass(frozen=True)
@@ -52,21 +69,21 @@ class Versioned:
     prepare: Callable[[DataFrame], DataFrame]
     close_on: CloseOn = CloseOn.NEXT_RECORD
 
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return (self.key,)
+    def build(self, raw: DataFrame) -> DataFrame:
+        return scd2_history(raw, self.key, self.close_on, prepare=self.prepare, keep_resends=True)
 
-    def build(self, records: DataFrame) -> DataFrame:
-        return scd2_history(records, self.key, self.close_on, keep_resends=True)
+    def revise(self, built: DataFrame, raw: DataFrame, bucket: Column) -> DataFrame:
+        """The table with ``raw`` merged in, gathered by ``bucket``.
 
-    def revise(self, built: DataFrame, records: DataFrame) -> DataFrame:
-        """Rebuild the keys that have a new record, however late it is; copy the rows of all others."""
-        hot = find_hot_keys(built, self.key) | find_hot_keys(records, self.key)
-        touched = records.selectExpr(self.key, "true as _touched").distinct()
+        Keys with a new record, however late, are rebuilt. The rows of all other keys are copied.
+        """
+        records = self.prepare(raw)
+        hot = find_hot_keys(built, self.key) | find_hot_keys(raw, self.key)
+        touched = raw.selectExpr(self.key, "true as _touched").distinct()
         marked = lookup(built, touched, self.key, match_null=True, hot=hot, row_id=["raw_sk"])
         affected = marked.where("_touched").selectExpr(*records.columns).union(records)
         revised = scd2_history(affected, self.key, self.close_on, keep_resends=True, hot=hot)
-        return marked.where("_touched is null").drop("_touched").unionByName(revised)
+        return in_buckets(marked.where("_touched is null").drop("_touched").unionByName(revised), bucket)
 
 
 Reduction = LatestWins | Versioned

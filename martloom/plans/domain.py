@@ -20,7 +20,8 @@ from martloom.sources.store import Store, Version
 
 def business_columns(staged: DataFrame) -> DataFrame:
     """A table of latest rows without its audit columns, and with its flag under the published name."""
-    return staged.drop("raw_sk", "raw_row_id", "src_updated_at", "load_ts").withColumnRenamed("active_flag", "is_active")
+    audit_columns = ("raw_sk", "raw_row_id", "src_updated_at", "load_ts")
+    return staged.drop(*audit_columns).withColumnRenamed("active_flag", "is_active")
 
 
 class Domain:
@@ -45,7 +46,6 @@ class Domain:
         self.spark = spark
         self.as_of = as_of
         self.raw = cache(read_table)
-        self.cleaned = cache(lambda feed: self.feeds[feed].prepare(self.raw(feed)))
         self.stored_marts: set[str] = set()
         self._staged: dict[str, DataFrame] = {}
         self._materialized: set[str] = set()
@@ -105,10 +105,14 @@ class Domain:
         """The domain as it stood with only the rows that were loaded before ``cutoff``."""
         return type(self)(self.spark, lambda table: self.raw(table).where(loaded_before(cutoff)), self.as_of)
 
+    def cleaned(self, feed: str) -> DataFrame:
+        """Every row of a feed, cleaned."""
+        return self.feeds[feed].prepare(self.raw(feed))
+
     def staged(self, feed: str) -> DataFrame:
         """A feed reduced to its latest rows or to its history."""
         if feed not in self._staged:
-            self._staged[feed] = self.feeds[feed].build(self.cleaned(feed))
+            self._staged[feed] = self.feeds[feed].build(self.raw(feed))
         return self._staged[feed]
 
     def stage(self, *feeds: str) -> None:

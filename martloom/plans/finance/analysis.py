@@ -88,11 +88,17 @@ def account_totals(finance: Finance) -> DataFrame:
             total("actual_amount").alias("total_actual"),
         )
     )
-    links = finance.gl_accounts.selectExpr("account_id as node", "parent_account_id as parent").where("node is not null")
-    covered = covered_totals(booked, climb(links), by, ["line_count", "total_budget", "total_actual"])
+    links = finance.gl_accounts.selectExpr("account_id as node", "parent_account_id as parent")
+    tree = climb(links.where("node is not null"))
+    covered = covered_totals(booked, tree, by, ["line_count", "total_budget", "total_actual"])
     own = booked.select("node", *by, F.col("line_count").alias("own_lines"))
     return join_on_keys(covered, own, ["node", *by], "left").selectExpr(
-        "node as account_id", *by, "line_count", "coalesce(own_lines, 0) as own_line_count", "total_budget", "total_actual"
+        "node as account_id",
+        *by,
+        "line_count",
+        "coalesce(own_lines, 0) as own_line_count",
+        "total_budget",
+        "total_actual",
     )
 
 
@@ -147,4 +153,5 @@ def estimated_actuals(finance: Finance, from_year: int) -> DataFrame:
             .drop("effect")
             for rows in (past, upcoming)
         )
-    return upcoming.selectExpr("budget_id", "budget_amount", "actual_amount", "budget_amount * scale as estimated_actual")
+    estimate = F.expr("budget_amount * scale as estimated_actual")
+    return upcoming.select("budget_id", "budget_amount", "actual_amount", estimate)

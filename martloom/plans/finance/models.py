@@ -9,6 +9,7 @@ from martloom.functions.money import budget_status, percent, total
 from martloom.operators.lookup import lookup
 from martloom.operators.numbering import with_surrogate_key
 from martloom.operators.reductions import LatestWins
+from martloom.operators.skew import NO_HOT_KEYS, fits_broadcast
 from martloom.plans.domain import Domain, business_columns
 from martloom.sources.schemas import BUSINESS_KEYS
 
@@ -55,8 +56,9 @@ class Finance(Domain):
 
     def enrich(self, lines: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
         """Add attributes of each budget line's cost center or account. Orphan lines stay."""
-        hot = self.hot(BUDGET_ITEMS, key)
-        return lookup(lines, dimension.select(key, *attributes), key, hot=hot, row_id=["budget_id"])
+        dimension = dimension.select(key, *attributes)
+        hot = NO_HOT_KEYS if fits_broadcast(dimension) else self.hot(BUDGET_ITEMS, key)
+        return lookup(lines, dimension, key, hot=hot, row_id=["budget_id"])
 
     def _described_lines(self, centers: DataFrame, center_key: str) -> DataFrame:
         from_center = [center_key, "cost_center_name", "division"]

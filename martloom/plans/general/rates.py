@@ -44,7 +44,11 @@ def rates_in_force(quotes: DataFrame, base: str) -> DataFrame:
     daily = usable.repartition("to_currency").groupBy("to_currency", "rate_date")
     daily = daily.agg(F.min_by("rate", "is_reversed").alias("rate"))
     return effective_intervals(daily, "to_currency", "rate_date").selectExpr(
-        "to_currency as currency_code", "valid_from as rate_date", "rate", "valid_from as first_day", "valid_to as last_day"
+        "to_currency as currency_code",
+        "valid_from as rate_date",
+        "rate",
+        "valid_from as first_day",
+        "valid_to as last_day",
     )
 
 

@@ -195,8 +195,8 @@ def hr_snapshot_restore(spark: SparkSession, data_dir: str, cutoff: date = BOOKS
     source = Workforce.from_folder(spark, data_dir, verify=True)
 
     def load_and_refresh(arrived: Column) -> None:
-        version = store.current()
-        side_by_side(spark, lambda feed: append_identified(version, feed, source.raw(feed).where(arrived)), source.feeds)
+        version, rows = store.current(), {feed: source.raw(feed).where(arrived) for feed in source.feeds}
+        side_by_side(spark, lambda feed: append_identified(version, feed, rows[feed]), rows)
         store_marts(Workforce.from_store(version, data_dir), version)
         version.publish()
 

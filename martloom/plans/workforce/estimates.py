@@ -88,10 +88,11 @@ def _leaving_rates(people: DataFrame, cutoff: date) -> DataFrame:
     left_by = F.col("termination_date")
     at_risk = (F.col("years_ago") > 0) & F.coalesce(F.col("hire_date") < start, F.lit(True))
     at_risk &= left_by.isNull() | (left_by >= start)
+    is_gone = at_risk & (left_by < F.add_months(start, 12))
     groups = as_table(
         people.withColumn("years_ago", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_YEARS))))
         .groupBy(_risk_group(start))
-        .agg(F.count_if(at_risk).alias("exposed"), F.count_if(at_risk & (left_by < F.add_months(start, 12))).alias("gone"))
+        .agg(F.count_if(at_risk).alias("exposed"), F.count_if(is_gone).alias("gone"))
     )
     overall = groups.agg((F.sum("gone") + 1) / (F.sum("exposed") + 2)).scalar()
     same_type = Window.partitionBy("risk_group.employment_type")

@@ -26,6 +26,7 @@ from martloom.plans.workforce.staging import (
     JOB_EVENTS,
     JOBS,
     PAY_EVENTS,
+    clean_employees,
     event_view,
     history_view,
 )
@@ -148,7 +149,8 @@ class Workforce(Domain):
 
     @cached_property
     def employees_history_gapless(self) -> DataFrame:
-        return history_view(scd2_history(self.cleaned(EMPLOYEES), "employee_id", CloseOn.NEXT_CHANGE))
+        versions = scd2_history(self.raw(EMPLOYEES), "employee_id", CloseOn.NEXT_CHANGE, prepare=clean_employees)
+        return history_view(versions)
 
     @cached_property
     def departments_history(self) -> DataFrame:
@@ -196,7 +198,8 @@ class Workforce(Domain):
         Only the histories that supply a ``wanted`` column are joined; Spark cannot drop an
         interval join by itself, since it does not know that intervals never overlap.
         """
-        for link in _links_for(wanted):
+        links = _links_for(wanted)
+        for link, hot in zip(links, side_by_side(self.spark, lambda link: self.hot(feed, link.column), links)):
             spells = point_in_time_join(
                 spells,
                 self.versions(link.history),
@@ -204,7 +207,7 @@ class Workforce(Domain):
                 "valid_from",
                 [full_name().alias(name) if name in _FULL_NAMES else name for name in link.brings if name in wanted],
                 history_key=self.feeds[link.history].key,
-                hot=self.hot(feed, link.column),
+                hot=hot,
                 row_id=_SPELL_ID,
             )
         return spells

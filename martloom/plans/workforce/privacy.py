@@ -1,10 +1,9 @@
 """Handing workforce data to readers who may see only part of it."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martloom.operators.masking import MASK, Access, column_tags, mask, masked_value, tag_audit
 from martloom.plans.workforce.models import Workforce
@@ -40,22 +39,22 @@ def audit_stored_tags(store: Store) -> DataFrame:
     return tag_audit({table: version.read(table) for table in sorted(version.tables)})
 
 
-def _served_cells(name: str, model: DataFrame, levels: Collection[Access]) -> DataFrame:
-    """Each tagged value of a model, with whether each level gets it unchanged or as a first character."""
+def _exposure(name: str, model: DataFrame, access_by_role: Mapping[str, Access]) -> DataFrame:
+    """What each role gets of each tagged column of a model, counted in one pass over it."""
+    tags = column_tags(model)
 
-    def cell(column: str | None) -> str:
-        value = f"`{column}`" if column else "null"
-        labels = (f"'{column}'", f"'{tags[column].classification}'") if column else ("string(null)",) * 2
-        flags = [f"{labels[0]} as column_name", f"{labels[1]} as classification", f"isnotnull({value}) as is_populated"]
-        for access in levels:
-            served = masked_value(model.schema[column], access) if column else "null"
-            flags.append(f"({served} = {value}) is true as is_readable_{access.value}")
-            flags.append(f"({served} <> {value} and string({served}) <> '{MASK}') is true as is_hinted_{access.value}")
-        return f"struct({', '.join(flags)})"
+    def entry(role: str, access: Access, column: str | None) -> str:
+        value, served = (f"`{column}`", masked_value(model.schema[column], access)) if column else ("null", "null")
+        label, classification = (f"'{column}'", f"'{tags[column].classification}'") if column else ("null", "null")
+        return f"""struct(
+            '{role}' as role, '{access.value}' as access_level, '{Workforce.layers()[name]}' as layer,
+            '{name}' as model, string({label}) as column_name, string({classification}) as classification,
+            count(*) as row_count, count({value}) as populated_values,
+            count_if({served} = {value}) as readable_values,
+            count_if({served} <> {value} and string({served}) <> '{MASK}') as hinted_values)"""
 
-    tags = column_tags(model)
-    cells = ", ".join(map(cell, tags or [None]))
-    return model.selectExpr(f"'{name}' as model", f"'{Workforce.layers()[name]}' as layer", f"inline(array({cells}))")
+    entries = [entry(role, access, column) for role, access in access_by_role.items() for column in tags or [None]]
+    return model.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
@@ -66,27 +65,15 @@ def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
     their first character. A model without personal data has one row with a null ``column_name``.
     """
     access_by_role = {role: access_of(role) for role in roles}
-    levels = list(dict.fromkeys(access_by_role.values()))
+    if not all(role.isidentifier() for role in access_by_role):
+        raise ValueError("A role names views, so it must consist of letters, digits and underscores")
 
     def serve(name: str) -> DataFrame:
         model = hr.model(name)
-        masked = {access: mask(model, access) for access in levels}
+        masked = {access: mask(model, access) for access in set(access_by_role.values())}
         for role, access in access_by_role.items():
-            masked[access].createOrReplaceTempView(f"`{role}_{name}`")
-        return _served_cells(name, model, levels)
+            masked[access].createOrReplaceTempView(f"{role}_{name}")
+        return _exposure(name, model, access_by_role)
 
     hr.stage(*hr.feeds)
-    cells = reduce(DataFrame.union, side_by_side(hr.spark, serve, hr.layers()))
-    per_role = [
-        F.struct(
-            F.lit(role).alias("role"),
-            F.lit(access.value).alias("access_level"),
-            F.count("*").alias("row_count"),
-            F.count_if("is_populated").alias("populated_values"),
-            F.count_if(f"is_readable_{access.value}").alias("readable_values"),
-            F.count_if(f"is_hinted_{access.value}").alias("hinted_values"),
-        )
-        for role, access in access_by_role.items()
-    ]
-    column = ["layer", "model", "column_name", "classification"]
-    return cells.groupBy(column).agg(F.array(*per_role).alias("roles")).select(*column, F.inline("roles"))
+    return reduce(DataFrame.union, side_by_side(hr.spark, serve, hr.layers()))

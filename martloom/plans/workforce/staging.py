@@ -77,7 +77,7 @@ def clean_pay_events(raw: DataFrame) -> DataFrame:
 
 def _one_per_employee_and_day(clean: Callable[[DataFrame], DataFrame]) -> LatestWins:
     """The source's latest correction counts, whenever it arrived."""
-    return LatestWins(("employee_id", "effective_date"), ("src_updated_at", *ARRIVAL_ORDER), clean, "employee_id")
+    return LatestWins(("employee_id", "effective_date"), ("src_updated_at", *ARRIVAL_ORDER), clean, clustered=True)
 
 
 FEEDS = {

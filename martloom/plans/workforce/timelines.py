@@ -26,7 +26,8 @@ _IDENTIFIED = "employee_id is not null"
 
 
 def _dated(events: DataFrame, *values: str) -> DataFrame:
-    return events.where(f"{_IDENTIFIED} and effective_date is not null").select("employee_id", "effective_date", *values)
+    dated = events.where(f"{_IDENTIFIED} and effective_date is not null")
+    return dated.select("employee_id", "effective_date", *values)
 
 
 def _in_force(events: DataFrame, day: date, *values: str) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MOST_THREADS = 6
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,7 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One workforce refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording a Python call site for every column triples the time it takes to build a plan.
+    # The library ships no per-session jars, so sessions can share one class loader and that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -35,7 +39,7 @@ def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     items = list(items)
     if len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(min(len(items), _MOST_THREADS)) as pool:
         # Wrapping once per item gives every thread its own copy of the caller's job properties.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

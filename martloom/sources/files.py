@@ -22,6 +22,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def children(self, name: str) -> list[str]:
+        """The names in a subfolder, if it exists, leaving out hidden files and Spark's markers."""
+        entries = self._fs.listStatus(self._child(name)) if self.exists(name) else []
+        return [child for entry in entries if (child := entry.getPath().getName())[0] not in "._"]
+
     def extent(self, name: str) -> list[int]:
         """The file count and bytes under ``name``. An append-only table has changed if they have."""
         summary = self._fs.getContentSummary(self._child(name))

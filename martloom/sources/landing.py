@@ -1,12 +1,14 @@
 """Loading delivered text lines into typed raw tables, and setting aside those that do not fit."""
 
 from collections.abc import Collection
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from martloom.functions.delimited import field_value, fits_column, split_record
+from martloom.functions.delimited import field_value, fits_column, is_free_text, split_record
 from martloom.operators.numbering import with_position
 from martloom.operators.skew import fits_broadcast
 from martloom.session import side_by_side
@@ -34,7 +36,7 @@ def delivered_columns(table: str) -> list[StructField]:
 
 def _first_bad_column(table: str) -> Column:
     fields = F.col("fields")
-    columns = enumerate(delivered_columns(table))
+    columns = [(index, column) for index, column in enumerate(delivered_columns(table)) if not is_free_text(column)]
     return F.coalesce(*[F.when(~fits_column(fields[index], column), column.name) for index, column in columns])
 
 
@@ -87,14 +89,12 @@ def _unhandled(version: Version, lines: DataFrame) -> DataFrame:
     return distinct.join(handled, "line_id", "left_anti")
 
 
-def load_lines(version: Version, lines: DataFrame, targets: Collection[str] = tuple(TARGETS)) -> None:
-    """Append good lines to their raw tables and bad ones to the quarantine.
+def _checked_once(version: Version, lines: DataFrame, targets: Collection[str]) -> DataFrame:
+    """The new lines with their verdict and their position by line id, computed and checkpointed."""
+    return with_position(check_lines(_unhandled(version, lines).orderBy("line_id"), targets), "_position")
 
-    Appended rows keep their ``line_id``, and new identities ascend with it. The record of handled
-    lines is published together with the rows, so a stopped or repeated load adds no line twice.
-    """
-    checked = with_position(check_lines(_unhandled(version, lines).orderBy("line_id"), targets), "_position")
 
+def _store_lines(version: Version, checked: DataFrame, targets: Collection[str]) -> None:
     def store(table: str) -> None:
         if table == QUARANTINE:
             version.append(table, rejected_lines(checked))
@@ -103,14 +103,25 @@ def load_lines(version: Version, lines: DataFrame, targets: Collection[str] = tu
         else:
             append_raw(version, table, accepted_rows(checked, table, "_position"), position="_position")
 
-    side_by_side(lines.sparkSession, store, [*targets, QUARANTINE, HANDLED_LINES])
+    side_by_side(checked.sparkSession, store, [*targets, QUARANTINE, HANDLED_LINES])
+
+
+def load_lines(version: Version, lines: DataFrame, targets: Collection[str] = tuple(TARGETS)) -> None:
+    """Append good lines to their raw tables and bad ones to the quarantine.
+
+    Appended rows keep their ``line_id``, and new identities ascend with it. The record of handled
+    lines is published together with the rows, so a stopped or repeated load adds no line twice.
+    """
+    _store_lines(version, _checked_once(version, lines, targets), targets)
 
 
 def load_deliveries(version: Version, folder: str, targets: Collection[str]) -> None:
-    """Load the input folder's lines for ``targets``, first copying in any of those tables that is missing."""
-    import_raw(version, folder, targets)
-    lines = read_raw(version.store.spark, folder, LINES, verify=True)
-    load_lines(version, lines.where(F.col("target_table").isin(*targets)), targets)
+    """Load the input folder's lines for ``targets``, copying in those tables that are not stored yet."""
+    spark = version.store.spark
+    lines = read_raw(spark, folder, LINES, verify=True).where(F.col("target_table").isin(*targets))
+    steps = [partial(_checked_once, version, lines, targets), partial(import_raw, version, folder, targets)]
+    checked, _ = side_by_side(spark, call, steps)
+    _store_lines(version, checked, targets)
 
 
 def lines_by_file(handled: DataFrame) -> DataFrame:

@@ -5,25 +5,28 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.reductions import Reduction
-from martloom.operators.skew import estimated_bytes
+from martloom.operators.reductions import BUCKET, Reduction, in_buckets
+from martloom.operators.skew import estimated_bytes, task_count
 from martloom.sources.store import Version
 
 BUCKET_BYTES = "spark.martloom.bucketBytes"
 """Session setting: the size that the buckets of a merged table aim for."""
 
 _DEFAULT_BUCKET_BYTES = 256 * 2**20
+_SMALLEST_BUCKET_BYTES = 2**19
 _FEWEST_BUCKETS = 4
 _MOST_BUCKETS = 65_536
 _UNKNOWN_SIZE = 2**56
 
 
 def _bucket_count(version: Version, table: str, raw: DataFrame) -> int:
-    """Keep a table's bucket count until its buckets have grown to twice the intended size."""
+    """Enough buckets to keep them small and the cluster busy. A table keeps its count until that doubles."""
+    spark = raw.sparkSession
     sizes = [estimated_bytes(raw), estimated_bytes(version.read(table)) if table in version else 0]
-    target = int(raw.sparkSession.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
-    wanted = math.ceil(sum(size for size in sizes if size < _UNKNOWN_SIZE) / target)
-    wanted = min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    size = sum(known for known in sizes if known < _UNKNOWN_SIZE)
+    small_enough = math.ceil(size / int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES))))
+    parallel_enough = min(2 * task_count(spark), size // _SMALLEST_BUCKET_BYTES)
+    wanted = min(max(small_enough, parallel_enough, _FEWEST_BUCKETS), _MOST_BUCKETS)
     present = version.bucket_count(table)
     return present if wanted <= 2 * present else wanted
 
@@ -31,18 +34,16 @@ def _bucket_count(version: Version, table: str, raw: DataFrame) -> int:
 def merge_into(version: Version, table: str, reduction: Reduction, raw: DataFrame) -> None:
     """Bring ``table`` up to date with ``raw``, creating it if need be.
 
-    The table is cut into buckets by a hash of its key. Only buckets that get a row are read and
-    rewritten; raw rows of earlier merges are not needed again. Merging rows twice changes nothing.
+    The table is cut into buckets by a hash of its leading key. Only buckets that get a row are
+    read and rewritten, and the raw rows of earlier merges are not needed again. Merging the same
+    rows twice changes nothing.
     """
-    rows, count = reduction.prepare(raw), _bucket_count(version, table, raw)
-    bucket = F.pmod(F.xxhash64(*reduction.keys), F.lit(count))
-    arriving = rows.select(bucket)
-    is_outgrown = table in version and version.bucket_count(table) != count
-    if is_outgrown:
-        arriving = arriving.union(version.read(table).select(bucket))
-    touched = [number for (number,) in arriving.distinct().collect()]
+    count = _bucket_count(version, table, raw)
+    bucket = F.expr(f"pmod(xxhash64(`{reduction.key}`), {count})")
     if table not in version:
-        version.replace_buckets(table, reduction.build(rows), bucket, touched, count)
-    elif touched:
-        stored = version.read(table, None if is_outgrown else touched)
-        version.replace_buckets(table, reduction.revise(stored, rows), bucket, touched, count)
+        version.replace_buckets(table, in_buckets(reduction.build(raw), bucket), BUCKET, count)
+    elif count != version.bucket_count(table):
+        version.replace_buckets(table, reduction.revise(version.read(table), raw, bucket), BUCKET, count)
+    elif touched := [number for (number,) in raw.select(bucket).distinct().collect()]:
+        revised = reduction.revise(version.read(table, touched), raw, bucket)
+        version.replace_buckets(table, revised, BUCKET, count)

@@ -52,18 +52,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """
     given = dict(rows.dtypes)
 
-    def conformed(column: StructField) -> Column:
-        if column.name not in given:
-            return F.lit(None).cast(column.dataType)
-        value = F.col(column.name)
-        if given[column.name] == column.dataType.simpleString() and MAX_LENGTH not in column.metadata:
-            return value
+    def conformed(column: StructField) -> Column | str:
+        if given.get(column.name) == column.dataType.simpleString() and MAX_LENGTH not in column.metadata:
+            return column.name
+        value = F.col(column.name) if column.name in given else F.lit(None)
         typed = value.try_cast(column.dataType)
         fits = F.length(typed) <= column.metadata[MAX_LENGTH] if MAX_LENGTH in column.metadata else typed.isNotNull()
-        return F.when(value.isNull() | fits, typed).otherwise(F.raise_error(f"A value does not fit {column.name}"))
+        refusal = F.raise_error(f"A value does not fit {column.name}")
+        return F.when(value.isNull() | fits, typed).otherwise(refusal).alias(column.name, metadata=column.metadata)
 
-    declared = [conformed(column).alias(column.name, metadata=column.metadata) for column in schema]
-    return rows.select(*declared, *[name for name in given if name not in schema.names])
+    return rows.select(*map(conformed, schema), *[name for name in given if name not in schema.names])
 
 
 def date_spine(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:

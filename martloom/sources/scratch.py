@@ -22,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/martloom/{purpose}-{uuid4().hex}"
+    """An unused path inside this application's part of the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/martloom/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ snapshot costs one file. A store takes one writer at a time.
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,14 +90,16 @@ class Version:
         entry.pop("buckets", None)
         return self.store.spark.read.schema(stored).parquet(self.store.locate(folder))
 
-    def replace_buckets(
-        self, table: str, rows: DataFrame, bucket: Column, filled: Collection[int], bucket_count: int
-    ) -> None:
-        """Replace the ``filled`` buckets by ``rows``; another ``bucket_count`` replaces all buckets."""
-        folder = self._write(table, rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket")
+    def replace_buckets(self, table: str, rows: DataFrame, bucket: str, bucket_count: int) -> None:
+        """Replace the buckets that occur in the column ``bucket``; all of them if the count changes."""
+        folder = self._write(table, rows, bucket)
         kept = self.tables[table]["folders"] if self.bucket_count(table) == bucket_count else {}
-        folders = kept | {str(number): f"{folder}/bucket={number}" for number in filled}
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders, "buckets": bucket_count}
+        written = self.store.folder.children(folder)
+        self.tables[table] = {
+            "schema": rows.drop(bucket).schema.jsonValue(),
+            "folders": kept | {name.removeprefix(f"{bucket}="): f"{folder}/{name}" for name in written},
+            "buckets": bucket_count,
+        }
 
     def bucket_count(self, table: str) -> int:
         """How many buckets a table is cut into; 0 if it is missing or not bucketed."""
@@ -174,3 +176,19 @@ class Store:
             side_by_side(self.spark, first.compact, source.tables)
         first.publish()
         return first.store
+
+    def _folders_of(self, numbers: Iterable[int]) -> set[str]:
+        tables = (table for number in numbers for table in self.versions.read(number)["tables"].values())
+        return {self.locate(folder) for table in tables for folder in table["folders"].values()}
+
+    def unused_folders(self, keep_versions: int = 10) -> list[str]:
+        """The once published folders that no snapshot, sandbox or one of the newest versions reads.
+
+        The store deletes nothing itself, since it cannot know of readers or of copies made elsewhere.
+        """
+        numbers = range(1, self.versions.last_number() + 1)
+        labelled = [self.folder.read_json(f"snapshots/{file}")["version"] for file in self.folder.children("snapshots")]
+        needed = self._folders_of([*numbers[-max(keep_versions, 1) :], *labelled])
+        for name in self.folder.children("sandboxes"):
+            needed |= self.sandbox(name)._folders_of([1])
+        return sorted(path for path in self._folders_of(numbers) - needed if path.startswith(self.locate("tables/")))

@@ -26,7 +26,8 @@ def backfill_feed(spark: SparkSession, data_dir: str, table: str, batches: int)
     A file source cannot split a file, so the rows are first dealt out into a scratch folder.
     """
     folder = new_folder(spark, "backfill")
-    dealt = read_raw(spark, data_dir, table).withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
+    in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
+    dealt = read_raw(spark, data_dir, table, verify=True).withColumn("share", in_turn)
     dealt.write.partitionBy("share").parquet(f"{folder}/{table_file(table)}")
     file_count = len(read_raw(spark, folder, table).inputFiles())
     return read_feed(spark, folder, table, math.ceil(file_count / batches))

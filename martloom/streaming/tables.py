@@ -21,7 +21,11 @@ def maintain_table(
     feed: DataFrame, store: Store, table: str, reduction: Reduction, every: str | None = None
 ) -> StreamingQuery:
     """Keep a latest-row table or a type-2 history current by merging every batch into it."""
-    return run_into_store(feed, store, table, lambda version, batch: merge_into(version, table, reduction, batch), every)
+
+    def merge(version: Version, batch: DataFrame) -> None:
+        merge_into(version, table, reduction, batch)
+
+    return run_into_store(feed, store, table, merge, every)
 
 
 def maintain_loads(
@@ -48,6 +52,7 @@ def maintain_load_monitor(feed: DataFrame, store: Store, table: str, every: str
         )
         figures = figures.union(version.read(table)) if table in version else figures
         counts = [F.sum(name).alias(name) for name in ("row_count", "untimed_rows", "late_rows")]
-        version.replace(table, figures.groupBy("load_date").agg(*counts, F.max("max_delay_seconds").alias("max_delay_seconds")))
+        longest = F.max("max_delay_seconds").alias("max_delay_seconds")
+        version.replace(table, figures.groupBy("load_date").agg(*counts, longest))
 
     return run_into_store(feed, store, table, add, every)

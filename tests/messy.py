@@ -65,8 +65,9 @@ _BY_NAME = {
     "bonus_target_pct": _decimals("0 12.5"),
     "fte_standard_hours": _decimals("0.5 38"),
 }
-_DAMAGED_FIELDS = ["1e3", " 1", "+1", "1.", ".5", "٣", "9223372036854775808", "9999999999999999.995", "ZEQQ", 'a"b', '"a']
-_DAMAGED_FIELDS += ["2023-02-29", "0000-01-01", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05T10:00:00", "a,b", "a\nb"]
+_DAMAGED_FIELDS = ["1e3", " 1", "+1", "1.", ".5", "٣", "9223372036854775808", "9999999999999999.995", "ZEQQ"]
+_DAMAGED_FIELDS += ["2023-02-29", "0000-01-01", "2024-1-5", "2024-01-05 24:00:00", "2024-01-05T10:00:00"]
+_DAMAGED_FIELDS += ['a"b', '"a', "a,b", "a\nb"]
 _UNUSUAL_FIELDS = ['""', "007", "-0", "0.005", "-0.000000005", "0001-01-01", "2024-01-05 10:00:00.123456789", '"a\nb"']
 _ROW_COUNTS = {"employees_raw": 300, "employee_job_events_raw": 400, "compensation_events_raw": 400}
 _ROW_COUNTS |= {"budget_items_raw": 400, "currency_rates_raw": 200}
@@ -74,7 +75,8 @@ _REPLAYED = ("employees_raw", "departments_raw", "jobs_raw", "employee_job_event
 
 
 def _value(chance: random.Random, column: StructField):
-    return None if chance.random() < 0.07 else chance.choice(_BY_NAME.get(column.name) or _BY_TYPE[type(column.dataType)])
+    pool = _BY_NAME.get(column.name) or _BY_TYPE[type(column.dataType)]
+    return None if chance.random() < 0.07 else chance.choice(pool)
 
 
 def _raw_rows(chance: random.Random, table: str) -> list[dict]:

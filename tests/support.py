@@ -74,7 +74,7 @@ def sql_result(folder: str, name: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
     """The same columns, types and rows as the SQL statement ``name``."""
     actual, expected = result.toArrow(), sql_result(folder, name)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     found, wanted = (bag(row.values() for row in table.to_pylist()) for table in (actual, expected))
     assert found == wanted, f"{name}: extra {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
 

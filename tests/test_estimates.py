@@ -60,7 +60,8 @@ def least_squares(levels: pd.DataFrame, target: pd.Series) -> np.ndarray:
 def test_salary_benchmark_is_the_least_squares_fit(spark, data_dir):
     found = workforce.salary_benchmark_model(spark, data_dir).toArrow().to_pandas()
     staff = sql_result(data_dir, "active_employees").to_pylist()
-    assert bag(zip(found.employee_id)) == bag([row["employee_id"]] for row in staff if (row["current_salary_amount"] or 0) > 0)
+    paid = [row["employee_id"] for row in staff if (row["current_salary_amount"] or 0) > 0]
+    assert bag(zip(found.employee_id)) == bag(zip(paid))
     salaries = found.salary_amount.astype(float)
     expected = np.exp(least_squares(found[["job_family", "job_level", "currency_code"]], np.log(salaries)))
     np.testing.assert_allclose(found.benchmark_salary, expected, rtol=1e-9)
@@ -144,7 +145,12 @@ def test_budget_estimates_ignore_the_actuals_that_they_estimate(spark, messy_dir
 
 @pytest.mark.parametrize(
     "query",
-    [workforce.salary_benchmark_model, workforce.attrition_risk_model, workforce.distinct_staff_approx, budget_actual_estimate],
+    [
+        workforce.salary_benchmark_model,
+        workforce.attrition_risk_model,
+        workforce.distinct_staff_approx,
+        budget_actual_estimate,
+    ],
 )
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []

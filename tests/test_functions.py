@@ -51,7 +51,8 @@ def test_fingerprint_renders_every_type_one_way(spark):
 @pytest.mark.parametrize("start_month", [1, 4, 11])
 def test_calendar_agrees_with_python(spark, start_month):
     day = F.col("full_date")
-    days = date_spine(spark, date(2023, 12, 25), date(2025, 1, 8)).withColumns(dates.calendar_attributes(day, start_month))
+    days = date_spine(spark, date(2023, 12, 25), date(2025, 1, 8))
+    days = days.withColumns(dates.calendar_attributes(day, start_month))
     rows = days.withColumns(
         {
             "end": dates.fiscal_quarter_end(F.col("fiscal_year"), F.col("fiscal_quarter"), start_month),
@@ -129,22 +130,34 @@ def test_only_strict_records_are_split(spark):
         "a\nb": None,
         None: None,
     }
-    assert evaluate(spark, "line string", [(line,) for line in cases], split_record(F.col("line"))) == list(cases.values())
+    fields = evaluate(spark, "line string", [(line,) for line in cases], split_record(F.col("line")))
+    assert fields == list(cases.values())
 
 
 @pytest.mark.parametrize(
     ("name", "accepted", "refused"),
     [
-        ("fiscal_year", {"007": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", "+1", "1 ", "1\n", "1.0", "٣"]),
+        (
+            "fiscal_year",
+            {"007": 7, "-9223372036854775808": -(2**63)},
+            ["9223372036854775808", "+1", "1 ", "1\n", "1.0", "٣"],
+        ),
         (
             "budget_amount",
             {"-0.005": Decimal("-0.01"), "0" * 50 + "1." + "4" * 60: Decimal("1.44"), "0." + "0" * 60 + "9": 0},
             ["1e3", ".5", "5.", "9999999999999999.995", "1" * 60, "NaN"],
         ),
-        ("approved_date", {"0001-01-01": date(1, 1, 1)}, ["0000-01-01", "2023-02-29", "2024-1-05", "2024-01-05 00:00:00"]),
+        (
+            "approved_date",
+            {"0001-01-01": date(1, 1, 1)},
+            ["0000-01-01", "2023-02-29", "2024-1-05", "2024-01-05 00:00:00"],
+        ),
         (
             "src_updated_at",
-            {"2024-01-05": datetime(2024, 1, 5), "2024-01-05 01:02:03.999999999": datetime(2024, 1, 5, 1, 2, 3, 999999)},
+            {
+                "2024-01-05": datetime(2024, 1, 5),
+                "2024-01-05 01:02:03.999999999": datetime(2024, 1, 5, 1, 2, 3, 999999),
+            },
             ["2024-01-05 24:00:00", "2024-01-05 23:59:60", "2024-01-05T01:02:03", "2024-01-05 01:02:03.1234567890"],
         ),
         ("currency_code", {"é😀 ": "é😀 "}, ["ZEQQ"]),

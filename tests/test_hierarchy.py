@@ -49,7 +49,9 @@ def test_every_walk_ends_where_single_steps_do(found):
 
 def test_each_value_counts_once_for_every_node_above_it(spark, found):
     parents, chance = forest(), random.Random(6)
-    values = [(node, group, chance.randrange(10**9)) for node in parents for group in ("x", None) if chance.random() < 0.4]
+    values = [
+        (node, group, chance.randrange(10**9)) for node in parents for group in ("x", None) if chance.random() < 0.4
+    ]
     expected = Counter()
     for node, group, amount in values:
         expected.update({(above, group): amount for above in path_from(node, parents)})

@@ -79,7 +79,8 @@ def test_point_in_time_join_keeps_every_event_once(spark, clamp):
         (None, early, None),
     ]
     events = frame(spark, "boss string, day date", [event[:2] for event in expected])
-    joined = point_in_time_join(events, history_of(spark, CASES), "boss", "day", ["value"], history_key="id", clamp=clamp)
+    history = history_of(spark, CASES)
+    joined = point_in_time_join(events, history, "boss", "day", ["value"], history_key="id", clamp=clamp)
     assert bag(joined) == bag(expected)
 
 

@@ -24,7 +24,8 @@ from tests.support import bag, frame, sql_result, write_tables
 )
 def test_masks_follow_the_tags_and_keep_types(spark, access, expected):
     tags = {"name": Tag("NAME", CONFIDENTIAL), "pin": Tag("ID", CONFIDENTIAL), "pay": Tag("PAY", SENSITIVE)}
-    rows = frame(spark, "name string, pin int, pay int, id int", [("😀na", 5, 7, 1), ("", 6, 8, 2), (None, None, None, 3)])
+    clear = [("😀na", 5, 7, 1), ("", 6, 8, 2), (None, None, None, 3)]
+    rows = frame(spark, "name string, pin int, pay int, id int", clear)
     masked = mask(tag_columns(rows, tags), access)
     assert (bag(masked), masked.dtypes, column_tags(masked)) == (bag(expected), rows.dtypes, tags)
 
@@ -69,7 +70,8 @@ def test_each_role_gets_masked_views_of_all_models(spark, messy_dir):
             name: len(expected[name].drop_null()) for name in expected.column_names if name in model_tags(model)
         }
     assert bag(spark.sql("SELECT DISTINCT attr_hash FROM manager_employees_base")) == bag([(None,)])
-    assert bag(spark.sql("SELECT DISTINCT avg_salary, max_salary FROM manager_compensation_current")) == bag([(None, None)])
+    salaries = spark.sql("SELECT DISTINCT avg_salary, max_salary FROM manager_compensation_current")
+    assert bag(salaries) == bag([(None, None)])
     assert bag(spark.sql("SELECT DISTINCT manager_name FROM intern_manager_span_of_control")) == bag([("****",)])
 
 

@@ -73,6 +73,17 @@ def test_a_copy_with_its_own_files_reads_nothing_of_the_original(spark, store, t
     assert all("/copy/" in file for file in copy.read("a").inputFiles())
 
 
+def test_folders_of_snapshots_and_sandboxes_are_never_listed_as_unused(spark, store):
+    store.save("a", spark.range(1))
+    store.snapshot("kept")
+    store.save("a", spark.range(2))
+    store.sandbox("trial").save("a", spark.range(9))
+    store.save("a", spark.range(3))
+    store.save("a", spark.range(4))
+    assert ids(spark.read.parquet(*store.unused_folders(keep_versions=1))) == [0, 1, 2]
+    assert store.unused_folders(keep_versions=2) == store.sandbox("trial").unused_folders(keep_versions=1) == []
+
+
 def test_an_append_cannot_change_a_column_type(spark, store):
     version = store.current()
     version.append("a", spark.range(1))
@@ -136,7 +147,8 @@ def test_a_stopped_or_repeated_load_adds_no_line_twice(spark, store):
     load(1, 1, 2).publish()
     load(1, 2, 3).publish()
     assert [row.line_id for row in sorted(store.read(QUOTES).collect())] == [1, 3]
-    assert bag(store.read(QUARANTINE).select("line_text", "reason", "bad_column")) == bag([(texts[2], "BAD_VALUE", "rate_date")])
+    quarantined = store.read(QUARANTINE).select("line_text", "reason", "bad_column")
+    assert bag(quarantined) == bag([(texts[2], "BAD_VALUE", "rate_date")])
     assert store.read(HANDLED_LINES).count() == 3
 
 
