@@ -15,7 +15,7 @@ def instant(moment: date) -> Column:
 
 def loaded_before(cutoff: date) -> Column:
     """Whether a raw row had arrived by ``cutoff``. Rows without a load time count as old."""
-    return F.coalesce(F.col("load_ts") < instant(cutoff), F.lit(True))
+    return F.isnull("load_ts") | (F.col("load_ts") < instant(cutoff))
 
 
 def timestamp_text(moment: Column) -> Column:

@@ -1,0 +1,31 @@
+"""Cutting a table into hash buckets, so that a merge can leave most of it alone."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from martloom.operators.skew import NO_HOT_KEYS, HotKeys
+
+BUCKET = "bucket"
+
+
+def bucket_of(key: str, count: int) -> Column:
+    return F.expr(f"int(pmod(xxhash64(`{key}`), {count}))")
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A table's ``count`` buckets by ``key``, of which ``touched`` are about to be written."""
+
+    key: str
+    count: int
+    touched: int
+
+    def gather(self, rows: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+        """Add the bucket column and send each bucket to one task, but a hot key's rows to many."""
+        rows = rows.withColumn(BUCKET, bucket_of(self.key, self.count))
+        if not hot:
+            return rows.repartitionById(self.touched, BUCKET)
+        tasks = max(self.touched, *hot.pieces.values())
+        return rows.repartitionById(tasks, F.col(BUCKET) + hot.piece_of(self.key, ["raw_sk"]))

@@ -114,7 +114,7 @@ def roll_up(
 
     ``values`` is unique on ``node`` and ``by``. A node with very many descendants is no hot spot,
     because their values are combined before each shuffle. The rows of ring members mean nothing,
-    since values go round a ring more than once.
+    since values circle a ring more than once.
     """
     combined = [F.sum(name).alias(name) for name in sums] + [F.max(name).alias(name) for name in maxima]
     for jump in found.jumps:

@@ -92,15 +92,23 @@ def scd2_history(
 
 
 def with_previous_version(
-    records: DataFrame, key: str, attributes: Sequence[str], name: str, *, hot: HotKeys | None = None
+    records: DataFrame,
+    key: str,
+    attributes: Sequence[str],
+    name: str,
+    *,
+    prepare: Callable[[DataFrame], DataFrame] = lambda records: records,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The records that start a version, each with the previous version's attributes as a struct.
 
     The struct is null for a key's first version. A change that is undone, A to B to A, is two changes.
+    The other arguments are those of ``scd2_history``.
     """
 
     def compare(rows: DataFrame, sequences: KeySequences) -> DataFrame:
-        rows = sequences.with_neighbours(_without_redeliveries(rows, key), {"_previous_hash": F.lag("attr_hash")})
+        rows = _without_redeliveries(prepare(rows), key)
+        rows = sequences.with_neighbours(rows, {"_previous_hash": F.lag("attr_hash")})
         changed = rows.where(_IS_CHANGED).drop("_previous_hash")
         return sequences.with_neighbours(changed, {name: F.lag(F.struct(*attributes))})
 

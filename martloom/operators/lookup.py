@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.skew import HotKeys, find_hot_keys, fits_broadcast
+from martloom.sources.scratch import as_table
 
 
 def lookup(
@@ -24,21 +25,28 @@ def lookup(
 
     Spark broadcasts a dimension that is under the session's threshold. Beyond that the facts of a
     hot key, null included, are dealt into pieces by a hash of ``row_id`` (by default the whole row)
-    and the key's dimension rows are repeated for each piece. The hash makes a retried task deal its
-    rows the same way again. ``facts`` is probed for hot keys unless ``hot`` is given.
+    and the key's dimension rows are repeated for each piece. ``facts`` is probed for hot keys unless
+    ``hot`` is given.
     """
     dimension = dimension.withColumnRenamed(key, "_key")
     conditions = [F.expr(f"`{key}` {'<=>' if match_null else '='} _key"), *where]
     if (hot is None or hot) and not fits_broadcast(dimension):
         hot = hot or find_hot_keys(facts, key)
         if hot:
-            piece = F.pmod(F.xxhash64(*(row_id or facts.columns)), hot.pieces_of(key)).cast("int")
-            facts = facts.withColumn("_piece", piece)
+            facts = facts.withColumn("_piece", hot.piece_of(key, row_id or facts.columns))
             dimension = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), hot.pieces_of("_key") - 1)))
             conditions.append(F.expr("_piece = _copy"))
     return facts.join(dimension, conditions, "left").drop("_key", "_piece", "_copy")
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """Store a dimension that looks too large to broadcast, so that its true size decides.
+
+    Spark sizes a filtered or aggregated table like its input, however few rows are left of it.
+    """
+    return dimension if fits_broadcast(dimension) else as_table(dimension)
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join two tables that are each unique on ``keys``, with null matching null."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -1,6 +1,6 @@
 """The two ways in which an append-only feed becomes a staging table.
 
-``build`` makes the table from all raw rows, and ``revise`` adds more raw rows to a built table.
+``build`` makes the table from all raw rows, and ``merge`` adds more raw rows to a built table.
 The result is the same for any split, order and repetition of the rows, which lets batch
 refreshes, merges and streams share one definition. ``prepare`` cleans or filters raw rows one by
 one and must leave the leading key as it is.
@@ -9,27 +9,21 @@ one and must leave the leading key as it is.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
+from martloom.operators.buckets import BUCKET, Buckets
 from martloom.operators.history import CloseOn, scd2_history
 from martloom.operators.latest import latest_per_key
 from martloom.operators.lookup import lookup
-from martloom.operators.skew import find_hot_keys
+from martloom.operators.skew import HotKeys, find_hot_keys
 
 LOAD_ORDER = ("load_ts", "raw_sk")
 
-BUCKET = "bucket"
-
 
 def _as_delivered(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def in_buckets(rows: DataFrame, bucket: Column) -> DataFrame:
-    """Add the bucket column and gather each bucket in one task, or in several if it is oversized."""
-    return rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
-
-
 @dataclass(frozen=True)
 class LatestWins:
     """One row per key: the greatest by ``order_by``."""
@@ -54,11 +48,12 @@ class LatestWins:
             rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
         return latest_per_key(rows.repartition(self.key), self.keys, self.order_by, in_key_order=True)
 
-    def revise(self, built: DataFrame, raw: DataFrame, bucket: Column) -> DataFrame:
-        """The table with ``raw`` merged in, gathered by ``bucket``. The built rows are shuffled once."""
-        rivals = built.unionByName(latest_per_key(self.prepare(raw), self.keys, self.order_by))
-        gathered = rivals.withColumn(BUCKET, bucket).repartition(BUCKET)
-        return latest_per_key(gathered, [BUCKET, *self.keys], self.order_by)
+    def merge(self, built: DataFrame | None, raw: DataFrame, buckets: Buckets) -> DataFrame:
+        """The table with ``raw`` merged in, gathered by bucket. The built rows are shuffled once."""
+        newcomers = latest_per_key(self.prepare(raw), self.keys, self.order_by)
+        if built is None:
+            return buckets.gather(newcomers)
+        return latest_per_key(buckets.gather(built.unionByName(newcomers)), [BUCKET, *self.keys], self.order_by)
 
 
 @dataclass(frozen=True)
@@ -69,21 +64,23 @@ class Versioned:
     prepare: Callable[[DataFrame], DataFrame]
     close_on: CloseOn = CloseOn.NEXT_RECORD
 
-    def build(self, raw: DataFrame) -> DataFrame:
-        return scd2_history(raw, self.key, self.close_on, prepare=self.prepare, keep_resends=True)
+    def build(self, raw: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        return scd2_history(raw, self.key, self.close_on, prepare=self.prepare, keep_resends=True, hot=hot)
 
-    def revise(self, built: DataFrame, raw: DataFrame, bucket: Column) -> DataFrame:
-        """The table with ``raw`` merged in, gathered by ``bucket``.
+    def merge(self, built: DataFrame | None, raw: DataFrame, buckets: Buckets) -> DataFrame:
+        """The table with ``raw`` merged in, gathered by bucket.
 
         Keys with a new record, however late, are rebuilt. The rows of all other keys are copied.
         """
-        records = self.prepare(raw)
-        hot = find_hot_keys(built, self.key) | find_hot_keys(raw, self.key)
-        touched = raw.selectExpr(self.key, "true as _touched").distinct()
+        hot = find_hot_keys(raw, self.key)
+        if built is None:
+            return buckets.gather(self.build(raw, hot), hot)
+        hot |= find_hot_keys(built, self.key)
+        records, touched = self.prepare(raw), raw.selectExpr(self.key, "true as _touched").distinct()
         marked = lookup(built, touched, self.key, match_null=True, hot=hot, row_id=["raw_sk"])
         affected = marked.where("_touched").selectExpr(*records.columns).union(records)
         revised = scd2_history(affected, self.key, self.close_on, keep_resends=True, hot=hot)
-        return in_buckets(marked.where("_touched is null").drop("_touched").unionByName(revised), bucket)
+        return buckets.gather(marked.where("_touched is null").drop("_touched").unionByName(revised), hot)
 
 
 Reduction = LatestWins | Versioned

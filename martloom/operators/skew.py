@@ -6,7 +6,7 @@ keys it is told are hot.
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,8 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _SIGHTINGS_OF_A_HOT_KEY = 25
 _MOST_HOT_KEYS = 1_000
 _BYTES_PER_ROW = 100
+_TINY_BYTES = 2 * 2**20
+_MEDIUM_BYTES_PER_CORE = 16 * 2**20
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -41,6 +43,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a medium-sized scan ahead of costly work on every row.
+
+    A few row groups are read by as few tasks. Tiny and large inputs are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_medium = _TINY_BYTES < estimated_bytes(scan) < cores * _MEDIUM_BYTES_PER_CORE
+    return scan.repartition(cores) if is_medium else scan
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key column, and how many pieces each should be cut into.
@@ -73,6 +85,10 @@ class HotKeys:
         by_value = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
         return F.expr(f"if({self._is_listed(key)}, map({by_value})[{self._hashed(key)}], 1)")
 
+    def piece_of(self, key: str, row_id: Sequence[str]) -> Column:
+        """The piece that a row goes to. Being a hash, it is the same when a lost task is run again."""
+        return F.pmod(F.xxhash64(*row_id), self.pieces_of(key)).cast("int")
+
     def split(self, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
         is_hot = self.holds(key)

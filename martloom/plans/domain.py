@@ -11,7 +11,7 @@ from martloom.defaults import AS_OF
 from martloom.functions.dates import loaded_before
 from martloom.operators.masking import Access, Tag, mask, tag_columns
 from martloom.operators.reductions import Reduction
-from martloom.operators.skew import HotKeys, find_hot_keys
+from martloom.operators.skew import HotKeys, find_hot_keys, on_all_cores
 from martloom.session import side_by_side
 from martloom.sources.raw import read_raw
 from martloom.sources.scratch import new_folder
@@ -107,7 +107,7 @@ class Domain:
 
     def cleaned(self, feed: str) -> DataFrame:
         """Every row of a feed, cleaned."""
-        return self.feeds[feed].prepare(self.raw(feed))
+        return self.feeds[feed].prepare(on_all_cores(self.raw(feed)))
 
     def staged(self, feed: str) -> DataFrame:
         """A feed reduced to its latest rows or to its history."""
@@ -157,5 +157,6 @@ class Domain:
     def register_views(self, access: Access = Access.FULL, prefix: str = "") -> None:
         """Offer every staging, mart and report model to ``spark.sql`` under its name."""
         self.stage(*self.feeds)
-        for name in self.layers():
-            self.model(name, access).createOrReplaceTempView(prefix + name)
+        models = side_by_side(self.spark, partial(self.model, access=access), self.layers())
+        for name, model in zip(self.layers(), models):
+            model.createOrReplaceTempView(prefix + name)

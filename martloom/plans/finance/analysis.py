@@ -9,7 +9,7 @@ from martloom.operators.effects import median_ratios
 from martloom.operators.hierarchy import climb, covered_totals
 from martloom.operators.intervals import interval_lookup
 from martloom.operators.latest import top_per_key
-from martloom.operators.lookup import join_on_keys, lookup
+from martloom.operators.lookup import join_on_keys, lookup, measured
 from martloom.operators.reductions import LOAD_ORDER
 from martloom.operators.sequences import KeySequences, along_sequences, is_first, is_last
 from martloom.plans.finance.models import BUDGET_ITEMS, Finance, variance_totals, with_variance
@@ -111,7 +111,7 @@ def converted_lines(finance: Finance, rates: DataFrame, currency: str) -> DataFr
     closing_rates = rates.where(next_fiscal_quarter_end(F.col("first_day")) <= F.col("last_day"))
     lines = interval_lookup(
         finance.budget_items.withColumn("period_end", period_end),
-        closing_rates,
+        measured(closing_rates),
         "currency_code",
         "period_end",
         hot=finance.hot(BUDGET_ITEMS, "currency_code"),
@@ -139,16 +139,16 @@ def estimated_actuals(finance: Finance, from_year: int) -> DataFrame:
     lines = finance.budget_items.where("budget_amount <> 0")
     lines = finance.enrich(lines, finance.gl_accounts, "account_id", "account_category")
     lines = finance.enrich(lines, finance.cost_centers, "cost_center_id", "division")
-    is_past = F.col("fiscal_year") < from_year
-    ratio = F.expr("round(double(actual_amount) / double(budget_amount), 4) as ratio")
-    outcomes = as_table(lines.where(is_past & F.isnotnull("actual_amount")).select(*_ESTIMATE_FACTORS, ratio))
-
-    past, upcoming = (rows.withColumn("scale", F.lit(1.0)) for rows in (outcomes, lines.where(~is_past)))
+    is_past = (F.col("fiscal_year") < from_year).alias("is_past")
+    lines = as_table(lines.select("budget_id", "budget_amount", "actual_amount", *_ESTIMATE_FACTORS, is_past))
+    lines = lines.withColumn("scale", F.lit(1.0))
+    past = lines.where("is_past").withColumn("ratio", F.expr("double(actual_amount) / double(budget_amount)"))
+    upcoming = lines.where("not is_past")
     for factor, prior in _ESTIMATE_FACTORS.items():
         medians = median_ratios(past, factor, F.try_divide("ratio", "scale"))
         effects = as_table(medians.selectExpr(factor, f"1 + (median - 1) * support / (support + {prior}) as effect"))
         past, upcoming = (
-            lookup(rows, effects, factor, match_null=True)
+            lookup(rows, effects, factor, match_null=True, row_id=["budget_id"])
             .withColumn("scale", F.expr("scale * coalesce(effect, 1)"))
             .drop("effect")
             for rows in (past, upcoming)

@@ -22,7 +22,8 @@ WITH widths (target_table, width) AS (
 ), lines AS (
     SELECT *, array_to_string(pieces, '') = line_text || ',' AND len(pieces) = width AS is_record,
            [nullif(if(p[1] = '"', replace(p[2:-3], '""', '"'), p[:-2]), '') FOR p IN pieces] AS fields
-    FROM (SELECT DISTINCT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",\r\n]*),') AS pieces FROM landing_lines)
+    FROM (SELECT DISTINCT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",\r\n]*),') AS pieces
+        FROM landing_lines)
     LEFT JOIN widths USING (target_table)
 ), faults AS (
     SELECT line_id, arg_min(name, place) AS bad_column
@@ -33,7 +34,8 @@ WITH widths (target_table, width) AS (
         WHEN 'amount' THEN v SIMILAR TO '-?[0-9]+(\.[0-9]+)?' AND try_cast(v AS DECIMAL(18, 2)) IS NOT NULL
         WHEN 'rate' THEN v SIMILAR TO '-?[0-9]+(\.[0-9]+)?' AND try_cast(v AS DECIMAL(18, 8)) IS NOT NULL
         ELSE v[:10] SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND v >= '0001' AND try_cast(v[:10] AS DATE) IS NOT NULL
-             AND (length(v) = 10 OR kind = 'time' AND v[11:] SIMILAR TO ' [0-9]{2}(:[0-5][0-9]){2}(\.[0-9]{1,9})?' AND v[12:13] < '24')
+             AND (length(v) = 10 OR kind = 'time' AND v[11:] SIMILAR TO ' [0-9]{2}(:[0-5][0-9]){2}(\.[0-9]{1,9})?'
+                 AND v[12:13] < '24')
         END
     GROUP BY ALL
 )

@@ -8,5 +8,6 @@ WITH lines AS (
 )
 SELECT 'base' AS environment, * FROM ${budget_variance_by_division}
 UNION ALL
-SELECT 'sandbox', * EXCLUDE (n, d), (sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))))::DECIMAL(36, 0) * 0.01
+SELECT 'sandbox', * EXCLUDE (n, d),
+       (sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))))::DECIMAL(36, 0) * 0.01
 FROM (SELECT *, (variance * 1000000)::HUGEINT AS n, (nullif(budget, 0) * 100)::HUGEINT AS d FROM totals)

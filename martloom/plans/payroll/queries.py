@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martloom.defaults import AS_OF, FISCAL_YEAR, REPORTING_CURRENCY
 from martloom.functions.money import TOTAL, converted, total
-from martloom.operators.lookup import lookup
+from martloom.operators.lookup import lookup, measured
 from martloom.plans.finance.models import Finance
 from martloom.plans.general.models import General
 from martloom.plans.general.rates import rates_in_force
@@ -28,7 +28,8 @@ def payroll_in_reporting_currency(
     staff = hr.active_staff("employee_id", "current_business_unit", "current_currency_code", "current_salary_amount")
     rates = rates_in_force(General.from_folder(spark, data_dir).currency_rates_latest, currency)
     rates = rates.where(F.lit(as_of).between(F.col("first_day"), F.col("last_day"))).select("currency_code", "rate")
-    priced = lookup(staff, rates, "currency_code", hot=hr.hot(PAY_EVENTS, "currency_code"), row_id=["employee_id"])
+    hot = hr.hot(PAY_EVENTS, "currency_code")
+    priced = lookup(staff, measured(rates), "currency_code", hot=hot, row_id=["employee_id"])
     rate = F.when(F.col("currency_code") == currency, 1).otherwise(F.col("rate"))
     return (
         priced.withColumn("salary", converted(F.col("salary_amount"), rate))

@@ -9,6 +9,7 @@ WITH payroll AS (
     WHERE fiscal_year = 2024 AND account_category = 'Staff costs' GROUP BY ALL
 )
 SELECT cost_center_id, currency_code, ifnull(people, 0) AS employee_count, ifnull(lines, 0) AS budget_line_count,
-       ifnull(paid, 0) AS payroll_amount, ifnull(planned, 0) AS staff_budget, staff_budget - payroll_amount AS headroom
+       ifnull(paid, 0) AS payroll_amount, ifnull(planned, 0) AS staff_budget,
+       staff_budget - payroll_amount AS headroom
 FROM payroll FULL JOIN budgets USING (cost_center_id, currency_code)
 WHERE cost_center_id IS NOT NULL AND currency_code IS NOT NULL

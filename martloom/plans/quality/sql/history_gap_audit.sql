@@ -1,7 +1,8 @@
 WITH versions AS (
     SELECT *, NOT is_current AND valid_to IS NOT NULL AND NOT EXISTS (
         FROM ${version_bounds} next
-        WHERE next.entity = v.entity AND next.id = v.id AND next.valid_from = v.valid_to + INTERVAL 1 SECOND) AS is_before_gap
+        WHERE next.entity = v.entity AND next.id = v.id AND next.valid_from = v.valid_to + INTERVAL 1 SECOND
+    ) AS is_before_gap
     FROM ${version_bounds} v WHERE id IS NOT NULL
 )
 SELECT entity, id AS entity_id, count() AS version_count, count() FILTER (is_before_gap) AS gap_count,

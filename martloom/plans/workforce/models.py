@@ -1,7 +1,7 @@
 """The workforce models, from cleaned records to reports."""
 
 from collections.abc import Collection, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -42,13 +42,13 @@ class _Link(NamedTuple):
     brings: tuple[str, ...]
 
 
+# The largest history comes first, so that spells are still narrow when they have to be shuffled.
 _LINKS = (
     _Link("employee_id", EMPLOYEES, columns.NAMES),
-    _Link("job_id", JOBS, columns.JOB_DETAILS),
+    _Link("manager_employee_id", EMPLOYEES, ("manager_first_name", "manager_last_name", "manager_name")),
     _Link("department_id", DEPARTMENTS, columns.DEPARTMENT_DETAILS),
-    _Link("manager_employee_id", EMPLOYEES, ("manager_name",)),
+    _Link("job_id", JOBS, columns.JOB_DETAILS),
 )
-_FULL_NAMES = ("employee_name", "manager_name")
 _SPELL_ID = ("employee_id", "valid_from")
 
 
@@ -200,16 +200,23 @@ class Workforce(Domain):
         """
         links = _links_for(wanted)
         for link, hot in zip(links, side_by_side(self.spark, lambda link: self.hot(feed, link.column), links)):
-            spells = point_in_time_join(
+            join = partial(
+                point_in_time_join,
                 spells,
                 self.versions(link.history),
                 link.column,
                 "valid_from",
-                [full_name().alias(name) if name in _FULL_NAMES else name for name in link.brings if name in wanted],
                 history_key=self.feeds[link.history].key,
                 hot=hot,
                 row_id=_SPELL_ID,
             )
+            if link.history == EMPLOYEES:
+                # Both roles fetch the same two columns, so Spark computes the history once for them.
+                first, last, whole = link.brings
+                named = join([F.col("first_name").alias(first), F.col("last_name").alias(last)])
+                spells = named.withColumn(whole, full_name(first, last))
+            else:
+                spells = join([name for name in link.brings if name in wanted])
         return spells
 
     @cached_property

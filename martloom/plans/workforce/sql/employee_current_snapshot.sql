@@ -1,5 +1,6 @@
 SELECT p.employee_id, p.first_name, p.last_name, p.first_name || ' ' || p.last_name AS employee_name,
-       gender, ethnicity, date_of_birth, hire_date, termination_date, employment_status, employment_type, is_active, email,
+       gender, ethnicity, date_of_birth, hire_date, termination_date, employment_status, employment_type, is_active,
+       email,
        COLUMNS(job.* EXCLUDE (employee_id, first_name, last_name, employee_name, valid_from, valid_to, event_type,
                               is_current_job)) AS "current_\0",
        job.valid_from AS current_job_start_date,

@@ -1,5 +1,6 @@
 WITH roles AS (
-    FROM ${version_on_event_day} f JOIN ${job_versions} v ON f.entity = 'job' AND (f.id, f.place) = (v.job_id, v.place)
+    FROM ${version_on_event_day} f JOIN ${job_versions} v
+        ON f.entity = 'job' AND (f.id, f.place) = (v.job_id, v.place)
 ), units AS (
     FROM ${version_on_event_day} f
     JOIN ${department_versions} v ON f.entity = 'department' AND (f.id, f.place) = (v.department_id, v.place)

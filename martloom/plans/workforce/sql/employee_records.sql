@@ -1,8 +1,10 @@
 -- Cleaned employee records with their identity, change time and hash.
 WITH cleaned AS (
     SELECT * REPLACE (
-        array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(first_name, '[^ .-]+|[ .-]')], '') AS first_name,
-        array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(last_name, '[^ .-]+|[ .-]')], '') AS last_name,
+        array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(first_name, '[^ .-]+|[ .-]')], '')
+            AS first_name,
+        array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN regexp_extract_all(last_name, '[^ .-]+|[ .-]')], '')
+            AS last_name,
         upper(gender) AS gender,
         upper(employment_status) AS employment_status,
         upper(employment_type) AS employment_type,

@@ -7,4 +7,5 @@ WITH delivered AS (
 SELECT *, row_number() OVER person AS place, lag(attr_hash) OVER person IS DISTINCT FROM attr_hash AS is_change,
        lead(raw_sk) OVER person IS NULL AS is_last
 FROM delivered
-WINDOW person AS (PARTITION BY employee_id ORDER BY change_ts NULLS FIRST, load_ts NULLS LAST, raw_row_id NULLS LAST, raw_sk)
+WINDOW person AS (PARTITION BY employee_id
+    ORDER BY change_ts NULLS FIRST, load_ts NULLS LAST, raw_row_id NULLS LAST, raw_sk)

@@ -1,7 +1,9 @@
 WITH populated AS (
-    SELECT 'employees_raw' AS object_name, * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM employees_raw) ON COLUMNS(*))
+    SELECT 'employees_raw' AS object_name, *
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM employees_raw) ON COLUMNS(*))
     UNION ALL
-    SELECT 'compensation_events_raw', * FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM compensation_events_raw) ON COLUMNS(*))
+    SELECT 'compensation_events_raw', *
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM compensation_events_raw) ON COLUMNS(*))
 ), tags (names, category, classification) AS (
     VALUES (['first_name', 'last_name'], 'NAME', 'CONFIDENTIAL'),
            (['email'], 'EMAIL', 'CONFIDENTIAL'),

@@ -1,6 +1,7 @@
 -- The records of all three histories without re-deliveries, numbered per id in order of change.
 WITH records AS (
-    SELECT 'employee' AS entity, employee_id AS id, change_ts, attr_hash, load_ts, raw_row_id, raw_sk FROM ${employee_records}
+    SELECT 'employee' AS entity, employee_id AS id, change_ts, attr_hash, load_ts, raw_row_id, raw_sk
+    FROM ${employee_records}
     UNION ALL
     SELECT 'department', department_id, change_ts, attr_hash, load_ts, raw_row_id, raw_sk FROM ${department_records}
     UNION ALL
@@ -10,5 +11,6 @@ WITH records AS (
     ORDER BY load_ts DESC NULLS FIRST, raw_row_id DESC NULLS FIRST, raw_sk DESC
 )
 SELECT *, row_number() OVER (PARTITION BY entity, id
-                             ORDER BY change_ts NULLS FIRST, load_ts NULLS LAST, raw_row_id NULLS LAST, raw_sk) AS place
+                             ORDER BY change_ts NULLS FIRST, load_ts NULLS LAST, raw_row_id NULLS LAST, raw_sk)
+                                 AS place
 FROM delivered

@@ -1,7 +1,9 @@
 WITH job AS (
-    SELECT DISTINCT ON (employee_id) * FROM ${employee_job_events} WHERE effective_date <= '2021-06-30' ORDER BY effective_date DESC
+    SELECT DISTINCT ON (employee_id) * FROM ${employee_job_events} WHERE effective_date <= '2021-06-30'
+    ORDER BY effective_date DESC
 ), pay AS (
-    SELECT DISTINCT ON (employee_id) * FROM ${compensation_events} WHERE effective_date <= '2021-06-30' ORDER BY effective_date DESC
+    SELECT DISTINCT ON (employee_id) * FROM ${compensation_events} WHERE effective_date <= '2021-06-30'
+    ORDER BY effective_date DESC
 )
 SELECT p.employee_id, first_name, last_name, employment_type, job.department_id, department_name, job_id,
        job.manager_employee_id, salary_amount, currency_code

@@ -19,7 +19,7 @@ from martloom.operators.numbering import with_surrogate_key
 from martloom.operators.spells import overlay
 from martloom.plans.workforce.columns import PAY
 from martloom.plans.workforce.models import Workforce
-from martloom.plans.workforce.staging import EMPLOYEE_ATTRIBUTES, EMPLOYEES, JOB_EVENTS
+from martloom.plans.workforce.staging import EMPLOYEE_ATTRIBUTES, EMPLOYEES, JOB_EVENTS, clean_employees
 from martloom.session import side_by_side
 
 _IDENTIFIED = "employee_id is not null"
@@ -181,8 +181,8 @@ def pay_steps(hr: Workforce) -> DataFrame:
 
 def attribute_changes(hr: Workforce) -> DataFrame:
     """One row per employee version and attribute that differs from the version before."""
-    records = hr.cleaned(EMPLOYEES).where(_IDENTIFIED)
-    compared = with_previous_version(records, "employee_id", EMPLOYEE_ATTRIBUTES, "before")
+    records = hr.raw(EMPLOYEES).where(_IDENTIFIED)
+    compared = with_previous_version(records, "employee_id", EMPLOYEE_ATTRIBUTES, "before", prepare=clean_employees)
     pairs = ", ".join(
         f"'{name}', nullif(string(before.{name}), ''), nullif(string({name}), '')" for name in EMPLOYEE_ATTRIBUTES
     )

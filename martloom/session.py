@@ -15,6 +15,8 @@ _MOST_THREADS = 6
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    # Lets AQE skip the sorts of a join whose smaller side turns out to fit into memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Above 2,000 partitions Spark averages shuffle block sizes, which hides skew from AQE.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams checkpoint in every batch; let Spark drop those files once nothing uses them.

@@ -3,9 +3,9 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from martloom.operators.reductions import BUCKET, Reduction, in_buckets
+from martloom.operators.buckets import BUCKET, Buckets, bucket_of
+from martloom.operators.reductions import Reduction
 from martloom.operators.skew import estimated_bytes, task_count
 from martloom.sources.store import Version
 
@@ -25,10 +25,10 @@ def _bucket_count(version: Version, table: str, raw: DataFrame) -> int:
     sizes = [estimated_bytes(raw), estimated_bytes(version.read(table)) if table in version else 0]
     size = sum(known for known in sizes if known < _UNKNOWN_SIZE)
     small_enough = math.ceil(size / int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES))))
-    parallel_enough = min(2 * task_count(spark), size // _SMALLEST_BUCKET_BYTES)
+    parallel_enough = min(task_count(spark), size // _SMALLEST_BUCKET_BYTES)
     wanted = min(max(small_enough, parallel_enough, _FEWEST_BUCKETS), _MOST_BUCKETS)
     present = version.bucket_count(table)
-    return present if wanted <= 2 * present else wanted
+    return present if wanted < 2 * present else wanted
 
 
 def merge_into(version: Version, table: str, reduction: Reduction, raw: DataFrame) -> None:
@@ -39,11 +39,12 @@ def merge_into(version: Version, table: str, reduction: Reduction, raw: DataFram
     rows twice changes nothing.
     """
     count = _bucket_count(version, table, raw)
-    bucket = F.expr(f"pmod(xxhash64(`{reduction.key}`), {count})")
-    if table not in version:
-        version.replace_buckets(table, in_buckets(reduction.build(raw), bucket), BUCKET, count)
-    elif count != version.bucket_count(table):
-        version.replace_buckets(table, reduction.revise(version.read(table), raw, bucket), BUCKET, count)
-    elif touched := [number for (number,) in raw.select(bucket).distinct().collect()]:
-        revised = reduction.revise(version.read(table, touched), raw, bucket)
-        version.replace_buckets(table, revised, BUCKET, count)
+    if count == version.bucket_count(table):
+        touched = [number for (number,) in raw.select(bucket_of(reduction.key, count)).distinct().collect()]
+        built = version.read(table, touched)
+    else:
+        touched = range(count)
+        built = version.read(table) if table in version else None
+    if touched:
+        merged = reduction.merge(built, raw, Buckets(reduction.key, count, len(touched)))
+        version.replace_buckets(table, merged, BUCKET, count)

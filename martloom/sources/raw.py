@@ -16,6 +16,9 @@ from martloom.sources.store import Version
 
 _LAST_IDENTITY = "last_identity"
 
+_LEFT_TO_SOURCES = 2**48
+"""Where a source numbers its own rows, new identities start above this, clear of its later deliveries."""
+
 
 class SchemaMismatch(ValueError):
     """A raw table lacks a declared column or holds it in another type."""
@@ -114,6 +117,7 @@ def append_raw(
     if position is None:
         position = "_position"
         rows = with_position(rows, position)
-    delivered = rows.agg(F.max("raw_sk")).first()[0] if brings_identities else None
-    above = max(_last_identity(version, table), delivered or 0)
+    above = _last_identity(version, table)
+    if brings_identities:
+        above = max(above, _LEFT_TO_SOURCES, rows.agg(F.max("raw_sk")).first()[0] or 0)
     return append_identified(version, table, with_identity(rows, above, position))

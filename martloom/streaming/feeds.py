@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.sources.files import Folder
 from martloom.sources.raw import read_raw, table_file
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.scratch import new_folder
@@ -29,5 +30,5 @@ def backfill_feed(spark: SparkSession, data_dir: str, table: str, batches: int)
     in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
     dealt = read_raw(spark, data_dir, table, verify=True).withColumn("share", in_turn)
     dealt.write.partitionBy("share").parquet(f"{folder}/{table_file(table)}")
-    file_count = len(read_raw(spark, folder, table).inputFiles())
-    return read_feed(spark, folder, table, math.ceil(file_count / batches))
+    files_and_marker, _ = Folder(spark, folder).extent(table_file(table))
+    return read_feed(spark, folder, table, math.ceil((files_and_marker - 1) / batches))

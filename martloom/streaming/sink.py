@@ -18,21 +18,22 @@ def run_into_store(
     under ``name``, so the next call resumes there. A batch's number is published with its changes;
     if Spark replays the batch after a failure, it is recognized and skipped.
     """
+    note = f"stream {name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         version = store.current()
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         applied = {"query": query_id, "batch": batch_id}
-        if version.notes.get(name) != applied:
+        if version.notes.get(note) != applied:
             apply(version, batch)
-            version.publish(**{name: applied})
+            version.publish(**{note: applied})
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", store.locate(f"streams/{name}"))
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    if name not in store.current().notes:
+    if note not in store.current().notes:
         # Nothing has ever arrived. Readers should find empty tables rather than none.
         apply_once(empty_table(store.spark, stream.schema), -1)
     return query

@@ -14,7 +14,7 @@ from martloom.operators import effects
 from martloom.plans.finance.queries import budget_actual_estimate
 from martloom.plans.workforce import queries as workforce
 from tests.messy import messy_tables
-from tests.support import bag, duckdb_over, frame, setting, sql_result, write_tables
+from tests.support import bag, frame, setting, sql_result, write_tables
 
 
 @pytest.fixture(params=["messy_dir", "large_dir"])
@@ -39,14 +39,8 @@ def test_salary_percentiles_are_within_one_percent_of_their_rank(spark, data_dir
 
 
 def test_distinct_staff_is_within_five_percent(spark, data_dir):
-    exact = duckdb_over(data_dir).sql(
-        """SELECT ['location_year', 'location', 'year', 'all'][1 + grouping(place, y)], place, y,
-                  count(), count(DISTINCT employee_id)
-           FROM (SELECT employee_id, upper(location_code) AS place, year(effective_date) AS y
-                 FROM employee_job_events_raw)
-           WHERE employee_id IS NOT NULL AND y IS NOT NULL GROUP BY CUBE (place, y)"""
-    )
-    people = {row[:4]: row[4] for row in exact.fetchall()}
+    exact = [tuple(row.values()) for row in sql_result(data_dir, "exact_distinct_staff").to_pylist()]
+    people = {row[:4]: row[4] for row in exact}
     estimates = workforce.distinct_staff_approx(spark, data_dir).collect()
     assert bag(row[:4] for row in estimates) == bag(people)
     assert all(abs(row[4] - people[row[:4]]) <= max(3, 0.05 * people[row[:4]]) for row in estimates)
@@ -89,16 +83,20 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def test_attrition_scores_rank_next_years_leavers(spark, large_dir):
-    known = sql_result(large_dir, "employees_known_at_close").to_pandas().query("load_ts.notna()")
-    known = known.sort_values("place").drop_duplicates("employee_id", keep="last").set_index("employee_id")
-    share_gone = known.termination_date.notna().groupby(known.employment_type.fillna("?")).transform("mean")
-    scores = workforce.attrition_risk_model(spark, large_dir).toArrow().to_pandas().set_index("employee_id")
-    assert scores.index.is_unique and scores.leave_probability.between(0, 1).all()
+    expected = sql_result(large_dir, "attrition_outcomes").to_pandas()
+    scores = workforce.attrition_risk_model(spark, large_dir).toArrow().to_pandas().merge(expected, how="outer")
+    assert len(scores) == len(expected) and scores.leave_probability.between(0, 1).all()
     assert scores.left_in_year.sum() >= 200
-    baseline = area_under_curve(share_gone[scores.index], scores.left_in_year)
+    baseline = area_under_curve(scores.share_gone, scores.left_in_year)
     assert area_under_curve(scores.leave_probability, scores.left_in_year) >= baseline > 0.7
 
 
+def test_everyone_active_at_the_cutoff_is_scored(spark, messy_dir):
+    expected = sql_result(messy_dir, "attrition_outcomes").drop_columns("share_gone").to_pylist()
+    scored = workforce.attrition_risk_model(spark, messy_dir).drop("leave_probability")
+    assert bag(scored) == bag(row.values() for row in expected)
+
+
 def test_attrition_scores_ignore_later_rows_and_protected_attributes(spark, messy_dir, tmp_path):
     # The replacement values are made up for the test.
     other_person = {"gender": "x", "ethnicity": "y", "date_of_birth": date(1970, 1, 1)}

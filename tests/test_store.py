@@ -116,6 +116,13 @@ def test_a_growing_table_gets_more_buckets(spark, store):
     assert bag(version.read("lines")) == bag(budget_rows(spark, range(51), day=1))
 
 
+def test_new_identities_stay_clear_of_those_that_a_source_delivers_later(spark, store):
+    version = store.current()
+    for delivered in ([10, None, None], [11, 12, 13, None]):
+        append_raw(version, QUOTES, frame(spark, "raw_sk long", zip(delivered)))
+    assert len({row.raw_sk for row in version.read(QUOTES).collect()}) == 7
+
+
 def test_appends_keep_delivered_identities_and_number_the_rest_above_all(spark, store):
     version, ddl = store.current(), "raw_sk long, rate_date string, exchange_rate string"
     first = [(None, "2024-01-05", "1.123456785"), (40, None, None)]
