@@ -1,6 +1,7 @@
 """The command line: refresh, follow, load, extract, snapshot and query a warehouse."""
 
 import argparse
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -15,8 +16,8 @@ from martloom.plans.workforce.policy import access_of
 from martloom.plans.workforce.privacy import write_extracts
 from martloom.session import build_session
 from martloom.sources.landing import HANDLED_LINES, TARGETS, lines_by_file, load_deliveries
-from martloom.sources.raw import import_raw
-from martloom.sources.store import Store
+from martloom.sources.raw import SchemaMismatch, import_raw
+from martloom.sources.store import NotFound, Store
 from martloom.streaming.feeds import read_feed
 from martloom.streaming.marts import maintain_marts
 
@@ -101,7 +102,8 @@ def _extract(spark: SparkSession, options: Options) -> None:
 
 def _sql(spark: SparkSession, options: Options) -> None:
     """Run a SQL statement over a domain's published models, as a role sees them."""
-    _published(spark, options).register_views(access_of(options.role))
+    words = re.findall(r"\w+", options.statement.lower())
+    _published(spark, options).register_views(access_of(options.role), only=words)
     spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -166,4 +168,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        options.run(SparkSession.getActiveSession() or build_session(), options)
+    except (FileExistsError, NotFound, SchemaMismatch) as problem:
+        raise SystemExit(f"martloom: {problem}") from problem

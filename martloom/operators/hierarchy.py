@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martloom.operators.lookup import lookup
-from martloom.operators.skew import fits_broadcast
+from martloom.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fits_broadcast
 from martloom.sources.scratch import as_table
 
 ROOTED = "ROOTED"
@@ -42,13 +42,13 @@ class Climb:
     """
 
 
-def _hop(walks: DataFrame, onward: DataFrame) -> DataFrame:
+def _hop(walks: DataFrame, onward: DataFrame, hot: HotKeys) -> DataFrame:
     """Append to each unfinished walk the walk of the node just beyond it.
 
     A walk has covered ``depth`` steps up to ``top``; ``beyond`` is where it goes next, or null once
     it has a status. If both parts have the same ``least`` node, that node was passed twice: a ring.
     """
-    return lookup(walks, onward, "beyond", row_id=["node"]).selectExpr(
+    return lookup(walks, onward, "beyond", hot=hot, row_id=["node"]).selectExpr(
         "node",
         "parent",
         "coalesce(onward.top, top) as top",
@@ -87,8 +87,11 @@ def climb(links: DataFrame) -> Climb:
         onward = everyone.selectExpr("node as beyond", "struct(top, depth, beyond, least, status) as onward")
         finished.append(walks.where("beyond is null"))
         walking = walks.where("beyond is not null").withColumn("ancestors", F.slice(F.array("node"), 1, 0))
-        for _ in range(_HOPS_WITHOUT_SHUFFLE if fits_broadcast(onward) else 1):
-            walking = _hop(walking, onward)
+        if fits_broadcast(onward):
+            for _ in range(_HOPS_WITHOUT_SHUFFLE):
+                walking = _hop(walking, onward, NO_HOT_KEYS)
+        else:
+            walking = _hop(walking, onward, find_hot_keys(walking, "beyond"))
         walked, unfinished = _stored(walking)
         jumps.append(walked.select("node", "ancestors"))
         walks = walked.drop("ancestors")

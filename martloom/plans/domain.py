@@ -15,7 +15,7 @@ from martloom.operators.skew import HotKeys, find_hot_keys, on_all_cores
 from martloom.session import side_by_side
 from martloom.sources.raw import read_raw
 from martloom.sources.scratch import new_folder
-from martloom.sources.store import Store, Version
+from martloom.sources.store import NotFound, Store, Version
 
 
 def business_columns(staged: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ class Domain:
     def published(cls, version: Version, folder: str) -> Self:
         """The domain as readers see it: its reports read the marts of one published refresh."""
         if "as_of" not in version.notes:
-            raise LookupError(f"No marts are published under {version.store.root}")
+            raise NotFound(f"No marts are published under {version.store.root}")
         return cls.from_store(version, folder, date.fromisoformat(version.notes["as_of"])).use_stored(version)
 
     @classmethod
@@ -115,19 +115,20 @@ class Domain:
             self._staged[feed] = self.feeds[feed].build(self.raw(feed))
         return self._staged[feed]
 
-    def stage(self, *feeds: str) -> None:
-        """Set up several staged feeds side by side, since each may have to probe for hot keys."""
-        side_by_side(self.spark, self.staged, {feed for feed in feeds if feed not in self._staged})
-
     def hot(self, feed: str, column: str) -> HotKeys:
         """The hot values of a column, probed once on the feed's scan rather than on derived rows."""
         if (feed, column) not in self._hot:
             self._hot[feed, column] = find_hot_keys(self.raw(feed), column)
         return self._hot[feed, column]
 
-    def evaluate(self, *properties: str) -> None:
-        """Evaluate properties that run Spark jobs side by side instead of one after the other."""
-        side_by_side(self.spark, partial(getattr, self), [name for name in properties if name not in vars(self)])
+    def set_up(self, *names: str) -> None:
+        """Build staged feeds and properties side by side, since building one may run Spark jobs."""
+
+        def build(name: str) -> DataFrame:
+            return self.staged(name) if name in self.feeds else getattr(self, name)
+
+        missing = [name for name in dict.fromkeys(names) if name not in self._staged and name not in vars(self)]
+        side_by_side(self.spark, build, missing)
 
     def share_inputs(self) -> None:
         """Compute once what several marts are about to read."""
@@ -139,7 +140,7 @@ class Domain:
     def model(self, name: str, access: Access = Access.FULL) -> DataFrame:
         """A model or raw feed by name, with its personal data tagged and masked for ``access``."""
         if name not in self.layers() and name not in self.feeds:
-            raise LookupError(f"The {self.name} domain has no model {name!r}")
+            raise NotFound(f"The {self.name} domain has no model {name!r}")
         rows = self.raw(name) if name in self.feeds else getattr(self, name)
         return mask(tag_columns(rows, self.tags(name)), access)
 
@@ -154,9 +155,13 @@ class Domain:
         """Publish one mart on its own under ``root``, replacing it whole, and return it as stored."""
         return Store(self.spark, root or new_folder(self.spark, mart)).save(mart, self.model(mart))
 
-    def register_views(self, access: Access = Access.FULL, prefix: str = "") -> None:
-        """Offer every staging, mart and report model to ``spark.sql`` under its name."""
-        self.stage(*self.feeds)
-        models = side_by_side(self.spark, partial(self.model, access=access), self.layers())
-        for name, model in zip(self.layers(), models):
-            model.createOrReplaceTempView(prefix + name)
+    def register_views(self, access: Access = Access.FULL, only: Collection[str] | None = None) -> None:
+        """Offer the staging, mart and report models to ``spark.sql`` under their names.
+
+        Building a staging model over large feeds runs Spark jobs, which ``only`` can save.
+        """
+        if only is None:
+            self.set_up(*self.feeds)
+        names = [name for name in self.layers() if only is None or name in only]
+        for name, model in zip(names, side_by_side(self.spark, partial(self.model, access=access), names)):
+            model.createOrReplaceTempView(name)

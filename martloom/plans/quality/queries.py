@@ -44,7 +44,7 @@ def history_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     instant at which it expects a successor; an expectation that no start meets is a gap.
     """
     hr = Workforce.from_folder(spark, data_dir)
-    hr.stage(*_ENTITIES.values())
+    hr.set_up(*_ENTITIES.values())
     histories = [
         hr.versions(feed).selectExpr(
             f"'{entity}' as entity", f"{hr.feeds[feed].key} as entity_id", "valid_from", "valid_to", "is_current"

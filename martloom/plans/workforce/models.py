@@ -1,7 +1,7 @@
 """The workforce models, from cleaned records to reports."""
 
 from collections.abc import Collection, Mapping
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from martloom.operators.masking import Tag
 from martloom.operators.numbering import with_surrogate_key
 from martloom.operators.spells import effective_intervals
 from martloom.plans.domain import Domain
-from martloom.plans.workforce import columns, policy
+from martloom.plans.workforce import columns, policy, reports
 from martloom.plans.workforce.staging import (
     DEPARTMENT_ATTRIBUTES,
     DEPARTMENTS,
@@ -29,6 +29,7 @@ from martloom.plans.workforce.staging import (
     clean_employees,
     event_view,
     history_view,
+    last_events,
 )
 from martloom.session import side_by_side
 from martloom.sources.scratch import checkpointed
@@ -39,21 +40,24 @@ class _Link(NamedTuple):
 
     column: str
     history: str
-    brings: tuple[str, ...]
+    brings: Mapping[str, str]
+    """For each column of the spell, the column of the history that it comes from."""
+    full_name: str | None = None
 
 
 # The largest history comes first, so that spells are still narrow when they have to be shuffled.
+# Employee and manager fetch the same two columns, which lets Spark compute that history once.
 _LINKS = (
-    _Link("employee_id", EMPLOYEES, columns.NAMES),
-    _Link("manager_employee_id", EMPLOYEES, ("manager_first_name", "manager_last_name", "manager_name")),
-    _Link("department_id", DEPARTMENTS, columns.DEPARTMENT_DETAILS),
-    _Link("job_id", JOBS, columns.JOB_DETAILS),
+    _Link("employee_id", EMPLOYEES, {"first_name": "first_name", "last_name": "last_name"}, "employee_name"),
+    _Link("manager_employee_id", EMPLOYEES, {"_first": "first_name", "_last": "last_name"}, "manager_name"),
+    _Link("department_id", DEPARTMENTS, {name: name for name in columns.DEPARTMENT_DETAILS}),
+    _Link("job_id", JOBS, {name: name for name in columns.JOB_DETAILS}),
 )
 _SPELL_ID = ("employee_id", "valid_from")
 
 
 def _links_for(wanted: Collection[str]) -> list[_Link]:
-    return [link for link in _LINKS if any(name in wanted for name in link.brings)]
+    return [link for link in _LINKS if link.full_name in wanted or not link.brings.keys().isdisjoint(wanted)]
 
 
 class Workforce(Domain):
@@ -106,12 +110,12 @@ class Workforce(Domain):
 
         def share(feed: str) -> None:
             if feed == JOB_EVENTS:
-                self.job_spells = self.numbered_job_spells
+                self.open_job_spells = self.numbered_job_spells.where("is_current_job")
             elif feed == PAY_EVENTS:
-                self.pay_spells = self.numbered_pay_spells
+                self.open_pay_spells = self.numbered_pay_spells.where("is_current_comp")
             else:
                 self._share_history(feed)
-                self.evaluate(self._numbered_from(feed))
+                self.set_up(self._numbered_from(feed))
 
         side_by_side(self.spark, share, self.feeds)
 
@@ -192,6 +196,14 @@ class Workforce(Domain):
         events = self.compensation_events.drop("src_updated_at", "load_ts")
         return effective_intervals(events, "employee_id", "effective_date", "is_current_comp")
 
+    @cached_property
+    def open_job_spells(self) -> DataFrame:
+        return last_events(JOB_EVENTS, self.raw(JOB_EVENTS))
+
+    @cached_property
+    def open_pay_spells(self) -> DataFrame:
+        return last_events(PAY_EVENTS, self.raw(PAY_EVENTS))
+
     def describe(self, spells: DataFrame, feed: str, wanted: Collection[str]) -> DataFrame:
         """Add employee, job, department and manager as they were when each spell of ``feed`` began.
 
@@ -200,33 +212,28 @@ class Workforce(Domain):
         """
         links = _links_for(wanted)
         for link, hot in zip(links, side_by_side(self.spark, lambda link: self.hot(feed, link.column), links)):
-            join = partial(
-                point_in_time_join,
+            spells = point_in_time_join(
                 spells,
                 self.versions(link.history),
                 link.column,
                 "valid_from",
+                [F.expr(f"{source} as {name}") for name, source in link.brings.items()],
                 history_key=self.feeds[link.history].key,
                 hot=hot,
                 row_id=_SPELL_ID,
             )
-            if link.history == EMPLOYEES:
-                # Both roles fetch the same two columns, so Spark computes the history once for them.
-                first, last, whole = link.brings
-                named = join([F.col("first_name").alias(first), F.col("last_name").alias(last)])
-                spells = named.withColumn(whole, full_name(first, last))
-            else:
-                spells = join([name for name in link.brings if name in wanted])
+            if link.full_name:
+                spells = spells.withColumn(link.full_name, full_name(*link.brings))
         return spells
 
     @cached_property
     def employee_job_history(self) -> DataFrame:
-        self.stage(JOB_EVENTS, EMPLOYEES, DEPARTMENTS, JOBS)
+        self.set_up("job_spells", EMPLOYEES, DEPARTMENTS, JOBS)
         return self.describe(self.job_spells, JOB_EVENTS, columns.JOB_HISTORY).select(*columns.JOB_HISTORY)
 
     @cached_property
     def employee_comp_history(self) -> DataFrame:
-        self.stage(PAY_EVENTS, EMPLOYEES)
+        self.set_up("pay_spells", EMPLOYEES)
         return self.describe(self.pay_spells, PAY_EVENTS, columns.NAMES).select(*columns.PAY_HISTORY)
 
     # Current employees
@@ -234,8 +241,8 @@ class Workforce(Domain):
     def _with_assignment_keys(self, job_spells: DataFrame) -> DataFrame:
         """Add the surrogate keys of each spell's own department and job."""
         for dimension, natural, surrogate in (
-            (self.d_job_current, "job_id", "job_key"),
             (self.d_department_current, "department_id", "department_key"),
+            (self.d_job_current, "job_id", "job_key"),
         ):
             keys = dimension.select(natural, surrogate)
             hot = self.hot(JOB_EVENTS, natural)
@@ -256,16 +263,15 @@ class Workforce(Domain):
 
         keys = [name for name in ("department_key", "job_key") if name in wanted]
         from_job, from_pay = taken(columns.FROM_OPEN_JOB) + keys, taken(columns.FROM_OPEN_PAY)
-        details = [columns.FROM_OPEN_JOB.get(name) for name in wanted]
-        events = [feed for feed, taking in ((JOB_EVENTS, from_job), (PAY_EVENTS, from_pay)) if taking]
-        self.stage(EMPLOYEES, *events, *[link.history for link in _links_for(details)])
+        details = [source for name, source in columns.FROM_OPEN_JOB.items() if name in wanted]
+        spells = [name for name, taking in (("open_job_spells", from_job), ("open_pay_spells", from_pay)) if taking]
+        self.set_up(EMPLOYEES, *spells, *[link.history for link in _links_for(details)])
 
         people = self.numbered_employees if "employee_key" in wanted else self.employees_current
         if from_pay:
-            open_pay = self.pay_spells.where("is_current_comp")
-            people = people.join(open_pay.selectExpr("employee_id", *from_pay), "employee_id", "left")
+            people = people.join(self.open_pay_spells.selectExpr("employee_id", *from_pay), "employee_id", "left")
         if from_job:
-            open_jobs = self.describe(self.job_spells.where("is_current_job"), JOB_EVENTS, details)
+            open_jobs = self.describe(self.open_job_spells, JOB_EVENTS, details)
             open_jobs = self._with_assignment_keys(open_jobs) if keys else open_jobs
             people = people.join(open_jobs.selectExpr("employee_id", *from_job), "employee_id", "left")
         years_of_service = calendar_years_between(F.col("hire_date"), F.lit(self.as_of))
@@ -305,89 +311,45 @@ class Workforce(Domain):
     def d_job_current(self) -> DataFrame:
         return with_surrogate_key(self.jobs_current.select("job_id", *JOB_ATTRIBUTES), ["job_id"], "job_key")
 
-    def _prepare_keys(self, *others: str) -> None:
-        self.evaluate(*map(self._numbered_from, (EMPLOYEES, DEPARTMENTS, JOBS)), *others)
+    def _set_up_keys(self, *others: str) -> None:
+        self.set_up(*map(self._numbered_from, (EMPLOYEES, DEPARTMENTS, JOBS)), *others)
 
     @cached_property
     def d_employee_current(self) -> DataFrame:
-        self._prepare_keys()
+        self._set_up_keys("open_job_spells", "open_pay_spells")
         return self.staff(*columns.EMPLOYEE_DIMENSION)
 
     @cached_property
     def f_employee_job_history(self) -> DataFrame:
-        self._prepare_keys("numbered_job_spells")
+        self._set_up_keys("numbered_job_spells")
         spells = self.numbered_job_spells.join(self.staff("employee_id", "employee_key"), "employee_id", "left")
         return self._with_assignment_keys(self.describe(spells, JOB_EVENTS, columns.JOB_FACT)).select(*columns.JOB_FACT)
 
     @cached_property
     def f_employee_comp_history(self) -> DataFrame:
-        self._prepare_keys("numbered_pay_spells")
+        self._set_up_keys("numbered_pay_spells")
         present_keys = self.staff("employee_id", *columns.DIMENSION_KEYS)
         spells = self.numbered_pay_spells.join(present_keys, "employee_id", "left")
         return self.describe(spells, PAY_EVENTS, ["employee_name"]).select(*columns.PAY_FACT)
 
-    # Reports. They group by name, not by id, and add salaries whatever their currency.
+    # Reports
 
     @cached_property
     def employee_roster(self) -> DataFrame:
-        active = self.active_staff(
-            "employee_id",
-            "employee_name",
-            "current_department_name",
-            "current_job_title",
-            "current_manager_name",
-            "current_location_code",
-            "employment_type",
-            "current_salary_amount",
-            "current_bonus_target_pct",
-            "current_currency_code",
-            "current_job_start_date",
-            "current_salary_effective_date",
-        )
-        dates = ("job_start_date", "salary_effective_date")
-        return active.withColumnsRenamed({name: f"current_{name}" for name in dates})
+        return reports.roster(self.active_staff)
 
     @cached_property
     def headcount_by_department(self) -> DataFrame:
-        return (
-            self.active_staff("current_department_name")
-            .groupBy("department_name")
-            .agg(F.count("*").alias("active_headcount"))
-            .orderBy(F.asc_nulls_last("department_name"))
-        )
+        return reports.headcount(self.active_staff)
 
     @cached_property
     def manager_span_of_control(self) -> DataFrame:
-        return (
-            self.active_staff("current_manager_name")
-            .fillna("UNASSIGNED")
-            .groupBy("manager_name")
-            .agg(F.count("*").alias("direct_report_count"))
-            .orderBy("manager_name")
-        )
+        return reports.span_of_control(self.active_staff)
 
     @cached_property
     def compensation_current(self) -> DataFrame:
-        # avg() of a decimal is cut to six places, and a mean of doubles depends on the row order.
-        mean_salary = F.try_divide(F.sum("salary_amount").cast("double"), F.count("salary_amount"))
-        return (
-            self.active_staff("current_department_name", "current_job_family", "current_salary_amount")
-            .groupBy("department_name", "job_family")
-            .agg(
-                F.count("*").alias("employee_count"),
-                mean_salary.alias("avg_salary"),
-                F.min("salary_amount").alias("min_salary"),
-                F.max("salary_amount").alias("max_salary"),
-            )
-            .orderBy(F.asc_nulls_last("department_name"), F.asc_nulls_last("job_family"))
-        )
+        return reports.salaries(self.active_staff)
 
     @cached_property
     def tenure_by_department(self) -> DataFrame:
-        tenure = F.datediff(F.lit(self.as_of), "hire_date")
-        return (
-            self.active_staff("current_department_name", "hire_date")
-            .groupBy("department_name")
-            .agg(F.avg(tenure).alias("avg_tenure_days"), F.count("*").alias("employee_count"))
-            .orderBy(F.asc_nulls_last("department_name"))
-        )
+        return reports.tenure(self.active_staff, self.as_of)

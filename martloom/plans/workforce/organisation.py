@@ -10,7 +10,7 @@ from martloom.sources.scratch import as_table
 
 def _climb_managers(hr: Workforce) -> Climb:
     """Everyone with a job event reports to the manager of their last one, leavers included."""
-    open_spells = hr.job_spells.where("is_current_job and employee_id is not null")
+    open_spells = hr.open_job_spells.where("employee_id is not null")
     return climb(open_spells.selectExpr("employee_id as node", "manager_employee_id as parent"))
 
 

@@ -75,5 +75,5 @@ def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
             masked[access].createOrReplaceTempView(f"{role}_{name}")
         return _exposure(name, model, access_by_role)
 
-    hr.stage(*hr.feeds)
+    hr.set_up(*hr.feeds)
     return reduce(DataFrame.union, side_by_side(hr.spark, serve, hr.layers()))

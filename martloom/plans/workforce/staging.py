@@ -89,6 +89,17 @@ FEEDS = {
 }
 
 
+def last_events(feed: str, raw: DataFrame) -> DataFrame:
+    """Each employee's last event among ``raw``, with its day as ``valid_from``; undated ones come first.
+
+    This is the last row of the staged feed, found in one step without ordering all the days before it.
+    """
+    daily = FEEDS[feed]
+    last = LatestWins(("employee_id",), ("is_dated", "effective_date", *daily.order_by), clustered=True)
+    events = last.build(raw.withColumn("is_dated", F.isnotnull("effective_date")))
+    return daily.prepare(events).selectExpr(f"* except ({', '.join(last.order_by)})", "effective_date as valid_from")
+
+
 def event_view(staged: DataFrame) -> DataFrame:
     """Staged events without the identities that only served to choose among them."""
     return staged.drop("raw_sk", "raw_row_id")

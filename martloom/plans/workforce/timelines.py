@@ -13,13 +13,19 @@ from martloom.functions.dates import fiscal_quarter, fiscal_year, month_index
 from martloom.functions.money import percent
 from martloom.operators.history import current_rows, rows_at, with_previous_version
 from martloom.operators.intervals import day_spans, points_in_ranges
-from martloom.operators.latest import latest_per_key
 from martloom.operators.lookup import join_on_keys, lookup
 from martloom.operators.numbering import with_surrogate_key
 from martloom.operators.spells import overlay
 from martloom.plans.workforce.columns import PAY
 from martloom.plans.workforce.models import Workforce
-from martloom.plans.workforce.staging import EMPLOYEE_ATTRIBUTES, EMPLOYEES, JOB_EVENTS, clean_employees
+from martloom.plans.workforce.staging import (
+    EMPLOYEE_ATTRIBUTES,
+    EMPLOYEES,
+    JOB_EVENTS,
+    PAY_EVENTS,
+    clean_employees,
+    last_events,
+)
 from martloom.session import side_by_side
 
 _IDENTIFIED = "employee_id is not null"
@@ -30,10 +36,9 @@ def _dated(events: DataFrame, *values: str) -> DataFrame:
     return dated.select("employee_id", "effective_date", *values)
 
 
-def _in_force(events: DataFrame, day: date, *values: str) -> DataFrame:
+def _in_force(hr: Workforce, feed: str, day: date, *values: str) -> DataFrame:
     """The values of each employee's latest event on or before ``day``."""
-    past = _dated(events, *values).where(F.col("effective_date") <= day)
-    return latest_per_key(past, ["employee_id"], ["effective_date"], in_key_order=True).drop("effective_date")
+    return last_events(feed, hr.raw(feed).where(F.col("effective_date") <= day)).select("employee_id", *values)
 
 
 def _active_on(hr: Workforce, day: date) -> DataFrame:
@@ -45,9 +50,9 @@ def workforce_on(hr: Workforce, day: date) -> DataFrame:
 
     The department name is looked up strictly: it is null in a gap or before the history starts.
     """
-    hr.evaluate("employees_history_gapless", "departments_history", "employee_job_events", "compensation_events")
-    assignments = _in_force(hr.employee_job_events, day, "department_id", "job_id", "manager_employee_id")
-    pay = _in_force(hr.compensation_events, day, "salary_amount", "currency_code")
+    hr.set_up("employees_history_gapless", "departments_history")
+    assignments = _in_force(hr, JOB_EVENTS, day, "department_id", "job_id", "manager_employee_id")
+    pay = _in_force(hr, PAY_EVENTS, day, "salary_amount", "currency_code")
     people = _active_on(hr, day).join(assignments, "employee_id", "left").join(pay, "employee_id", "left")
     departments = rows_at(hr.departments_history, day).select("department_id", "department_name")
     hot = hr.hot(JOB_EVENTS, "department_id")
@@ -71,7 +76,7 @@ def month_end_headcount(hr: Workforce, calendar: DataFrame) -> DataFrame:
     People are not repeated for every month. Each stay in a department adds one in its first month
     and takes one away after its last, and a running sum per department gives the level.
     """
-    hr.evaluate("employees_history_gapless", "employee_job_events")
+    hr.set_up("employees_history_gapless", "employee_job_events")
     spans = day_spans(hr.employees_history_gapless.where(f"is_active and {_IDENTIFIED}"), ["employee_id"])
     moves = _dated(hr.employee_job_events, "department_id")
     steps = spans.selectExpr(
@@ -106,7 +111,7 @@ def restated_headcount(hr: Workforce, cutoff: date) -> DataFrame:
     day = cutoff - timedelta(days=1)
 
     def posts(known: Workforce) -> DataFrame:
-        departments = _in_force(known.employee_job_events, day, "department_id")
+        departments = _in_force(known, JOB_EVENTS, day, "department_id")
         placed = _active_on(known, day).join(departments, "employee_id", "left")
         return placed.select("department_id", F.lit(known is hr).alias("is_restated"))
 

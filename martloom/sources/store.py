@@ -21,6 +21,10 @@ from martloom.session import side_by_side
 from martloom.sources.files import Folder, Journal
 
 
+class NotFound(LookupError):
+    """A table, model or snapshot that was asked for by name does not exist."""
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name, metadata=column.metadata) for column in schema]
@@ -47,7 +51,7 @@ class Version:
 
     def _schema(self, table: str) -> StructType:
         if table not in self:
-            raise LookupError(f"{self.store.root} has no table {table!r}")
+            raise NotFound(f"{self.store.root} has no table {table!r}")
         return StructType.fromJson(self.tables[table]["schema"])
 
     def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
@@ -148,12 +152,15 @@ class Store:
         """Label the current version as a rollback point. A label cannot be used twice."""
         number = self.versions.last_number()
         if not number:
-            raise LookupError(f"{self.root} has nothing published")
+            raise NotFound(f"{self.root} has nothing published")
         self.folder.create_json(f"snapshots/{_plain_name(label)}.json", {"version": number})
 
     def restore(self, label: str) -> None:
         """Publish a snapshot's tables as the newest version. The snapshot stays usable."""
-        number = self.folder.read_json(f"snapshots/{_plain_name(label)}.json")["version"]
+        file = f"snapshots/{_plain_name(label)}.json"
+        if not self.folder.exists(file):
+            raise NotFound(f"{self.root} has no snapshot {label!r}")
+        number = self.folder.read_json(file)["version"]
         Version(self, self.versions.last_number(), **self.versions.read(number)).publish()
 
     def sandbox(self, name: str) -> "Store":

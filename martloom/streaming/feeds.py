@@ -21,14 +21,21 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(f"{folder}/{table_file(table)}")
 
 
+def _data_files(spark: SparkSession, folder: str, table: str) -> int:
+    files = Folder(spark, folder)
+    count, _ = files.extent(table_file(table))
+    return count - files.exists(f"{table_file(table)}/_SUCCESS")
+
+
 def backfill_feed(spark: SparkSession, data_dir: str, table: str, batches: int) -> DataFrame:
-    """Stream a whole stored table in about ``batches`` batches, however few files it has.
+    """Stream a whole stored table in about ``batches`` batches.
 
-    A file source cannot split a file, so the rows are first dealt out into a scratch folder.
+    A file source cannot split a file, so a table with fewer files than that is first dealt out
+    into a scratch folder.
     """
-    folder = new_folder(spark, "backfill")
-    in_turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
-    dealt = read_raw(spark, data_dir, table, verify=True).withColumn("share", in_turn)
-    dealt.write.partitionBy("share").parquet(f"{folder}/{table_file(table)}")
-    files_and_marker, _ = Folder(spark, folder).extent(table_file(table))
-    return read_feed(spark, folder, table, math.ceil((files_and_marker - 1) / batches))
+    rows, folder = read_raw(spark, data_dir, table, verify=True), data_dir
+    if _data_files(spark, folder, table) < batches:
+        folder = new_folder(spark, "backfill")
+        dealt = rows.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
+        dealt.write.partitionBy("share").parquet(f"{folder}/{table_file(table)}")
+    return read_feed(spark, folder, table, math.ceil(_data_files(spark, folder, table) / batches))

@@ -91,6 +91,24 @@ def test_attrition_scores_rank_next_years_leavers(spark, large_dir):
     assert area_under_curve(scores.leave_probability, scores.left_in_year) >= baseline > 0.7
 
 
+def test_attrition_scores_recover_planted_leaving_rates(spark, tmp_path):
+    chance, rates, rows = random.Random(3), {"CASUAL": 0.3, "PERMANENT": 0.03, None: 0.12}, []
+    for number in range(4500):
+        kind, hired = chance.choice(list(rates)), chance.randrange(2014, 2023)
+        left = next((year for year in range(hired + 1, 2024) if chance.random() < rates[kind]), None)
+        person = {"employee_id": f"{kind} {number}", "employment_type": kind, "hire_date": date(hired, 12, 1)}
+        rows.append(person | {"employment_status": "Active", "load_ts": datetime(hired, 12, 1)})
+        if left:
+            rows.append(person | {"termination_date": date(left, 6, 1), "load_ts": datetime(left, 6, 1)})
+    for name, hired in (("undated", None), ("future", date(2030, 1, 1))):
+        rows.append(rows[0] | {"employee_id": name, "employment_type": name, "hire_date": hired})
+    scores = workforce.attrition_risk_model(spark, write_tables(tmp_path, {"employees_raw": rows})).toPandas()
+    means = scores.groupby(scores.pop("employee_id").str.split().str[0]).mean()
+    for kind, rate in rates.items():
+        assert list(means.loc[str(kind)]) == pytest.approx([rate, rate], rel=0.3)
+    assert means.leave_probability[["undated", "future"]].between(0.03, 0.3).all()
+
+
 def test_everyone_active_at_the_cutoff_is_scored(spark, messy_dir):
     expected = sql_result(messy_dir, "attrition_outcomes").drop_columns("share_gone").to_pylist()
     scored = workforce.attrition_risk_model(spark, messy_dir).drop("leave_probability")
@@ -127,6 +145,24 @@ def test_budget_estimates_beat_the_category_median(spark, large_dir):
     assert error < 0.8 * (upcoming.category.map(medians) - upcoming.ratio).abs().median()
 
 
+def test_budget_estimates_recover_planted_effects_among_wild_amounts(spark, tmp_path):
+    chance, by_account, by_quarter = random.Random(4), {"A": 0.8, "B": 1.3, None: 1.0}, {1: 0.9, 2: 1.0, None: 1.2}
+    lines, planted = [], {}
+    for number in range(3000):
+        account, quarter = chance.choice(list(by_account)), chance.choice(list(by_quarter))
+        budget = chance.choice([1000, -50, 10**14])
+        planted[str(number)] = budget * by_account[account] * by_quarter[quarter]
+        actual = chance.choice([round(Decimal(planted[str(number)]), 2)] * 20 + [Decimal(0), Decimal(10**15), None])
+        amounts = {"budget_amount": Decimal(budget), "actual_amount": actual}
+        period = {"fiscal_year": chance.choice([2021, 2022, 2023, 2024]), "fiscal_quarter": quarter}
+        lines.append({"budget_id": str(number), "account_id": account} | amounts | period)
+    accounts = [{"account_id": name, "account_category": name} for name in "AB"]
+    folder = write_tables(tmp_path, {"budget_items_raw": lines, "gl_accounts_raw": accounts})
+    estimates = {row.budget_id: row.estimated_actual for row in budget_actual_estimate(spark, folder).collect()}
+    upcoming = [line["budget_id"] for line in lines if line["fiscal_year"] == 2024]
+    assert estimates == pytest.approx({name: planted[name] for name in upcoming}, rel=0.01)
+
+
 def test_budget_estimates_ignore_the_actuals_that_they_estimate(spark, messy_dir, tmp_path):
     tables = messy_tables(seed=1)
     tables["budget_items_raw"] = [
@@ -141,6 +177,15 @@ def test_budget_estimates_ignore_the_actuals_that_they_estimate(spark, messy_dir
     assert all(math.isfinite(row.estimated_actual) for row in original)
 
 
+@pytest.mark.parametrize(
+    "query", [workforce.salary_benchmark_model, workforce.attrition_risk_model, budget_actual_estimate]
+)
+def test_splitting_hot_keys_changes_no_estimate(spark, messy_dir, request, query):
+    expected = bag(query(spark, messy_dir))
+    request.getfixturevalue("as_if_huge")
+    assert bag(query(spark, messy_dir)) == expected
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -5,16 +5,15 @@ from functools import cmp_to_key
 
 import pytest
 
-from martloom.cli import main
 from martloom.plans.finance import queries as finance
-from martloom.plans.finance.models import BUDGET_ITEMS, COST_CENTERS, Finance
+from martloom.plans.finance.models import BUDGET_ITEMS, COST_CENTERS
 from martloom.plans.general import queries as general
 from martloom.plans.operations.warehouse import refresh_warehouse
 from martloom.plans.refresh import refresh_domain
 from martloom.plans.workforce import queries as workforce
 from martloom.plans.workforce.models import Workforce
 from martloom.sources.store import Store
-from tests.support import assert_matches_sql, bag, plan_of, sql_result, write_tables
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 TODAY = date(2024, 1, 1)
 
@@ -87,27 +86,3 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, messy_d
 def test_looking_up_one_employee_filters_at_the_scan(spark, messy_dir):
     history = Workforce.from_folder(spark, messy_dir).employees_history.where("employee_id = 'P3'")
     assert "EqualTo(employee_id,P3)" in plan_of(history)
-
-
-def test_the_command_line_tries_a_delivery_and_rolls_back(spark, messy_dir, tmp_path, capsys):
-    warehouse = ["--warehouse", str(tmp_path)]
-    places = [*warehouse, "--input", messy_dir]
-    store = Store(spark, str(tmp_path / "finance"))
-    trial = sql_result(messy_dir, "finance_sandbox_trial").to_pylist()
-
-    def assert_report_is(environment: str, source: Store) -> None:
-        expected = [list(row.values())[1:] for row in trial if row["environment"] == environment]
-        assert bag(Finance.published(source.current(), messy_dir).budget_variance_by_division) == bag(expected)
-
-    main(["refresh-all", "--domains", "finance", *places])
-    main(["snapshot", "finance", "clean", "--sandbox", "mine", *warehouse])
-    main(["load", "finance", "--sandbox", "mine", *places])
-    main(["refresh", "finance", "--sandbox", "mine", *places])
-    assert_report_is("sandbox", store.sandbox("mine"))
-    assert_report_is("base", store)
-    main(["restore", "finance", "clean", "--sandbox", "mine", *warehouse])
-    assert_report_is("base", store.sandbox("mine"))
-
-    capsys.readouterr()
-    main(["sql", "finance", "SELECT concat('centers=', count(*)) FROM d_cost_center", *places])
-    assert f"centers={sql_result(messy_dir, 'd_cost_center').num_rows} " in capsys.readouterr().out

@@ -1,6 +1,5 @@
 """Streams survive stops, failures and replays, and splice in rows however late they come."""
 
-import json
 import time
 from datetime import date, datetime
 
@@ -56,7 +55,15 @@ def test_a_failed_batch_counts_once_after_the_restart(spark, store, tmp_path, mo
 
 def test_a_backfill_takes_several_batches(spark, store, messy_dir):
     query = maintain_load_monitor(backfill_feed(spark, messy_dir, JOB_EVENTS, batches=4), store, "loads")
-    assert [json.loads(progress.json)["batchId"] for progress in query.recentProgress] == [0, 1, 2, 3]
+    assert [progress.batchId for progress in query.recentProgress] == [0, 1, 2, 3]
+
+
+def test_a_table_with_enough_files_is_streamed_where_it_lies(spark, store, tmp_path):
+    for _ in range(4):
+        deliver(tmp_path, JOB_EVENTS, [{}])
+    query = maintain_load_monitor(backfill_feed(spark, str(tmp_path), JOB_EVENTS, batches=2), store, "loads")
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2]
+    assert str(tmp_path) in query.lastProgress.sources[0].description
 
 
 def test_marts_refreshed_in_two_runs_equal_the_batch_marts(spark, store, messy_dir, tmp_path):
