@@ -34,8 +34,7 @@ def delivered_columns(table: str) -> list[StructField]:
     return schema.fields[schema.names.index(TARGETS[table]) : schema.names.index("load_ts")]
 
 
-def _first_bad_column(table: str) -> Column:
-    fields = F.col("fields")
+def _first_bad_column(fields: Column, table: str) -> Column:
     columns = [(index, column) for index, column in enumerate(delivered_columns(table)) if not is_free_text(column)]
     return F.coalesce(*[F.when(~fits_column(fields[index], column), column.name) for index, column in columns])
 
@@ -48,17 +47,21 @@ def check_lines(lines: DataFrame, targets: Collection[str] = tuple(TARGETS)) ->
     """
     target = F.col("target_table")
     field_count = F.coalesce(*[F.when(target == table, len(delivered_columns(table))) for table in targets])
-    is_complete = F.coalesce(F.array_size("fields") == field_count, F.lit(False))
-    bad_column = F.coalesce(*[F.when(target == table, _first_bad_column(table)) for table in targets])
+
+    def with_bad_column(fields: Column) -> Column:
+        by_target = F.coalesce(*[F.when(target == table, _first_bad_column(fields, table)) for table in targets])
+        bad_column = F.when(F.array_size(fields) == field_count, by_target)
+        return F.struct(fields.alias("fields"), bad_column.alias("bad_column"))
+
     reason = (
         F.when(field_count.isNull(), "UNKNOWN_TARGET")
-        .when(~is_complete, "MALFORMED")
-        .when(F.col("bad_column").isNotNull(), "BAD_VALUE")
+        .when(~F.array_size("fields").eqNullSafe(field_count), "MALFORMED")
+        .when(F.isnotnull("bad_column"), "BAD_VALUE")
     )
-    # As the output of a generator the split runs once per line; as a plain column, filter
-    # pushdown would copy it into the check of every field.
-    split = lines.withColumn("fields", F.explode(F.array(split_record(F.col("line_text")))))
-    return split.withColumn("bad_column", F.when(is_complete, bad_column)).withColumn("reason", reason)
+    # Binding the fields to a lambda splits each line once. As plain columns, filter pushdown would copy
+    # the split into every check, and the checks would form one method too long for the JVM to compile.
+    verdict = F.inline(F.transform(F.array(split_record(F.col("line_text"))), with_bad_column))
+    return lines.select("*", verdict).withColumn("reason", reason)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.stage.maxConsecutiveAttempts": "50",
     }
     session = build_session("local[*]", settings)
     yield session
