@@ -14,8 +14,7 @@ from martloom.operators.reductions import Reduction
 from martloom.operators.skew import HotKeys, find_hot_keys, on_all_cores
 from martloom.session import side_by_side
 from martloom.sources.raw import read_raw
-from martloom.sources.scratch import new_folder
-from martloom.sources.store import NotFound, Store, Version
+from martloom.sources.store import NotFound, Version
 
 
 def business_columns(staged: DataFrame) -> DataFrame:
@@ -53,11 +52,8 @@ class Domain:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = AS_OF, verify: bool = False) -> Self:
-        """The domain over the raw tables in ``folder``; ``verify`` checks all their schemas now."""
-        domain = cls(spark, partial(read_raw, spark, folder, verify=verify), as_of)
-        if verify:
-            side_by_side(spark, domain.raw, cls.feeds)
-        return domain
+        """The domain over the raw tables in ``folder``; ``verify`` checks the schema of each that is read."""
+        return cls(spark, partial(read_raw, spark, folder, verify=verify), as_of)
 
     @classmethod
     def from_store(cls, version: Version, folder: str, as_of: date = AS_OF) -> Self:
@@ -151,10 +147,6 @@ class Domain:
             self.stored_marts.add(mart)
         return self
 
-    def store_mart(self, mart: str, root: str | None = None) -> DataFrame:
-        """Publish one mart on its own under ``root``, replacing it whole, and return it as stored."""
-        return Store(self.spark, root or new_folder(self.spark, mart)).save(mart, self.model(mart))
-
     def register_views(self, access: Access = Access.FULL, only: Collection[str] | None = None) -> None:
         """Offer the staging, mart and report models to ``spark.sql`` under their names.
 

@@ -10,6 +10,7 @@ from martloom.plans.finance import analysis
 from martloom.plans.finance.models import Finance
 from martloom.plans.general.models import General
 from martloom.plans.general.rates import rates_in_force
+from martloom.plans.refresh import store_mart
 
 
 def budget_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +35,12 @@ def budget_with_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def d_cost_center(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the cost center dimension: latest versions, numbered by id."""
-    return Finance.from_folder(spark, data_dir).store_mart("d_cost_center", output_root)
+    return store_mart(Finance, "d_cost_center", spark, data_dir, output_root)
 
 
 def f_budget_variance(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the variance fact: one row per budget line, with its cost center's surrogate key."""
-    return Finance.from_folder(spark, data_dir).store_mart("f_budget_variance", output_root)
+    return store_mart(Finance, "f_budget_variance", spark, data_dir, output_root)
 
 
 def budget_variance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:

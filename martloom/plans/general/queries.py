@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.defaults import REPORTING_CURRENCY
 from martloom.plans.general.models import CALENDAR, General, extend_calendar
 from martloom.plans.general.rates import daily_rates, rates_in_force
+from martloom.plans.refresh import store_mart
 from martloom.sources.raw import import_raw
 from martloom.sources.scratch import new_folder
 from martloom.sources.store import Store
@@ -38,7 +39,7 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def d_date(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the date dimension, with flags for the first and last day of a month."""
-    return General.from_folder(spark, data_dir).store_mart("d_date", output_root)
+    return store_mart(General, "d_date", spark, data_dir, output_root)
 
 
 def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def d_country(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the country dimension: last active versions, numbered by code."""
-    return General.from_folder(spark, data_dir).store_mart("d_country", output_root)
+    return store_mart(General, "d_country", spark, data_dir, output_root)
 
 
 def country_directory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,7 +145,8 @@ def budget_items_merge(
     spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = BOOKS_CLOSED
 ) -> DataFrame:
     """Catch the stored budget lines up with the rows loaded since ``cutoff``, and say what changed."""
-    before, after = _build_then_merge(Finance.from_folder(spark, data_dir), BUDGET_ITEMS, cutoff, output_root)
+    finance = Finance.from_folder(spark, data_dir, verify=True)
+    before, after = _build_then_merge(finance, BUDGET_ITEMS, cutoff, output_root)
     compared = join_on_keys(after, before.selectExpr("budget_id", "raw_sk as old_sk"), ["budget_id"], "left")
     action = F.expr("case when old_sk is null then 'inserted' when old_sk = raw_sk then 'kept' else 'updated' end")
     return business_columns(compared.withColumn("merge_action", action).drop("old_sk"))
@@ -155,7 +156,7 @@ def employees_history_merge(
     spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = BOOKS_CLOSED
 ) -> DataFrame:
     """Splice the records loaded since ``cutoff`` into the stored history, and flag the ids they touch."""
-    hr = Workforce.from_folder(spark, data_dir)
+    hr = Workforce.from_folder(spark, data_dir, verify=True)
     _, merged = _build_then_merge(hr, EMPLOYEES, cutoff, output_root)
     touched = hr.raw(EMPLOYEES).where(~loaded_before(cutoff)).selectExpr("employee_id", "true as is_touched").distinct()
     flagged = lookup(history_view(merged), touched, "employee_id", match_null=True)

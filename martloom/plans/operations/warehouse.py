@@ -11,7 +11,6 @@ from martloom.plans.finance.models import Finance
 from martloom.plans.general.models import General
 from martloom.plans.refresh import store_marts
 from martloom.plans.workforce.models import Workforce
-from martloom.session import side_by_side
 from martloom.sources.files import Folder, Journal
 from martloom.sources.raw import table_file
 from martloom.sources.store import Store, Version
@@ -53,7 +52,6 @@ class _Run:
 
 
 def _refresh_once(run: _Run, domain: Domain, version: Version, inputs: Folder, stop_after: str | None) -> None:
-    side_by_side(domain.spark, domain.raw, domain.feeds)
     extents = {feed: version.tables.get(feed) or inputs.extent(table_file(feed)) for feed in domain.feeds}
     reusable = {
         mart: outcome["table"]

@@ -1,9 +1,14 @@
 """Rebuilding a domain's marts and publishing them as one version."""
 
 from collections.abc import Callable, Collection
+from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
+from martloom.defaults import AS_OF
 from martloom.plans.domain import Domain
 from martloom.session import side_by_side
+from martloom.sources.scratch import new_folder
 from martloom.sources.store import Store, Version
 
 
@@ -24,6 +29,8 @@ def store_marts(
         domain.use_stored(version, mart)
         on_stored(mart)
 
+    # Open every feed first, so that one with the wrong schema fails the refresh before any work is done.
+    side_by_side(domain.spark, domain.raw, domain.feeds)
     for mart in keep:
         domain.use_stored(version, mart)
     if set(domain.marts()) - set(keep):
@@ -33,6 +40,14 @@ def store_marts(
     version.notes["as_of"] = domain.as_of.isoformat()
 
 
+def store_mart(
+    kind: type[Domain], mart: str, spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish one mart on its own under ``root``, replacing it whole, and return it as stored."""
+    rows = kind.from_folder(spark, data_dir, as_of, verify=True).model(mart)
+    return Store(spark, root or new_folder(spark, mart)).save(mart, rows)
+
+
 def refresh_domain(domain: Domain, store: Store) -> None:
     """Replace all marts of ``domain`` in ``store``. Afterwards its reports read the stored marts."""
     version = store.current()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martloom.defaults import AS_OF, BOOKS_CLOSED
 from martloom.plans.general.models import General
-from martloom.plans.refresh import refresh_domain
+from martloom.plans.refresh import refresh_domain, store_mart
 from martloom.plans.workforce import estimates, organisation, privacy, timelines
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.policy import ROLE_ACCESS, access_of
@@ -98,29 +98,29 @@ def employee_current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def d_department_current(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the department dimension: open versions, numbered by id."""
-    return Workforce.from_folder(spark, data_dir).store_mart("d_department_current", output_root)
+    return store_mart(Workforce, "d_department_current", spark, data_dir, output_root)
 
 
 def d_job_current(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the job dimension: open versions, numbered by id."""
-    return Workforce.from_folder(spark, data_dir).store_mart("d_job_current", output_root)
+    return store_mart(Workforce, "d_job_current", spark, data_dir, output_root)
 
 
 def d_employee_current(
     spark: SparkSession, data_dir: str, output_root: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Store the employee dimension: the snapshot with three surrogate keys and years of service."""
-    return Workforce.from_folder(spark, data_dir, as_of).store_mart("d_employee_current", output_root)
+    return store_mart(Workforce, "d_employee_current", spark, data_dir, output_root, as_of)
 
 
 def f_employee_job_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the job fact: numbered spells with the keys of their own department and job."""
-    return Workforce.from_folder(spark, data_dir).store_mart("f_employee_job_history", output_root)
+    return store_mart(Workforce, "f_employee_job_history", spark, data_dir, output_root)
 
 
 def f_employee_comp_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the pay fact: numbered spells with the keys of the employee's present department and job."""
-    return Workforce.from_folder(spark, data_dir).store_mart("f_employee_comp_history", output_root)
+    return store_mart(Workforce, "f_employee_comp_history", spark, data_dir, output_root)
 
 
 def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,13 +228,14 @@ def attrition_risk_model(spark: SparkSession, data_dir: str, cutoff: date = BOOK
 def pii_tag_audit(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Store the raw tables that hold personal data with their tags, then audit them as stored."""
     store = Store(spark, output_root or new_folder(spark, "tagged"))
-    privacy.store_tagged_tables(Workforce.from_folder(spark, data_dir), store)
+    privacy.store_tagged_tables(Workforce.from_folder(spark, data_dir, verify=True), store)
     return privacy.audit_stored_tags(store)
 
 
 def _extract(spark: SparkSession, data_dir: str, model: str, role: str, output_root: str | None) -> DataFrame:
     root = output_root or new_folder(spark, "extracts")
-    return privacy.write_extracts(Workforce.from_folder(spark, data_dir), model, [role], root)[access_of(role)]
+    hr = Workforce.from_folder(spark, data_dir, verify=True)
+    return privacy.write_extracts(hr, model, [role], root)[access_of(role)]
 
 
 def employees_masked_extracts(
@@ -242,7 +243,7 @@ def employees_masked_extracts(
 ) -> DataFrame:
     """Write one extract of the raw employee records per access level, and return them all."""
     root = output_root or new_folder(spark, "extracts")
-    extracts = privacy.write_extracts(Workforce.from_folder(spark, data_dir), EMPLOYEES, roles, root)
+    extracts = privacy.write_extracts(Workforce.from_folder(spark, data_dir, verify=True), EMPLOYEES, roles, root)
     labelled = [rows.select(F.lit(access.value).alias("access_level"), "*") for access, rows in extracts.items()]
     return reduce(DataFrame.union, labelled)
 

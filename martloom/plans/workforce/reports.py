@@ -53,7 +53,8 @@ def span_of_control(active_staff: ActiveStaff) -> DataFrame:
 
 def salaries(active_staff: ActiveStaff) -> DataFrame:
     # avg() of a decimal is cut to six places, and a mean of doubles depends on the row order.
-    mean_salary = F.try_divide(F.sum("salary_amount").cast("double"), F.count("salary_amount"))
+    # A sum in hundredths is exact as a double, so this mean is rounded only once.
+    mean_salary = F.try_divide((F.sum("salary_amount") * 100).cast("double"), F.count("salary_amount") * 100)
     return (
         active_staff("current_department_name", "current_job_family", "current_salary_amount")
         .groupBy("department_name", "job_family")
