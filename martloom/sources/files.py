@@ -32,6 +32,10 @@ class Folder:
         summary = self._fs.getContentSummary(self._child(name))
         return [summary.getFileCount(), summary.getLength()]
 
+    def remove(self) -> None:
+        """Delete the folder and all that it holds. Meant only for scratch that this run has made."""
+        self._fs.delete(self._hadoop_path(self.uri), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._child(name))
         try:

@@ -1,12 +1,20 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.sources.files import Folder
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# For each open ``releasing_scratch`` block, outermost first, the folders that it has to remove.
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("scratch_blocks", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,18 +34,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/martloom/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, well or not, remove the scratch tables and checkpoints that were made inside it."""
+    made: list[str] = []
+    token = _blocks.set((*_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in made:
+            Folder(spark, path).remove()
+
+
+def _release_later(path: str, keep: bool = False) -> None:
+    blocks = _blocks.get()[:-1] if keep else _blocks.get()
+    if blocks:
+        blocks[-1].append(path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str, keep: bool = False) -> str:
+    """A new folder that goes with the innermost ``releasing_scratch`` block, or with ``keep`` the one around that."""
+    path = new_folder(spark, purpose)
+    _release_later(path, keep)
+    return path
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    pinned = df.checkpoint()
+    written = pinned._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if written.isDefined():
+        _release_later(written.get())
+    return pinned
 
 
-def as_table(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet.
+def as_table(df: DataFrame, keep: bool = False) -> DataFrame:
+    """Compute ``df`` once into Parquet. With ``keep`` it outlives the innermost ``releasing_scratch`` block.
 
     Unlike a checkpoint, the result has a measured size, so later joins can decide on a
     broadcast, and size estimates do not compound from one pass of a loop to the next.
     """
-    path = new_folder(df.sparkSession, "table")
+    path = scratch_folder(df.sparkSession, "table", keep)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
