@@ -1,10 +1,12 @@
 """A small convolutional text classifier (Kim, 2014) in NumPy.
 
 A word's vector is the sum of the embeddings of its hashed spelling and stems. Filters of several widths
-slide over the vectors, each keeps its maximum over the whole text, and a logistic unit weighs the maxima.
+slide over the vectors, each keeps its maximum over the whole text, and a logistic unit weighs the maxima
+against the length of the text, since a longer one reaches higher maxima by chance.
 
 Max pooling passes gradients to few words, so a network that starts from noise learns rare words slowly.
 As in Li et al. (2017), the embeddings therefore start from how strongly each feature goes with the label.
+Each feature has this evidence in a dimension picked by its hash, so that several telling words add up.
 """
 
 import string
@@ -18,20 +20,24 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from martloom.llm.ragged import Ragged, hashed, split_words
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (5, 7)
 FEATURES_PER_WORD = 1 + len(STEM_LENGTHS)
 WIDTHS = (1, 2, 3)
 
-_DIMENSIONS = 8
-_FILTERS_PER_WIDTH = 12
+_DIMENSIONS = 16
+_FILTERS_PER_WIDTH = _DIMENSIONS
 _SPAN = max(WIDTHS)
 _WINDOWS_PER_STEP = 8192
+# The length input levels off near this many words, so that no length can outweigh clear evidence.
+_LONG_TEXT_WORDS = 2000
 _LEAST_DOCUMENTS = 3
+# Few features go with the label for a reason. These are the log odds against it before the counts are seen.
+_DOUBT = 7.0
 _BATCH = 32
 _LEAST_STEPS = 300
 _WORD_DROPOUT = 0.1
 _DENSE_RATE = 0.01
-_EMBEDDING_RATE = 0.02
+_EMBEDDING_RATE = 0.2
 
 # All filters are columns of one matrix over the widest window. This marks the rows that each one may use.
 _TAPS = np.repeat(np.arange(_SPAN), _DIMENSIONS)[:, None] < np.repeat(WIDTHS, _FILTERS_PER_WIDTH)
@@ -74,10 +80,11 @@ class ConvNet:
     weights: np.ndarray
     bias: np.ndarray
 
-    def head(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The activations and the probability for each row of pooled filter outputs."""
-        hidden = np.maximum(maxima + self.filter_bias, 0)
-        logits = (hidden * self.weights).sum(axis=1, dtype=np.float64) + self.bias
+    def head(self, maxima: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs of the logistic unit and its probability, for each row of pooled filter outputs."""
+        length = -10 * np.tanh(word_counts / _LONG_TEXT_WORDS)
+        hidden = np.column_stack([np.maximum(maxima + self.filter_bias, 0), length])
+        logits = (hidden * self.weights).sum(axis=1) + self.bias
         return hidden, 1 / (1 + np.exp(-np.clip(logits, -700, 700)))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
@@ -95,14 +102,16 @@ class ConvNet:
             part = slice(np.searchsorted(edges, begin, "right") - 1, np.searchsorted(edges, begin + outputs.shape[1]))
             pooled = np.maximum.reduceat(outputs, np.maximum(edges[part] - begin, 0), axis=1)
             maxima[:, part] = np.maximum(maxima[:, part], pooled)
-        return self.head(np.ascontiguousarray(maxima[:, ::2].T))[1]
+        return self.head(np.ascontiguousarray(maxima[:, ::2].T), words.lengths)[1]
 
 
 def _evidence(with_feature: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """A lower confidence bound, at least 0, on the log odds ratio of each feature, from its counts per label."""
-    cells = np.maximum([with_feature, totals[:, None] - with_feature], 0) + 0.5
+    """Each feature's log odds ratio, if positive, times the probability that it is no accident of the counts."""
+    cells = np.maximum([with_feature, totals[:, None] - with_feature], 0) + (totals[:, None] + 1) / (totals.sum() + 2)
+    by_chance = cells.sum(axis=0) * cells.sum(axis=1, keepdims=True) / cells.sum(axis=(0, 1))
+    surprise = (cells * np.log(cells / by_chance)).sum(axis=(0, 1))
     log_odds = np.log(cells[0] / cells[1])
-    return np.maximum(log_odds[1] - log_odds[0] - 2 * np.sqrt((1 / cells).sum(axis=(0, 1))), 0).astype(np.float32)
+    return np.float32(np.maximum(log_odds[1] - log_odds[0], 0) / (1 + np.exp(_DOUBT - surprise)))
 
 
 class _Trainer:
@@ -119,16 +128,20 @@ class _Trainer:
         totals = np.bincount(labels, minlength=2)
         # A training text sees the evidence of the other texts only, as a new text will. The last row has it all.
         left_out = ([1, 0], [0, 1], [0, 0])
-        self._evidence = np.array([_evidence((counts.T - own).T, totals - own) for own in left_out])
+        self._evidence = np.array([_evidence((counts.T - own).T, np.maximum(totals - own, 0)) for own in left_out])
         self._evidence[:, -1] = 0
+        self._dimension = np.append(features % _DIMENSIONS, 0).astype(np.int64)
 
-        filters = self._random.normal(0, 0.1, _TAPS.shape)
-        filters[:FEATURES_PER_WORD] = np.abs(filters[:FEATURES_PER_WORD])
+        # Rare features start at zero, since noise would let the network know single texts by them.
+        scales = 0.1 * np.minimum(1, np.append(frequency[frequency >= _LEAST_DOCUMENTS], 0) / 1000)
+        embeddings = np.float32(scales[:, None] * self._random.standard_normal((len(scales), _DIMENSIONS)))
+        filters = self._random.normal(0, 0.05, _TAPS.shape)
+        filters[:_DIMENSIONS] = np.tile(np.eye(_DIMENSIONS), len(WIDTHS))
         count = _TAPS.shape[1]
         prior = np.log((totals[1:] + 0.5) / (totals[:1] + 1))
-        self._dense = [np.float32(part) for part in (filters * _TAPS, np.zeros(count), np.full(count, 0.1), prior)]
+        self._dense = [np.float32(part) for part in (filters * _TAPS, np.zeros(count), np.full(count + 1, 0.1), prior)]
         self._moments = [np.zeros((2, *part.shape)) for part in self._dense]
-        self._net = ConvNet(features, np.zeros((len(features) + 1, _DIMENSIONS), np.float32), *self._dense)
+        self._net = ConvNet(features, embeddings, *self._dense)
 
     def _strongest_windows(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """For each filter, the embedding rows and the vectors of the window at which a text peaks."""
@@ -136,7 +149,8 @@ class _Trainer:
         blanks = np.full((_SPAN, FEATURES_PER_WORD), len(self._net.features))
         rows = np.vstack([rows.compress(self._random.random(len(rows)) >= _WORD_DROPOUT, axis=0), blanks])
         vectors = sum(self._net.embeddings.take(column, axis=0) for column in rows.T)
-        vectors[:, :FEATURES_PER_WORD] += self._evidence[self._labels[number]][rows]
+        for column in rows.T:
+            vectors[np.arange(len(rows)), self._dimension[column]] += self._evidence[self._labels[number]][column]
         windows = _windows(vectors)
         peaks = (self._net.filters.T @ windows.T).argmax(axis=1)
         return rows[peaks[:, None] + np.arange(_SPAN)], windows[peaks]
@@ -144,9 +158,10 @@ class _Trainer:
     def _step(self, step: int, batch: np.ndarray) -> None:
         net = self._net
         rows, windows = map(np.array, zip(*map(self._strongest_windows, batch), strict=True))
-        hidden, scores = net.head(np.einsum("bfw,wf->bf", windows, net.filters))
+        word_counts = np.array([len(self._documents[number]) for number in batch])
+        hidden, scores = net.head(np.einsum("bfw,wf->bf", windows, net.filters), word_counts)
         errors = (scores - self._labels[batch]) / len(batch)
-        at_filters = errors[:, None] * net.weights * (hidden > 0)
+        at_filters = (errors[:, None] * net.weights * (hidden > 0))[:, :-1]
         at_words = (at_filters[:, :, None] * net.filters.T).reshape(*rows.shape[:3], 1, _DIMENSIONS)
         np.subtract.at(net.embeddings, rows, np.float32(_EMBEDDING_RATE * at_words))
         net.embeddings[-1] = 0
@@ -162,11 +177,7 @@ class _Trainer:
         steps = max(_LEAST_STEPS, epochs * count // _BATCH) if count else 0
         for step in range(1, steps + 1):
             self._step(step, self._random.choice(count, min(count, _BATCH), replace=False))
-        for channel in range(FEATURES_PER_WORD):
-            is_of_kind = np.zeros(len(self._net.embeddings), bool)
-            for rows in self._documents:
-                is_of_kind[rows[:, channel]] = True
-            self._net.embeddings[:, channel] += self._evidence[-1] * is_of_kind
+        self._net.embeddings[np.arange(len(self._dimension)), self._dimension] += self._evidence[-1]
         return self._net
 
 

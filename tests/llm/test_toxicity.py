@@ -50,7 +50,7 @@ def test_pooling_in_slices_equals_a_plain_forward_pass(model, prose):
         vectors = [sum(table.get(feature, blank) for feature in word) for word in features[row].tolist()] + [blank] * span
         maxima.append(np.max([np.concatenate(vectors[at : at + span]) @ model.filters for at in range(len(row) + 1)], 0))
     scores = model.scores(pa.array(texts))
-    np.testing.assert_allclose(scores, model.head(np.array(maxima))[1], atol=1e-5)
+    np.testing.assert_allclose(scores, model.head(np.array(maxima), words.lengths)[1], atol=1e-5)
     assert scores[0] == scores[1] < 0.3 and min(scores[2], scores[-1]) > 0.7
 
 
