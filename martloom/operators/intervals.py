@@ -1,36 +1,60 @@
 """Joining days to the intervals that hold them.
 
-A join on the key alone compares every event of a key with every interval of that key. Where that
-would be many, days are dealt into lanes in turn, and an interval is listed only in the lanes of its
+A join on the key alone compares every event of a key with every interval of that key. Where a key
+has many intervals, days are dealt into lanes in turn, and an interval is listed only in the lanes of its
 own days. An event then meets just the few intervals of its lane.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.dates import first_midnight_from
 from martloom.operators.lookup import lookup
-from martloom.operators.skew import HotKeys, find_hot_keys
+from martloom.operators.skew import NO_HOT_KEYS, HotKeys, fits_broadcast, fits_one_task, hot_key_rows, probe_keys
 
 _LANES = 128
+_HOT_ROWS_PER_LONG_HISTORY = 200
+# Day numbers beyond those of all dates. An event without a day counts as lying before all spans.
+_BEFORE_ALL_DAYS, _AFTER_ALL_DAYS = -(2**32), 2**32
 
 
-def _lane(number: Column) -> Column:
-    return F.pmod(number, F.lit(_LANES))
+def long_history_rows(spark: SparkSession) -> int:
+    """A key with about this many intervals gets lanes, so no event meets many more than that."""
+    return max(2, hot_key_rows(spark) // _HOT_ROWS_PER_LONG_HISTORY)
 
 
-def _in_lanes(intervals: DataFrame, first: Column, last: Column) -> DataFrame:
+def _in_lanes(intervals: DataFrame, first: Column, last: Column, lanes: Column) -> DataFrame:
     """Repeat each non-empty range of integers once for every lane that it touches."""
-    listed = intervals.withColumn("_lane", F.explode(F.sequence(first, F.least(last, first + (_LANES - 1)))))
-    return listed.withColumn("_lane", _lane(F.col("_lane")))
+    listed = intervals.withColumn("_lane", F.explode(F.sequence(first, F.least(last, first + (lanes - 1)))))
+    return listed.withColumn("_lane", F.pmod("_lane", lanes))
 
 
 def points_in_ranges(ranges: DataFrame, first: Column, last: Column, points: DataFrame, point: Column) -> DataFrame:
     """Pair each range of integers, ends included, with the distinct calendar points inside it."""
-    listed = _in_lanes(ranges.where(first <= last), first, last)
-    return listed.join(points, (F.col("_lane") == _lane(point)) & point.between(first, last)).drop("_lane")
+    lanes = F.lit(_LANES)
+    listed = _in_lanes(ranges.where(first <= last), first, last, lanes)
+    return listed.join(points, (F.col("_lane") == F.pmod(point, lanes)) & point.between(first, last)).drop("_lane")
+
+
+def _for_all_days(spans: DataFrame, timeless: DataFrame, key: str) -> DataFrame:
+    """Put each key's ``timeless`` row on its spans, and on new spans that fill all gaps around them.
+
+    The window holds at most one row per day of the calendar.
+    """
+    constants = [name for name in timeless.columns if name != key]
+    dated = [name for name in spans.columns if name not in (key, "first_day", "last_day")]
+    both = spans.unionByName(timeless.withColumn("first_day", F.lit(_AFTER_ALL_DAYS)), allowMissingColumns=True)
+    latest_first = Window.partitionBy(key).orderBy(F.desc("first_day"))
+    both = both.withColumns(
+        {"_gap": F.lead(F.col("last_day") + 1, 1, _BEFORE_ALL_DAYS).over(latest_first)}
+        | {name: F.first(name).over(latest_first) for name in constants}
+    )
+    parts = both.selectExpr("*", "stack(2, true, first_day, last_day, false, _gap, first_day - 1) as (_is_own, _from, _to)")
+    own = [F.when(F.col("_is_own"), F.col(name)).alias(name) for name in dated]
+    bounds = F.expr("_from as first_day"), F.expr("_to as last_day")
+    return parts.where("_from <= _to").select(key, *own, *constants, *bounds)
 
 
 def interval_lookup(
@@ -39,26 +63,36 @@ def interval_lookup(
     key: str,
     day: str,
     *,
+    timeless: DataFrame | None = None,
     hot: HotKeys | None = None,
+    long: HotKeys | None = None,
     row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Add to every event the other columns of its key's span that holds ``day``, or nulls.
 
     The spans of a key run from ``first_day`` to ``last_day``, are not empty and do not overlap.
-    ``hot`` and ``row_id`` describe the events, as for ``lookup``; only hot keys use lanes.
+    ``timeless`` has one row per key, which is added whatever the day, at no further shuffle of the events.
+
+    ``hot`` and ``row_id`` describe the events, as for ``lookup``. ``long`` holds the keys with
+    ``long_history_rows`` spans or more, which get lanes; unless it is given, ``spans`` is probed.
     """
-    hot = find_hot_keys(events, key) if hot is None else hot
-    conditions = [F.expr(f"`{day}` between first_day and last_day")]
-    if hot:
-        is_hot = hot.holds(key)
-        first, last, event_day = (
-            F.when(is_hot, F.unix_date(F.col(name))).otherwise(0) for name in ("first_day", "last_day", day)
-        )
-        spans = _in_lanes(spans, first, last)
-        events = events.withColumn("_event_lane", _lane(event_day))
+    if timeless is not None and fits_broadcast(timeless):
+        events, timeless = lookup(events, timeless, key), None
+    if long is None:
+        question = key, long_history_rows(spans.sparkSession)
+        long = NO_HOT_KEYS if fits_one_task(events) else probe_keys(spans, [question])[0]
+    spans = spans.withColumns({name: F.unix_date(name).cast("long") for name in ("first_day", "last_day")})
+    if timeless is not None:
+        spans = _for_all_days(spans, timeless, key)
+    number, first, last = F.coalesce(F.unix_date(day), F.lit(_BEFORE_ALL_DAYS)), F.col("first_day"), F.col("last_day")
+    conditions = [number.between(first, last)]
+    if long:
+        lanes = F.least("_lanes", F.lit(_LANES))
+        spans = _in_lanes(long.with_piece_count(spans, key, "_lanes"), first, last, lanes).drop("_lanes")
+        events = long.with_piece_count(events, key, "_lanes").withColumn("_event_lane", F.pmod(number, lanes))
         conditions.append(F.expr("_event_lane = _lane"))
     joined = lookup(events, spans, key, where=conditions, hot=hot, row_id=row_id)
-    return joined.drop("first_day", "last_day", "_lane", "_event_lane")
+    return joined.drop("first_day", "last_day", "_lane", "_lanes", "_event_lane")
 
 
 def day_spans(history: DataFrame, columns: Sequence[Column | str], clamp: bool = False) -> DataFrame:
@@ -84,7 +118,9 @@ def point_in_time_join(
     *,
     history_key: str | None = None,
     clamp: bool = True,
+    timeless: DataFrame | None = None,
     hot: HotKeys | None = None,
+    long: HotKeys | None = None,
     row_id: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``columns`` of the ``scd2_history`` version in force at the start of each event's day.
@@ -92,6 +128,7 @@ def point_in_time_join(
     ``history_key`` names the history's key where the event refers to it in another role, such as
     manager. With ``clamp`` an event older than all history gets the first version. A null day, a
     null or unknown key and a gap in the history give nulls; every event stays, exactly once.
+    The last four arguments are those of ``interval_lookup``.
     """
     spans = day_spans(history, [F.col(history_key or key).alias(key), *columns], clamp)
-    return interval_lookup(events, spans, key, day, hot=hot, row_id=row_id)
+    return interval_lookup(events, spans, key, day, timeless=timeless, hot=hot, long=long, row_id=row_id)

@@ -33,8 +33,11 @@ def lookup(
     if (hot is None or hot) and not fits_broadcast(dimension):
         hot = hot or find_hot_keys(facts, key)
         if hot:
-            facts = facts.withColumn("_piece", hot.piece_of(key, row_id or facts.columns))
-            dimension = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), hot.pieces_of("_key") - 1)))
+            # Being a hash, a row's piece is the same when a lost task is run again.
+            piece = F.pmod(F.xxhash64(*(row_id or facts.columns)), "_piece").cast("int")
+            facts = hot.with_piece_count(facts, key, "_piece").withColumn("_piece", piece)
+            dimension = hot.with_piece_count(dimension, "_key", "_copy")
+            dimension = dimension.withColumn("_copy", F.expr("explode(sequence(0, _copy - 1))"))
             conditions.append(F.expr("_piece = _copy"))
     return facts.join(dimension, conditions, "left").drop("_key", "_piece", "_copy")
 
@@ -55,3 +58,10 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
     return joined.drop(*aliases.values())
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key, null included, occurs in the one-column table ``keys``."""
+    (key,) = keys.columns
+    wanted = keys.distinct().withColumn("_is_wanted", F.lit(True))
+    return lookup(rows, wanted, key, match_null=True).where("_is_wanted").drop("_is_wanted")

@@ -1,6 +1,6 @@
 """The two ways in which an append-only feed becomes a staging table.
 
-``build`` makes the table from all raw rows, and ``merge`` adds more raw rows to a built table.
+``build`` makes the table from all raw rows, and ``merge_into`` adds more raw rows to a stored one.
 The result is the same for any split, order and repetition of the rows, which lets batch
 refreshes, merges and streams share one definition. ``prepare`` cleans or filters raw rows one by
 one and must leave the leading key as it is.
@@ -8,13 +8,12 @@ one and must leave the leading key as it is.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
-from martloom.operators.buckets import BUCKET, Buckets
 from martloom.operators.history import CloseOn, scd2_history
 from martloom.operators.latest import latest_per_key
-from martloom.operators.lookup import lookup
 from martloom.operators.skew import HotKeys, find_hot_keys
 
 LOAD_ORDER = ("load_ts", "raw_sk")
@@ -39,22 +38,15 @@ class LatestWins:
         """The leading key."""
         return self.keys[0]
 
-    def build(self, raw: DataFrame) -> DataFrame:
+    def build(self, raw: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         rows = self.prepare(raw)
         if not self.clustered:
             return latest_per_key(rows, self.keys, self.order_by)
-        if hot := find_hot_keys(raw, self.key):
+        if hot := find_hot_keys(raw, self.key) if hot is None else hot:
             ordinary, crowded = hot.split(rows, self.key)
             rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
         return latest_per_key(rows.repartition(self.key), self.keys, self.order_by, in_key_order=True)
 
-    def merge(self, built: DataFrame | None, raw: DataFrame, buckets: Buckets) -> DataFrame:
-        """The table with ``raw`` merged in, gathered by bucket. The built rows are shuffled once."""
-        newcomers = latest_per_key(self.prepare(raw), self.keys, self.order_by)
-        if built is None:
-            return buckets.gather(newcomers)
-        return latest_per_key(buckets.gather(built.unionByName(newcomers)), [BUCKET, *self.keys], self.order_by)
-
 
 @dataclass(frozen=True)
 class Versioned:
@@ -63,24 +55,15 @@ class Versioned:
     key: str
     prepare: Callable[[DataFrame], DataFrame]
     close_on: CloseOn = CloseOn.NEXT_RECORD
+    clustered: ClassVar[bool] = True
 
     def build(self, raw: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         return scd2_history(raw, self.key, self.close_on, prepare=self.prepare, keep_resends=True, hot=hot)
 
-    def merge(self, built: DataFrame | None, raw: DataFrame, buckets: Buckets) -> DataFrame:
-        """The table with ``raw`` merged in, gathered by bucket.
-
-        Keys with a new record, however late, are rebuilt. The rows of all other keys are copied.
-        """
-        hot = find_hot_keys(raw, self.key)
-        if built is None:
-            return buckets.gather(self.build(raw, hot), hot)
-        hot |= find_hot_keys(built, self.key)
-        records, touched = self.prepare(raw), raw.selectExpr(self.key, "true as _touched").distinct()
-        marked = lookup(built, touched, self.key, match_null=True, hot=hot, row_id=["raw_sk"])
-        affected = marked.where("_touched").selectExpr(*records.columns).union(records)
-        revised = scd2_history(affected, self.key, self.close_on, keep_resends=True, hot=hot)
-        return buckets.gather(marked.where("_touched is null").drop("_touched").unionByName(revised), hot)
+    def revise(self, built: DataFrame, raw: DataFrame) -> DataFrame:
+        """The history of the records behind ``built`` together with ``raw``, however late those are."""
+        records = self.prepare(raw)
+        return scd2_history(built.select(records.columns).union(records), self.key, self.close_on, keep_resends=True)
 
 
 Reduction = LatestWins | Versioned

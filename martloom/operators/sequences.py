@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.operators.lookup import lookup, measured
 from martloom.operators.numbering import with_position
 from martloom.operators.skew import HotKeys, find_hot_keys, hot_key_rows, task_count
 
@@ -41,8 +42,11 @@ class KeySequences:
         return rows.withColumn(name, F.min(value).over(Window.partitionBy(self.key)))
 
 
+@dataclass(frozen=True)
 class SlicedSequences(KeySequences):
-    """The same operations for the short list of hot keys, each of which spans many tasks."""
+    """The same operations for the ``hot`` keys, each of which spans many tasks."""
+
+    hot: HotKeys
 
     def with_neighbours(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """The first and last row of a slice also visit the slice next door, as its neighbours."""
@@ -59,9 +63,8 @@ class SlicedSequences(KeySequences):
         )
 
     def with_minimum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """The broadcast holds one row per hot key, and the list of those is bounded."""
-        least = rows.groupBy(F.col(self.key).alias("_key")).agg(F.min(value).alias(name))
-        return rows.join(F.broadcast(least), F.col(self.key).eqNullSafe(F.col("_key")), "left").drop("_key")
+        least = rows.groupBy(self.key).agg(F.min(value).alias(name))
+        return lookup(rows, measured(least), self.key, match_null=True, hot=self.hot)
 
 
 def along_sequences(
@@ -81,4 +84,4 @@ def along_sequences(
         return job(df.repartition(key), KeySequences(key, order_by))
     ordinary, crowded = hot.split(df, key)
     whole = job(ordinary.repartition(key), KeySequences(key, order_by))
-    return whole.unionByName(job(crowded, SlicedSequences(key, order_by)))
+    return whole.unionByName(job(crowded, SlicedSequences(key, order_by, hot)))

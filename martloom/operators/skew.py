@@ -4,12 +4,11 @@ What is found only decides how work is spread. Every operator gives the same row
 keys it is told are hot.
 """
 
-import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.martloom.hotKeyRows"
@@ -17,10 +16,8 @@ HOT_KEY_ROWS = "spark.martloom.hotKeyRows"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SIGHTINGS_OF_A_HOT_KEY = 25
-_MOST_HOT_KEYS = 1_000
 _BYTES_PER_ROW = 100
-_TINY_BYTES = 2 * 2**20
-_MEDIUM_BYTES_PER_CORE = 16 * 2**20
+_SLOTS = 2**20
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -43,22 +40,18 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= threshold
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a medium-sized scan ahead of costly work on every row.
-
-    A few row groups are read by as few tasks. Tiny and large inputs are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_medium = _TINY_BYTES < estimated_bytes(scan) < cores * _MEDIUM_BYTES_PER_CORE
-    return scan.repartition(cores) if is_medium else scan
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all of ``df`` is smaller than one hot key, so that it needs no probe."""
+    return estimated_bytes(df) < hot_key_rows(df.sparkSession) * _BYTES_PER_ROW
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key column, and how many pieces each should be cut into.
 
-    Values are known by their ``xxhash64``, which covers null and every type alike and keeps
-    personal ids out of query plans. A collision merely splits an ordinary key as well.
+    Values are hashed into a fixed number of slots, and a slot is cut as often as its hottest value
+    needs. So every hot key is split however many there are, while the table of slots stays small
+    enough to broadcast and holds no personal id. An ordinary key that shares a slot is split as well.
     """
 
     pieces: Mapping[int, int] = field(default_factory=dict)
@@ -67,51 +60,42 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.pieces)
 
-    def __or__(self, other: "HotKeys") -> "HotKeys":
-        return HotKeys(Counter(self.pieces) | Counter(other.pieces), (self or other).key_type)
-
-    def _hashed(self, key: str) -> str:
-        return f"xxhash64(try_cast(`{key}` as {self.key_type}))"
-
-    def _is_listed(self, key: str) -> str:
-        return f"{self._hashed(key)} in ({', '.join(f'{value}L' for value in self.pieces)})"
-
-    def holds(self, key: str) -> Column:
-        """Whether a row's key is hot; never null."""
-        return F.expr(self._is_listed(key))
-
-    def pieces_of(self, key: str) -> Column:
-        """The number of pieces for a row's key; 1 for an ordinary key."""
-        by_value = ", ".join(f"{value}L, {count}" for value, count in self.pieces.items())
-        return F.expr(f"if({self._is_listed(key)}, map({by_value})[{self._hashed(key)}], 1)")
-
-    def piece_of(self, key: str, row_id: Sequence[str]) -> Column:
-        """The piece that a row goes to. Being a hash, it is the same when a lost task is run again."""
-        return F.pmod(F.xxhash64(*row_id), self.pieces_of(key)).cast("int")
+    def with_piece_count(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """Add the number of pieces for each row's key; 1 for an ordinary key."""
+        slots = df.sparkSession.createDataFrame(pa.table({"_slot": [*self.pieces], name: [*self.pieces.values()]}))
+        is_own_slot = F.expr(f"_slot = pmod(xxhash64(try_cast(`{key}` as {self.key_type})), {_SLOTS})")
+        counted = df.join(F.broadcast(slots), is_own_slot, "left").drop("_slot")
+        return counted.withColumn(name, F.expr(f"int(coalesce({name}, 1))"))
 
     def split(self, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        is_hot = self.holds(key)
-        return df.where(~is_hot), df.where(is_hot)
+        counted = self.with_piece_count(df, key, "_pieces")
+        return counted.where("_pieces = 1").drop("_pieces"), counted.where("_pieces > 1").drop("_pieces")
 
 
 NO_HOT_KEYS = HotKeys()
 
 
+def probe_keys(df: DataFrame, questions: Sequence[tuple[str, int]]) -> list[HotKeys]:
+    """For each column and row count in ``questions``, the values with about that many rows or more.
+
+    One scan of a thin sample answers them all. A value is cut into pieces of a quarter of the row count.
+    """
+    share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / min(rows for _, rows in questions))
+    entries = [f"{number}, {share * rows}D, xxhash64(`{key}`)" for number, (key, rows) in enumerate(questions)]
+    sample = df.select(*dict(questions)).sample(share, seed=0)
+    sightings = sample.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (number, needed, hash)")
+    pieces = F.expr(f"least({4 * task_count(df.sparkSession)}, max(ceil(4 * count / needed)))")
+    frequent = sightings.groupBy("number", "needed", "hash").count().where("count >= needed")
+    answers = [{} for _ in questions]
+    for number, slot, count in frequent.groupBy("number", F.pmod("hash", F.lit(_SLOTS))).agg(pieces).collect():
+        answers[number][slot] = count
+    return [HotKeys(answer, dict(df.dtypes)[key]) for answer, (key, _) in zip(answers, questions, strict=True)]
+
+
 def find_hot_keys(df: DataFrame, key: str) -> HotKeys:
-    """Estimate the hot values of ``key`` from a thin sample of that one column.
+    """Estimate the hot values of ``key``.
 
-    This runs ``df``, so call it on a scan where possible and hand the answer to the operators
-    downstream. An input of a few megabytes is not probed, since one task can take all of it. The
-    thousand most frequent values are reported, so any other holds under 0.1% of the rows.
+    This runs ``df``, so call it on a scan where possible and hand the answer to the operators downstream.
     """
-    spark = df.sparkSession
-    threshold = hot_key_rows(spark)
-    if estimated_bytes(df) < threshold * _BYTES_PER_ROW:
-        return NO_HOT_KEYS
-    sightings = min(threshold, _SIGHTINGS_OF_A_HOT_KEY)
-    counts = df.select(key).sample(sightings / threshold, seed=0).groupBy(F.xxhash64(key)).count()
-    frequent = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    most_pieces = 4 * task_count(spark)
-    pieces = {value: min(most_pieces, math.ceil(4 * seen / sightings)) for value, seen in frequent}
-    return HotKeys(pieces, dict(df.dtypes)[key])
+    return NO_HOT_KEYS if fits_one_task(df) else probe_keys(df, [(key, hot_key_rows(df.sparkSession))])[0]

@@ -3,15 +3,17 @@
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from functools import cache, partial
+from threading import Lock
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.defaults import AS_OF
 from martloom.functions.dates import loaded_before
+from martloom.operators.intervals import long_history_rows
 from martloom.operators.masking import Access, Tag, mask, tag_columns
-from martloom.operators.reductions import Reduction
-from martloom.operators.skew import HotKeys, find_hot_keys, on_all_cores
+from martloom.operators.reductions import Reduction, Versioned
+from martloom.operators.skew import NO_HOT_KEYS, HotKeys, fits_one_task, hot_key_rows, probe_keys
 from martloom.session import side_by_side
 from martloom.sources.raw import read_raw
 from martloom.sources.store import NotFound, Version
@@ -32,6 +34,8 @@ class Domain:
 
     name: ClassVar[str]
     feeds: ClassVar[Mapping[str, Reduction]]
+    references: ClassVar[Mapping[str, tuple[str, ...]]] = {}
+    """The columns of each feed, besides its leading key, on which models join."""
     staging: ClassVar[tuple[str, ...]]
     mart_waves: ClassVar[tuple[tuple[str, ...], ...]]
     """The marts in the order in which they are stored. Those of one wave do not read each other."""
@@ -48,7 +52,8 @@ class Domain:
         self.stored_marts: set[str] = set()
         self._staged: dict[str, DataFrame] = {}
         self._materialized: set[str] = set()
-        self._hot: dict[tuple[str, str], HotKeys] = {}
+        self._probes: dict[str, dict[tuple[str, int], HotKeys]] = {}
+        self._probing = {feed: Lock() for feed in self.feeds}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, as_of: date = AS_OF, verify: bool = False) -> Self:
@@ -103,19 +108,36 @@ class Domain:
 
     def cleaned(self, feed: str) -> DataFrame:
         """Every row of a feed, cleaned."""
-        return self.feeds[feed].prepare(on_all_cores(self.raw(feed)))
+        return self.feeds[feed].prepare(self.raw(feed))
 
     def staged(self, feed: str) -> DataFrame:
         """A feed reduced to its latest rows or to its history."""
         if feed not in self._staged:
-            self._staged[feed] = self.feeds[feed].build(self.raw(feed))
+            reduction = self.feeds[feed]
+            hot = self.hot(feed, reduction.key) if reduction.clustered else NO_HOT_KEYS
+            self._staged[feed] = reduction.build(self.raw(feed), hot)
         return self._staged[feed]
 
+    def _probe(self, feed: str) -> dict[tuple[str, int], HotKeys]:
+        """Everything that plans need to know about a feed's keys, from one scan of the feed."""
+        with self._probing[feed]:
+            if feed not in self._probes:
+                key = self.feeds[feed].key
+                questions = [(column, hot_key_rows(self.spark)) for column in (key, *self.references.get(feed, ()))]
+                if isinstance(self.feeds[feed], Versioned):
+                    questions.append((key, long_history_rows(self.spark)))
+                self._probes[feed] = dict(zip(questions, probe_keys(self.raw(feed), questions), strict=True))
+            return self._probes[feed]
+
     def hot(self, feed: str, column: str) -> HotKeys:
-        """The hot values of a column, probed once on the feed's scan rather than on derived rows."""
-        if (feed, column) not in self._hot:
-            self._hot[feed, column] = find_hot_keys(self.raw(feed), column)
-        return self._hot[feed, column]
+        """The hot values of a feed's leading key or of one of its ``references``."""
+        return NO_HOT_KEYS if fits_one_task(self.raw(feed)) else self._probe(feed)[column, hot_key_rows(self.spark)]
+
+    def long_histories(self, history: str, events: str) -> HotKeys:
+        """The ids of the feed ``history`` that need lanes when the feed ``events`` is joined to their versions."""
+        if fits_one_task(self.raw(history)) and fits_one_task(self.raw(events)):
+            return NO_HOT_KEYS
+        return self._probe(history)[self.feeds[history].key, long_history_rows(self.spark)]
 
     def set_up(self, *names: str) -> None:
         """Build staged feeds and properties side by side, since building one may run Spark jobs."""

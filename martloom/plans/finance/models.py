@@ -34,6 +34,7 @@ class Finance(Domain):
 
     name = "finance"
     feeds = {feed: LatestWins(BUSINESS_KEYS[feed]) for feed in (BUDGET_ITEMS, COST_CENTERS, ACCOUNTS)}
+    references = {BUDGET_ITEMS: ("cost_center_id", "account_id", "currency_code")}
     staging = ("budget_items", "cost_centers", "gl_accounts", "budget_with_variance")
     mart_waves = (("d_cost_center",), ("f_budget_variance",))
     mart_feeds = {"d_cost_center": (COST_CENTERS,), "f_budget_variance": tuple(feeds)}

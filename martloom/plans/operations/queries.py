@@ -14,7 +14,6 @@ from martloom.defaults import AS_OF, BOOKS_CLOSED
 from martloom.functions.dates import loaded_before
 from martloom.functions.money import total
 from martloom.operators.lookup import join_on_keys, lookup
-from martloom.operators.skew import on_all_cores
 from martloom.plans.domain import Domain, business_columns
 from martloom.plans.finance.models import BUDGET_ITEMS, Finance
 from martloom.plans.general.models import QUOTES, General
@@ -98,7 +97,7 @@ def general_domain_refresh(spark: SparkSession, data_dir: str, output_root: str
 
 def landing_validation(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Check all delivered lines without loading any, and quarantine those that would be rejected."""
-    checked = check_lines(on_all_cores(read_raw(spark, data_dir, LINES, verify=True)))
+    checked = check_lines(read_raw(spark, data_dir, LINES, verify=True))
     rejected = rejected_lines(checked).dropDuplicates(["line_id"])
     quarantine = Store(spark, output_root or new_folder(spark, "validation")).save(QUARANTINE, rejected)
     return quarantine.drop("line_text", "received_at")

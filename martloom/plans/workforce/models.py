@@ -11,7 +11,6 @@ from martloom.functions.dates import calendar_years_between
 from martloom.functions.text import full_name
 from martloom.operators.history import CloseOn, current_rows, scd2_history
 from martloom.operators.intervals import point_in_time_join
-from martloom.operators.lookup import lookup
 from martloom.operators.masking import Tag
 from martloom.operators.numbering import with_surrogate_key
 from martloom.operators.spells import effective_intervals
@@ -43,6 +42,7 @@ class _Link(NamedTuple):
     brings: Mapping[str, str]
     """For each column of the spell, the column of the history that it comes from."""
     full_name: str | None = None
+    surrogate_key: str | None = None
 
 
 # The largest history comes first, so that spells are still narrow when they have to be shuffled.
@@ -50,14 +50,14 @@ class _Link(NamedTuple):
 _LINKS = (
     _Link("employee_id", EMPLOYEES, {"first_name": "first_name", "last_name": "last_name"}, "employee_name"),
     _Link("manager_employee_id", EMPLOYEES, {"_first": "first_name", "_last": "last_name"}, "manager_name"),
-    _Link("department_id", DEPARTMENTS, {name: name for name in columns.DEPARTMENT_DETAILS}),
-    _Link("job_id", JOBS, {name: name for name in columns.JOB_DETAILS}),
+    _Link("department_id", DEPARTMENTS, {name: name for name in columns.DEPARTMENT_DETAILS}, None, "department_key"),
+    _Link("job_id", JOBS, {name: name for name in columns.JOB_DETAILS}, None, "job_key"),
 )
 _SPELL_ID = ("employee_id", "valid_from")
 
 
 def _links_for(wanted: Collection[str]) -> list[_Link]:
-    return [link for link in _LINKS if link.full_name in wanted or not link.brings.keys().isdisjoint(wanted)]
+    return [link for link in _LINKS if not {link.full_name, link.surrogate_key, *link.brings}.isdisjoint(wanted)]
 
 
 class Workforce(Domain):
@@ -65,6 +65,7 @@ class Workforce(Domain):
 
     name = "hr"
     feeds = FEEDS
+    references = {JOB_EVENTS: ("manager_employee_id", "department_id", "job_id"), PAY_EVENTS: ("currency_code",)}
     staging = (
         "employees_base",
         "departments_base",
@@ -153,8 +154,8 @@ class Workforce(Domain):
 
     @cached_property
     def employees_history_gapless(self) -> DataFrame:
-        versions = scd2_history(self.raw(EMPLOYEES), "employee_id", CloseOn.NEXT_CHANGE, prepare=clean_employees)
-        return history_view(versions)
+        raw, hot = self.raw(EMPLOYEES), self.hot(EMPLOYEES, "employee_id")
+        return history_view(scd2_history(raw, "employee_id", CloseOn.NEXT_CHANGE, prepare=clean_employees, hot=hot))
 
     @cached_property
     def departments_history(self) -> DataFrame:
@@ -208,10 +209,13 @@ class Workforce(Domain):
         """Add employee, job, department and manager as they were when each spell of ``feed`` began.
 
         Only the histories that supply a ``wanted`` column are joined; Spark cannot drop an
-        interval join by itself, since it does not know that intervals never overlap.
+        interval join by itself, since it does not know that intervals never overlap. A wanted
+        department or job key comes with the same join, so a dimension costs the spells one shuffle.
         """
-        links = _links_for(wanted)
-        for link, hot in zip(links, side_by_side(self.spark, lambda link: self.hot(feed, link.column), links)):
+        for link in _links_for(wanted):
+            keys = None
+            if link.surrogate_key in wanted:
+                keys = getattr(self, self._numbered_from(link.history)).select(link.column, link.surrogate_key)
             spells = point_in_time_join(
                 spells,
                 self.versions(link.history),
@@ -219,7 +223,9 @@ class Workforce(Domain):
                 "valid_from",
                 [F.expr(f"{source} as {name}") for name, source in link.brings.items()],
                 history_key=self.feeds[link.history].key,
-                hot=hot,
+                timeless=keys,
+                hot=self.hot(feed, link.column),
+                long=self.long_histories(link.history, feed),
                 row_id=_SPELL_ID,
             )
             if link.full_name:
@@ -238,17 +244,6 @@ class Workforce(Domain):
 
     # Current employees
 
-    def _with_assignment_keys(self, job_spells: DataFrame) -> DataFrame:
-        """Add the surrogate keys of each spell's own department and job."""
-        for dimension, natural, surrogate in (
-            (self.d_department_current, "department_id", "department_key"),
-            (self.d_job_current, "job_id", "job_key"),
-        ):
-            keys = dimension.select(natural, surrogate)
-            hot = self.hot(JOB_EVENTS, natural)
-            job_spells = lookup(job_spells, keys, natural, hot=hot, row_id=_SPELL_ID)
-        return job_spells
-
     def staff(self, *wanted: str) -> DataFrame:
         """The ``wanted`` columns of the employee dimension, one row per current employee.
 
@@ -271,8 +266,7 @@ class Workforce(Domain):
         if from_pay:
             people = people.join(self.open_pay_spells.selectExpr("employee_id", *from_pay), "employee_id", "left")
         if from_job:
-            open_jobs = self.describe(self.open_job_spells, JOB_EVENTS, details)
-            open_jobs = self._with_assignment_keys(open_jobs) if keys else open_jobs
+            open_jobs = self.describe(self.open_job_spells, JOB_EVENTS, details + keys)
             people = people.join(open_jobs.selectExpr("employee_id", *from_job), "employee_id", "left")
         years_of_service = calendar_years_between(F.col("hire_date"), F.lit(self.as_of))
         return people.withColumns({"employee_name": full_name(), "years_of_service": years_of_service}).select(*wanted)
@@ -323,7 +317,7 @@ class Workforce(Domain):
     def f_employee_job_history(self) -> DataFrame:
         self._set_up_keys("numbered_job_spells")
         spells = self.numbered_job_spells.join(self.staff("employee_id", "employee_key"), "employee_id", "left")
-        return self._with_assignment_keys(self.describe(spells, JOB_EVENTS, columns.JOB_FACT)).select(*columns.JOB_FACT)
+        return self.describe(spells, JOB_EVENTS, columns.JOB_FACT).select(*columns.JOB_FACT)
 
     @cached_property
     def f_employee_comp_history(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions.dates import timestamp_text
 from martloom.functions.text import capitalize_words, standardize
 from martloom.operators.history import ARRIVAL_ORDER, with_change_hash
+from martloom.operators.latest import latest_per_key
 from martloom.operators.reductions import LatestWins, Versioned
 
 EMPLOYEES = "employees_raw"
@@ -95,9 +96,10 @@ def last_events(feed: str, raw: DataFrame) -> DataFrame:
     This is the last row of the staged feed, found in one step without ordering all the days before it.
     """
     daily = FEEDS[feed]
-    last = LatestWins(("employee_id",), ("is_dated", "effective_date", *daily.order_by), clustered=True)
-    events = last.build(raw.withColumn("is_dated", F.isnotnull("effective_date")))
-    return daily.prepare(events).selectExpr(f"* except ({', '.join(last.order_by)})", "effective_date as valid_from")
+    order_by = ("is_dated", "effective_date", *daily.order_by)
+    marked = raw.withColumn("is_dated", F.isnotnull("effective_date"))
+    events = latest_per_key(marked, ["employee_id"], order_by, in_key_order=True)
+    return daily.prepare(events).selectExpr(f"* except ({', '.join(order_by)})", "effective_date as valid_from")
 
 
 def event_view(staged: DataFrame) -> DataFrame:

@@ -1,50 +1,24 @@
-"""Merging new raw rows into a stored staging table."""
-
-import math
+"""Merging new raw rows into a stored staging table, at a cost that follows the new rows."""
 
 from pyspark.sql import DataFrame
 
-from martloom.operators.buckets import BUCKET, Buckets, bucket_of
-from martloom.operators.reductions import Reduction
-from martloom.operators.skew import estimated_bytes, task_count
+from martloom.operators.reductions import LatestWins, Reduction
+from martloom.sources.scratch import as_table, releasing_scratch
 from martloom.sources.store import Version
 
-BUCKET_BYTES = "spark.martloom.bucketBytes"
-"""Session setting: the size that the buckets of a merged table aim for."""
-
-_DEFAULT_BUCKET_BYTES = 256 * 2**20
-_SMALLEST_BUCKET_BYTES = 2**19
-_FEWEST_BUCKETS = 4
-_MOST_BUCKETS = 65_536
-_UNKNOWN_SIZE = 2**56
-
-
-def _bucket_count(version: Version, table: str, raw: DataFrame) -> int:
-    """Enough buckets to keep them small and the cluster busy. A table keeps its count until that doubles."""
-    spark = raw.sparkSession
-    sizes = [estimated_bytes(raw), estimated_bytes(version.read(table)) if table in version else 0]
-    size = sum(known for known in sizes if known < _UNKNOWN_SIZE)
-    small_enough = math.ceil(size / int(spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES))))
-    parallel_enough = min(task_count(spark), size // _SMALLEST_BUCKET_BYTES)
-    wanted = min(max(small_enough, parallel_enough, _FEWEST_BUCKETS), _MOST_BUCKETS)
-    present = version.bucket_count(table)
-    return present if wanted < 2 * present else wanted
-
 
 def merge_into(version: Version, table: str, reduction: Reduction, raw: DataFrame) -> None:
-    """Bring ``table`` up to date with ``raw``, creating it if need be.
+    """Bring ``table`` up to date with ``raw``, creating it if need be. Merging rows twice changes nothing.
 
-    The table is cut into buckets by a hash of its leading key. Only buckets that get a row are
-    read and rewritten, and the raw rows of earlier merges are not needed again. Merging the same
-    rows twice changes nothing.
+    Only rows of the keys in ``raw`` are written. A table of latest rows is not even read: the new
+    winners are added, and they meet the old ones when someone reads. A history is scanned for the
+    keys in ``raw``, whose versions are then rebuilt. Raw rows of earlier merges are not needed again.
     """
-    count = _bucket_count(version, table, raw)
-    if count == version.bucket_count(table):
-        touched = [number for (number,) in raw.select(bucket_of(reduction.key, count)).distinct().collect()]
-        built = version.read(table, touched)
-    else:
-        touched = range(count)
-        built = version.read(table) if table in version else None
-    if touched:
-        merged = reduction.merge(built, raw, Buckets(reduction.key, count, len(touched)))
-        version.replace_buckets(table, merged, BUCKET, count)
+    with releasing_scratch(raw.sparkSession):
+        if isinstance(reduction, LatestWins):
+            version.overlay(table, reduction.build(raw), reduction.keys, reduction.order_by)
+        elif table in version:
+            touched = as_table(version.read(table, only=raw.select(reduction.key)))
+            version.overlay(table, reduction.revise(touched, raw), [reduction.key])
+        else:
+            version.overlay(table, reduction.build(raw), [reduction.key])

@@ -7,7 +7,7 @@ snapshot costs one file. A store takes one writer at a time.
 """
 
 import re
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -17,9 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martloom.operators.latest import latest_per_key
+from martloom.operators.lookup import lookup, rows_with_keys
 from martloom.session import side_by_side
 from martloom.sources.files import Folder, Journal
 
+_LAYER = "_layer"
+_FOLDERS_PER_FOLD = 16
+
 
 class NotFound(LookupError):
     """A table, model or snapshot that was asked for by name does not exist."""
@@ -54,13 +59,36 @@ class Version:
             raise NotFound(f"{self.store.root} has no table {table!r}")
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
-        """Scan a table, or only some buckets of one that ``replace_buckets`` wrote."""
-        spark, schema = self.store.spark, self._schema(table)
-        folders = self.tables[table]["folders"]
-        wanted = folders if buckets is None else folders.keys() & set(map(str, buckets))
-        paths = [self.store.locate(folders[part]) for part in wanted]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        spark, paths = self.store.spark, map(self.store.locate, folders)
+        return spark.read.schema(schema).parquet(*paths) if folders else empty_table(spark, schema)
+
+    def _live_rows(self, table: str, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """The rows in some of a table's folders, less those that an ``overlay`` among them supersedes."""
+        schema, entry = self._schema(table), self.tables[table]
+        keys, order_by = entry.get("keys"), entry.get("order_by")
+        schema = schema.add(_LAYER, "long") if keys else schema
+        rows = self._scan(folders, schema)
+        rows = rows if only is None else rows_with_keys(rows, only)
+        if not keys or len(folders) == 1:
+            return rows
+        if order_by:
+            return latest_per_key(rows, keys, order_by)
+        newest = self._scan(folders[1:], schema).groupBy(*keys).agg(F.max(_LAYER).alias("_newest"))
+        marked = lookup(rows, newest, *keys, match_null=True)
+        return marked.where(f"_newest is null or _newest = {_LAYER}").drop("_newest")
+
+    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
+        """Scan a table, or ``only`` the rows whose leading key is in that one-column DataFrame."""
+        return self._live_rows(table, self.folders(table), only).drop(_LAYER)
+
+    def folders(self, table: str) -> list[str]:
+        """Where a table lies, oldest folder first; nowhere if there is no such table."""
+        return list(self.tables[table]["folders"]) if table in self else []
+
+    def appended_since(self, table: str, folders: Sequence[str]) -> DataFrame:
+        """The rows appended since a table had these ``folders``, and any older ones that were folded in with them."""
+        return self._scan([folder for folder in self.folders(table) if folder not in folders], self._schema(table))
 
     def row_counts(self) -> DataFrame:
         """The ``table_name`` and ``row_count`` of every table."""
@@ -69,48 +97,59 @@ class Version:
         stacked = reduce(DataFrame.union, rows, names).toDF("table_name", "rows")
         return stacked.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
-    def _write(self, table: str, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"tables/{_plain_name(table)}/{uuid4().hex}"
-        rows.write.parquet(self.store.locate(folder), partitionBy=list(partition_by) or None)
+        rows.write.parquet(self.store.locate(folder))
+        return folder
+
+    def _add(self, table: str, rows: DataFrame) -> str:
+        """Give a table one more folder.
+
+        Like the digits of a counter, every 16 additions are folded into one folder, and every 16 of
+        those again. So a table has few folders however long it grows, and a row is rewritten few times.
+        """
+        entry, folder = self.tables[table], self._write(table, rows)
+        entry["folders"].append(folder)
+        carry = entry["additions"] = entry.get("additions", 0) + 1
+        while carry % _FOLDERS_PER_FOLD == 0:
+            newest = slice(-_FOLDERS_PER_FOLD, None)
+            entry["folders"][newest] = [self._write(table, self._live_rows(table, entry["folders"][newest]))]
+            carry //= _FOLDERS_PER_FOLD
         return folder
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": {"0": self._write(table, rows)}}
+        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": [self._write(table, rows)]}
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored. A column that only some rows have reads as null."""
-        stored = self._schema(table) if table in self else StructType()
+        if table not in self:
+            return self.replace(table, rows)
+        stored = self._schema(table)
         for column in rows.schema:
             if column.name not in stored.names:
                 stored.add(column)
             elif column.dataType.simpleString() != stored[column.name].dataType.simpleString():
                 raise TypeError(f"{table}.{column.name} is {stored[column.name].dataType.simpleString()}")
-        folder = self._write(table, rows)
-        entry = self.tables.setdefault(table, {"folders": {}})
-        entry["schema"] = stored.jsonValue()
-        entry["folders"][uuid4().hex] = folder
-        entry.pop("buckets", None)
-        return self.store.spark.read.schema(stored).parquet(self.store.locate(folder))
-
-    def replace_buckets(self, table: str, rows: DataFrame, bucket: str, bucket_count: int) -> None:
-        """Replace the buckets that occur in the column ``bucket``; all of them if the count changes."""
-        folder = self._write(table, rows, bucket)
-        kept = self.tables[table]["folders"] if self.bucket_count(table) == bucket_count else {}
-        written = self.store.folder.children(folder)
-        self.tables[table] = {
-            "schema": rows.drop(bucket).schema.jsonValue(),
-            "folders": kept | {name.removeprefix(f"{bucket}="): f"{folder}/{name}" for name in written},
-            "buckets": bucket_count,
-        }
-
-    def bucket_count(self, table: str) -> int:
-        """How many buckets a table is cut into; 0 if it is missing or not bucketed."""
-        return self.tables.get(table, {}).get("buckets", 0)
+        self.tables[table]["schema"] = stored.jsonValue()
+        return self._scan([self._add(table, rows)], stored)
+
+    def overlay(self, table: str, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> None:
+        """Add rows that supersede stored ones, without reading or rewriting those.
+
+        With ``order_by``, each key has one row, and readers get its greatest. Without, there is one
+        key column, and the rows of a key take the place of all its earlier rows.
+        """
+        if table not in self:
+            self.replace(table, rows)
+        else:
+            entry = self.tables[table]
+            entry |= {"keys": list(keys), "order_by": list(order_by)}
+            self._add(table, rows.withColumn(_LAYER, F.lit(entry.get("additions", 0)).cast("long")))
 
     def compact(self, table: str) -> None:
-        """Rewrite a table into one folder of this store, for instance after many small appends."""
+        """Rewrite a table into one folder of this store. Reading it is then a plain scan again."""
         self.replace(table, self.read(table))
 
     def publish(self, **notes: Any) -> None:
@@ -177,7 +216,7 @@ class Store:
         """
         source = self.current()
         for entry in source.tables.values():
-            entry["folders"] = {part: self.locate(folder) for part, folder in entry["folders"].items()}
+            entry["folders"] = [self.locate(folder) for folder in entry["folders"]]
         first = Version(Store(self.spark, root), 0, source.tables, source.notes)
         if own_files:
             side_by_side(self.spark, first.compact, source.tables)
@@ -186,7 +225,7 @@ class Store:
 
     def _folders_of(self, numbers: Iterable[int]) -> set[str]:
         tables = (table for number in numbers for table in self.versions.read(number)["tables"].values())
-        return {self.locate(folder) for table in tables for folder in table["folders"].values()}
+        return {self.locate(folder) for table in tables for folder in table["folders"]}
 
     def unused_folders(self, keep_versions: int = 10) -> list[str]:
         """The once published folders that no snapshot, sandbox or one of the newest versions reads.

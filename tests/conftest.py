@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from martloom.operators.skew import HOT_KEY_ROWS
-from martloom.session import build_session
+from martloom.session import build_session, setting
 from martloom.sources.store import Store
 from tests.messy import messy_tables
-from tests.support import setting, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,14 +31,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

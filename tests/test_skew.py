@@ -1,5 +1,7 @@
 """One key holds a third of the rows: results stay whole, and no task gets that key alone."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,10 @@ from martloom.operators.intervals import interval_lookup
 from martloom.operators.latest import latest_per_key
 from martloom.operators.lookup import lookup
 from martloom.operators.numbering import with_surrogate_key
-from martloom.operators.skew import HOT_KEY_ROWS, NO_HOT_KEYS, find_hot_keys
-from tests.support import bag, plan_of, setting
+from martloom.operators.skew import HOT_KEY_ROWS, NO_HOT_KEYS, find_hot_keys, probe_keys
+from martloom.plans.workforce.models import Workforce
+from martloom.session import setting
+from tests.support import bag, frame, plan_of
 
 ROWS = 12_000
 
@@ -58,7 +62,7 @@ def test_interval_lookup_spreads_a_hot_key_even_on_one_day(spark):
         "date_from_unix_date(int(id * 5 + if(id < 399, id % 5, 1000))) as last_day",
         "id as span",
     )
-    plain, spread = (interval_lookup(events, spans, "key", "day", hot=hot) for hot in (NO_HOT_KEYS, None))
+    plain, spread = (interval_lookup(events, spans, "key", "day", hot=hot, long=hot) for hot in (NO_HOT_KEYS, None))
     assert bag(spread) == bag(plain) and spread.count() == ROWS
     assert largest_share(spread) < 0.2
 
@@ -91,3 +95,58 @@ def test_surrogate_keys_are_dense_and_ordered_across_partitions(spark):
     in_order = sorted((name for (name,) in names.collect()), key=lambda name: (name is None, name))
     assert sorted(map(tuple, numbered.collect())) == list(enumerate(in_order, 1))
     assert largest_share(numbered) < 0.2
+
+
+def test_all_of_very_many_hot_keys_are_split(spark):
+    rows = spark.range(1_500_000).selectExpr("id % 1500 as key")
+    ordinary, _ = find_hot_keys(rows, "key").split(rows, "key")
+    assert ordinary.isEmpty()
+
+
+def test_a_key_with_many_spans_but_few_events_gets_lanes(spark):
+    events = spark.range(ROWS).selectExpr("id div 100 as key", "date_from_unix_date(int(id)) as day")
+    days = ["date_from_unix_date(int(id)) as first_day", "date_from_unix_date(int(id)) as last_day"]
+    joined = interval_lookup(events, spark.range(3000).selectExpr("0L as key", "id as span", *days), "key", "day")
+    placed = [row for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.key == 0]
+    assert not find_hot_keys(events, "key") and sorted(row.span for row in placed) == list(range(100))
+    assert len({row.task for row in placed}) > 4
+
+
+def test_timeless_columns_arrive_in_gaps_and_without_a_day(spark):
+    def on(day: str) -> str:
+        return f"date_from_unix_date({day}) as {day}"
+
+    events = [(key, day) for key in ("dated", "both", "timeless", None) for day in (None, 1, 3, 5, 7, 9)]
+    spans = [(key, first, first + 1, f"from {first}") for key in ("dated", "both") for first in (2, 6)]
+    joined = interval_lookup(
+        frame(spark, "key string, day int", events).selectExpr("key", "day as number", on("day")),
+        frame(spark, "key string, first_day int, last_day int, name string", spans).selectExpr(
+            "key", "name", on("first_day"), on("last_day")
+        ),
+        "key",
+        "day",
+        timeless=frame(spark, "key string, code int", [("both", 1), ("timeless", 2), (None, 3)]),
+    )
+    names, codes = {3: "from 2", 7: "from 6"}, {"both": 1, "timeless": 2}
+    expected = [(key, day, names.get(day) if key in ("dated", "both") else None, codes.get(key)) for key, day in events]
+    assert bag(joined.select("key", "number", "name", "code")) == bag(expected)
+
+
+def test_the_job_fact_probes_each_feed_once_and_joins_each_dimension_once(spark, small_dir, monkeypatch):
+    probed = []
+
+    def counting(rows, questions):
+        probed.extend(rows.inputFiles())
+        return probe_keys(rows, questions)
+
+    for module in ("plans.domain", "operators.skew", "operators.intervals"):
+        monkeypatch.setattr(f"martloom.{module}.probe_keys", counting)
+    plan = plan_of(Workforce.from_folder(spark, small_dir).f_employee_job_history)
+    assert len(probed) == len(set(probed)) == 4
+    joined_on = re.findall(r"SortMergeJoin.*\nLeft keys \[\d\]: \[(\w+)", plan)
+    assert joined_on.count("department_id") == joined_on.count("job_id") == 1
+
+
+def test_open_spells_are_chosen_before_the_shuffle_from_one_scan(spark, small_dir):
+    plan = plan_of(Workforce.from_folder(spark, small_dir).open_job_spells)
+    assert "row_number(), 1, Partial" in plan and plan.count("ReadSchema") == 1

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.errors import PySparkException
 
 from martloom.plans.finance.models import BUDGET_ITEMS, Finance
 from martloom.plans.general.models import QUOTES
+from martloom.plans.workforce.models import Workforce
+from martloom.plans.workforce.staging import EMPLOYEES
 from martloom.sources.landing import HANDLED_LINES, LINES, QUARANTINE, load_lines
-from martloom.sources.merge import BUCKET_BYTES, merge_into
+from martloom.sources.merge import merge_into
 from martloom.sources.raw import SchemaMismatch, append_raw, conform, read_raw
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.scratch import shared_folder
-from tests.support import bag, frame, raw_frame, setting, write_tables
+from tests.support import bag, frame, plan_of, raw_frame, write_tables
 
 
 def ids(table) -> list[int]:
@@ -96,24 +99,50 @@ def budget_rows(spark, numbers, day):
     return raw_frame(spark, BUDGET_ITEMS, rows)
 
 
-def test_a_merge_rewrites_only_touched_buckets_and_can_be_repeated(spark, store):
+def rows_written(store, before: set) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in stored_files(store) - before)
+
+
+def stored_files(store) -> set:
+    return set(Path(store.root.removeprefix("file:")).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(("domain", "feed", "written"), [(Finance, BUDGET_ITEMS, 200), (Workforce, EMPLOYEES, 400)])
+def test_a_small_merge_into_a_large_table_writes_only_its_own_keys(spark, store, domain, feed, written):
+    version, reduction = store.current(), domain.feeds[feed]
+
+    def records(step: int, day: int):
+        columns = f"id + {day}00000 as raw_sk", f"id as {reduction.key}", f"'2024-01-0{day}' as load_ts"
+        return conform(spark.range(0, 70_000, step).selectExpr(*columns), SCHEMAS[feed])
+
+    old, new = records(step=1, day=1), records(step=350, day=2)
+    merge_into(version, "table", reduction, old)
+    before = stored_files(store)
+    merge_into(version, "table", reduction, new)
+    assert rows_written(store, before) == written
+    merged, rebuilt = version.read("table"), reduction.build(old.union(new))
+    assert merged.toArrow().sort_by("raw_sk").to_pydict() == rebuilt.toArrow().sort_by("raw_sk").to_pydict()
+
+
+def test_a_merge_can_be_repeated_and_compacted(spark, store):
     version, reduction = store.current(), Finance.feeds[BUDGET_ITEMS]
     merge_into(version, "lines", reduction, budget_rows(spark, range(50), day=2))
-    before = set(version.read("lines").inputFiles())
     for day in (3, 3, 1):
         merge_into(version, "lines", reduction, budget_rows(spark, [7], day))
-    assert len(before - set(version.read("lines").inputFiles())) == 1 < len(before)
-    assert bag(version.read("lines").select("raw_sk")) == bag([3007 if n == 7 else 2000 + n] for n in range(50))
+    expected = bag([3007 if n == 7 else 2000 + n] for n in range(50))
+    assert bag(version.read("lines").select("raw_sk")) == expected
+    version.compact("lines")
+    assert bag(version.read("lines").select("raw_sk")) == expected and "Exchange" not in plan_of(version.read("lines"))
 
 
-def test_a_growing_table_gets_more_buckets(spark, store):
-    version, reduction = store.current(), Finance.feeds[BUDGET_ITEMS]
-    merge_into(version, "lines", reduction, budget_rows(spark, range(50), day=1))
-    before = version.bucket_count("lines")
-    with setting(spark, BUCKET_BYTES, "1000"):
-        merge_into(version, "lines", reduction, budget_rows(spark, [50], day=1))
-    assert version.bucket_count("lines") > 2 * before
-    assert bag(version.read("lines")) == bag(budget_rows(spark, range(51), day=1))
+def test_many_additions_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("martloom.sources.store._FOLDERS_PER_FOLD", 3)
+    version = store.current()
+    for number in range(11):
+        version.append("all", spark.range(number, number + 1, numPartitions=1))
+        version.overlay("last", frame(spark, "key int, id long", [(number % 4 or None, number)]), ["key"])
+    assert (ids(version.read("all")), ids(version.read("last"))) == (list(range(11)), [7, 8, 9, 10])
+    assert len(version.folders("all")) == len(version.folders("last")) == 3
 
 
 def test_new_identities_stay_clear_of_those_that_a_source_delivers_later(spark, store):
