@@ -8,53 +8,58 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.lookup import lookup
+from martloom.operators.numbering import with_position
 from martloom.sources.scratch import as_table
 
-_MOST_CELLS_SOLVED_DIRECTLY = 100_000
-_MOST_LEVELS_SOLVED_DIRECTLY = 2_000
-_SETTLED = 1e-10
-_RATIO_LIMIT = 100
-
-
-def _solve_directly(cells: DataFrame, factors: Sequence[str]) -> DataFrame | None:
-    """Solve the normal equations, which have one row per level; None if they would be too large."""
-    table = cells.limit(_MOST_CELLS_SOLVED_DIRECTLY + 1).toArrow()
-    levels: dict[tuple, int] = {}
-    codes = [
-        np.array([levels.setdefault((factor, value), len(levels)) for value in table[factor].to_pylist()], dtype=int)
-        for factor in factors
-    ]
-    if table.num_rows > _MOST_CELLS_SOLVED_DIRECTLY or len(levels) > _MOST_LEVELS_SOLVED_DIRECTLY:
-        return None
-    gram, moments = np.zeros((len(levels), len(levels))), np.zeros(len(levels))
-    for row_levels in codes:
-        np.add.at(moments, row_levels, table["_sum"].to_numpy())
-        for column_levels in codes:
-            np.add.at(gram, (row_levels, column_levels), table["_rows"].to_numpy())
-    # Scaling to a unit diagonal keeps a level with one row from vanishing next to one with billions.
-    scale = 1 / np.sqrt(np.diag(gram))
-    effects = scale * np.linalg.lstsq(gram * np.outer(scale, scale), moments * scale, rcond=1e-13)[0]
-    fitted = pa.array(sum(effects[cell_levels] for cell_levels in codes), pa.float64())
-    return cells.sparkSession.createDataFrame(table.select(factors).append_column("_fitted", fitted))
-
-
-def _backfit(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Shift each factor's levels by their mean residual in turn, until no level moves any more."""
-    cells = cells.withColumn("_fitted", F.lit(0.0))
-    while True:
-        largest_shift = 0.0
-        for factor in factors:
-            shifts = as_table(cells.groupBy(factor).agg(F.expr("sum(_sum - _rows * _fitted) / sum(_rows) as _shift")))
-            largest_shift = max(largest_shift, shifts.agg(F.max(F.abs("_shift"))).first()[0])
-            shifted = lookup(cells, shifts, factor, match_null=True, row_id=factors)
-            cells = shifted.withColumn("_fitted", F.expr("_fitted + _shift")).drop("_shift")
-        cells = as_table(cells)
-        if largest_shift < _SETTLED:
-            return cells
+# The equations of this many levels take 800 MB.
+_MOST_EQUATIONS = 10_000
+
+
+def _level(factor: str) -> Column:
+    """A name for a cell's level that no other factor's level has."""
+    return F.concat_ws("=", F.lit(factor), F.col(factor).cast("string"))
+
+
+def _normal_equations(cells: DataFrame) -> pa.Table:
+    """The ``value`` at each ``row`` and ``column`` of the system that is left once group means are taken out.
+
+    The right-hand side is the null column. Every cell adds its own products, and every group takes
+    away those of its mean.
+    """
+    by_level = cells.selectExpr("_group", "_rows", "_sum", "_levels", "explode(_levels) as level")
+    own = by_level.selectExpr("level as row", "explode(array_append(_levels, null)) as column", "_rows", "_sum")
+    own = own.selectExpr("row", "column", "if(column is null, _sum, _rows) as value")
+    shares = by_level.groupBy("_group", "level").agg(F.sum("_rows").cast("double").alias("amount"))
+    groups = shares.groupBy("_group").agg(F.collect_list(F.struct("level", "amount")).alias("shares"))
+    groups = groups.join(cells.groupBy("_group").agg(F.sum("_rows").alias("n"), F.sum("_sum").alias("total")), "_group")
+    means = (
+        groups.selectExpr("*", "inline(shares) as (row, weight)")
+        .selectExpr("row", "weight", "n", "inline(array_append(shares, struct(string(null) as level, total as amount)))")
+        .selectExpr("row", "level as column", "-weight * amount / n as value")
+    )
+    return own.union(means).groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()
+
+
+def _level_effects(cells: DataFrame) -> DataFrame:
+    """One solution, as ``_level`` and ``_effect``, for the levels in ``_levels``."""
+    sizes = cells.selectExpr("explode(_levels) as level", "_rows").groupBy("level").agg(F.sum("_rows").alias("n"))
+    sizes, entries = sizes.toArrow().sort_by("level"), _normal_equations(cells)
+    levels = sizes["level"].combine_chunks()
+    rows, columns = (pc.index_in(entries[side], levels).fill_null(-1).to_numpy() for side in ("row", "column"))
+    system = np.zeros((len(levels), len(levels) + 1))
+    system[rows, columns] = entries["value"].to_numpy()
+    # Scaling by size keeps a level with one row from vanishing next to one with billions. It also
+    # bounds the eigenvalues by the number of factors, so that a fixed limit tells them from rounding noise.
+    scale = 1 / np.sqrt(sizes["n"].to_numpy())
+    values, vectors = np.linalg.eigh(system[:, :-1] * scale * scale[:, None])
+    inverses = np.divide(1, values, out=np.zeros_like(values), where=values > 1e-13)
+    effects = scale * (vectors @ (inverses * (vectors.T @ (system[:, -1] * scale))))
+    return cells.sparkSession.createDataFrame(pa.table({"_level": levels, "_effect": effects}))
 
 
 def with_least_squares_fit(
@@ -62,29 +67,37 @@ def with_least_squares_fit(
 ) -> DataFrame:
     """Add the least-squares fit of a finite ``target`` as a sum of one effect per factor.
 
-    The fitted values are unique even where the effects are not. ``rows`` is read twice. Up to a
-    few thousand levels are solved in one step; beyond that the fit iterates on the cluster.
+    The factor with the most levels, of which it may have any number, is absorbed by group means.
+    Spark sums up the normal equations of the other factors, and only those are solved in one
+    place; more than 10,000 of their levels are refused. The fitted values are exact, and unique
+    even where the effects are not. ``rows`` is read twice.
     """
-    cells = rows.groupBy(*factors).agg(F.count("*").alias("_rows"), F.sum(target).alias("_sum"))
-    fitted = _solve_directly(cells, factors)
-    if fitted is None:
-        fitted = _backfit(as_table(cells), factors)
+    cells = as_table(rows.groupBy(*factors).agg(F.count("*").alias("_rows"), F.sum(target).alias("_sum")))
+    level_counts = cells.agg(*[F.count_distinct(_level(factor)).alias(factor) for factor in factors]).first()
+    *others, absorbed = sorted(factors, key=level_counts.__getitem__)
+    if sum(level_counts[factor] for factor in others) > _MOST_EQUATIONS:
+        raise ValueError(f"{' and '.join(others)} have more than {_MOST_EQUATIONS} levels")
+    levels = F.array(*map(_level, others)).cast("array<string>")
+    cells = cells.withColumns({"_group": _level(absorbed), "_levels": levels, name: F.lit(0.0)})
+    effects = F.broadcast(_level_effects(cells))
+    for factor in others:
+        cells = cells.withColumn("_level", _level(factor)).join(effects, "_level")
+        cells = cells.withColumn(name, F.col(name) + F.col("_effect")).drop("_level", "_effect")
+    means = cells.groupBy("_group").agg(F.expr(f"sum(_sum - _rows * `{name}`) / sum(_rows) as _mean"))
     cell = F.struct(*factors).alias("_cell")
-    by_cell = fitted.select(cell, F.col("_fitted").alias(name))
-    return lookup(rows.select("*", cell), by_cell, "_cell", row_id=row_id).drop("_cell")
+    by_cell = lookup(cells, means, "_group", row_id=factors).select(cell, (F.col(name) + F.col("_mean")).alias(name))
+    return lookup(rows.select("*", cell), as_table(by_cell), "_cell", row_id=row_id).drop("_cell")
 
 
 def median_ratios(rows: DataFrame, factor: str, ratio: Column) -> DataFrame:
-    """The ``median`` of ``ratio``, to four places, and the row count (``support``) of every level.
+    """The row count (``support``) and the exact ``median`` of ``ratio`` for every level.
 
-    The median is read off a histogram with a fixed number of bins. Unlike a sketch that is the same
-    in every run, and unlike a sort it stays small when one level holds most of the rows.
+    Rows are numbered in a sort that spans the cluster, so neither a level nor a much repeated
+    value has to fit into one task.
     """
-    binned = F.round(F.greatest(F.lit(-_RATIO_LIMIT), F.least(F.lit(_RATIO_LIMIT), ratio)), 4)
-    histogram = rows.where(ratio.isNotNull()).groupBy(factor, binned.alias("_bin")).agg(F.count("*").alias("_rows"))
-    level = Window.partitionBy(factor)
-    counted = histogram.withColumns(
-        {"_through": F.sum("_rows").over(level.orderBy("_bin")), "support": F.sum("_rows").over(level)}
-    )
-    middle = counted.where("2 * _through >= support and 2 * (_through - _rows) <= support")
-    return middle.groupBy(factor, "support").agg(F.avg("_bin").alias("median"))
+    known = rows.where(ratio.isNotNull()).select(factor, ratio.alias("_ratio"), F.xxhash64("*").alias("_tie"))
+    numbered = with_position(known.orderBy(factor, "_ratio", "_tie").drop("_tie"), "_position")
+    levels = numbered.groupBy(factor).agg(F.min("_position").alias("_first"), F.count("*").alias("support"))
+    middle = "explode(array(_first + (support - 1) div 2, _first + support div 2)) as _position"
+    found = numbered.join(as_table(levels.selectExpr("support", middle)), "_position")
+    return found.groupBy(factor, "support").agg(F.avg("_ratio").alias("median"))

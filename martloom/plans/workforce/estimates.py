@@ -18,7 +18,6 @@ _QUANTILE_ACCURACY = 2_000
 _SKETCH_BITS = 14
 """A distinct count from 2 ** 14 registers has a standard error of about 0.8%."""
 
-_TRAINING_YEARS = 5
 _PRIOR_PERSON_YEARS = 10
 _PRIOR_LEAVERS = 20
 
@@ -80,17 +79,19 @@ def _risk_group(day: Column) -> Column:
 def _leaving_rates(people: DataFrame, cutoff: date) -> DataFrame:
     """The yearly chance of leaving for every risk group that ``people`` were or are in.
 
-    Everyone employed at the start of one of the last years is an example, labelled by whether they
-    left during it. A type with few examples leans on the overall rate, and a band with few on its
-    type's rate. Only counts are summed, so the result is the same in every run.
+    Every year since the first recorded leaving gives examples: everyone employed at its start, labelled
+    by whether they left during it. A type with few examples leans on the overall rate, and a band with
+    few on its type's rate. Only counts are summed, so the result is the same in every run.
     """
+    first_leaving = people.agg(F.min("termination_date")).first()[0] or cutoff
+    years = F.greatest(cutoff.year + 1 - F.year(F.greatest("hire_date", F.lit(first_leaving))), F.lit(0))
     start = F.add_months(F.lit(cutoff), -12 * F.col("years_ago"))
     left_by = F.col("termination_date")
     at_risk = (F.col("years_ago") > 0) & F.coalesce(F.col("hire_date") < start, F.lit(True))
     at_risk &= left_by.isNull() | (left_by >= start)
     is_gone = at_risk & (left_by < F.add_months(start, 12))
     groups = as_table(
-        people.withColumn("years_ago", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_YEARS))))
+        people.withColumn("years_ago", F.explode(F.sequence(F.lit(0), years)))
         .groupBy(_risk_group(start))
         .agg(F.count_if(at_risk).alias("exposed"), F.count_if(is_gone).alias("gone"))
     )

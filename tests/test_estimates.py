@@ -63,13 +63,21 @@ def test_salary_benchmark_is_the_least_squares_fit(spark, data_dir):
     np.testing.assert_allclose(found.pay_ratio, salaries / expected, rtol=1e-9)
 
 
-def test_too_many_levels_are_fitted_on_the_cluster(spark, monkeypatch):
-    monkeypatch.setattr(effects, "_MOST_LEVELS_SOLVED_DIRECTLY", 2)
-    chance = random.Random(1)
-    rows = [(chance.choice(["a", "b", None]), chance.choice("xy"), chance.random()) for _ in range(2000)]
-    fitted = effects.with_least_squares_fit(frame(spark, "f string, g string, y double", rows), "fg", F.col("y"), "fit")
-    found = fitted.toArrow().to_pandas()
-    np.testing.assert_allclose(found.fit, least_squares(found[["f", "g"]], found.y), atol=1e-9)
+def test_thousands_of_families_tied_to_their_levels_are_fitted_exactly(spark):
+    chance, rows = random.Random(1), []
+    for family in [*range(2100), *range(2100), *range(0, 2100, 50)]:
+        level = family // 70 + (chance.random() < 0.03)
+        rows.append((family or None, level, chance.choice(["x", "", None]), level / 9 + chance.random()))
+    table = frame(spark, "f int, g int, h string, y double", rows)
+    found = effects.with_least_squares_fit(table, "gfh", F.col("y"), "fit").toArrow().to_pandas()
+    expected = least_squares(found[["f", "g", "h"]].astype(object), found.y)
+    np.testing.assert_allclose(found.fit, expected, atol=1e-9)
+
+
+def test_a_single_factor_is_fitted_by_its_means(spark):
+    table = frame(spark, "f string, y double", [("a", 1.0), ("a", 2.0), (None, 7.0)])
+    fitted = effects.with_least_squares_fit(table, ["f"], F.col("y"), "fit")
+    assert bag(fitted) == bag([("a", 1.0, 1.5), ("a", 2.0, 1.5), (None, 7.0, 7.0)])
 
 
 def test_median_ratios_resist_outliers(spark):
@@ -110,6 +118,15 @@ def test_attrition_scores_recover_planted_leaving_rates(spark, tmp_path):
     assert means.leave_probability[["undated", "future"]].between(0.03, 0.3).all()
 
 
+def test_attrition_scores_learn_from_leavers_of_long_ago(spark, tmp_path):
+    hired = {"hire_date": date(2005, 3, 1), "employment_status": "Active", "load_ts": datetime(2016, 1, 1)}
+    rows = [hired | {"employee_id": f"{kind}{n}", "employment_type": kind} for kind in "AB" for n in range(30)]
+    rows = [row | {"termination_date": date(2008, 5, 1)} for row in rows[:29]] + rows[29:]
+    scored = workforce.attrition_risk_model(spark, write_tables(tmp_path, {"employees_raw": rows}))
+    scores = dict(scored.drop("left_in_year").collect())
+    assert scores["A29"] > 0.2 > 0.01 > scores["B0"]
+
+
 def test_everyone_active_at_the_cutoff_is_scored(spark, messy_dir):
     expected = sql_result(messy_dir, "attrition_outcomes").drop_columns("share_gone").to_pylist()
     scored = workforce.attrition_risk_model(spark, messy_dir).drop("leave_probability")
@@ -164,6 +181,19 @@ def test_budget_estimates_recover_planted_effects_among_wild_amounts(spark, tmp_
     assert estimates == pytest.approx({name: planted[name] for name in upcoming}, rel=0.01)
 
 
+@pytest.mark.parametrize("ratio", [150, 1.23456])
+def test_budget_estimates_are_as_sharp_as_the_data(spark, tmp_path, ratio):
+    chance, budget, lines = random.Random(5), 10**7, []
+    for number in range(900):
+        actual = round(Decimal(budget * (ratio + chance.gauss(0, 1e-6))), 2)
+        period = {"fiscal_year": 2022 + number % 3, "fiscal_quarter": number % 4}
+        lines.append({"budget_id": str(number), "budget_amount": Decimal(budget), "actual_amount": actual} | period)
+    found = budget_actual_estimate(spark, write_tables(tmp_path, {"budget_items_raw": lines})).collect()
+    baseline = np.median([float(line["actual_amount"]) for line in lines if line["fiscal_year"] < 2024])
+    actuals, estimates = np.array([(row.actual_amount, row.estimated_actual) for row in found], float).T
+    assert np.median(abs(estimates - actuals)) <= 1.05 * np.median(abs(baseline - actuals))
+
+
 def test_budget_estimates_ignore_the_actuals_that_they_estimate(spark, messy_dir, tmp_path):
     tables = messy_tables(seed=1)
     tables["budget_items_raw"] = [
