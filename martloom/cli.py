@@ -1,7 +1,6 @@
 """The command line: refresh, follow, load, extract, snapshot and query a warehouse."""
 
 import argparse
-import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -11,14 +10,17 @@ from martloom.plans.domain import Domain
 from martloom.plans.general.models import CALENDAR, General, extend_calendar
 from martloom.plans.operations.warehouse import DOMAINS, refresh_warehouse
 from martloom.plans.refresh import refresh_domain
+from martloom.plans.serving.statements import query_warehouse
 from martloom.plans.workforce.models import Workforce
-from martloom.plans.workforce.policy import access_of
 from martloom.plans.workforce.privacy import write_extracts
 from martloom.session import build_session
+from martloom.sources.deliveries import load_rows
+from martloom.sources.footers import SchemaMismatch, verify_files
 from martloom.sources.landing import HANDLED_LINES, TARGETS, lines_by_file, load_deliveries
-from martloom.sources.raw import SchemaMismatch, import_raw
+from martloom.sources.raw import reserve_identities, table_file
+from martloom.sources.scratch import releasing_scratch
 from martloom.sources.store import NotFound, Store
-from martloom.streaming.feeds import read_feed
+from martloom.streaming.feeds import REMEMBER_DAYS, read_feed
 from martloom.streaming.marts import maintain_marts
 
 Options = argparse.Namespace
@@ -45,13 +47,14 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     """Rebuild one domain's marts and publish them together."""
     store = _store(spark, options)
     refresh_domain(DOMAINS[options.domain].from_store(store.current(), options.input, options.as_of), store)
-    store.current().row_counts().show(truncate=False)
+    published = store.current()
+    published.row_counts().show(len(published.tables), truncate=False)
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
     """Keep one domain's marts fresh while files arrive in its input folders."""
     kind = DOMAINS[options.domain]
-    feeds = {feed: read_feed(spark, options.input, feed, options.files_per_batch) for feed in kind.feeds}
+    feeds = {feed: read_feed(spark, options.input, feed, options.files_per_batch, options.days) for feed in kind.feeds}
     store = _store(spark, options)
     query = maintain_marts(kind, feeds, store, as_of=options.as_of, freshness=options.every, drain=options.drain)
     query.awaitTermination()
@@ -62,13 +65,29 @@ def _load(spark: SparkSession, options: Options) -> None:
     version = _store(spark, options).current()
     load_deliveries(version, options.input, [table for table in TARGETS if table in DOMAINS[options.domain].feeds])
     version.publish()
-    lines_by_file(version.read(HANDLED_LINES)).orderBy("file_name", ascending=False).show(truncate=False)
+    report = lines_by_file(version.read(HANDLED_LINES)).orderBy("file_name", ascending=False)
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
+
+
+def _load_rows(spark: SparkSession, options: Options) -> None:
+    """Load Parquet files of typed rows into any of a domain's raw tables."""
+    version, delivery = _store(spark, options).current(), {}
+    for table in options.tables:
+        if table not in DOMAINS[options.domain].feeds:
+            raise NotFound(f"The {options.domain} domain has no raw table {table!r}")
+        delivery[table] = spark.read.parquet(f"{options.delivery}/{table_file(table)}", mergeSchema=True)
+        verify_files(spark, table, delivery[table].inputFiles(), optional=["raw_sk"])
+    reserve_identities(version, options.input, delivery)
+    load_rows(version, delivery, options.label)
+    version.publish()
 
 
 def _calendar(spark: SparkSession, options: Options) -> None:
     """Add a range of days to the stored raw calendar."""
     version = _store(spark, options).current()
-    import_raw(version, options.input, [CALENDAR])
+    reserve_identities(version, options.input, [CALENDAR])
     extend_calendar(version, options.first_day, options.last_day, options.load_ts)
     version.publish()
 
@@ -84,7 +103,7 @@ def _restore(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a table that many small loads have appended to into one folder."""
+    """Rewrite a table that loads or merges have added to into one folder, which makes reading it cheaper."""
     version = _store(spark, options).current()
     version.compact(options.table)
     version.publish()
@@ -101,10 +120,10 @@ def _extract(spark: SparkSession, options: Options) -> None:
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Run a SQL statement over a domain's published models, as a role sees them."""
-    words = re.findall(r"\w+", options.statement.lower())
-    _published(spark, options).register_views(access_of(options.role), only=words)
-    spark.sql(options.statement).show(options.rows, truncate=False)
+    """Run a query over a domain's raw tables and models and the shared ones, as a role sees them."""
+    stores = _store(spark, options), Store(spark, f"{options.warehouse}/{General.name}")
+    result = query_warehouse(options.statement, options.role, DOMAINS[options.domain], *stores, options.input)
+    result.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,9 +160,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--every", help="such as '10 minutes'; default: the domain's freshness target")
     sub.add_argument("--drain", action="store_true", help="take in what has arrived, refresh once and end")
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--remember-days", dest="days", type=int, default=REMEMBER_DAYS, help="older files are skipped")
 
     domain_command("load", _load)
 
+    sub = domain_command("load-rows", _load_rows)
+    sub.add_argument("tables", nargs="+")
+    sub.add_argument("--delivery", required=True, help="folder of the new rows, each table as <table>.parquet")
+    sub.add_argument("--label", help="column that identifies a row at its source, so that none is loaded twice")
+
     sub = domain_command("calendar", _calendar, only=General.name)
     sub.add_argument("first_day", type=date.fromisoformat)
     sub.add_argument("last_day", type=date.fromisoformat)
@@ -168,7 +193,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        options.run(SparkSession.getActiveSession() or build_session(), options)
+        with releasing_scratch(spark):
+            options.run(spark, options)
     except (FileExistsError, NotFound, SchemaMismatch) as problem:
         raise SystemExit(f"martloom: {problem}") from problem

@@ -15,7 +15,7 @@ from martloom.operators.masking import Access, Tag, mask, tag_columns
 from martloom.operators.reductions import Reduction, Versioned
 from martloom.operators.skew import NO_HOT_KEYS, HotKeys, fits_one_task, hot_key_rows, probe_keys
 from martloom.session import side_by_side
-from martloom.sources.raw import read_raw
+from martloom.sources.raw import raw_table, read_raw
 from martloom.sources.store import NotFound, Version
 
 
@@ -41,7 +41,11 @@ class Domain:
     """The marts in the order in which they are stored. Those of one wave do not read each other."""
     mart_feeds: ClassVar[Mapping[str, tuple[str, ...]]]
     """The feeds whose rows can change each mart."""
+    row_for_row: ClassVar[Mapping[str, str]] = {}
+    """The marts in which a new row of this feed changes only the row with the same key."""
     reports: ClassVar[tuple[str, ...]]
+    sorted_by_personal_data: ClassVar[tuple[str, ...]] = ()
+    """The reports that must be sorted again once they are masked, or their order would tell."""
     freshness: ClassVar[str]
     """How far the marts may lag behind the feeds when a stream maintains them."""
 
@@ -61,19 +65,12 @@ class Domain:
         return cls(spark, partial(read_raw, spark, folder, verify=verify), as_of)
 
     @classmethod
-    def from_store(cls, version: Version, folder: str, as_of: date = AS_OF) -> Self:
-        """The domain over the raw tables that loads keep in ``version``, and the others in ``folder``."""
-        spark = version.store.spark
-
-        def read_table(table: str) -> DataFrame:
-            if table in version:
-                return version.read(table).drop("line_id")
-            return read_raw(spark, folder, table, verify=True)
-
-        return cls(spark, read_table, as_of)
+    def from_store(cls, version: Version, folder: str | None, as_of: date = AS_OF) -> Self:
+        """The domain over the files in ``folder``, if there is one, and the rows that loads keep in ``version``."""
+        return cls(version.store.spark, partial(raw_table, version, folder), as_of)
 
     @classmethod
-    def published(cls, version: Version, folder: str) -> Self:
+    def published(cls, version: Version, folder: str | None) -> Self:
         """The domain as readers see it: its reports read the marts of one published refresh."""
         if "as_of" not in version.notes:
             raise NotFound(f"No marts are published under {version.store.root}")
@@ -102,6 +99,11 @@ class Domain:
         by_layer = {"stg": cls.staging, "dm": cls.marts(), "rpt": cls.reports}
         return {model: layer for layer, models in by_layer.items() for model in models}
 
+    @classmethod
+    def names(cls) -> list[str]:
+        """What a reader can ask for: the raw feeds and the models."""
+        return [*cls.feeds, *cls.layers()]
+
     def known_before(self, cutoff: date) -> Self:
         """The domain as it stood with only the rows that were loaded before ``cutoff``."""
         return type(self)(self.spark, lambda table: self.raw(table).where(loaded_before(cutoff)), self.as_of)
@@ -157,10 +159,12 @@ class Domain:
 
     def model(self, name: str, access: Access = Access.FULL) -> DataFrame:
         """A model or raw feed by name, with its personal data tagged and masked for ``access``."""
-        if name not in self.layers() and name not in self.feeds:
+        if name not in self.names():
             raise NotFound(f"The {self.name} domain has no model {name!r}")
         rows = self.raw(name) if name in self.feeds else getattr(self, name)
-        return mask(tag_columns(rows, self.tags(name)), access)
+        masked = mask(tag_columns(rows, self.tags(name)), access)
+        order_tells = access is not Access.FULL and name in self.sorted_by_personal_data
+        return masked.orderBy(masked.columns) if order_tells else masked
 
     def use_stored(self, version: Version, *marts: str) -> Self:
         """Read the given marts, or all of them, from ``version`` instead of computing them."""
@@ -169,13 +173,14 @@ class Domain:
             self.stored_marts.add(mart)
         return self
 
-    def register_views(self, access: Access = Access.FULL, only: Collection[str] | None = None) -> None:
-        """Offer the staging, mart and report models to ``spark.sql`` under their names.
+    def register_views(self, access: Access = Access.FULL, only: Collection[str] | None = None) -> list[str]:
+        """Offer the raw feeds and all models to ``spark.sql`` under their names, and return those.
 
         Building a staging model over large feeds runs Spark jobs, which ``only`` can save.
         """
         if only is None:
             self.set_up(*self.feeds)
-        names = [name for name in self.layers() if only is None or name in only]
+        names = [name for name in self.names() if only is None or name in only]
         for name, model in zip(names, side_by_side(self.spark, partial(self.model, access=access), names)):
             model.createOrReplaceTempView(name)
+        return names

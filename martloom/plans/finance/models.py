@@ -38,6 +38,7 @@ class Finance(Domain):
     staging = ("budget_items", "cost_centers", "gl_accounts", "budget_with_variance")
     mart_waves = (("d_cost_center",), ("f_budget_variance",))
     mart_feeds = {"d_cost_center": (COST_CENTERS,), "f_budget_variance": tuple(feeds)}
+    row_for_row = {"f_budget_variance": BUDGET_ITEMS}
     reports = ("budget_variance_by_division", "cost_center_summary")
     freshness = "24 hours"
 

@@ -3,7 +3,7 @@
 They write under ``output_root``, or else into a new shared scratch folder.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 from functools import reduce
 
@@ -15,19 +15,35 @@ from martloom.functions.dates import loaded_before
 from martloom.functions.money import total
 from martloom.operators.lookup import join_on_keys, lookup
 from martloom.plans.domain import Domain, business_columns
-from martloom.plans.finance.models import BUDGET_ITEMS, Finance
-from martloom.plans.general.models import QUOTES, General
+from martloom.plans.finance.models import ACCOUNTS, BUDGET_ITEMS, COST_CENTERS, Finance
+from martloom.plans.general.models import COUNTRIES, QUOTES, General
+from martloom.plans.operations.trials import changed_rows, try_delivery
 from martloom.plans.operations.warehouse import DOMAINS, refresh_warehouse
 from martloom.plans.refresh import refresh_domain, store_marts
 from martloom.plans.workforce.columns import DIMENSION_KEYS
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.staging import EMPLOYEES, history_view, with_text_bounds
 from martloom.session import side_by_side
+from martloom.sources.deliveries import load_rows, rejected_table
 from martloom.sources.landing import LINES, QUARANTINE, check_lines, load_deliveries, rejected_lines
 from martloom.sources.merge import merge_into
-from martloom.sources.raw import append_identified, import_raw, read_raw
-from martloom.sources.scratch import new_folder
+from martloom.sources.raw import append_identified, import_raw, read_raw, table_file
+from martloom.sources.schemas import SCHEMAS
+from martloom.sources.scratch import new_folder, releasing_scratch, scratch_folder
 from martloom.sources.store import Store, Version
+from martloom.streaming.feeds import read_feed
+from martloom.streaming.marts import maintain_marts
+
+# The tables of master data, and the column that names a record in each.
+_MASTER_NAMES = {COST_CENTERS: "cost_center_name", ACCOUNTS: "account_name", COUNTRIES: "country_name"}
+# The columns that identify a row of each workforce mart.
+_MART_ROWS = {
+    "d_department_current": ["department_id"],
+    "d_job_current": ["job_id"],
+    "d_employee_current": ["employee_id"],
+    "f_employee_job_history": ["employee_id", "valid_from"],
+    "f_employee_comp_history": ["employee_id", "valid_from"],
+}
 
 
 def _stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +55,21 @@ def _first_of(model: DataFrame, *names: str) -> Column:
     return next((F.col(name) for name in names if name in model.columns), F.lit(None))
 
 
+def _with_raw_rows(store: Store, tables: Mapping[str, DataFrame]) -> Version:
+    """The store's next version, with these rows appended to its raw tables just as they are."""
+    version = store.current()
+    side_by_side(store.spark, lambda table: append_identified(version, table, tables[table]), tables)
+    return version
+
+
+def _publish_with_marts(
+    kind: type[Domain], version: Version, folder: str | None = None, keep: Collection[str] = ()
+) -> None:
+    with releasing_scratch(version.store.spark):
+        store_marts(kind.from_store(version, folder), version, keep)
+    version.publish()
+
+
 # Refreshes
 
 
@@ -106,9 +137,9 @@ def landing_validation(spark: SparkSession, data_dir: str, output_root: str | No
 def _load(spark: SparkSession, data_dir: str, table: str, output_root: str | None) -> DataFrame:
     """Load one table's lines into its stored copy, and return the rows that came from lines."""
     version = Store(spark, output_root or new_folder(spark, "load")).current()
-    load_deliveries(version, data_dir, [table])
+    load_deliveries(version, data_dir, [table], copy_input=True)
     version.publish()
-    return version.read(table).where("line_id is not null").selectExpr("line_id", "* except (line_id)")
+    return version.read(table).where("line_id is not null").select("line_id", *SCHEMAS[table].names)
 
 
 def employees_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -126,6 +157,36 @@ def currency_rates_load(spark: SparkSession, data_dir: str, output_root: str | N
     return _load(spark, data_dir, QUOTES, output_root)
 
 
+def master_data_load(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = BOOKS_CLOSED
+) -> DataFrame:
+    """Load the cost centers, accounts and countries that came since ``cutoff``, and say what became of each row.
+
+    A row is ``rejected`` for an over-long code, ``current`` if it now stands for its id, and else ``unused``.
+    """
+    store = Store(spark, output_root or new_folder(spark, "master-data"))
+    tables = {table: read_raw(spark, data_dir, table, verify=True) for table in _MASTER_NAMES}
+    is_old, stored = loaded_before(cutoff), store.current()
+    version = _with_raw_rows(store, {table: tables[table].where(is_old) for table in tables if table not in stored})
+    delivery = {table: rows.where(~is_old).withColumnRenamed("raw_sk", "source_sk") for table, rows in tables.items()}
+    load_rows(version, delivery, label="source_sk")
+    version.publish()
+
+    def outcomes(table: str) -> DataFrame:
+        reduction, rows = (Finance.feeds | General.feeds)[table], version.read(table)
+        winners = reduction.build(rows).selectExpr("raw_sk", "'current' as outcome")
+        judged = rows.where("source_sk is not null").join(winners, "raw_sk", "left").fillna({"outcome": "unused"})
+        if rejected_table(table) in version:
+            rejected = version.read(rejected_table(table)).withColumn("outcome", F.lit("rejected"))
+            judged = judged.unionByName(rejected, allowMissingColumns=True)
+        named = f"{reduction.key} as business_id", f"{_MASTER_NAMES[table]} as record_name"
+        return judged.selectExpr(
+            f"'{table}' as table_name", "source_sk", "raw_sk", *named, "active_flag", "load_ts", "outcome"
+        )
+
+    return _stack(map(outcomes, tables))
+
+
 # Merges
 
 
@@ -172,22 +233,87 @@ def finance_sandbox_trial(
     base = Store(spark, output_root or new_folder(spark, Finance.name))
     version = base.current()
     import_raw(version, data_dir, Finance.feeds)
-    store_marts(Finance.from_store(version, data_dir), version)
-    version.publish()
+    _publish_with_marts(Finance, version)
 
     trial = base.sandbox(sandbox)
     version = trial.current()
-    load_deliveries(version, data_dir, [BUDGET_ITEMS])
-    store_marts(Finance.from_store(version, data_dir), version, keep=Finance.marts_without([BUDGET_ITEMS]))
-    version.publish()
+    load_deliveries(version, data_dir, [BUDGET_ITEMS], copy_input=True)
+    _publish_with_marts(Finance, version, keep=Finance.marts_without([BUDGET_ITEMS]))
 
     def report(environment: str, published: Version) -> DataFrame:
-        finance = Finance.published(published, data_dir)
+        finance = Finance.published(published, None)
         return finance.budget_variance_by_division.select(F.lit(environment).alias("environment"), "*")
 
     return report("base", base.current()).union(report("sandbox", trial.current()))
 
 
+def hr_delivery_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    sandbox: str = "delivery-trial",
+    cutoff: date = BOOKS_CLOSED,
+) -> DataFrame:
+    """Try the departments, jobs and events that came since ``cutoff`` in a sandbox; list the mart rows they change."""
+    base = Store(spark, output_root or new_folder(spark, Workforce.name))
+    raw, is_old = Workforce.from_folder(spark, data_dir, verify=True).raw, loaded_before(cutoff)
+    delivery = {feed: raw(feed).where(~is_old) for feed in Workforce.feeds if feed != EMPLOYEES}
+    if not base.current().number:
+        known = {feed: raw(feed).where(is_old) if feed in delivery else raw(feed) for feed in Workforce.feeds}
+        _publish_with_marts(Workforce, _with_raw_rows(base, known))
+    before, after = base.current(), try_delivery(Workforce, base, sandbox, delivery, None, AS_OF)
+
+    def changes(mart: str) -> DataFrame:
+        changed = changed_rows(before.read(mart), after.read(mart), _MART_ROWS[mart])
+        return changed.select(
+            F.lit(mart).alias("model"),
+            F.col(_MART_ROWS[mart][0]).alias("business_id"),
+            _first_of(changed, "valid_from").cast("date").alias("valid_from"),
+            "change_type",
+            "changed_columns",
+        )
+
+    return _stack(map(changes, _MART_ROWS))
+
+
+def stream_finance_recovery(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[date, date] = (date(2022, 1, 1), BOOKS_CLOSED)
+) -> DataFrame:
+    """A recovery drill in which a load, a batch refresh, a stream and a restore all work on one store.
+
+    The raw rows arrive in three deliveries, cut at ``cutoffs``. A snapshot follows the first, and is
+    restored after a stream has taken in the second. Returns the fact as the next stream publishes it,
+    with the undone delivery back in and no loaded line lost.
+    """
+    store = Store(spark, new_folder(spark, "recovery-drill"))
+    is_first, is_before_third = map(loaded_before, cutoffs)
+    with releasing_scratch(spark):
+        inbox = scratch_folder(spark, "inbox")
+
+        def deliver(arrived: Column) -> None:
+            def copy(table: str) -> None:
+                rows = read_raw(spark, data_dir, table, verify=True).where(arrived)
+                rows.write.parquet(f"{inbox}/{table_file(table)}", mode="append")
+
+            side_by_side(spark, copy, Finance.feeds)
+
+        def follow() -> None:
+            feeds = {feed: read_feed(spark, inbox, feed) for feed in Finance.feeds}
+            maintain_marts(Finance, feeds, store, as_of=AS_OF, drain=True)
+
+        deliver(is_first)
+        version = store.current()
+        load_deliveries(version, data_dir, [BUDGET_ITEMS])
+        _publish_with_marts(Finance, version, inbox)
+        store.snapshot("first-delivery")
+        deliver(~is_first & is_before_third)
+        follow()
+        store.restore("first-delivery")
+        deliver(~is_before_third)
+        follow()
+    return store.read("f_budget_variance")
+
+
 def hr_snapshot_restore(spark: SparkSession, data_dir: str, cutoff: date = BOOKS_CLOSED) -> DataFrame:
     """A rollback drill: snapshot the workforce as of ``cutoff``, catch up, then restore the snapshot.
 
@@ -197,10 +323,8 @@ def hr_snapshot_restore(spark: SparkSession, data_dir: str, cutoff: date = BOOKS
     source = Workforce.from_folder(spark, data_dir, verify=True)
 
     def load_and_refresh(arrived: Column) -> None:
-        version, rows = store.current(), {feed: source.raw(feed).where(arrived) for feed in source.feeds}
-        side_by_side(spark, lambda feed: append_identified(version, feed, rows[feed]), rows)
-        store_marts(Workforce.from_store(version, data_dir), version)
-        version.publish()
+        version = _with_raw_rows(store, {feed: source.raw(feed).where(arrived) for feed in source.feeds})
+        _publish_with_marts(Workforce, version)
 
     live = {}
     load_and_refresh(loaded_before(cutoff))

@@ -13,6 +13,7 @@ from martloom.plans.refresh import store_marts
 from martloom.plans.workforce.models import Workforce
 from martloom.sources.files import Folder, Journal
 from martloom.sources.raw import table_file
+from martloom.sources.scratch import releasing_scratch
 from martloom.sources.store import Store, Version
 
 DOMAINS: dict[str, type[Domain]] = {domain.name: domain for domain in (General, Workforce, Finance)}
@@ -52,7 +53,7 @@ class _Run:
 
 
 def _refresh_once(run: _Run, domain: Domain, version: Version, inputs: Folder, stop_after: str | None) -> None:
-    extents = {feed: version.tables.get(feed) or inputs.extent(table_file(feed)) for feed in domain.feeds}
+    extents = {feed: [*inputs.extent(table_file(feed)), *version.folders(feed)] for feed in domain.feeds}
     reusable = {
         mart: outcome["table"]
         for mart in domain.marts()
@@ -91,7 +92,8 @@ def refresh_warehouse(
         for kind in kinds:
             version = Store(spark, f"{output_root}/{kind.name}").current()
             if version.notes.get("refresh") != run.refresh:
-                _refresh_once(run, kind.from_store(version, data_dir, as_of), version, inputs, stop_after)
+                with releasing_scratch(spark):
+                    _refresh_once(run, kind.from_store(version, data_dir, as_of), version, inputs, stop_after)
     except _Stopped:
         return False
     run.record("finished")

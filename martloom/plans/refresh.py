@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.defaults import AS_OF
 from martloom.plans.domain import Domain
 from martloom.session import side_by_side
-from martloom.sources.scratch import new_folder
+from martloom.sources.scratch import new_folder, releasing_scratch
 from martloom.sources.store import Store, Version
 
+FROM_STAGING = "marts from staging"
+"""The note that the marts match the stored staging tables, so that a stream may patch or keep them."""
+
 
 def store_marts(
     domain: Domain,
@@ -37,15 +40,16 @@ def store_marts(
         domain.share_inputs()
     for wave in domain.mart_waves:
         side_by_side(domain.spark, store, [mart for mart in wave if mart not in keep])
-    version.notes["as_of"] = domain.as_of.isoformat()
+    version.notes |= {"as_of": domain.as_of.isoformat(), FROM_STAGING: False}
 
 
 def store_mart(
     kind: type[Domain], mart: str, spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Publish one mart on its own under ``root``, replacing it whole, and return it as stored."""
-    rows = kind.from_folder(spark, data_dir, as_of, verify=True).model(mart)
-    return Store(spark, root or new_folder(spark, mart)).save(mart, rows)
+    with releasing_scratch(spark):
+        rows = kind.from_folder(spark, data_dir, as_of, verify=True).model(mart)
+        return Store(spark, root or new_folder(spark, mart)).save(mart, rows)
 
 
 def refresh_domain(domain: Domain, store: Store) -> None:

@@ -101,6 +101,7 @@ class Workforce(Domain):
         "compensation_current",
         "tenure_by_department",
     )
+    sorted_by_personal_data = ("manager_span_of_control",)
     freshness = "5 minutes"
 
     def tags(self, model: str) -> Mapping[str, Tag]:

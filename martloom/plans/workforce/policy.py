@@ -27,12 +27,19 @@ LINEAGE = {
     "max_salary": ("current_salary_amount",),
 }
 
-ROLE_ACCESS = {"data_steward": Access.FULL, "owner": Access.FULL, "manager": Access.PARTIAL, "analyst": Access.NONE}
+ROLE_ACCESS = {
+    "data_steward": Access.FULL,
+    "developer": Access.FULL,
+    "owner": Access.FULL,
+    "manager": Access.PARTIAL,
+    "analyst": Access.NONE,
+}
 
 
 def access_of(role: str) -> Access:
-    """The access level of a role. A role that is not listed sees no personal data."""
-    return ROLE_ACCESS.get(role.lower().replace(" ", "_"), Access.NONE)
+    """The access level of a role, whatever its case and spacing. A role that is not listed sees no personal data."""
+    by_letters = {name.replace("_", ""): access for name, access in ROLE_ACCESS.items()}
+    return by_letters.get(role.lower().replace(" ", "").replace("_", ""), Access.NONE)
 
 
 def model_tags(model: str) -> dict[str, Tag]:

@@ -4,26 +4,32 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martloom.operators.masking import MASK, Access, column_tags, mask, masked_value, tag_audit
+from martloom.operators.masking import MASK, Access, column_tags, tag_audit
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.policy import access_of
 from martloom.plans.workforce.staging import EMPLOYEES, PAY_EVENTS
 from martloom.session import side_by_side
+from martloom.sources.scratch import releasing_scratch
 from martloom.sources.store import Store
 
+_MASKED = f"(?s)^.?[*]{{{len(MASK)}}}$"
+
 
 def write_extracts(hr: Workforce, model: str, roles: Iterable[str], root: str) -> dict[Access, DataFrame]:
     """Publish a model once per access level among ``roles``, and return the extracts as stored.
 
     Each level has its own folder under ``root``, so that file permissions can keep them apart.
+    Clear rows that building the model put into scratch are removed, so ``hr`` is used up.
     """
 
     def write(access: Access) -> DataFrame:
         return Store(hr.spark, f"{root}/{access.value}").save(model, masked[access])
 
-    masked = {access: hr.model(model, access) for access in dict.fromkeys(map(access_of, roles))}
-    return dict(zip(masked, side_by_side(hr.spark, write, masked)))
+    with releasing_scratch(hr.spark):
+        masked = {access: hr.model(model, access) for access in dict.fromkeys(map(access_of, roles))}
+        return dict(zip(masked, side_by_side(hr.spark, write, masked)))
 
 
 def store_tagged_tables(hr: Workforce, store: Store) -> None:
@@ -40,27 +46,42 @@ def audit_stored_tags(store: Store) -> DataFrame:
 
 
 def _exposure(name: str, model: DataFrame, access_by_role: Mapping[str, Access]) -> DataFrame:
-    """What each role gets of each tagged column of a model, counted in one pass over it."""
-    tags = column_tags(model)
-
-    def entry(role: str, access: Access, column: str | None) -> str:
-        value, served = (f"`{column}`", masked_value(model.schema[column], access)) if column else ("null", "null")
-        label, classification = (f"'{column}'", f"'{tags[column].classification}'") if column else ("null", "null")
+    """What each role's view shows of each tagged column of a model. Views with the same plan are read once."""
+    tags, sources, source_of = column_tags(model), [model], {}
+    for role in access_by_role:
+        view = model.sparkSession.table(f"{role}_{name}")
+        source_of[role] = next((n for n, source in enumerate(sources) if source.sameSemantics(view)), len(sources))
+        if source_of[role] == len(sources):
+            sources.append(view)
+
+    def counted(number: int, source: DataFrame) -> DataFrame:
+        figures = [
+            f"""struct(count(`{column}`) as populated, count_if(string(`{column}`) not rlike '{_MASKED}') as readable,
+                       count_if(string(`{column}`) like '_{MASK}') as hinted) as `{column}`"""
+            for column in tags
+        ]
+        return source.selectExpr(f"{number} as number", f"struct({', '.join(['count(*) as n', *figures])}) as figures")
+
+    def entry(role: str, column: str | None) -> str:
+        seen, label, level, values = f"figures[{source_of[role]}]", "null", "null", ("0L", "0L", "0L")
+        if column:
+            label, level = f"'{column}'", f"'{tags[column].classification}'"
+            values = f"figures[0].`{column}`.populated", f"{seen}.`{column}`.readable", f"{seen}.`{column}`.hinted"
         return f"""struct(
-            '{role}' as role, '{access.value}' as access_level, '{Workforce.layers()[name]}' as layer,
-            '{name}' as model, string({label}) as column_name, string({classification}) as classification,
-            count(*) as row_count, count({value}) as populated_values,
-            count_if({served} = {value}) as readable_values,
-            count_if({served} <> {value} and string({served}) <> '{MASK}') as hinted_values)"""
+            '{role}' as role, '{access_by_role[role].value}' as access_level, '{Workforce.layers()[name]}' as layer,
+            '{name}' as model, string({label}) as column_name, string({level}) as classification, {seen}.n as row_count,
+            {values[0]} as populated_values, {values[1]} as readable_values, {values[2]} as hinted_values)"""
 
-    entries = [entry(role, access, column) for role, access in access_by_role.items() for column in tags or [None]]
-    return model.selectExpr(f"inline(array({', '.join(entries)}))")
+    counts = reduce(DataFrame.union, [counted(number, source) for number, source in enumerate(sources)])
+    by_source = counts.agg(F.expr("map_from_entries(collect_list(struct(number, figures))) as figures"))
+    entries = [entry(role, column) for role in access_by_role for column in tags or [None]]
+    return by_source.selectExpr(f"inline(array({', '.join(entries)}))")
 
 
 def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
     """Offer every model to each role as the view ``<role>_<model>``, and report what each can read.
 
-    The report has one row per role, model and tagged column, measured on the masked values:
+    The report has one row per role, model and tagged column, measured on the role's view:
     ``populated_values`` exist, ``readable_values`` arrive unchanged and ``hinted_values`` arrive as
     their first character. A model without personal data has one row with a null ``column_name``.
     """
@@ -69,11 +90,10 @@ def serve_by_role(hr: Workforce, roles: Iterable[str]) -> DataFrame:
         raise ValueError("A role names views, so it must consist of letters, digits and underscores")
 
     def serve(name: str) -> DataFrame:
-        model = hr.model(name)
-        masked = {access: mask(model, access) for access in set(access_by_role.values())}
+        masked = {access: hr.model(name, access) for access in {Access.FULL, *access_by_role.values()}}
         for role, access in access_by_role.items():
             masked[access].createOrReplaceTempView(f"{role}_{name}")
-        return _exposure(name, model, access_by_role)
+        return _exposure(name, masked[Access.FULL], access_by_role)
 
     hr.set_up(*hr.feeds)
     return reduce(DataFrame.union, side_by_side(hr.spark, serve, hr.layers()))

@@ -7,6 +7,18 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def file_tail(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last ``size`` bytes of a file, or all of a shorter one."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = filesystem.open(file)
+    try:
+        stream.seek(max(0, filesystem.getFileStatus(file).getLen() - size))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store, reached through Hadoop's file API."""
 

@@ -12,8 +12,9 @@ from martloom.functions.delimited import field_value, fits_column, is_free_text,
 from martloom.operators.numbering import with_position
 from martloom.operators.skew import fits_broadcast
 from martloom.session import side_by_side
-from martloom.sources.raw import append_raw, import_raw, read_raw
+from martloom.sources.raw import append_raw, import_raw, read_raw, reserve_identities
 from martloom.sources.schemas import SCHEMAS
+from martloom.sources.scratch import releasing_scratch
 from martloom.sources.store import Version
 
 # The tables that take deliveries, and the column that each one's lines begin with.
@@ -118,13 +119,14 @@ def load_lines(version: Version, lines: DataFrame, targets: Collection[str] = tu
     _store_lines(version, _checked_once(version, lines, targets), targets)
 
 
-def load_deliveries(version: Version, folder: str, targets: Collection[str]) -> None:
-    """Load the input folder's lines for ``targets``, copying in those tables that are not stored yet."""
+def load_deliveries(version: Version, folder: str, targets: Collection[str], copy_input: bool = False) -> None:
+    """Load the input folder's lines for ``targets``. With ``copy_input`` the store also gets the input tables."""
     spark = version.store.spark
     lines = read_raw(spark, folder, LINES, verify=True).where(F.col("target_table").isin(*targets))
-    steps = [partial(_checked_once, version, lines, targets), partial(import_raw, version, folder, targets)]
-    checked, _ = side_by_side(spark, call, steps)
-    _store_lines(version, checked, targets)
+    make_room = partial(import_raw if copy_input else reserve_identities, version, folder, targets)
+    with releasing_scratch(spark):
+        checked, _ = side_by_side(spark, call, [partial(_checked_once, version, lines, targets), make_room])
+        _store_lines(version, checked, targets)
 
 
 def lines_by_file(handled: DataFrame) -> DataFrame:

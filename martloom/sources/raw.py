@@ -1,4 +1,8 @@
-"""Typed reads of raw tables, and appends that give new rows an identity and a load time."""
+"""Typed reads of raw tables, and appends that give new rows an identity and a load time.
+
+A raw table is the files in the input folder plus the rows that loads have appended to the store.
+Refreshes and streams both go by this.
+"""
 
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -11,19 +15,16 @@ from martloom.functions.dates import instant
 from martloom.functions.delimited import MAX_LENGTH
 from martloom.operators.numbering import with_position
 from martloom.session import side_by_side
+from martloom.sources.footers import verify_files
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.store import Version
 
-_LAST_IDENTITY = "last_identity"
+_IS_IMPORTED = "is_imported"
 
 _LEFT_TO_SOURCES = 2**48
 """Where a source numbers its own rows, new identities start above this, clear of its later deliveries."""
 
 
-class SchemaMismatch(ValueError):
-    """A raw table lacks a declared column or holds it in another type."""
-
-
 def table_file(table: str) -> str:
     """The name of the Parquet file or folder that holds a table within the input folder."""
     return f"{table}.parquet"
@@ -33,19 +34,26 @@ def read_raw(spark: SparkSession, folder: str, table: str, verify: bool = False)
     """Scan an input table with its declared schema.
 
     Parquet reads a missing column as nulls. Jobs that publish anything therefore ``verify`` the
-    stored schema first, at the price of reading a file footer.
+    schema of every file first, at the price of reading the footers.
     """
-    path, declared = f"{folder}/{table_file(table)}", SCHEMAS[table]
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table_file(table)}")
     if verify:
-        found = dict(spark.read.parquet(path).dtypes)
-        faults = [
-            f"{column.name} is {found.get(column.name, 'missing')}, expected {column.dataType.simpleString()}"
-            for column in declared
-            if found.get(column.name) != column.dataType.simpleString()
-        ]
-        if faults:
-            raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
-    return spark.read.schema(declared).parquet(path)
+        verify_files(spark, table, rows.inputFiles())
+    return rows
+
+
+def loaded_rows(table: str, stored: DataFrame) -> DataFrame:
+    """Those rows of a stored raw table that are not copies of input rows."""
+    loaded = stored.where(F.isnull(_IS_IMPORTED)) if _IS_IMPORTED in stored.columns else stored
+    return loaded.select(SCHEMAS[table].names)
+
+
+def raw_table(version: Version, folder: str | None, table: str) -> DataFrame:
+    """The input files plus the loaded rows. A store without an input ``folder`` holds all rows itself."""
+    if folder is None:
+        return version.read(table).select(SCHEMAS[table].names)
+    delivered = read_raw(version.store.spark, folder, table, verify=True)
+    return delivered.union(loaded_rows(table, version.read(table))) if table in version else delivered
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -73,27 +81,36 @@ def date_spine(spark: SparkSession, first_day: date, last_day: date) -> DataFram
     return offsets.selectExpr(f"date_add(date '{first_day.isoformat()}', int(id)) as full_date")
 
 
-def _last_identity(version: Version, table: str) -> int:
-    """The greatest ``raw_sk`` of a stored table. Appends record it, which saves the scan."""
-    if table not in version:
-        return 0
-    recorded = version.tables[table].get(_LAST_IDENTITY)
-    return recorded if recorded is not None else version.read(table).agg(F.max("raw_sk")).first()[0] or 0
+def _take_identities(version: Version, table: str, *taken: int | None) -> int:
+    """Note more values of ``raw_sk`` as taken, and return the greatest so far. This saves appends a scan."""
+    note = f"last identity {table}"
+    version.notes[note] = max([version.notes.get(note, 0), *filter(None, taken)])
+    return version.notes[note]
+
+
+def reserve_identities(version: Version, folder: str, tables: Iterable[str]) -> None:
+    """Keep the identities of loaded rows above those in the input files, present and to come."""
+    for table in tables:
+        greatest = read_raw(version.store.spark, folder, table).agg(F.max("raw_sk")).first()[0]
+        _take_identities(version, table, greatest, _LEFT_TO_SOURCES)
 
 
 def append_identified(version: Version, table: str, rows: DataFrame) -> DataFrame:
     """Append raw rows that already have their identity and load time, and return them as stored."""
-    before, written = _last_identity(version, table), Observation()
+    written = Observation()
     appended = version.append(table, rows.observe(written, F.max("raw_sk").alias("greatest")))
-    version.tables[table][_LAST_IDENTITY] = max(before, written.get["greatest"] or 0)
-    return appended
+    _take_identities(version, table, written.get["greatest"])
+    return appended.select(rows.columns)
 
 
 def import_raw(version: Version, folder: str, tables: Iterable[str]) -> None:
-    """Copy those of the input tables that a store does not hold yet, so that loads can add to them."""
+    """Copy those of the input tables that a store does not hold yet, so that it can do without the folder."""
     spark = version.store.spark
-    missing = [table for table in tables if table not in version]
-    side_by_side(spark, lambda table: append_identified(version, table, read_raw(spark, folder, table, True)), missing)
+
+    def copy(table: str) -> None:
+        append_identified(version, table, read_raw(spark, folder, table, True).withColumn(_IS_IMPORTED, F.lit(True)))
+
+    side_by_side(spark, copy, [table for table in tables if table not in version])
 
 
 def with_identity(rows: DataFrame, above: int, position: str) -> DataFrame:
@@ -107,17 +124,19 @@ def append_raw(
     """Append rows to a stored raw table, in its declared types, and return them as stored.
 
     Rows without a ``load_ts`` column are stamped with ``load_ts``, or else with the present time.
-    New identities exceed every stored or delivered one. They ascend with the column ``position``,
-    which must be positive and unique, or else with the order of ``rows``.
+    New identities exceed every stored, reserved or delivered one. They ascend with the order of
+    ``rows``. The column ``position`` may number the rows in that order already.
     """
     brings_identities = "raw_sk" in rows.columns
     if "load_ts" not in rows.columns:
         rows = rows.withColumn("load_ts", instant(load_ts) if load_ts else F.localtimestamp())
     rows = conform(rows, SCHEMAS[table])
-    if position is None:
-        position = "_position"
-        rows = with_position(rows, position)
-    above = _last_identity(version, table)
     if brings_identities:
-        above = max(above, _LEFT_TO_SOURCES, rows.agg(F.max("raw_sk")).first()[0] or 0)
-    return append_identified(version, table, with_identity(rows, above, position))
+        # A source may leave few values free, so only the rows that need one are numbered.
+        _take_identities(version, table, _LEFT_TO_SOURCES, rows.agg(F.max("raw_sk")).first()[0])
+        rows = rows.drop(position) if position else rows
+        numbered = with_position(rows.where("raw_sk is null"), "_position")
+        rows = numbered.unionByName(rows.where("raw_sk is not null"), allowMissingColumns=True)
+    else:
+        rows = rows.withColumnRenamed(position, "_position") if position else with_position(rows, "_position")
+    return append_identified(version, table, with_identity(rows, _take_identities(version, table), "_position"))

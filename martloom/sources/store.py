@@ -22,6 +22,9 @@ from martloom.operators.lookup import lookup, rows_with_keys
 from martloom.session import side_by_side
 from martloom.sources.files import Folder, Journal
 
+RESTORED_AS = "restored as"
+"""The note with the number of the version that the latest restore published."""
+
 _LAYER = "_layer"
 _FOLDERS_PER_FOLD = 16
 
@@ -195,12 +198,13 @@ class Store:
         self.folder.create_json(f"snapshots/{_plain_name(label)}.json", {"version": number})
 
     def restore(self, label: str) -> None:
-        """Publish a snapshot's tables as the newest version. The snapshot stays usable."""
+        """Publish a snapshot's tables as the newest version. The snapshot stays usable, and streams start over."""
         file = f"snapshots/{_plain_name(label)}.json"
         if not self.folder.exists(file):
             raise NotFound(f"{self.root} has no snapshot {label!r}")
         number = self.folder.read_json(file)["version"]
-        Version(self, self.versions.last_number(), **self.versions.read(number)).publish()
+        restored = Version(self, self.versions.last_number(), **self.versions.read(number))
+        restored.publish(**{RESTORED_AS: restored.number + 1})
 
     def sandbox(self, name: str) -> "Store":
         """The sandbox of that name, filled from the current version when it is first opened."""

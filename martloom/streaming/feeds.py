@@ -6,19 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.sources.files import Folder
+from martloom.sources.footers import verify_files
 from martloom.sources.raw import read_raw, table_file
 from martloom.sources.schemas import SCHEMAS
-from martloom.sources.scratch import new_folder
+from martloom.sources.scratch import scratch_folder
 
+REMEMBER_DAYS = 36_500
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files that arrive in a table's folder, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    # By default Spark skips a file whose modification time is a week behind the newest one.
-    reader = reader.option("maxFileAge", "36500d")
+ORIGIN = "_origin"
+"""The column of a feed that names each row's table and file."""
+
+
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, remember_days: int = REMEMBER_DAYS
+) -> DataFrame:
+    """Follow the Parquet files that arrive in a table's folder, with its declared schema and ``ORIGIN``.
+
+    Spark keeps the names of the last ``remember_days`` days' files in memory, and skips a new file
+    that was modified before then. Lower it where files never arrive with old modification times.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=f"{remember_days}d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{folder}/{table_file(table)}")
+    origin = F.struct(F.lit(table).alias("table"), F.col("_metadata.file_path").alias("file"))
+    return reader.parquet(f"{folder}/{table_file(table)}").withColumn(ORIGIN, origin)
+
+
+def verified(batch: DataFrame) -> DataFrame:
+    """A batch without its ``ORIGIN``, once every file in it is found to have the declared columns."""
+    if ORIGIN in batch.columns:
+        origins = batch.select(f"{ORIGIN}.*").distinct().collect()
+        for table in {origin.table for origin in origins}:
+            verify_files(batch.sparkSession, table, [origin.file for origin in origins if origin.table == table])
+    return batch.drop(ORIGIN)
 
 
 def _data_files(spark: SparkSession, folder: str, table: str) -> int:
@@ -35,7 +55,7 @@ def backfill_feed(spark: SparkSession, data_dir: str, table: str, batches: int)
     """
     rows, folder = read_raw(spark, data_dir, table, verify=True), data_dir
     if _data_files(spark, folder, table) < batches:
-        folder = new_folder(spark, "backfill")
+        folder = scratch_folder(spark, "backfill")
         dealt = rows.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(batches)))
         dealt.write.partitionBy("share").parquet(f"{folder}/{table_file(table)}")
     return read_feed(spark, folder, table, math.ceil(_data_files(spark, folder, table) / batches))

@@ -1,8 +1,9 @@
 """Keeping all marts of a domain fresh while its feeds arrive.
 
-One query follows every feed and adds each batch to a stored backlog. A refresh merges the backlog
-into the staging tables, touching only the keys that it names, and then rebuilds the marts that
-depend on the feeds concerned. Marts are rebuilt whole because their surrogate keys are ranks.
+One query follows every feed and adds each batch to a stored backlog. A refresh merges the backlog,
+and the rows that loads have appended since, into the staging tables. It then brings the marts that
+depend on the feeds concerned up to date. A mart with one row per key of a feed gets just the touched
+rows. The others are rebuilt whole, because their surrogate keys are ranks.
 """
 
 from collections.abc import Mapping
@@ -14,33 +15,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.plans.domain import Domain
-from martloom.plans.refresh import store_marts
+from martloom.plans.refresh import FROM_STAGING, store_marts
 from martloom.session import side_by_side
 from martloom.sources.merge import merge_into
-from martloom.sources.store import Store, Version
+from martloom.sources.raw import loaded_rows
+from martloom.sources.schemas import SCHEMAS
+from martloom.sources.scratch import as_table, releasing_scratch
+from martloom.sources.store import Store, Version, empty_table
+from martloom.streaming.feeds import ORIGIN
 from martloom.streaming.sink import run_into_store
 
 BACKLOG = "backlog"
 
+_MERGED_LOADS = "merged loads"
+
 
 def staging_table(feed: str) -> str:
     return f"{feed.removesuffix('_raw')}_staged"
 
 
-def _refresh(kind: type[Domain], version: Version, as_of: date) -> None:
-    spark, backlog = version.store.spark, version.read(BACKLOG)
-    changed = {feed for (feed,) in backlog.select("feed").distinct().collect()}
-    changed |= {feed for feed in kind.feeds if staging_table(feed) not in version}
-
-    def merge(feed: str) -> None:
-        arrived = backlog.where(F.col("feed") == feed).select(f"{feed}.*")
-        merge_into(version, staging_table(feed), kind.feeds[feed], arrived)
-
-    side_by_side(spark, merge, changed)
-    del version.tables[BACKLOG]
-    staged = {feed: version.read(staging_table(feed)) for feed in kind.feeds}
-    unaffected = kind.marts_without(changed) if version.notes.get("as_of") == as_of.isoformat() else ()
-    store_marts(kind.from_staged(spark, staged, as_of), version, keep=unaffected)
+def _unmerged(kind: type[Domain], version: Version) -> dict[str, DataFrame]:
+    """The rows that each feed's staging table lacks, for the feeds that have some or no such table yet."""
+    spark, parts = version.store.spark, {feed: [] for feed in kind.feeds}
+    if BACKLOG in version:
+        backlog = version.read(BACKLOG)
+        for (feed,) in backlog.select("feed").distinct().collect():
+            parts[feed].append(backlog.where(F.col("feed") == feed).select(f"{feed}.*"))
+    for feed in kind.feeds:
+        merged = version.notes.get(_MERGED_LOADS, {}).get(feed, [])
+        if version.folders(feed) != merged:
+            parts[feed].append(loaded_rows(feed, version.appended_since(feed, merged)))
+        if not parts[feed] and staging_table(feed) not in version:
+            parts[feed].append(empty_table(spark, SCHEMAS[feed]))
+    return {feed: reduce(DataFrame.unionByName, rows) for feed, rows in parts.items() if rows}
+
+
+def _refresh(kind: type[Domain], version: Version, as_of: date) -> bool:
+    """Bring the staging tables and marts up to date. Returns whether there was anything to do."""
+    spark, arrived = version.store.spark, _unmerged(kind, version)
+    if not arrived and BACKLOG not in version:
+        return False
+    side_by_side(spark, lambda feed: merge_into(version, staging_table(feed), kind.feeds[feed], arrived[feed]), arrived)
+    version.tables.pop(BACKLOG, None)
+    version.notes[_MERGED_LOADS] = {feed: version.folders(feed) for feed in kind.feeds}
+
+    staged, current = {feed: version.read(staging_table(feed)) for feed in kind.feeds}, []
+    if version.notes.get(FROM_STAGING) and version.notes["as_of"] == as_of.isoformat():
+        current = kind.marts_without(arrived)
+        for mart, feed in kind.row_for_row.items():
+            if arrived.keys() & set(kind.mart_feeds[mart]) == {feed}:
+                key = kind.feeds[feed].key
+                touched = as_table(version.read(staging_table(feed), only=arrived[feed].select(key)))
+                patch = kind.from_staged(spark, staged | {feed: touched}, as_of).use_stored(version, *current)
+                version.overlay(mart, patch.model(mart), [key])
+                current.append(mart)
+    store_marts(kind.from_staged(spark, staged, as_of), version, keep=current)
+    version.notes[FROM_STAGING] = True
+    return True
 
 
 def maintain_marts(
@@ -54,26 +85,25 @@ def maintain_marts(
 ) -> StreamingQuery:
     """Refresh a domain's marts from its ``feeds`` once per ``freshness``, by default the domain's own.
 
-    With ``drain`` the call instead takes in what has arrived, batch by batch, refreshes once and
-    returns. Without ``as_of`` each refresh uses the day on which it runs.
+    The call first takes in all that has arrived, batch by batch, and refreshes once, so readers never
+    see marts of half a replay. With ``drain`` it ends there. Without ``as_of`` each refresh uses the
+    day on which it runs.
     """
-    tagged = [feeds[feed].select(F.lit(feed).alias("feed"), F.struct("*").alias(feed)) for feed in kind.feeds]
-    arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+
+    def tagged(feed: str) -> DataFrame:
+        origin = [name for name in feeds[feed].columns if name == ORIGIN]
+        return feeds[feed].select(F.lit(feed).alias("feed"), F.struct(*SCHEMAS[feed].names).alias(feed), *origin)
 
     def take_in(version: Version, batch: DataFrame) -> None:
         version.append(BACKLOG, batch)
-        if not drain:
-            _refresh(kind, version, as_of or date.today())
-
-    def work_off_backlog() -> None:
-        version = store.current()
-        if BACKLOG in version:
-            _refresh(kind, version, as_of or date.today())
-            version.publish()
-
-    if not drain:
-        work_off_backlog()
-        return run_into_store(arrivals, store, "marts", take_in, freshness or kind.freshness)
+
+    def take_in_and_refresh(version: Version, batch: DataFrame) -> None:
+        take_in(version, batch)
+        _refresh(kind, version, as_of or date.today())
+
+    arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(tagged, kind.feeds))
     query = run_into_store(arrivals, store, "marts", take_in)
-    work_off_backlog()
-    return query
+    with releasing_scratch(store.spark):
+        if _refresh(kind, caught_up := store.current(), as_of or date.today()):
+            caught_up.publish()
+    return query if drain else run_into_store(arrivals, store, "marts", take_in_and_refresh, freshness or kind.freshness)

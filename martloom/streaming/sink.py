@@ -5,11 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martloom.sources.store import Store, Version, empty_table
+from martloom.sources.scratch import releasing_scratch
+from martloom.sources.store import RESTORED_AS, Store, Version, empty_table
+from martloom.streaming.feeds import verified
+
+
+class OutOfStep(RuntimeError):
+    """A stream has read rows that the store's tables no longer hold."""
 
 
 def run_into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Version, DataFrame], None], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Version, DataFrame], None],
+    every: str | None = None,
+    start_over: Callable[[Version], None] = lambda version: None,
 ) -> StreamingQuery:
     """Let ``apply`` change the store's tables for every batch, and publish each batch as a version.
 
@@ -17,23 +28,37 @@ def run_into_store(
     the call drains what has arrived and returns when that is done. Progress is saved in the store
     under ``name``, so the next call resumes there. A batch's number is published with its changes;
     if Spark replays the batch after a failure, it is recognized and skipped.
+
+    After a restore, and in a new sandbox, the stream reads all its input again. If ``apply`` would
+    count rows twice then, ``start_over`` must undo what it did. A restore stops a running stream.
     """
-    note = f"stream {name}"
+    note, generation = f"stream {name}", store.current().notes.get(RESTORED_AS, 0)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         version = store.current()
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        applied = {"query": query_id, "batch": batch_id}
-        if version.notes.get(note) != applied:
-            apply(version, batch)
-            version.publish(**{note: applied})
+        applied = version.notes.get(note, {"query": None})
+        last_batch = applied["batch"] if query_id and applied["query"] == query_id else -1
+        if version.notes.get(RESTORED_AS, 0) != generation or batch_id > last_batch + 1:
+            raise OutOfStep(f"The stream {name!r} is ahead of the tables in {store.root}")
+        if batch_id <= last_batch:
+            return
+        if batch_id == 0:
+            start_over(version)
+        try:
+            with releasing_scratch(store.spark):
+                apply(version, verified(batch.persist()))
+        finally:
+            batch.unpersist()
+        version.publish(**{note: {"query": query_id, "batch": batch_id}})
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", store.locate(f"streams/{name}"))
+    progress = store.locate(f"streams/{name}/{generation}")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", progress)
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if note not in store.current().notes:
         # Nothing has ever arrived. Readers should find empty tables rather than none.
-        apply_once(empty_table(store.spark, stream.schema), -1)
+        apply_once(empty_table(store.spark, stream.schema), 0)
     return query

@@ -38,7 +38,8 @@ def maintain_loads(
 def maintain_load_monitor(feed: DataFrame, store: Store, table: str, every: str | None = None) -> StreamingQuery:
     """Keep a feed's volume, missing source times and lateness per load day.
 
-    The table has one row per day, so each batch simply adds its rows to the stored figures.
+    The table has one row per day, so each batch simply adds its rows to the stored figures. They
+    start from nothing when the feed is read again after a restore.
     """
 
     def add(version: Version, batch: DataFrame) -> None:
@@ -55,4 +56,4 @@ def maintain_load_monitor(feed: DataFrame, store: Store, table: str, every: str
         longest = F.max("max_delay_seconds").alias("max_delay_seconds")
         version.replace(table, figures.groupBy("load_date").agg(*counts, longest))
 
-    return run_into_store(feed, store, table, add, every)
+    return run_into_store(feed, store, table, add, every, start_over=lambda version: version.tables.pop(table, None))

@@ -1,9 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
-import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from martloom import crosscheck
 from martloom.sources.schemas import SCHEMAS
+from martloom.sources.scratch import shared_folder
 
 Rows = Sequence[Mapping]
 
@@ -44,14 +43,18 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, table: str, rows: Rows) -> None:
-    """Let one more file arrive, all at once, in a table's feed."""
+def deliver(folder: Path, table: str, rows: Rows, without: str = "") -> None:
+    """Let one more file arrive, all at once, in a table's feed; if need be ``without`` one of its columns."""
     feed = folder / f"{table}.parquet"
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(table, rows), feed / ".arriving")
+    pq.write_table(_arrow_table(table, rows).drop_columns(without or []), feed / ".arriving")
     (feed / ".arriving").rename(feed / f"{uuid4().hex}.parquet")
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    return {path for path in Path(shared_folder(spark).removeprefix("file:")).rglob("*") if path.is_file()}
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows without their order. Doubles are compared to eleven digits."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
@@ -80,6 +83,5 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -1,17 +1,31 @@
 """The command line, from raw tables to what a reader gets."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from martloom.cli import main
-from martloom.plans.finance.models import Finance
+from martloom.plans.finance.models import ACCOUNTS, BUDGET_ITEMS, COST_CENTERS, Finance
 from martloom.plans.general.models import General
+from martloom.sources.landing import LINES
 from martloom.sources.store import Store
 from tests.messy import messy_tables
 from tests.support import assert_matches_sql, bag, deliver, sql_result
 
 
+@pytest.fixture
+def finance(tmp_path):
+    """Runs a command on a finance domain with one budget line in a file and another in a delivered line."""
+    deliver(tmp_path / "in", COST_CENTERS, [{"cost_center_id": "K1"}])
+    deliver(tmp_path / "in", ACCOUNTS, [])
+    deliver(tmp_path / "in", BUDGET_ITEMS, [{"budget_id": "first", "cost_center_id": "K1"}])
+    deliver(tmp_path / "in", LINES, [{"target_table": BUDGET_ITEMS, "line_text": "r,loaded,,,K1,,,,,,,,"}])
+    places = ["--input", str(tmp_path / "in"), "--warehouse", str(tmp_path)]
+    return lambda command, *more: main([command, "finance", *more, *places])
+
+
 def test_a_delivery_is_tried_in_a_sandbox_and_rolled_back(spark, messy_dir, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path)]
     places = [*warehouse, "--input", messy_dir]
@@ -67,3 +81,43 @@ def test_extracts_come_from_published_marts(spark, messy_dir, tmp_path):
     main(extract)
     masked = Store(spark, str(tmp_path / "out/partial")).read("d_employee_current")
     assert_matches_sql(masked, messy_dir, "employee_mart_masked")
+
+
+@pytest.mark.parametrize("steps", [steps for steps in permutations("LFRS") if steps[-1] in "RS"], ids="".join)
+def test_load_new_file_refresh_and_stream_agree_in_any_order(spark, tmp_path, finance, steps):
+    late_rows = [{"raw_sk": 2, "budget_id": "late", "cost_center_id": "K1"}, {"raw_sk": 3, "budget_id": "loaded"}]
+    actions = {
+        "L": lambda: finance("load"),
+        "F": lambda: deliver(tmp_path / "in", BUDGET_ITEMS, late_rows),
+        "R": lambda: finance("refresh"),
+        "S": lambda: finance("follow", "--drain"),
+    }
+    for step in steps:
+        actions[step]()
+    facts = Store(spark, str(tmp_path / "finance")).read("f_budget_variance").select("budget_id", "cost_center_key")
+    assert bag(facts) == bag([("first", 1), ("late", 1), ("loaded", 1)])
+
+
+def test_one_bad_file_stops_refreshes_and_streams_before_they_publish(spark, tmp_path, finance):
+    deliver(tmp_path / "in", BUDGET_ITEMS, [{"raw_sk": 2}], without="budget_id")
+    with pytest.raises(SystemExit, match="budget_id is missing"):
+        finance("refresh")
+    with pytest.raises(StreamingQueryException, match="budget_id is missing"):
+        finance("follow", "--drain")
+    assert Store(spark, str(tmp_path / "finance")).current().number == 0
+
+
+def test_the_load_report_names_every_file(tmp_path, finance, capsys):
+    lines = [{"line_id": 10 + n, "target_table": BUDGET_ITEMS, "file_name": f"part{n}.csv"} for n in range(30)]
+    deliver(tmp_path / "in", LINES, lines)
+    finance("load")
+    assert capsys.readouterr().out.count(".csv\t0\t1") == 30
+
+
+def test_typed_rows_are_loaded_once_and_reach_the_marts(spark, tmp_path, finance):
+    deliver(tmp_path / "new", COST_CENTERS, [{"cost_center_id": "K1", "division": "North"}], without="raw_sk")
+    for _ in range(2):
+        finance("load-rows", COST_CENTERS, "--delivery", str(tmp_path / "new"))
+    finance("refresh")
+    store = Store(spark, str(tmp_path / "finance"))
+    assert (store.read(COST_CENTERS).count(), store.read("f_budget_variance").first().division) == (1, "North")

@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from martloom.operators.masking import CONFIDENTIAL, SENSITIVE, Access, Tag, column_tags, mask, tag_columns
-from martloom.plans.workforce import queries
+from martloom.plans.workforce import privacy, queries
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.policy import RAW_TAGS, access_of, model_tags
 from tests.messy import messy_tables
-from tests.support import bag, frame, sql_result, write_tables
+from tests.support import bag, frame, scratch_files, sql_result, write_tables
 
 
 @pytest.mark.parametrize(
@@ -73,6 +73,21 @@ def test_each_role_gets_masked_views_of_all_models(spark, messy_dir):
     salaries = spark.sql("SELECT DISTINCT avg_salary, max_salary FROM manager_compensation_current")
     assert bag(salaries) == bag([(None, None)])
     assert bag(spark.sql("SELECT DISTINCT manager_name FROM intern_manager_span_of_control")) == bag([("****",)])
+    spans = spark.table("intern_manager_span_of_control").collect()
+    assert len(set(spans)) > 1 and spans == sorted(spans)
+
+
+def test_the_report_exposes_a_view_that_is_not_masked(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("martloom.plans.domain.mask", lambda rows, access: rows)
+    monkeypatch.setattr(Workforce, "layers", classmethod(lambda cls: {"employees_base": "stg"}))
+    report = privacy.serve_by_role(Workforce.from_folder(spark, messy_dir), ["visitor"]).collect()
+    assert report and all(row.readable_values == row.populated_values > 0 for row in report)
+
+
+def test_an_extract_leaves_no_clear_rows_in_scratch(spark, messy_dir, tmp_path):
+    before = scratch_files(spark)
+    assert queries.employee_mart_masked(spark, messy_dir, str(tmp_path)).count() > 0
+    assert scratch_files(spark) <= before
 
 
 def test_extract_files_hold_tags_but_no_pay(spark, messy_dir, tmp_path):

@@ -8,12 +8,15 @@ import pytest
 from martloom.plans.finance import queries as finance
 from martloom.plans.finance.models import BUDGET_ITEMS, COST_CENTERS
 from martloom.plans.general import queries as general
+from martloom.plans.operations import queries as operations
 from martloom.plans.operations.warehouse import refresh_warehouse
 from martloom.plans.refresh import refresh_domain
 from martloom.plans.workforce import queries as workforce
 from martloom.plans.workforce.models import Workforce
+from martloom.sources.footers import SchemaMismatch
+from martloom.sources.schemas import SCHEMAS
 from martloom.sources.store import Store
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import assert_matches_sql, deliver, plan_of, write_tables
 
 TODAY = date(2024, 1, 1)
 
@@ -57,6 +60,10 @@ def test_a_resumed_refresh_rebuilds_marts_whose_input_has_grown(spark, tmp_path)
 @pytest.mark.parametrize(
     ("report", "order"),
     [
+        (workforce.headcount_by_department, {"department_name": 1}),
+        (workforce.manager_span_of_control, {"manager_name": 1}),
+        (workforce.tenure_by_department, {"department_name": 1}),
+        (general.currency_rates_preview, {"rate_date": -1, "currency_pair": 1}),
         (workforce.compensation_current, {"department_name": 1, "job_family": 1}),
         (finance.budget_variance_by_division, {"fiscal_year": -1, "fiscal_quarter": -1, "division": 1}),
         (finance.cost_center_summary, {"division": 1, "cost_center_name": 1}),
@@ -86,3 +93,20 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, messy_d
 def test_looking_up_one_employee_filters_at_the_scan(spark, messy_dir):
     history = Workforce.from_folder(spark, messy_dir).employees_history.where("employee_id = 'P3'")
     assert "EqualTo(employee_id,P3)" in plan_of(history)
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (operations.hr_domain_refresh, "jobs_raw"),
+        (operations.finance_domain_refresh, "gl_accounts_raw"),
+        (operations.general_domain_refresh, "currency_rates_raw"),
+        (operations.warehouse_refresh_resume, "country_codes_raw"),
+    ],
+)
+def test_a_refresh_fails_on_one_bad_file_among_good_ones(spark, tmp_path, query, table):
+    for name in [*SCHEMAS, table, table]:
+        deliver(tmp_path, name, [{}])
+    deliver(tmp_path, table, [{}], without="load_ts")
+    with pytest.raises(SchemaMismatch, match=f"{table}: load_ts is missing"):
+        query(spark, str(tmp_path))

@@ -14,12 +14,13 @@ from martloom.plans.finance.models import BUDGET_ITEMS, Finance
 from martloom.plans.general.models import QUOTES
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.staging import EMPLOYEES
+from martloom.sources.footers import SchemaMismatch
 from martloom.sources.landing import HANDLED_LINES, LINES, QUARANTINE, load_lines
 from martloom.sources.merge import merge_into
-from martloom.sources.raw import SchemaMismatch, append_raw, conform, read_raw
+from martloom.sources.raw import append_raw, conform, read_raw
 from martloom.sources.schemas import SCHEMAS
-from martloom.sources.scratch import shared_folder
-from tests.support import bag, frame, plan_of, raw_frame, write_tables
+from martloom.sources.scratch import as_table, checkpointed, releasing_scratch, shared_folder
+from tests.support import bag, deliver, frame, plan_of, raw_frame, scratch_files, write_tables
 
 
 def ids(table) -> list[int]:
@@ -152,6 +153,13 @@ def test_new_identities_stay_clear_of_those_that_a_source_delivers_later(spark,
     assert len({row.raw_sk for row in version.read(QUOTES).collect()}) == 7
 
 
+def test_the_last_free_identity_can_be_used(spark, store):
+    lines = [{"target_table": EMPLOYEES, "line_text": f"{identity}{',' * 13}"} for identity in (2**63 - 2, 5, "")]
+    version = store.current()
+    load_lines(version, raw_frame(spark, LINES, lines), [EMPLOYEES])
+    assert sorted(row.raw_sk for row in version.read(EMPLOYEES).collect()) == [5, 2**63 - 2, 2**63 - 1]
+
+
 def test_appends_keep_delivered_identities_and_number_the_rest_above_all(spark, store):
     version, ddl = store.current(), "raw_sk long, rate_date string, exchange_rate string"
     first = [(None, "2024-01-05", "1.123456785"), (40, None, None)]
@@ -196,6 +204,27 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_raw(spark, folder, QUOTES, verify=True)
 
 
+@pytest.mark.parametrize("files_per_task", [2, 100])
+def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, monkeypatch, files_per_task):
+    monkeypatch.setattr("martloom.sources.footers._FILES_PER_TASK", files_per_task)
+    folder = tmp_path / "a folder with spaces"
+    for _ in range(7):
+        deliver(folder, QUOTES, [{}])
+    assert read_raw(spark, str(folder), QUOTES, verify=True).count() == 7
+    deliver(folder, QUOTES, [{}], without="rate_date")
+    with pytest.raises(SchemaMismatch, match=r"rate_date is missing, expected date \(in file:"):
+        read_raw(spark, str(folder), QUOTES, verify=True)
+
+
+def test_scratch_goes_with_its_block_unless_it_is_kept(spark):
+    before = scratch_files(spark)
+    with releasing_scratch(spark):
+        with releasing_scratch(spark):
+            kept = as_table(checkpointed(as_table(spark.range(3))), keep=True)
+        assert ids(kept) == [0, 1, 2]
+    assert scratch_files(spark) <= before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

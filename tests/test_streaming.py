@@ -77,23 +77,62 @@ def test_marts_refreshed_in_two_runs_equal_the_batch_marts(spark, store, messy_d
         assert_matches_sql(store.read(mart), messy_dir, mart)
 
 
-def test_a_running_stream_rebuilds_only_the_marts_that_new_rows_reach(spark, store, tmp_path):
-    def wait_for_version(number: int) -> Version:
-        deadline = time.monotonic() + 180
-        while store.current().number < number and query.isActive and time.monotonic() < deadline:
+def test_a_running_stream_writes_only_the_mart_rows_that_new_rows_reach(spark, store, tmp_path):
+    def after(table: str, rows: list[dict]) -> Version:
+        deadline, number = time.monotonic() + 180, store.current().number
+        deliver(tmp_path, table, rows)
+        while store.current().number == number and query.isActive and time.monotonic() < deadline:
             time.sleep(0.2)
         return store.current()
 
     deliver(tmp_path, COST_CENTERS, [{"cost_center_id": "K1", "division": "North"}])
     deliver(tmp_path, ACCOUNTS, [])
-    deliver(tmp_path, BUDGET_ITEMS, [{"budget_id": "B1", "cost_center_id": "K9"}])
+    deliver(tmp_path, BUDGET_ITEMS, [{"budget_id": name, "cost_center_id": "K9"} for name in ("B1", "B2", None)])
     feeds = {feed: read_feed(spark, str(tmp_path), feed) for feed in Finance.feeds}
     query = maintain_marts(Finance, feeds, store, as_of=date(2024, 1, 1), freshness="1 second")
     try:
-        first = wait_for_version(1)
-        deliver(tmp_path, BUDGET_ITEMS, [{"raw_sk": 2, "budget_id": "B1", "cost_center_id": "K1"}])
-        second = wait_for_version(2)
+        first = store.current()
+        second = after(BUDGET_ITEMS, [{"raw_sk": 9, "budget_id": None, "cost_center_id": "K1"}])
+        third = after(COST_CENTERS, [{"raw_sk": 9, "cost_center_id": "K9", "division": "South"}])
     finally:
         query.stop()
-    assert [version.read("f_budget_variance").first().division for version in (first, second)] == [None, "North"]
+    facts = [version.read("f_budget_variance").orderBy("budget_id").collect() for version in (first, second, third)]
+    divisions = [[row.division for row in rows] for rows in facts]
+    assert divisions == [[None, None, None], ["North", None, None], ["North", "South", "South"]]
     assert second.tables["d_cost_center"] == first.tables["d_cost_center"]
+    assert second.appended_since("f_budget_variance", first.folders("f_budget_variance")).count() == 1
+
+
+@pytest.mark.parametrize("deliveries_before_the_snapshot", [0, 1])
+def test_streams_take_in_again_what_a_restore_undid(spark, store, tmp_path, deliveries_before_the_snapshot):
+    def deliver_and_follow(day: int) -> None:
+        record = {"raw_sk": day, "employee_id": "P1", "first_name": "AB"[day % 2], "load_ts": datetime(2024, 1, day)}
+        deliver(tmp_path, EMPLOYEES, [record])
+        feed = read_feed(spark, str(tmp_path), EMPLOYEES)
+        maintain_load_monitor(feed, store, "loads")
+        maintain_table(feed, store, "history", Workforce.feeds[EMPLOYEES])
+
+    store.current().publish()
+    for day in (1, 2):
+        if day == deliveries_before_the_snapshot + 1:
+            store.snapshot("before")
+        deliver_and_follow(day)
+    store.restore("before")
+    deliver_and_follow(3)
+    assert [row.row_count for row in store.read("loads").collect()] == [1, 1, 1]
+    versions = store.read("history").select("raw_sk", "is_current")
+    assert bag(versions) == bag([(1, False), (2, False), (3, True)])
+
+
+def test_a_stream_that_is_ahead_of_its_tables_publishes_nothing(spark, store, tmp_path):
+    def deliver_and_follow() -> None:
+        deliver(tmp_path, JOB_EVENTS, [{}])
+        maintain_load_monitor(read_feed(spark, str(tmp_path), JOB_EVENTS), store, "loads")
+
+    deliver_and_follow()
+    early = store.current()
+    deliver_and_follow()
+    Version(store, store.current().number, early.tables, early.notes).publish()
+    with pytest.raises(StreamingQueryException, match="ahead of the tables"):
+        deliver_and_follow()
+    assert store.read("loads").first().row_count == 1
