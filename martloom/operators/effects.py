@@ -37,9 +37,10 @@ def _normal_equations(cells: DataFrame) -> pa.Table:
     shares = by_level.groupBy("_group", "level").agg(F.sum("_rows").cast("double").alias("amount"))
     groups = shares.groupBy("_group").agg(F.collect_list(F.struct("level", "amount")).alias("shares"))
     groups = groups.join(cells.groupBy("_group").agg(F.sum("_rows").alias("n"), F.sum("_sum").alias("total")), "_group")
+    partners = "inline(array_append(shares, struct(string(null) as level, total as amount)))"
     means = (
         groups.selectExpr("*", "inline(shares) as (row, weight)")
-        .selectExpr("row", "weight", "n", "inline(array_append(shares, struct(string(null) as level, total as amount)))")
+        .selectExpr("row", "weight", "n", partners)
         .selectExpr("row", "level as column", "-weight * amount / n as value")
     )
     return own.union(means).groupBy("row", "column").agg(F.sum("value").alias("value")).toArrow()

@@ -51,10 +51,10 @@ def _for_all_days(spans: DataFrame, timeless: DataFrame, key: str) -> DataFrame:
         {"_gap": F.lead(F.col("last_day") + 1, 1, _BEFORE_ALL_DAYS).over(latest_first)}
         | {name: F.first(name).over(latest_first) for name in constants}
     )
-    parts = both.selectExpr("*", "stack(2, true, first_day, last_day, false, _gap, first_day - 1) as (_is_own, _from, _to)")
+    span_and_gap = "stack(2, true, first_day, last_day, false, _gap, first_day - 1) as (_is_own, _from, _to)"
     own = [F.when(F.col("_is_own"), F.col(name)).alias(name) for name in dated]
     bounds = F.expr("_from as first_day"), F.expr("_to as last_day")
-    return parts.where("_from <= _to").select(key, *own, *constants, *bounds)
+    return both.selectExpr("*", span_and_gap).where("_from <= _to").select(key, *own, *constants, *bounds)
 
 
 def interval_lookup(

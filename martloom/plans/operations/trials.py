@@ -39,7 +39,8 @@ def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
     Surrogate keys are left out of the comparison, since renumbering changes nothing about a row.
     """
     compared = sorted(name for name in before.columns if name not in keys and not name.endswith("_key"))
-    old, new = before.select(*keys, F.struct(*compared).alias("old")), after.select(*keys, F.struct(*compared).alias("new"))
+    values = F.struct(*compared)
+    old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
     differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared]
     change_type = F.expr("case when old is null then 'added' when new is null then 'removed' else 'changed' end")
     return (

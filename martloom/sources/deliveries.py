@@ -48,7 +48,8 @@ def _load_table(version: Version, table: str, rows: DataFrame, label: str | None
         F.count(_reason(table)),
         F.count_if(F.isnull("raw_sk")) if "raw_sk" in rows.columns else F.lit(1),
     ).first()
-    if LOADED_DELIVERIES in version and version.read(LOADED_DELIVERIES).where(F.col("fingerprint") == fingerprint).count():
+    is_same = F.col("fingerprint") == fingerprint
+    if LOADED_DELIVERIES in version and not version.read(LOADED_DELIVERIES).where(is_same).isEmpty():
         return None
     for stored in (table, rejected_table(table)):
         if stored in version and label in version.read(stored).columns:
@@ -77,4 +78,5 @@ def load_rows(version: Version, delivery: Mapping[str, DataFrame], label: str |
     with releasing_scratch(spark):
         loaded = side_by_side(spark, lambda table: _load_table(version, table, delivery[table], label), delivery)
     if fingerprints := list(filter(None, loaded)):
-        version.append(LOADED_DELIVERIES, spark.range(0, 1, 1, 1).select(F.explode(F.lit(fingerprints)).alias("fingerprint")))
+        recorded = spark.range(0, 1, 1, 1).select(F.explode(F.lit(fingerprints)).alias("fingerprint"))
+        version.append(LOADED_DELIVERIES, recorded)

@@ -106,4 +106,6 @@ def maintain_marts(
     with releasing_scratch(store.spark):
         if _refresh(kind, caught_up := store.current(), as_of or date.today()):
             caught_up.publish()
-    return query if drain else run_into_store(arrivals, store, "marts", take_in_and_refresh, freshness or kind.freshness)
+    if drain:
+        return query
+    return run_into_store(arrivals, store, "marts", take_in_and_refresh, freshness or kind.freshness)

@@ -19,6 +19,7 @@ def places(spark, tmp_path_factory) -> list[str]:
 
 
 NAME_AND_BIRTH = "SELECT first_name, date_of_birth FROM employees_raw WHERE raw_sk = 1"
+PAID_AT_ALL = "SELECT count(*), max(salary_amount) FROM compensation_events_raw WHERE salary_amount > 0"
 PAY_AND_QUARTER = """
     SELECT employee_name, salary_amount, fiscal_quarter
     FROM f_employee_comp_history JOIN d_date ON full_date = valid_from WHERE employee_id = 'P2'"""
@@ -31,7 +32,7 @@ PAY_AND_QUARTER = """
         ("DATASTEWARD", NAME_AND_BIRTH, "Ada|1980-05-01"),
         ("MANAGER", NAME_AND_BIRTH, "A****|NULL"),
         ("ANALYST", NAME_AND_BIRTH, "****|NULL"),
-        ("stranger", "SELECT count(*), max(salary_amount) FROM compensation_events_raw WHERE salary_amount > 0", "0|NULL"),
+        ("stranger", PAID_AT_ALL, "0|NULL"),
         ("owner", PAY_AND_QUARTER, "BoDale|2200.00|1"),
         ("manager", PAY_AND_QUARTER, "B****|NULL|1"),
     ],
