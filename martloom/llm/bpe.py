@@ -121,9 +121,8 @@ def encode(docs: DataFrame, tokenizer: str, leaf_chars: int = 32_768) -> DataFra
     leaves = map_batches(
         long_texts, partial(_cut_into_leaves, leaf_chars), "doc_id long, digest string, leaf long, text string"
     ).repartition(task_count(docs.sparkSession), "doc_id", "digest", "leaf")
-    short, leaves = (
-        with_results(part, partial(_encode, tokenizer), "ids binary", "text") for part in (texts.where(~is_long), leaves)
-    )
+    encode_each = partial(_encode, tokenizer)
+    short, leaves = (with_results(part, encode_each, "ids binary", "text") for part in (texts.where(~is_long), leaves))
     joined = map_groups(leaves, ["doc_id", "digest"], partial(_join_leaves, tokenizer), _ENCODED)
     return short.drop("text").unionByName(joined)
 

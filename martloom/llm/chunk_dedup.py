@@ -73,7 +73,9 @@ def content_chunks(docs: DataFrame, chunk_bytes: int = 48) -> DataFrame:
 def _alignments(chunks: DataFrame, reach: int) -> DataFrame:
     """For each run of copied chunks: the ``excerpt`` of the source to compare it with, and ``at`` which byte."""
     firsts = chunks.groupBy("digest").agg(
-        F.min("doc_id").alias("source"), F.min_by("first_start", "doc_id").alias("source_start"), F.count("*").alias("n")
+        F.min("doc_id").alias("source"),
+        F.min_by("first_start", "doc_id").alias("source_start"),
+        F.count("*").alias("n"),
     )
     copies = lookup(chunks, as_table(firsts.where("n > 1").drop("n")), "digest", row_id=["doc_id", "start"])
     runs = (
@@ -147,8 +149,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, chunk_bytes:
     with in_phases(docs.sparkSession):
         chunks = as_table(content_chunks(texts, chunk_bytes))
         alignments = as_table(_alignments(chunks, reach=max(min_bytes, 5 * chunk_bytes)))
-        requests = alignments.select("excerpt").distinct()
-        wanted = requests.groupBy(F.col("excerpt.source").alias("doc_id")).agg(F.collect_list("excerpt").alias("wanted"))
+        requests = alignments.selectExpr("excerpt.source as doc_id", "excerpt").distinct()
+        wanted = requests.groupBy("doc_id").agg(F.collect_list("excerpt").alias("wanted"))
         ddl = "excerpt struct<source:long, first:int, last:int>, content binary"
         excerpts = as_table(map_batches(texts.join(wanted, "doc_id"), _excerpts, ddl))
         answered = lookup(alignments, excerpts, "excerpt", row_id=["doc_id"])

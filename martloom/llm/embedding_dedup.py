@@ -11,7 +11,7 @@ cells by random hyperplanes, several times over, so that the work does not grow
 
 import math
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -153,8 +153,7 @@ def _coded(comparable: DataFrame, search: CosineSearch) -> DataFrame:
         )
     )
     sized = lookup(distinct, as_table(distinct.groupBy("space").count()), "space", row_id=["vec_id"])
-    encode = partial(CosineSearch.encode, search)
-    return with_results(sized, encode, "code binary, factor double, cells array<long>", "embedding", "count")
+    return with_results(sized, search.encode, "code binary, factor double, cells array<long>", "embedding", "count")
 
 
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
@@ -167,7 +166,8 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     cells = dealt.groupBy("cell").count().where("count > 1")
     blocks = as_table(cells.select("cell", F.ceil(F.col("count") / block_rows).alias("blocks")))
     placed = lookup(dealt, blocks, "cell", row_id=["vec_id"]).where("blocks is not null")
-    paired = placed.selectExpr("*", "pmod(xxhash64(vec_id), blocks) as block", "explode(sequence(0, blocks - 1)) partner")
+    placed = placed.withColumn("block", F.expr("pmod(xxhash64(vec_id), blocks)"))
+    paired = placed.withColumn("partner", F.expr("explode(sequence(0, blocks - 1))"))
     return paired.selectExpr("*", "least(block, partner) * blocks + greatest(block, partner) as tile")
 
 
@@ -191,10 +191,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CosineSearch = CosineS
         found = as_table(map_groups(tiles, ["cell", "tile"], search.compare, "vec_id long, links long, root long"))
         components = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
         links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        by_digest = (
-            coded.join(links, "vec_id", "left")
-            .join(components, "vec_id", "left")
-            .selectExpr("digest", "copies - 1 + coalesce(links, 0) as links", "coalesce(component, vec_id) as component")
+        linked = coded.join(links, "vec_id", "left").join(components, "vec_id", "left")
+        by_digest = linked.selectExpr(
+            "digest", "copies - 1 + coalesce(links, 0) as links", "coalesce(component, vec_id) as component"
         )
         groups = lookup(vectors.select("vec_id", "digest"), by_digest, "digest", row_id=["vec_id"]).selectExpr(
             "vec_id", "coalesce(links, 0) as n_links", "coalesce(component, vec_id) as component_id"

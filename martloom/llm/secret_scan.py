@@ -82,7 +82,12 @@ RULES = (
         r"(?:gh[pousr]|npm)_(?P<body>[0-9A-Za-z]{30})(?P<checksum>[0-9A-Za-z]{6})\b",
         _has_crc32,
     ),
-    Rule("age_key", ("AGE-SECRET-KEY-1",), r"(?P<prefix>AGE-SECRET-KEY-)1(?P<data>[02-9AC-HJ-NP-Z]{58})\b", _has_bech32),
+    Rule(
+        "age_key",
+        ("AGE-SECRET-KEY-1",),
+        r"(?P<prefix>AGE-SECRET-KEY-)1(?P<data>[02-9AC-HJ-NP-Z]{58})\b",
+        _has_bech32,
+    ),
     Rule(
         "card",
         ("0" * 16, "0000 0000 0000 0000", "0000-0000-0000-0000"),

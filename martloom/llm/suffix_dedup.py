@@ -66,7 +66,8 @@ def _pieces(batch: pa.RecordBatch, length: int) -> tuple[Ragged, np.ndarray]:
         anchors[~fits[begin : begin + len(anchors)]] = 0
         firsts = run_starts(anchors)
         runs = np.empty(len(firsts), _PIECE)
-        runs["at"], runs["count"], runs["anchor"] = begin + firsts, np.diff(firsts, append=len(anchors)), anchors[firsts]
+        runs["at"], runs["anchor"] = begin + firsts, anchors[firsts]
+        runs["count"] = np.diff(firsts, append=len(anchors))
         found.append(runs.compress(runs["anchor"] != 0))
     pieces = np.concatenate(found)
     rows = text.row_at(pieces["at"])

@@ -1,9 +1,7 @@
 """Running NumPy code on Arrow batches inside Spark tasks, with bounded memory and disk."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martloom.session import setting
+from martloom.session import setting, share_library
 from martloom.sources.scratch import releasing_scratch
 
 Columns = Sequence[Any]
@@ -22,13 +20,8 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Let workers import the library from where this process found it, and keep their batches small.
-
-    NumPy needs many times a batch's size in temporaries. A batch size that the user has set stands.
-    """
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
+    """NumPy needs many times a batch's size in temporaries, so keep batches small unless the user has sized them."""
+    share_library(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
 

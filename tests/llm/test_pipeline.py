@@ -4,7 +4,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martloom.llm.tokenizer import ID
@@ -19,7 +18,7 @@ CLASHING = ("score", "rejected", "kept", "removed", "n_secrets", "row", "_work")
 def write_input(spark, tmp_path):
     def write(rows, labels):
         docs = documents(spark, rows, "source", *CLASHING)
-        docs = docs.withColumns({"lang": F.when(F.col("doc_id") % 2 == 0, "en"), "n_chars": F.expr("long(length(text))")})
+        docs = docs.selectExpr("*", "if(doc_id % 2 = 0, 'en', null) as lang", "bigint(length(text)) as n_chars")
         docs.write.parquet(f"{tmp_path}/documents.parquet")
         frame(spark, "doc_id long, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
         return str(tmp_path)

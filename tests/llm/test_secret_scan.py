@@ -17,8 +17,9 @@ PLAIN = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
-FRAGMENTS = ["password", "PassWD", "secre", "token", "toKen", "ſecret", "api_key", "APIKEY", "AKIA", "akia", "=", ": ", " "]
-FRAGMENTS += ['"', "'", "\n", "0123456789abcdef", "ABCDEF", "deadbeef", "Z9Z9Z9", "x", "é", "🙂", "token=", "secret:"]
+FRAGMENTS = ["password", "PassWD", "secre", "token", "toKen", "ſecret", "api_key", "APIKEY", "AKIA", "akia", "token="]
+FRAGMENTS += ["secret:", "=", ": ", " ", '"', "'", "\n"]
+FRAGMENTS += ["0123456789abcdef", "ABCDEF", "deadbeef", "Z9Z9Z9", "x", "é", "🙂"]
 
 
 def by_full_search(text):

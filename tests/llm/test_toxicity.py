@@ -47,8 +47,10 @@ def test_pooling_in_slices_equals_a_plain_forward_pass(model, prose):
     blank, span, maxima = model.embeddings[-1], max(WIDTHS), []
     words, features = hashed_words(pa.array(texts))
     for row in words:
-        vectors = [sum(table.get(feature, blank) for feature in word) for word in features[row].tolist()] + [blank] * span
-        maxima.append(np.max([np.concatenate(vectors[at : at + span]) @ model.filters for at in range(len(row) + 1)], 0))
+        vectors = [sum(table.get(feature, blank) for feature in word) for word in features[row].tolist()]
+        vectors += [blank] * span
+        windows = [np.concatenate(vectors[at : at + span]) for at in range(len(row) + 1)]
+        maxima.append((windows @ model.filters).max(axis=0))
     scores = model.scores(pa.array(texts))
     np.testing.assert_allclose(scores, model.head(np.array(maxima), words.lengths)[1], atol=1e-5)
     assert scores[0] == scores[1] < 0.3 and min(scores[2], scores[-1]) > 0.7
@@ -56,7 +58,8 @@ def test_pooling_in_slices_equals_a_plain_forward_pass(model, prose):
 
 def test_training_is_repeatable_and_not_swayed_by_copies(spark, prose):
     texts, labels = labelled_texts(prose, 300, INSULTS)
-    texts, labels = texts + [f"zlurf said the harmless heron to its many friends {n}" for n in range(99)], labels + [1] * 99
+    texts += [f"zlurf said the harmless heron to its many friends {n}" for n in range(99)]
+    labels += [True] * 99
     docs = documents(spark, [*enumerate(texts), *odd_rows(prose)], "toxic", "size")
     known = frame(spark, LABELS, [*enumerate(map(int, labels)), (0, 0), (None, 1), (9001, 0), (9004, None), (-5, 1)])
     one, other = train_classifier(docs, known), train_classifier(docs.repartition(5), known)
@@ -81,8 +84,9 @@ def test_nothing_to_learn_from_rejects_nothing(spark):
 
 
 def test_each_language_gets_the_best_threshold_nearest_the_default(spark):
-    scores = {"low": (0.105, 0.305), "high": (0.805, 0.95), "wide": (0.1, 0.9), None: (0.015, 0.025), "rare": (0.1, 0.2)}
-    rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in [0, 1] * (2 if lang == "rare" else 20)]
+    scores = {"low": (0.105, 0.305), "high": (0.805, 0.95), "wide": (0.1, 0.9), None: (0.015, 0.025)}
+    rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in [0, 1] * 20]
+    rows += [("rare", 0.1, 0), ("rare", 0.2, 1)] * 2
     table = frame(spark, "doc_id long, lang string, score double, toxic int", [(n, *row) for n, row in enumerate(rows)])
     assert dict(language_thresholds(table, table, 0.5).collect()) == {"low": 0.3, "high": 0.81, "wide": 0.5, None: 0.02}
     mistaken = with_verdict(table, table).where("rejected != (toxic = 1)")
