@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from martloom.llm.tasks import unused_name
 from martloom.operators.latest import top_per_key
 
+_BITMAP_WORDS = 2**20
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Let rows that repeat an id count once. If they differ, the one with the greatest content stands.
@@ -43,3 +45,25 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     joined = docs.join(findings.toDF("doc_id", name), "doc_id", "left")
     in_order = [F.col("`" + column.replace("`", "``") + "`") for column in docs.columns]
     return joined.select(*in_order, name), name
+
+
+def sift_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id may be in the column ``doc_id`` of ``ids``, and those whose id is surely not.
+
+    The ids are hashed into a bitmap of fixed size, which is broadcast, so no document is shuffled.
+    """
+    bit = f"pmod(xxhash64(bigint(doc_id)), {64 * _BITMAP_WORDS})"
+    word, mask = F.expr(f"{bit} div 64"), F.expr(f"shiftleft(1L, int({bit} % 64))")
+    name = unused_name(docs)
+    words = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).select(F.struct("*").alias(name))
+    is_set = (F.col(name)["word"] == word) & (F.col(name)["bits"].bitwiseAND(mask) != 0)
+    return docs.join(F.broadcast(words), is_set, "semi"), docs.join(F.broadcast(words), is_set, "anti")
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id is in ``ids``, and the others. Only those that sifting leaves in doubt are shuffled."""
+    possible, ruled_out = sift_by_ids(docs, ids)
+    name = unused_name(docs)
+    listed = ids.select(F.col("doc_id").alias(name)).distinct()
+    found, missing = (possible.join(listed, F.col("doc_id") == F.col(name), how) for how in ("semi", "anti"))
+    return found, ruled_out.union(missing)

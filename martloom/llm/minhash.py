@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.components import connected_components
-from martloom.llm.corpus import one_row_per_id, texts_of, with_findings
+from martloom.llm.corpus import one_row_per_id, split_by_ids, texts_of
 from martloom.llm.ragged import Ragged, hashed, offsets_of, run_starts, scrambled, split_words
 from martloom.llm.tasks import Columns, in_phases, map_batches, map_groups
 from martloom.operators.lookup import lookup
@@ -92,7 +92,8 @@ class MinHash:
         for row in np.array(signatures, np.uint64).reshape(-1, self.band_rows, self.bands).swapaxes(0, 1):
             buckets = scrambled(buckets + row)
         buckets = Ragged(buckets.ravel().view(np.int64), offsets_of(self.bands * (sets.lengths > 0)))
-        return batch["doc_id"], sets.lengths, [xxhash.xxh3_128_digest(shingles) for shingles in sets], buckets.to_lists()
+        digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
+        return batch["doc_id"], sets.lengths, digests, buckets.to_lists()
 
     def confirm(self, tile: pa.RecordBatch) -> Columns:
         """Compare each centre of a tile with the members outside its component, and link what that joins."""
@@ -183,7 +184,7 @@ def _components(texts: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame
     """The connected components among the first documents of the distinct shingle sets."""
     memberships = as_table(_memberships(sets, method))
     stars = as_table(_star_tiles(memberships))
-    candidates = as_table(texts.join(stars.select("doc_id").distinct(), "doc_id", "semi"))
+    candidates = as_table(split_by_ids(texts, stars)[0])
 
     def confirmed(tiles: DataFrame) -> DataFrame:
         filled = lookup(tiles, candidates, "doc_id", row_id=["tile"])
@@ -228,5 +229,5 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, one per id, with all their columns."""
     docs = one_row_per_id(docs)
-    docs, kept = with_findings(docs, near_duplicate_groups(docs, method).where("not kept").select("doc_id", "kept"))
-    return docs.where(F.isnull(kept)).drop(kept)
+    _, kept = split_by_ids(docs, near_duplicate_groups(docs, method).where("not kept"))
+    return kept
