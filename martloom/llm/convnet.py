@@ -29,7 +29,7 @@ _FILTERS_PER_WIDTH = _DIMENSIONS
 _SPAN = max(WIDTHS)
 _WINDOWS_PER_STEP = 8192
 # The length input levels off near this many words, so that no length can outweigh clear evidence.
-_LONG_TEXT_WORDS = 2000
+_LONG_TEXT_WORDS = 1000
 _LEAST_DOCUMENTS = 3
 # Few features go with the label for a reason. These are the log odds against it before the counts are seen.
 _DOUBT = 7.0
@@ -115,7 +115,10 @@ def _evidence(with_feature: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 class _Trainer:
-    """Mini-batch descent on the log loss: Adam for the dense weights, plain steps for the embeddings."""
+    """Mini-batch descent on the log loss: Adam for the dense weights, plain steps for the embeddings.
+
+    The rates fall evenly from twice their mean to zero, so that the last few batches do not sway the result.
+    """
 
     def __init__(self, documents: Sequence[np.ndarray], labels: np.ndarray, seed: int):
         self._random, self._labels = np.random.default_rng(seed), labels
@@ -139,7 +142,8 @@ class _Trainer:
         filters[:_DIMENSIONS] = np.tile(np.eye(_DIMENSIONS), len(WIDTHS))
         count = _TAPS.shape[1]
         prior = np.log((totals[1:] + 0.5) / (totals[:1] + 1))
-        self._dense = [np.float32(part) for part in (filters * _TAPS, np.zeros(count), np.full(count + 1, 0.1), prior)]
+        weights = np.append(np.full(count, 0.1), 0)
+        self._dense = [np.float32(part) for part in (filters * _TAPS, np.zeros(count), weights, prior)]
         self._moments = [np.zeros((2, *part.shape)) for part in self._dense]
         self._net = ConvNet(features, embeddings, *self._dense)
 
@@ -155,7 +159,7 @@ class _Trainer:
         peaks = (self._net.filters.T @ windows.T).argmax(axis=1)
         return rows[peaks[:, None] + np.arange(_SPAN)], windows[peaks]
 
-    def _step(self, step: int, batch: np.ndarray) -> None:
+    def _step(self, step: int, pace: float, batch: np.ndarray) -> None:
         net = self._net
         rows, windows = map(np.array, zip(*map(self._strongest_windows, batch), strict=True))
         word_counts = np.array([len(self._documents[number]) for number in batch])
@@ -163,20 +167,20 @@ class _Trainer:
         errors = (scores - self._labels[batch]) / len(batch)
         at_filters = (errors[:, None] * net.weights * (hidden > 0))[:, :-1]
         at_words = (at_filters[:, :, None] * net.filters.T).reshape(*rows.shape[:3], 1, _DIMENSIONS)
-        np.subtract.at(net.embeddings, rows, np.float32(_EMBEDDING_RATE * at_words))
+        np.subtract.at(net.embeddings, rows, np.float32(pace * _EMBEDDING_RATE * at_words))
         net.embeddings[-1] = 0
         at_taps = np.einsum("bfw,bf->wf", windows, at_filters) * _TAPS
         gradients = at_taps, at_filters.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)
         for part, (mean, square), gradient in zip(self._dense, self._moments, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            part -= _DENSE_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            part -= pace * _DENSE_RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
     def run(self, epochs: int) -> ConvNet:
         count = len(self._labels)
         steps = max(_LEAST_STEPS, epochs * count // _BATCH) if count else 0
         for step in range(1, steps + 1):
-            self._step(step, self._random.choice(count, min(count, _BATCH), replace=False))
+            self._step(step, 2 * (1 - step / steps), self._random.choice(count, min(count, _BATCH), replace=False))
         self._net.embeddings[np.arange(len(self._dimension)), self._dimension] += self._evidence[-1]
         return self._net
 
