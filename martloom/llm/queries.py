@@ -12,7 +12,7 @@ from martloom.llm.secret_scan import find_secrets
 from martloom.llm.suffix_dedup import remove_repeated_bytes
 from martloom.llm.token_files import read_token_files, write_token_files
 from martloom.llm.tokenizer import tokenizer_file
-from martloom.llm.toxicity import train_classifier, with_toxicity_score, with_verdict
+from martloom.llm.toxicity import judge_toxicity
 from martloom.sources.scratch import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -83,9 +83,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs, labels = _table(spark, data_dir), _table(spark, data_dir, "labels").where(~is_held_out)
-    scored = with_toxicity_score(docs, train_classifier(docs, labels)).select("doc_id", "lang", "score")
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
-    return with_verdict(scored, labels, TOXIC_SCORE).select(
+    return judge_toxicity(docs.select("doc_id", "text", "lang"), labels, TOXIC_SCORE).select(
         "doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"
     )
 

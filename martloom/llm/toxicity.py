@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.convnet import FEATURES_PER_WORD, ConvNet, fit, hashed_words
-from martloom.llm.corpus import texts_of
+from martloom.llm.corpus import sift_by_ids, texts_of
 from martloom.llm.minhash import shingle_sets
 from martloom.llm.ragged import Ragged
 from martloom.llm.tasks import Columns, map_batches, unused_name, with_results
@@ -111,18 +111,23 @@ def language_thresholds(scored: DataFrame, labels: DataFrame, default: float, le
     return outcomes.withColumn("rank", F.row_number().over(best_first)).where("rank = 1").select("lang", "threshold")
 
 
-def with_verdict(scored: DataFrame, labels: DataFrame, default: float = 0.5) -> DataFrame:
-    """Add or replace ``threshold``, calibrated on ``labels`` for the row's ``lang``, and ``rejected``.
-
-    A score at or above the threshold is rejected. A language with too few labels has ``default``.
-    ``scored`` is stored first, since it is read twice; leave out the columns that are not needed.
-    """
-    scored = as_table(scored)
-    thresholds = as_table(language_thresholds(scored, labels, default))
+def with_verdict(scored: DataFrame, thresholds: DataFrame, default: float) -> DataFrame:
+    """Add or replace ``threshold``, that of the row's ``lang`` or else ``default``, and ``rejected``: it is reached."""
     row = unused_name(scored)
-    judged = lookup(
-        scored.select(F.struct("*").alias(row), "doc_id", "lang"), thresholds, "lang", match_null=True, row_id=["doc_id"]
-    )
+    boxed = scored.select(F.struct("*").alias(row), "doc_id", "lang")
+    judged = lookup(boxed, as_table(thresholds), "lang", match_null=True, row_id=["doc_id"])
     threshold = F.coalesce("threshold", F.lit(default))
     verdict = F.col(row).withField("threshold", threshold).withField("rejected", F.col(row)["score"] >= threshold)
     return judged.select(verdict.alias(row)).select(f"{row}.*")
+
+
+def judge_toxicity(docs: DataFrame, labels: DataFrame, default: float = 0.5, model: ConvNet | None = None) -> DataFrame:
+    """Add or replace ``score``, ``threshold`` and ``rejected``. Reads ``doc_id``, ``text`` and ``lang``.
+
+    Thresholds are calibrated on all documents that ``labels`` marks. Without a ``model``, one is
+    trained first. All rows stay, no text is shuffled or stored, and an empty table stays empty.
+    """
+    model = model or train_classifier(docs, labels)
+    labelled, _ = sift_by_ids(docs.select("doc_id", "text", "lang"), labels)
+    thresholds = language_thresholds(with_toxicity_score(labelled, model), labels, default)
+    return with_verdict(with_toxicity_score(docs, model), thresholds, default)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.convnet import WIDTHS, fit, hashed_words
 from martloom.llm.queries import toxicity_scores
-from martloom.llm.toxicity import language_thresholds, train_classifier, with_toxicity_score, with_verdict
+from martloom.llm.toxicity import judge_toxicity, language_thresholds, train_classifier, with_verdict
 from tests.llm.texts import Prose, documents, odd_rows
 from tests.support import bag, frame
 
@@ -70,8 +70,8 @@ def test_training_is_repeatable_and_not_swayed_by_copies(spark, prose):
 
 def test_every_odd_row_gets_a_score_and_a_verdict(spark, model, prose):
     rows = odd_rows(prose)
-    scored = with_toxicity_score(documents(spark, rows, "lang", "score", "threshold", "_key"), model)
-    judged = with_verdict(scored, frame(spark, LABELS, []), default=0.7)
+    docs = documents(spark, rows, "lang", "score", "threshold", "_key")
+    judged = judge_toxicity(docs, frame(spark, LABELS, [(9001, 0), (None, 1)]), 0.7, model)
     found = judged.where("score between 0 and 1").select("doc_id", "threshold", "rejected", "_key")
     assert bag(found) == bag((doc_id, 0.7, False, "_key") for doc_id, _ in rows)
 
@@ -80,7 +80,7 @@ def test_nothing_to_learn_from_rejects_nothing(spark):
     nothing, no_labels = documents(spark, [], "lang"), frame(spark, LABELS, [])
     untrained = train_classifier(nothing, no_labels)
     assert untrained.scores(pa.array(["any text", None])).tolist() == pytest.approx([1 / 3, 1 / 3])
-    assert with_verdict(with_toxicity_score(nothing, untrained), no_labels).collect() == []
+    assert judge_toxicity(nothing, no_labels).collect() == []
 
 
 def test_each_language_gets_the_best_threshold_nearest_the_default(spark):
@@ -88,8 +88,9 @@ def test_each_language_gets_the_best_threshold_nearest_the_default(spark):
     rows = [(lang, pair[toxic], toxic) for lang, pair in scores.items() for toxic in [0, 1] * 20]
     rows += [("rare", 0.1, 0), ("rare", 0.2, 1)] * 2
     table = frame(spark, "doc_id long, lang string, score double, toxic int", [(n, *row) for n, row in enumerate(rows)])
-    assert dict(language_thresholds(table, table, 0.5).collect()) == {"low": 0.3, "high": 0.81, "wide": 0.5, None: 0.02}
-    mistaken = with_verdict(table, table).where("rejected != (toxic = 1)")
+    thresholds = language_thresholds(table, table, 0.5)
+    assert dict(thresholds.collect()) == {"low": 0.3, "high": 0.81, "wide": 0.5, None: 0.02}
+    mistaken = with_verdict(table, thresholds, 0.5).where("rejected != (toxic = 1)")
     assert bag(mistaken.select("lang")) == bag([("rare",), ("rare",)])
 
 
