@@ -14,7 +14,7 @@ from martloom.llm.packing import pack
 from martloom.llm.queries import SEQUENCE_END_ID, TOKENIZER
 from martloom.llm.secret_scan import redact_secrets
 from martloom.llm.tokenizer import tokenizer_file
-from martloom.llm.toxicity import train_classifier, with_toxicity_score, with_verdict
+from martloom.llm.toxicity import judge_toxicity
 from martloom.sources.scratch import as_table, releasing_scratch
 
 
@@ -34,8 +34,7 @@ def _unboxed(boxed: DataFrame, is_edited: str = "false") -> DataFrame:
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose score reaches their language's threshold. Both are learned from the table ``labels``."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scored = with_toxicity_score(_boxed(docs, "lang"), train_classifier(docs, labels))
-    return _unboxed(with_verdict(scored, labels).where("not rejected"))
+    return _unboxed(judge_toxicity(_boxed(docs, "lang"), labels).where("not rejected"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
