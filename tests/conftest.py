@@ -1,6 +1,7 @@
 """One small Spark session for all tests, and the folders of tables that they read."""
 
 import os
+import threading
 from collections.abc import Iterator
 
 import pytest
@@ -72,3 +73,21 @@ def as_if_huge(spark) -> Iterator[None]:
         setting(spark, "spark.sql.shuffle.partitions", "3"),
     ):
         yield
+
+
+@pytest.fixture
+def losing_shuffles(spark) -> Iterator[None]:
+    """Forget all map output again and again, at ever longer intervals so that every job can finish."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        pause = 0.3
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.3
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
