@@ -76,12 +76,25 @@ def _risk_group(day: Column) -> Column:
     return F.struct("employment_type", band.cast("int").alias("band")).alias("risk_group")
 
 
+def _year_weights(by_year: DataFrame) -> DataFrame:
+    """Each year's leaving rate relative to that of the year in which the average leaver went.
+
+    Staying through a year in which hardly any leaving is on record says little about a person.
+    """
+    years = by_year.groupBy("years_ago").agg(
+        F.sum("gone").alias("leavers"), F.expr("cast(try_divide(sum(gone), sum(exposed)) as decimal(13, 12)) as rate")
+    )
+    usual = years.agg(F.expr("try_divide(sum(leavers * rate), sum(leavers))")).scalar()
+    weight = F.coalesce(F.try_divide("rate", usual), F.lit(1)).cast("decimal(15, 6)")
+    return years.select("years_ago", weight.alias("weight"))
+
+
 def _leaving_rates(people: DataFrame, cutoff: date) -> DataFrame:
     """The yearly chance of leaving for every risk group that ``people`` were or are in.
 
     Every year since the first recorded leaving gives examples: everyone employed at its start, labelled
     by whether they left during it. A type with few examples leans on the overall rate, and a band with
-    few on its type's rate. Only counts are summed, so the result is the same in every run.
+    few on its type's rate. Only exact numbers are summed, so the result is the same in every run.
     """
     first_leaving = people.agg(F.min("termination_date")).first()[0] or cutoff
     years = F.greatest(cutoff.year + 1 - F.year(F.greatest("hire_date", F.lit(first_leaving))), F.lit(0))
@@ -90,11 +103,16 @@ def _leaving_rates(people: DataFrame, cutoff: date) -> DataFrame:
     at_risk = (F.col("years_ago") > 0) & F.coalesce(F.col("hire_date") < start, F.lit(True))
     at_risk &= left_by.isNull() | (left_by >= start)
     is_gone = at_risk & (left_by < F.add_months(start, 12))
-    groups = as_table(
+    by_year = as_table(
         people.withColumn("years_ago", F.explode(F.sequence(F.lit(0), years)))
-        .groupBy(_risk_group(start))
+        .groupBy(_risk_group(start), "years_ago")
         .agg(F.count_if(at_risk).alias("exposed"), F.count_if(is_gone).alias("gone"))
     )
+    groups = as_table(
+        by_year.join(_year_weights(by_year), "years_ago")
+        .groupBy("risk_group")
+        .agg(F.expr("double(sum(exposed * weight)) as exposed"), F.sum("gone").alias("gone"))
+    )
     overall = groups.agg((F.sum("gone") + 1) / (F.sum("exposed") + 2)).scalar()
     same_type = Window.partitionBy("risk_group.employment_type")
     type_rate = (F.sum("gone").over(same_type) + _PRIOR_PERSON_YEARS * overall) / (

@@ -124,7 +124,7 @@ def test_attrition_scores_learn_from_leavers_of_long_ago(spark, tmp_path):
     rows = [row | {"termination_date": date(2008, 5, 1)} for row in rows[:29]] + rows[29:]
     scored = workforce.attrition_risk_model(spark, write_tables(tmp_path, {"employees_raw": rows}))
     scores = dict(scored.drop("left_in_year").collect())
-    assert scores["A29"] > 0.2 > 0.01 > scores["B0"]
+    assert scores["A29"] > 0.5 > 0.2 > scores["B0"]
 
 
 def test_everyone_active_at_the_cutoff_is_scored(spark, messy_dir):
