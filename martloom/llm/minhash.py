@@ -7,6 +7,7 @@ edge from its centre to each member. Every edge is confirmed on the full shingle
 A member that does not link with the centre may still link with another member. In the buckets that the
 stars leave divided, each such stray becomes a centre in its turn, so the components are those that all
 pairs of every bucket would give. Comparisons run in tiles of bounded size, and only spanning links leave them.
+Where a bucket has very many strays, as under a common template, counting shingles first rules most of them out.
 """
 
 from dataclasses import dataclass
@@ -84,6 +85,16 @@ class MinHash:
     band_rows: int = 6
     block_shingles: int = 200_000
 
+    @property
+    def threshold(self) -> Fraction:
+        """The similarity as a ratio of integers, so that a pair right on it is judged exactly."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
+    def shingles(self, batch: pa.RecordBatch) -> Columns:
+        """One row per document and distinct shingle."""
+        sets = shingle_sets(batch["text"], self.shingle_words)
+        return batch["doc_id"].take(sets.owners), batch["component"].take(sets.owners), sets.values.view(np.int64)
+
     def sketch(self, batch: pa.RecordBatch) -> Columns:
         """The size, digest and buckets of each document's shingle set."""
         sets = shingle_sets(batch["text"], self.shingle_words)
@@ -99,7 +110,7 @@ class MinHash:
         """Compare each centre of a tile with the members outside its component, and link what that joins."""
         sets, component = shingle_sets(tile["text"], self.shingle_words), tile["component"].to_numpy().copy()
         is_centre, is_member = (tile[role].to_numpy(zero_copy_only=False) for role in ("is_centre", "is_member"))
-        needed, sizes = Fraction(self.similarity).limit_denominator(10**6), sets.lengths
+        needed, sizes = self.threshold, sets.lengths
         _, codes, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
         is_common = holders[codes] > 1
         common = Ragged(codes[is_common], offsets_of(is_common)[sets.offsets])
@@ -143,8 +154,8 @@ def _star_tiles(memberships: DataFrame) -> DataFrame:
     return ends.selectExpr("*", "not is_centre as is_member", "doc_id as component")
 
 
-def _stray_tiles(members: DataFrame, method: MinHash) -> DataFrame:
-    """In every divided bucket, each block of strays with each later block of strays or of the largest component."""
+def _divided_buckets(members: DataFrame, method: MinHash) -> DataFrame:
+    """The buckets with several components: the ``largest``, and how many blocks it and the strays need."""
     parts = members.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
     )
@@ -155,7 +166,34 @@ def _stray_tiles(members: DataFrame, method: MinHash) -> DataFrame:
         F.bit_xor("roster").alias("roster"),
     )
     # Several bands often hold the very same documents.
-    divided = as_table(buckets.where("stray_blocks > 0").dropDuplicates(["roster"]))
+    return as_table(buckets.where("stray_blocks > 0").dropDuplicates(["roster"]))
+
+
+def _able_to_link(members: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """Leave out the members that provably link with no other component of their bucket, in linear time.
+
+    A shingle that only one component has is in no intersection across components, but it counts in
+    the union. So do the partner's own such shingles, of which it has at least the bucket's minimum.
+    """
+    texts = candidates.join(members.select("doc_id", "component").distinct(), "doc_id")
+    shingles = as_table(map_batches(texts, method.shingles, "doc_id long, component long, shingle long"))
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) as is_shared"))
+    marked = lookup(shingles, as_table(holders.where("is_shared")), "shingle", row_id=["doc_id"])
+    counts = marked.groupBy("doc_id").agg(F.expr("count(is_shared) shared"), F.expr("count_if(is_shared is null) own"))
+    counted = as_table(members.join(counts, "doc_id"))
+    fewest = as_table(counted.groupBy("bucket").agg(F.min("own").alias("fewest")))
+    is_able = f"shared * {method.threshold.denominator} >= (shared + own + fewest) * {method.threshold.numerator}"
+    return lookup(counted, fewest, "bucket", row_id=["doc_id"]).where(is_able).select(members.columns)
+
+
+def _stray_tiles(members: DataFrame, candidates: DataFrame, method: MinHash) -> DataFrame:
+    """In every divided bucket, each block of strays with each later block of strays or of the largest component."""
+    divided = _divided_buckets(members, method)
+    if not divided.where("stray_blocks > 1").isEmpty():
+        sized = lookup(members, divided, "bucket", row_id=["doc_id"])
+        few, many = (sized.where(f"stray_blocks {size}").select(members.columns) for size in ("= 1", "> 1"))
+        members = as_table(few.union(_able_to_link(as_table(many), candidates, method)))
+        divided = _divided_buckets(members, method)
     placed = lookup(members, divided, "bucket", row_id=["doc_id"]).where("largest is not null")
     placed = placed.withColumn(
         "block",
@@ -192,7 +230,7 @@ def _components(texts: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame
 
     components = connected_components(confirmed(stars))
     others = memberships.where("size > 2").select("bucket", "doc_id", "weight")
-    more = confirmed(_stray_tiles(as_table(_with_component(others, components, "doc_id")), method))
+    more = confirmed(_stray_tiles(as_table(_with_component(others, components, "doc_id")), candidates, method))
     return components if more.isEmpty() else connected_components(components.union(more))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martloom.llm.components import connected_components
 from martloom.llm.embedding_dedup import CosineSearch, estimated_cosines, near_duplicate_vectors, quantized, rotated
 from martloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_groups, shingle_sets, signature
+from martloom.llm.tasks import map_groups
 from tests.llm.texts import documents, odd_rows, one_per_id
 from tests.support import bag, frame
 
@@ -82,6 +83,22 @@ def test_groups_match_all_pairs_when_stars_alone_would_lose_links(spark, prose,
     assert 10 < len({component for _, size, component, _ in expected if size == 117}) < 100
 
 
+def test_crowds_under_one_template_are_not_compared_pair_by_pair(spark, prose, monkeypatch):
+    template, endings, sent = prose.text(100), [prose.text(20), prose.text(20)], []
+    texts = [f"{template} {prose.text(20)}" for _ in range(200)]
+    texts += [f"{template} {endings[number % 2]} {number}" for number in range(200)]
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr("martloom.llm.minhash.map_groups", counting)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), MinHash(block_shingles=1000))
+    assert bag(found) == bag(groups_by_all_pairs(enumerate(texts), 5))
+    _, sent_for_strays = sent
+    assert sent_for_strays < len(texts)
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark, prose):
     text = prose.text(200)
     rows = [(3, text), (3, text), (5, prose.edited(text, 1)), (None, text), (7, None), (8, None)]
