@@ -50,7 +50,9 @@ def _type_name(kind: pa.DataType) -> str:
 
 def _faults(declared: StructType, read_schema: Callable[[str], pa.Schema], files: Sequence[str]) -> list[str]:
     def fault(file: str) -> str:
-        wrong = schema_faults(declared, {column.name: _type_name(column.type) for column in read_schema(file)})
+        in_path = {column.name: column.dataType.simpleString() for column in declared if f"/{column.name}=" in file}
+        in_file = {column.name: _type_name(column.type) for column in read_schema(file)}
+        wrong = schema_faults(declared, in_path | in_file)
         return wrong and f"{wrong} (in {file})"
 
     with ThreadPoolExecutor(_THREADS) as pool:

@@ -39,7 +39,8 @@ def read_raw(spark: SparkSession, folder: str, table: str, verify: bool = False)
     rows = spark.read.schema(SCHEMAS[table]).parquet(f"{folder}/{table_file(table)}")
     if verify:
         verify_files(spark, table, rows.inputFiles())
-    return rows
+    # Spark puts the columns of partition folders last.
+    return rows if rows.columns == SCHEMAS[table].names else rows.select(SCHEMAS[table].names)
 
 
 def loaded_rows(table: str, stored: DataFrame) -> DataFrame:

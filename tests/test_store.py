@@ -216,6 +216,12 @@ def test_one_bad_file_among_good_ones_is_named(spark, tmp_path, monkeypatch, fil
         read_raw(spark, str(folder), QUOTES, verify=True)
 
 
+def test_a_column_may_lie_in_the_names_of_partition_folders(spark, tmp_path):
+    quotes = raw_frame(spark, QUOTES, [{"rate_date": date(2024, 1, 5)}])
+    quotes.write.parquet(f"{tmp_path}/{QUOTES}.parquet", partitionBy="rate_date")
+    assert bag(read_raw(spark, str(tmp_path), QUOTES, verify=True)) == bag(quotes)
+
+
 def test_scratch_goes_with_its_block_unless_it_is_kept(spark):
     before = scratch_files(spark)
     with releasing_scratch(spark):
