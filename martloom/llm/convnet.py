@@ -10,15 +10,16 @@ Each feature has this evidence in a dimension picked by its hash, so that severa
 """
 
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from martloom.llm.ragged import Ragged, hashed, split_words
+from martloom.llm.ragged import Ragged, hashed, run_starts, split_words
 
 STEM_LENGTHS = (5, 7)
 FEATURES_PER_WORD = 1 + len(STEM_LENGTHS)
@@ -33,6 +34,7 @@ _LONG_TEXT_WORDS = 1000
 _LEAST_DOCUMENTS = 3
 # Few features go with the label for a reason. These are the log odds against it before the counts are seen.
 _DOUBT = 7.0
+_NEGLIGIBLE_WEIGHT = 0.01
 _BATCH = 32
 _LEAST_STEPS = 300
 _WORD_DROPOUT = 0.1
@@ -71,7 +73,7 @@ def _rows(known: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ConvNet:
-    """Only the hash buckets that training reached have an embedding. The last row, all zero, serves the others."""
+    """Only the hash buckets that training moved have an embedding. The last row, all zero, serves the others."""
 
     features: np.ndarray
     embeddings: np.ndarray
@@ -105,6 +107,14 @@ class ConvNet:
         return self.head(np.ascontiguousarray(maxima[:, ::2].T), words.lengths)[1]
 
 
+def _document_frequencies(documents: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur, and in how many of the documents."""
+    values = Ragged.of([np.unique(document) for document in documents], np.uint8).values
+    values.sort()
+    firsts = run_starts(values)
+    return values[firsts], np.diff(firsts, append=len(values))
+
+
 def _evidence(with_feature: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Each feature's log odds ratio, if positive, times the probability that it is no accident of the counts."""
     cells = np.maximum([with_feature, totals[:, None] - with_feature], 0) + (totals[:, None] + 1) / (totals.sum() + 2)
@@ -120,14 +130,17 @@ class _Trainer:
     The rates fall evenly from twice their mean to zero, so that the last few batches do not sway the result.
     """
 
-    def __init__(self, documents: Sequence[np.ndarray], labels: np.ndarray, seed: int):
-        self._random, self._labels = np.random.default_rng(seed), labels
-        distinct = Ragged.of([np.unique(document) for document in documents], np.uint32)
-        features, frequency = np.unique(distinct.values, return_counts=True)
-        features = features[frequency >= _LEAST_DOCUMENTS]
-        self._documents = [_rows(features, document) for document in documents]
-        rows, row_labels = _rows(features, distinct.values), np.repeat(labels, distinct.lengths)
-        counts = np.array([np.bincount(rows[row_labels == label], minlength=len(features) + 1) for label in (0, 1)])
+    def __init__(self, documents: list[np.ndarray], labels: np.ndarray, seed: int):
+        """Takes the list over, and replaces each text's features in it by their embedding rows."""
+        self._random, self._documents, self._labels = np.random.default_rng(seed), documents, labels
+        features, frequency = _document_frequencies(documents)
+        features, frequency = features[frequency >= _LEAST_DOCUMENTS], frequency[frequency >= _LEAST_DOCUMENTS]
+        for number, document in enumerate(documents):
+            documents[number] = _rows(features, document)
+        rows, in_positives = _document_frequencies(compress(self._documents, labels))
+        counts = np.zeros((2, len(features) + 1), np.int64)
+        counts[1, rows] = in_positives
+        counts[0, :-1] = frequency - counts[1, :-1]
         totals = np.bincount(labels, minlength=2)
         # A training text sees the evidence of the other texts only, as a new text will. The last row has it all.
         left_out = ([1, 0], [0, 1], [0, 0])
@@ -136,8 +149,9 @@ class _Trainer:
         self._dimension = np.append(features % _DIMENSIONS, 0).astype(np.int64)
 
         # Rare features start at zero, since noise would let the network know single texts by them.
-        scales = 0.1 * np.minimum(1, np.append(frequency[frequency >= _LEAST_DOCUMENTS], 0) / 1000)
-        embeddings = np.float32(scales[:, None] * self._random.standard_normal((len(scales), _DIMENSIONS)))
+        scales = 0.1 * np.minimum(1, np.append(frequency, 0) / 1000)
+        embeddings = self._random.standard_normal((len(scales), _DIMENSIONS), np.float32)
+        embeddings *= scales[:, None]
         filters = self._random.normal(0, 0.05, _TAPS.shape)
         filters[:_DIMENSIONS] = np.tile(np.eye(_DIMENSIONS), len(WIDTHS))
         count = _TAPS.shape[1]
@@ -181,10 +195,16 @@ class _Trainer:
         steps = max(_LEAST_STEPS, epochs * count // _BATCH) if count else 0
         for step in range(1, steps + 1):
             self._step(step, 2 * (1 - step / steps), self._random.choice(count, min(count, _BATCH), replace=False))
-        self._net.embeddings[np.arange(len(self._dimension)), self._dimension] += self._evidence[-1]
-        return self._net
+        net = self._net
+        net.embeddings[np.arange(len(self._dimension)), self._dimension] += self._evidence[-1]
+        used = np.flatnonzero(np.abs(net.embeddings).max(axis=1) > _NEGLIGIBLE_WEIGHT)
+        return replace(net, features=net.features[used], embeddings=net.embeddings[[*used, -1]])
 
 
-def fit(documents: Sequence[np.ndarray], labels: Sequence[int], epochs: int = 3, seed: int = 0) -> ConvNet:
-    """Train on texts given as one row of ``hashed_words`` features per word, with labels 0 and 1."""
+def fit(examples: Iterable[tuple[np.ndarray, int]], epochs: int = 3, seed: int = 0) -> ConvNet:
+    """Train on pairs of a text, as one row of ``hashed_words`` features per word, and its label 0 or 1."""
+    documents, labels = [], []
+    for document, label in examples:
+        documents.append(document)
+        labels.append(label)
     return _Trainer(documents, np.array(labels, np.int8), seed).run(epochs)

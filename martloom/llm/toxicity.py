@@ -73,9 +73,8 @@ def train_classifier(
     chosen = _sample(texts, _known_labels(labels), sample_rows, sample_bytes)
     ids = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen.keys(), pa.int64())}))
     sampled = texts.join(F.broadcast(ids), "doc_id", "semi")
-    examples = sorted(map_batches(sampled, _examples, "doc_id long, features binary, sketch binary").collect())
-    kept = list(_without_copies(examples, chosen))
-    return fit([features for features, _ in kept], [label for _, label in kept])
+    examples = map_batches(sampled, _examples, "doc_id long, features binary, sketch binary")
+    return fit(_without_copies(sorted(examples.collect()), chosen))
 
 
 def _score(model: ConvNet, texts: pa.Array) -> Columns:

@@ -18,7 +18,7 @@ LABELS = "doc_id long, toxic int"
 
 def trained_on(texts, labels):
     words, features = hashed_words(pa.array(texts))
-    return fit([features[row] for row in words], labels)
+    return fit(zip((features[row] for row in words), labels, strict=True))
 
 
 def labelled_texts(prose, count, toxic, harmless=("",)):
