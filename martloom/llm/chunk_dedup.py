@@ -70,7 +70,7 @@ def content_chunks(docs: DataFrame, chunk_bytes: int = 48) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), partial(_chunks, chunk_bytes), ddl)
 
 
-def _alignments(chunks: DataFrame, reach: int) -> DataFrame:
+def _alignments(chunks: DataFrame, reach: int, within_documents: bool) -> DataFrame:
     """For each run of copied chunks: the ``excerpt`` of the source to compare it with, and ``at`` which byte."""
     firsts = chunks.groupBy("digest").agg(
         F.min("doc_id").alias("source"),
@@ -79,7 +79,7 @@ def _alignments(chunks: DataFrame, reach: int) -> DataFrame:
     )
     copies = lookup(chunks, as_table(firsts.where("n > 1").drop("n")), "digest", row_id=["doc_id", "start"])
     runs = (
-        copies.where("source is not null and (source != doc_id or source_start != start)")
+        copies.where("source < doc_id or source_start < start" if within_documents else "source < doc_id")
         .groupBy("doc_id", "source", F.expr("start - source_start as shift"), F.expr(f"start div {_STRETCH_BYTES}"))
         .agg(
             F.expr(f"greatest(0, min(source_start) - {reach}) as first"),
@@ -131,12 +131,15 @@ def _cut(min_bytes: int, texts: pa.Array, findings: pa.Array) -> Columns:
     return pa.array(results, pa.binary()).view(pa.string()), removed
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, chunk_bytes: int = 48) -> DataFrame:
-    """Take passages out of ``text`` that occur earlier, in a document with a smaller id or in the same one.
+def remove_repeated_passages(
+    docs: DataFrame, min_bytes: int = 128, chunk_bytes: int = 48, within_documents: bool = False
+) -> DataFrame:
+    """Take passages out of ``text`` that a document with a smaller id has too.
 
     Adds ``removed``: ``start`` and exclusive ``end`` of each passage in the UTF-8 bytes of the given
     text. Only verbatim copies of ``min_bytes`` or more go, in whole words, and the first copy stays. A
     passage is found once it holds a whole chunk, which is all but sure from five times ``chunk_bytes`` on.
+    A document may repeat itself, as in a refrain, unless ``within_documents`` is set.
 
     First copies are found by a partial aggregate, and each excerpt of a source is cut once however
     many documents ask for it. What is gathered per document is in proportion to its own length.
@@ -148,7 +151,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, chunk_bytes:
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     with in_phases(docs.sparkSession):
         chunks = as_table(content_chunks(texts, chunk_bytes))
-        alignments = as_table(_alignments(chunks, reach=max(min_bytes, 5 * chunk_bytes)))
+        alignments = as_table(_alignments(chunks, max(min_bytes, 5 * chunk_bytes), within_documents))
         requests = alignments.selectExpr("excerpt.source as doc_id", "excerpt").distinct()
         wanted = requests.groupBy("doc_id").agg(F.collect_list("excerpt").alias("wanted"))
         ddl = "excerpt struct<source:long, first:int, last:int>, content binary"

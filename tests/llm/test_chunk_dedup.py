@@ -42,18 +42,19 @@ def test_later_copies_of_planted_passages_go_whole(spark, prose, as_if_huge, tin
     assert {row.doc_id: row.text for row in result.collect()} == expected
 
 
-def test_short_repeats_stay_and_cuts_respect_characters(spark, prose):
+def test_short_repeats_and_refrains_stay_and_cuts_respect_characters(spark, prose):
     line, unspaced = prose.text(12), "".join(chr(prose.randrange(0x4E00, 0x9000)) for _ in range(300))
     rows = [(1, f"{line} 丁{unspaced}丁"), (2, f"{prose.text(30)} {line}"), (3, f"倁{unspaced}七"), (4, line)]
+    rows.append((5, prose.text(60) * 3))
     result = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
-    assert [row.text for row in result] == [rows[0][1], rows[1][1], "倁七", line]
-    assert [[tuple(span) for span in row.removed] for row in result] == [[], [], [(3, 903)], []]
+    assert [row.text for row in result] == [rows[0][1], rows[1][1], "倁七", line, rows[4][1]]
+    assert [[tuple(span) for span in row.removed] for row in result] == [[], [], [(3, 903)], [], []]
 
 
 def test_odd_rows_are_unchanged_but_for_their_own_repeats(spark, prose):
     rows = odd_rows(prose)
     rows.append((9100, dict(rows)[9007]))
-    result = remove_repeated_passages(documents(spark, rows, "sources", "_work", "removed"))
+    result = remove_repeated_passages(documents(spark, rows, "sources", "_work", "removed"), within_documents=True)
     assert result.columns == ["doc_id", "text", "sources", "_work", "removed"]
     found = result.select("doc_id", "text").collect()
     texts, repetitive = dict(found), (9008, 9009, 9100)

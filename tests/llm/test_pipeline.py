@@ -30,7 +30,7 @@ def test_planted_cases_are_caught_stage_by_stage(spark, prose, plain_ids, write_
     # The insult and the password are made up.
     passage, ends = prose.text(60), [f"{n} {prose.text(80)} {n}" for n in range(4)]
     clean = [(n, prose.text(100)) for n in range(60)] + [(300, f"{ends[0]} {passage} {ends[1]}")]
-    clean += [row for row in odd_rows(prose) if row[0] not in (9008, 9009)]
+    clean += odd_rows(prose)
     toxic = [(100 + n, f"{prose.text(30)} grobnik {prose.text(30)}") for n in range(30)]
     copies = [(200, clean[0][1]), (201, prose.edited(clean[1][1], 1))]
     edited = [(301, f"{ends[2]} {passage} {ends[3]}"), (302, passage), (400, "my password=made-up-value here")]

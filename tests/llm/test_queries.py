@@ -70,7 +70,7 @@ def test_passages_removed_are_earlier_text_and_no_long_one_is_left_twice(spark,
     for (doc_id, text), row in zip(rows, sorted(queries.passages_removed(spark, small_dir).collect()), strict=True):
         data, words = text.encode(), row.text.split(" ")
         assert (row.n_removed, row.n_spans) == (len(data) - len(row.text.encode()), len(row.removed))
-        assert all(data[start : start + 80] in earlier + data[: start + 79] for start, _ in row.removed)
+        assert all(data[start : start + 80] in earlier for start, _ in row.removed)
         assert all(holder.setdefault(tuple(words[at : at + 50]), doc_id) == doc_id for at in range(len(words) - 49))
         earlier += data
 
