@@ -16,9 +16,10 @@ from martloom.llm.ragged import Ragged, offsets_of, scrambled, split_words
 ID = np.dtype("<u4")
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_CACHE_SLOTS = 2**21
-_CACHED_BYTES = 24
-_CACHED_IDS = 11
+# With 16-bit ids, an entry takes 32 bytes and the cache 32 MB per worker. Longer words seldom repeat.
+_CACHE_SLOTS = 2**20
+_CACHED_BYTES = 16
+_CACHED_IDS = 7
 _WORDS_PER_CALL = 256
 
 
@@ -33,6 +34,15 @@ def load_codec(path: str) -> "Codec":
     return Codec(Tokenizer.from_file(path))
 
 
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter from a to z and a comma or full stop, which leaves far fewer distinct words."""
+    text = Ragged.from_binary(texts)
+    stops = 1 + np.flatnonzero((text.values[1:] == ord(",")) | (text.values[1:] == ord(".")))
+    stops = stops[(text.values[stops - 1] >= ord("a")) & (text.values[stops - 1] <= ord("z"))]
+    spaced = Ragged(np.insert(text.values, stops, ord(" ")), text.offsets + np.searchsorted(stops, text.offsets))
+    return spaced.to_binary().view(pa.large_string())
+
+
 class Codec:
     """Encodes and decodes whole batches exactly as the tokenizer does without special tokens, truncation or padding."""
 
@@ -48,7 +58,7 @@ class Codec:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of every text, followed by ``end_id`` if one is given. Null is the empty text."""
         if self._drops_white_space:
-            words, vocabulary = split_words(texts)
+            words, vocabulary = split_words(_with_stops_apart(texts) if self._splits_off_stops else texts)
             by_word = self._word_ids(vocabulary).take(words.values)
             ids = Ragged(by_word.values, by_word.offsets[words.offsets])
         else:
@@ -78,6 +88,13 @@ class Codec:
         is_dropped = all(np.array_equal(self.encode_one(gap.join(["", *words, ""])), apart) for gap in _WHITE_SPACE)
         return is_dropped and set(_WHITE_SPACE).isdisjoint("".join(self.added_tokens))
 
+    @cached_property
+    def _splits_off_stops(self) -> bool:
+        """Whether the tokenizer itself ends a word at a comma or full stop."""
+        splitter = self._tokenizer.pre_tokenizer
+        is_split = splitter is not None and len(splitter.pre_tokenize_str("one, two.")) == 4
+        return is_split and set(",.").isdisjoint("".join(self.added_tokens))
+
     @cached_property
     def _cache(self) -> np.ndarray:
         """A table of fixed size in which a word has one slot and takes it over from the word before."""
