@@ -29,28 +29,32 @@ def _as_stars(batch: pa.RecordBatch) -> Columns:
     return nodes[parents < nodes], parents[parents < nodes]
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether the edges form stars: no node has two parents, or both a parent and a child."""
-    roles = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) as (node, as_child, as_parent)")
-    return roles.groupBy("node").agg(F.expr("sum(as_child) + max(as_parent) as roles")).where("roles > 1").isEmpty()
+def _parents(edges: DataFrame) -> DataFrame:
+    """The ``least_parent`` of every node that has one. It ``is_settled`` if it has no other parent and no child."""
+    ends = edges.selectExpr("stack(2, node, parent, parent, null) as (node, parent)")
+    nodes = ends.groupBy("node").agg(
+        F.min("parent").alias("least_parent"),
+        F.expr("min(parent) = max(parent) and count(parent) = count(*) as is_settled"),
+    )
+    return nodes.where("least_parent is not null")
 
 
-def _climbed(edges: DataFrame) -> DataFrame:
+def _climbed(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Point each node at its grandparent, and hand its other parents over to its least one."""
-    least = as_table(edges.groupBy("node").agg(F.min("parent").alias("least_parent")))
     edges = lookup(lookup(edges, least, "node"), least.toDF("parent", "grandparent"), "parent")
-    one, other = F.expr("if(parent = least_parent, node, least_parent)"), F.coalesce("grandparent", "parent")
-    return edges.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("a", "b").distinct()
+    return edges.selectExpr("if(parent = least_parent, node, least_parent) as a", "coalesce(grandparent, parent) as b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every node that reaches a smaller one.
 
-    ``links`` has two long columns without nulls. Each pass halves the depth of every tree and is
-    written to the shared folder, so a lost executor costs part of one pass.
+    ``links`` has two long columns without nulls. Each pass halves the depth of every tree, adds no
+    link, and is written to the shared folder, so a lost executor costs part of one pass.
     """
     while True:
         edges = as_table(map_batches(links, _as_stars, "node long, parent long"))
-        if _is_settled(edges):
-            return edges.toDF("node", "component")
-        links = _climbed(edges)
+        nodes = as_table(_parents(edges))
+        least = nodes.drop("is_settled")
+        if nodes.where("not is_settled").isEmpty():
+            return least.toDF("node", "component")
+        links = _climbed(edges, least)

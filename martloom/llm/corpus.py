@@ -64,6 +64,6 @@ def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     """The documents whose id is in ``ids``, and the others. Only those that sifting leaves in doubt are shuffled."""
     possible, ruled_out = sift_by_ids(docs, ids)
     name = unused_name(docs)
-    listed = ids.select(F.col("doc_id").alias(name)).distinct()
+    listed = ids.select(F.col("doc_id").alias(name))
     found, missing = (possible.join(listed, F.col("doc_id") == F.col(name), how) for how in ("semi", "anti"))
     return found, ruled_out.union(missing)
