@@ -159,10 +159,13 @@ def _divided_buckets(members: DataFrame, method: MinHash) -> DataFrame:
     parts = members.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
     )
+    # Few strays are cheap to repeat, so the largest component then goes to more tasks, in smaller blocks.
+    full = method.block_shingles
+    main_block = F.expr(f"least({full}, greatest({full} / 8, 2 * (sum(weight) - max(weight))))")
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("largest"),
         method.blocks("sum(weight) - max(weight)").alias("stray_blocks"),
-        method.blocks("max(weight)").alias("main_blocks"),
+        F.ceil(F.max("weight") / main_block).alias("main_blocks"),
         F.bit_xor("roster").alias("roster"),
     )
     # Several bands often hold the very same documents.
