@@ -4,6 +4,7 @@ Token ids travel between operators as binary columns of little-endian unsigned 3
 """
 
 import os
+import string
 from functools import cache, cached_property
 
 import numpy as np
@@ -20,7 +21,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _CACHE_SLOTS = 2**20
 _CACHED_BYTES = 16
 _CACHED_IDS = 7
-_WORDS_PER_CALL = 256
+_LAST_LATIN_LETTER = 0x17F
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,11 +35,15 @@ def load_codec(path: str) -> "Codec":
     return Codec(Tokenizer.from_file(path))
 
 
-def _with_stops_apart(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter from a to z and a comma or full stop, which leaves far fewer distinct words."""
+def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+
+def _with_stops_apart(texts: pa.Array, marks: str) -> pa.Array:
+    """Put a space between an ASCII letter and any of ``marks``, which leaves far fewer distinct words."""
     text = Ragged.from_binary(texts)
-    stops = 1 + np.flatnonzero((text.values[1:] == ord(",")) | (text.values[1:] == ord(".")))
-    stops = stops[(text.values[stops - 1] >= ord("a")) & (text.values[stops - 1] <= ord("z"))]
+    stops = 1 + np.flatnonzero(_is_among(text.values[1:], marks))
+    stops = stops[_is_among(text.values[stops - 1], string.ascii_letters)]
     spaced = Ragged(np.insert(text.values, stops, ord(" ")), text.offsets + np.searchsorted(stops, text.offsets))
     return spaced.to_binary().view(pa.large_string())
 
@@ -58,7 +63,7 @@ class Codec:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of every text, followed by ``end_id`` if one is given. Null is the empty text."""
         if self._drops_white_space:
-            words, vocabulary = split_words(_with_stops_apart(texts) if self._splits_off_stops else texts)
+            words, vocabulary = split_words(_with_stops_apart(texts, self._stops))
             by_word = self._word_ids(vocabulary).take(words.values)
             ids = Ragged(by_word.values, by_word.offsets[words.offsets])
         else:
@@ -89,11 +94,16 @@ class Codec:
         return is_dropped and set(_WHITE_SPACE).isdisjoint("".join(self.added_tokens))
 
     @cached_property
-    def _splits_off_stops(self) -> bool:
-        """Whether the tokenizer itself ends a word at a comma or full stop."""
-        splitter = self._tokenizer.pre_tokenizer
-        is_split = splitter is not None and len(splitter.pre_tokenize_str("one, two.")) == 4
-        return is_split and set(",.").isdisjoint("".join(self.added_tokens))
+    def _stops(self) -> str:
+        """The ASCII punctuation at which the tokenizer itself always ends a word."""
+        marks = (mark for mark in string.punctuation if mark not in "".join(self.added_tokens))
+        return "".join(mark for mark in marks if self._pieces(f"a{mark}s")[:1] == self._pieces("a"))
+
+    def _pieces(self, word: str) -> list[str]:
+        """What the tokenizer's model gets to see of a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        word = word if normalizer is None else normalizer.normalize_str(word)
+        return [word] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(word)]
 
     @cached_property
     def _cache(self) -> np.ndarray:
@@ -124,14 +134,27 @@ class Codec:
         ids[from_cache], ids[~from_cache] = known_ids, fresh.values
         return Ragged(ids, offsets_of(counts))
 
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model gets to see each Latin letter, if words of them reach it whole and letter by letter."""
+        letters = [letter for letter in map(chr, range(_LAST_LATIN_LETTER + 1)) if letter.isalpha()]
+        alphabet = "".join(letter for letter in letters if len(self._pieces(letter)) == 1)
+        spelling = {ord(letter): self._pieces(letter)[0] for letter in alphabet}
+        is_plain = all(self._pieces(word) == [word.translate(spelling)] for word in (alphabet, alphabet[::-1]))
+        return spelling if is_plain and not any(token.isalpha() for token in self.added_tokens) else {}
+
     def _ask(self, words: list[str]) -> Ragged:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        return Ragged(np.array(ids, ID), offsets_of(counts))
+        """Words of Latin letters go straight to the tokenizer's model, which is three times as fast."""
+        spelling, tokenize, encode = self._spelling, self._tokenizer.model.tokenize, self._tokenizer.encode
+        is_latin = set(map(chr, spelling)).issuperset
+        ids, offsets = [], [0]
+        for word in words:
+            if is_latin(word):
+                ids += [token.id for token in tokenize(word.translate(spelling))]
+            else:
+                ids += encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, ID), np.array(offsets, np.int64))
 
     def _remember(self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, ids: Ragged) -> None:
         fitting = np.flatnonzero((sizes <= _CACHED_BYTES) & (ids.lengths <= _CACHED_IDS))

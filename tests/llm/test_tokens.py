@@ -1,6 +1,7 @@
 """Encoding, token files and packing, against the tokenizers library run on whole texts."""
 
 import random
+import string
 from collections import Counter, defaultdict
 from functools import partial, reduce
 from itertools import accumulate, pairwise
@@ -22,7 +23,8 @@ from tests.support import bag
 BOTH_KINDS = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 # Fragments whose encoding depends on what stands next to them.
 TOUCHY = [" ", "  ", "\n", "'", "s", "re", "ll", "a", "the", "ing", "7", "!", "...", "e", "́", "̣", "ᄀ", "ᅡ"]
-TOUCHY += ["ᆨ", "İ", "Σ", "語", "🙂", "<|endoftext|>", "<|", "endoftext", "|>", "\x00", " "]
+TOUCHY += ["ᆨ", "İ", "Σ", "語", "🙂", "<|endoftext|>", "<|", "endoftext", "|>"]
+TOUCHY += [",", ".", "É", "ß", "ŉ", "ſ", "ª", "J", "\x00", " "]
 
 
 def unpacked(ids: bytes) -> list[int]:
@@ -38,6 +40,8 @@ def test_cached_words_encode_and_decode_as_whole_texts_do(name):
     draw, path = random.Random(1), tokenizer_file(name)
     library, codec = Tokenizer.from_file(path), load_codec(path)
     texts = [touchy_text(draw, draw.randrange(30)) for _ in range(500)] + ["x" * 24, "x" * 25, "x\x00", "x"]
+    latin = [*map(chr, range(0x250)), *string.printable * 9]
+    texts += ["".join(draw.choices(latin, k=200)) for _ in range(500)]
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     for _ in ("cold", "warm"):
         ids = codec.encode(pa.array(["left out", *texts])[1:])
