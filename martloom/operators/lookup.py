@@ -61,7 +61,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key, null included, occurs in the one-column table ``keys``."""
+    """The rows whose key, null included, occurs in the one-column table ``keys``. Few keys need no shuffle."""
     (key,) = keys.columns
-    wanted = keys.distinct().withColumn("_is_wanted", F.lit(True))
+    wanted = measured(keys.distinct()).withColumn("_is_wanted", F.lit(True))
     return lookup(rows, wanted, key, match_null=True).where("_is_wanted").drop("_is_wanted")
