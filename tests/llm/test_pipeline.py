@@ -43,7 +43,9 @@ def test_planted_cases_are_caught_stage_by_stage(spark, prose, plain_ids, write_
         gone.append({row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()})
         docs = kept
     assert gone == [set(range(100, 130)), {200, 201}, {302}, set()]
-    expected = one_per_id([*clean, (301, f"{ends[2]} {ends[3]}"), (400, "my [REDACTED] here")])
+    # The long run of the letter "a" is a run of hex digits, and so a secret.
+    changed = {301: f"{ends[2]} {ends[3]}", 400: "my [REDACTED] here", 9008: "[REDACTED]"}
+    expected = [*one_per_id(row for row in clean if row[0] not in changed), *changed.items()]
     found = docs.select("doc_id", "text", "n_chars", *CLASHING)
     assert bag(found) == bag((key, text, None if text is None else len(text), *CLASHING) for key, text in expected)
 
