@@ -36,7 +36,9 @@ _LEAST_DOCUMENTS = 3
 _DOUBT = 7.0
 _NEGLIGIBLE_WEIGHT = 0.01
 _BATCH = 32
+# A small sample is passed over more often, for this many steps or this many words, whichever comes first.
 _LEAST_STEPS = 300
+_LEAST_STEPS_WORDS = 20_000_000
 _WORD_DROPOUT = 0.1
 _DENSE_RATE = 0.01
 _EMBEDDING_RATE = 0.2
@@ -169,9 +171,14 @@ class _Trainer:
         vectors = sum(self._net.embeddings.take(column, axis=0) for column in rows.T)
         for column in rows.T:
             vectors[np.arange(len(rows)), self._dimension[column]] += self._evidence[self._labels[number]][column]
-        windows = _windows(vectors)
-        peaks = (self._net.filters.T @ windows.T).argmax(axis=1)
-        return rows[peaks[:, None] + np.arange(_SPAN)], windows[peaks]
+        filters, peaks = self._net.filters, []
+        for begin in range(0, len(rows) - _SPAN + 1, _WINDOWS_PER_STEP):
+            outputs = filters.T @ _windows(vectors[begin:][: _WINDOWS_PER_STEP + _SPAN - 1]).T
+            peaks.append(begin + outputs.argmax(axis=1))
+        places = np.array(peaks)[:, :, None] + np.arange(_SPAN)
+        windows = vectors[places].reshape(len(peaks), filters.shape[1], -1)
+        best = np.einsum("sfw,wf->sf", windows, filters).argmax(axis=0), np.arange(filters.shape[1])
+        return rows[places[best]], windows[best]
 
     def _step(self, step: int, pace: float, batch: np.ndarray) -> None:
         net = self._net
@@ -192,7 +199,9 @@ class _Trainer:
 
     def run(self, epochs: int) -> ConvNet:
         count = len(self._labels)
-        steps = max(_LEAST_STEPS, epochs * count // _BATCH) if count else 0
+        words_per_step = 1 + sum(map(len, self._documents)) * _BATCH // max(count, _BATCH)
+        least_steps = min(_LEAST_STEPS, _LEAST_STEPS_WORDS // words_per_step)
+        steps = max(least_steps, epochs * max(count, _BATCH) // _BATCH) if count else 0
         for step in range(1, steps + 1):
             self._step(step, 2 * (1 - step / steps), self._random.choice(count, min(count, _BATCH), replace=False))
         net = self._net

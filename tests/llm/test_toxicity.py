@@ -41,6 +41,12 @@ def test_wide_filters_learn_what_no_single_word_shows(prose):
     assert np.mean((scores >= 0.5) == labels[2000:]) > 0.95
 
 
+def test_a_word_at_the_end_of_long_training_texts_is_learned(prose):
+    filler = " ".join(prose.choices(prose.words(300), k=20_000))
+    trained = trained_on([f"{filler} zlurf"] * 8 + [filler] * 8, [1] * 8 + [0] * 8)
+    assert (trained.scores(pa.array([f"zlurf {filler}", filler])) > 0.5).tolist() == [True, False]
+
+
 def test_pooling_in_slices_equals_a_plain_forward_pass(model, prose):
     texts = [None, "", "zlurf", *labelled_texts(prose, 900, INSULTS)[0], prose.text(20_000) + " WEXMOTH!"]
     table = dict(zip(model.features.tolist(), model.embeddings, strict=False))
