@@ -4,6 +4,10 @@ A gear hash rolls over the bytes, and a chunk ends wherever that hash is the gre
 neighbourhood. Cuts thus depend on nearby content only: after an insertion they fall into the same places
 again. Chunks are deduplicated by digest. Every later copy is then compared, byte by byte, with the text
 around the first one, which confirms the digest and finds the passage's true ends inside the next chunks.
+
+That settles most copies, but not one whose chunks all came first in other contexts, nor one that holds no
+whole chunk. So the texts are abridged by what is settled, and the rest is searched window by window. A window
+is any ``min_bytes`` consecutive bytes. Its first occurrence is never settled, so abridging loses no source.
 """
 
 from functools import partial
@@ -14,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.corpus import one_row_per_id, with_findings
-from martloom.llm.ragged import Ragged, hashed, ranges, scrambled, sliding, true_runs
+from martloom.llm.ragged import Ragged, hashed, offsets_of, ranges, scrambled, sliding, true_runs
+from martloom.llm.suffix_dedup import remove_repeated_bytes
 from martloom.llm.tasks import Columns, in_phases, map_batches, with_results
 from martloom.operators.lookup import lookup
 from martloom.sources.scratch import as_table
@@ -24,6 +29,11 @@ _GEAR = scrambled(np.arange(1, 257)).astype(np.uint16)
 _STRETCH_BYTES = 4096
 _LONGEST_WORD_BYTES = 40
 _WHITE_SPACE = b" \t\n\v\f\r"
+# Stands for a gap in an abridged text. UTF-8 never has this byte, so a window over a gap matches only its like.
+_GAP_MARK = b"\xff"
+_SPANS = "array<struct<start:long, end:long>>"
+
+Span = tuple[int, int]
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -109,24 +119,57 @@ def _whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
     return start, boundary(range(end, end - _LONGEST_WORD_BYTES, -1))
 
 
-def _copied_spans(data: bytes, sources: list[dict], min_bytes: int) -> list[tuple[int, int]]:
-    own, is_copied = np.frombuffer(data, np.uint8), np.zeros(len(data), bool)
+def _without(data: bytes, spans: list[Span], mark: bytes = b"") -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), None]
+    return mark.join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+
+
+def _settled_spans(data: bytes, sources: list[dict], min_bytes: int) -> list[Span]:
+    """The longest spans in which every window agrees with one of the sources. They may overlap."""
+    own, starts_copy = np.frombuffer(data, np.uint8), np.zeros(len(data), bool)
     for source in sources:
         at = max(0, source["at"])
         theirs = np.frombuffer(source["content"], np.uint8)[at - source["at"] :][: len(own) - at]
         matches = at + true_runs(own[at : at + len(theirs)] == theirs)
         for start, end in matches[matches[:, 1] - matches[:, 0] >= min_bytes].tolist():
-            is_copied[start:end] = True
+            starts_copy[start : end - min_bytes + 1] = True
+    return [(start, end + min_bytes - 1) for start, end in true_runs(starts_copy).tolist()]
+
+
+def _gaps(settled: list[Span], min_bytes: int) -> list[Span]:
+    """The insides of settled spans, which no other window reaches."""
+    margin = min_bytes - 1
+    return [(start + margin, end - margin) for start, end in settled if end - start > 2 * margin]
+
+
+def _abridge(min_bytes: int, batch: pa.RecordBatch) -> Columns:
+    texts, abridged, settled = batch["text"].cast(pa.large_binary()).to_pylist(), [], []
+    for data, sources in zip(texts, batch["sources"].to_pylist(), strict=True):
+        spans = _settled_spans(data, sources, min_bytes) if sources else []
+        abridged.append(data and _without(data, _gaps(spans, min_bytes), _GAP_MARK))
+        settled.append(spans)
+    return batch["doc_id"], abridged, settled
+
+
+def _copied_spans(data: bytes, found: dict, min_bytes: int) -> list[Span]:
+    """Merge the spans that are ``settled`` in the text with those ``removed`` from its abridged form."""
+    settled, further = ([(span["start"], span["end"]) for span in found[name]] for name in ("settled", "removed"))
+    gaps = np.array(_gaps(settled, min_bytes), np.int64).reshape(-1, 2)
+    skipped = offsets_of(gaps[:, 1] - gaps[:, 0] - len(_GAP_MARK))
+    edges = np.array(further, np.int64)
+    edges += skipped[np.searchsorted(gaps[:, 0] - skipped[:-1], edges)]
+    is_copied = np.zeros(len(data), bool)
+    for start, end in settled + edges.tolist():
+        is_copied[start:end] = True
     spans = [_whole_words(data, start, end) for start, end in true_runs(is_copied).tolist()]
     return [(start, end) for start, end in spans if start < end]
 
 
 def _cut(min_bytes: int, texts: pa.Array, findings: pa.Array) -> Columns:
     results, removed = [], []
-    for data, sources in zip(texts.cast(pa.large_binary()).to_pylist(), findings.to_pylist(), strict=True):
-        spans = _copied_spans(data, sources, min_bytes) if sources else []
-        edges = [0, *(edge for span in spans for edge in span), None]
-        results.append(data and b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)))
+    for data, found in zip(texts.cast(pa.large_binary()).to_pylist(), findings.to_pylist(), strict=True):
+        spans = _copied_spans(data, found, min_bytes) if found else []
+        results.append(data and _without(data, spans))
         removed.append(spans)
     return pa.array(results, pa.binary()).view(pa.string()), removed
 
@@ -137,9 +180,9 @@ def remove_repeated_passages(
     """Take passages out of ``text`` that a document with a smaller id has too.
 
     Adds ``removed``: ``start`` and exclusive ``end`` of each passage in the UTF-8 bytes of the given
-    text. Only verbatim copies of ``min_bytes`` or more go, in whole words, and the first copy stays. A
-    passage is found once it holds a whole chunk, which is all but sure from five times ``chunk_bytes`` on.
-    A document may repeat itself, as in a refrain, unless ``within_documents`` is set.
+    text. All verbatim copies of ``min_bytes`` (at least 8) or more go, in whole words, and the first copy stays.
+    A document may repeat itself, as in a refrain, unless ``within_documents`` is set. Such a repeat is found
+    only if it holds a whole chunk whose first occurrence lies in another copy of it.
 
     First copies are found by a partial aggregate, and each excerpt of a source is cut once however
     many documents ask for it. What is gathered per document is in proportion to its own length.
@@ -158,7 +201,11 @@ def remove_repeated_passages(
         excerpts = as_table(map_batches(texts.join(wanted, "doc_id"), _excerpts, ddl))
         answered = lookup(alignments, excerpts, "excerpt", row_id=["doc_id"])
         sources = answered.groupBy("doc_id").agg(F.collect_list(F.struct("at", "content")).alias("sources"))
-        sources = as_table(sources, keep=True)
-    docs, found = with_findings(docs, sources)
-    result = "text string, removed array<struct<start:long, end:long>>"
+        compared = texts.join(as_table(sources), "doc_id", "left")
+        ddl = f"doc_id long, text binary, settled {_SPANS}"
+        abridged = as_table(map_batches(compared, partial(_abridge, min_bytes), ddl))
+        searched = remove_repeated_bytes(abridged, min_bytes).where("size(settled) + size(removed) > 0")
+        spans = as_table(searched.selectExpr("doc_id", "struct(settled, removed) as spans"), keep=True)
+    docs, found = with_findings(docs, spans)
+    result = f"text string, removed {_SPANS}"
     return with_results(docs, partial(_cut, min_bytes), result, "text", found).drop(found)

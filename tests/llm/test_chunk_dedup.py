@@ -42,6 +42,27 @@ def test_later_copies_of_planted_passages_go_whole(spark, prose, as_if_huge, tin
     assert {row.doc_id: row.text for row in result.collect()} == expected
 
 
+def test_a_copy_goes_although_all_its_lines_came_earlier_in_other_orders(spark, prose, as_if_huge, tiny_batches):
+    lines = [prose.text(4) for _ in range(20)]
+    menus = ["\n".join(prose.sample(lines, 15)) for _ in range(1500)]
+    copies = menus[-50:] + [f"<{number}> {menu} <{number}>" for number, menu in enumerate(menus[-100:-50])]
+    result = remove_repeated_passages(documents(spark, list(enumerate(menus + copies)))).orderBy("doc_id").collect()
+    assert result[0].text == menus[0]
+    assert [row.text for row in result[1500:]] == [""] * 50 + [f"<{number}>  <{number}>" for number in range(50)]
+
+
+def test_copies_go_from_exactly_the_least_length_on_also_between_long_ones(spark, prose):
+    def passage(size: int) -> str:
+        return prose.text(size).encode("ascii", "ignore").decode()[: size - 1] + "."
+
+    rows, expected = [], {}
+    for doc_id in range(30):
+        parts = [f" {passage(size - 2)} " for size in (900, 128, 700, 127, 128)]
+        rows += [(doc_id, "+".join(parts)), (100 + doc_id, "-".join(parts))]
+        expected |= {doc_id: "+".join(parts), 100 + doc_id: f"- - -{parts[3]}- "}
+    assert {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, rows)).collect()} == expected
+
+
 def test_short_repeats_and_refrains_stay_and_cuts_respect_characters(spark, prose):
     line, unspaced = prose.text(12), "".join(chr(prose.randrange(0x4E00, 0x9000)) for _ in range(300))
     rows = [(1, f"{line} 丁{unspaced}丁"), (2, f"{prose.text(30)} {line}"), (3, f"倁{unspaced}七"), (4, line)]
