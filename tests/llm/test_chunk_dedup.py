@@ -63,6 +63,17 @@ def test_copies_go_from_exactly_the_least_length_on_also_between_long_ones(spark
     assert {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, rows)).collect()} == expected
 
 
+def test_monotonous_passages_go_wherever_they_start(spark, prose):
+    runs = [" ".join([unit] * count) for unit, count in (("to", 52), ("of", 61), ("a", 70), ("up and", 30))]
+    rows = [(doc_id, f"{prose.text(20)} ( {run} {run} ) {prose.text(20)}") for doc_id, run in enumerate(runs)]
+    expected = dict(rows)
+    for doc_id in range(10, 50):
+        before, after = f"{prose.text(doc_id)} <{doc_id}", f"{doc_id}> {prose.text(20)}"
+        rows.append((doc_id, f"{before} {runs[doc_id % 4]} {after}"))
+        expected[doc_id] = f"{before} {after}"
+    assert {row.doc_id: row.text for row in remove_repeated_passages(documents(spark, rows)).collect()} == expected
+
+
 def test_short_repeats_and_refrains_stay_and_cuts_respect_characters(spark, prose):
     line, unspaced = prose.text(12), "".join(chr(prose.randrange(0x4E00, 0x9000)) for _ in range(300))
     rows = [(1, f"{line} 丁{unspaced}丁"), (2, f"{prose.text(30)} {line}"), (3, f"倁{unspaced}七"), (4, line)]
