@@ -94,18 +94,17 @@ def maintain_marts(
         origin = [name for name in feeds[feed].columns if name == ORIGIN]
         return feeds[feed].select(F.lit(feed).alias("feed"), F.struct(*SCHEMAS[feed].names).alias(feed), *origin)
 
-    def take_in(version: Version, batch: DataFrame) -> None:
-        version.append(BACKLOG, batch)
+    def take_in(version: Version, batch: DataFrame) -> DataFrame:
+        return version.append(BACKLOG, batch)
 
-    def take_in_and_refresh(version: Version, batch: DataFrame) -> None:
-        take_in(version, batch)
+    def refresh(version: Version, batch: DataFrame) -> None:
         _refresh(kind, version, as_of or date.today())
 
     arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(tagged, kind.feeds))
-    query = run_into_store(arrivals, store, "marts", take_in)
+    query = run_into_store(arrivals, store, "marts", lambda version, batch: None, take_in=take_in)
     with releasing_scratch(store.spark):
         if _refresh(kind, caught_up := store.current(), as_of or date.today()):
             caught_up.publish()
     if drain:
         return query
-    return run_into_store(arrivals, store, "marts", take_in_and_refresh, freshness or kind.freshness)
+    return run_into_store(arrivals, store, "marts", refresh, freshness or kind.freshness, take_in=take_in)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from martloom.sources.scratch import releasing_scratch
+from martloom.sources.scratch import as_table, releasing_scratch
 from martloom.sources.store import RESTORED_AS, Store, Version, empty_table
 from martloom.streaming.feeds import verified
 
@@ -21,6 +21,7 @@ def run_into_store(
     apply: Callable[[Version, DataFrame], None],
     every: str | None = None,
     start_over: Callable[[Version], None] = lambda version: None,
+    take_in: Callable[[Version, DataFrame], DataFrame] = lambda version, batch: as_table(batch),
 ) -> StreamingQuery:
     """Let ``apply`` change the store's tables for every batch, and publish each batch as a version.
 
@@ -31,6 +32,9 @@ def run_into_store(
 
     After a restore, and in a new sandbox, the stream reads all its input again. If ``apply`` would
     count rows twice then, ``start_over`` must undo what it did. A restore stops a running stream.
+
+    The source is read once: ``take_in`` writes each batch to Parquet, by default in scratch, and returns it
+    as written. Unlike a cached partition, that stays compressed and can be split among tasks and read by column.
     """
     note, generation = f"stream {name}", store.current().notes.get(RESTORED_AS, 0)
 
@@ -45,11 +49,8 @@ def run_into_store(
             return
         if batch_id == 0:
             start_over(version)
-        try:
-            with releasing_scratch(store.spark):
-                apply(version, verified(batch.persist()))
-        finally:
-            batch.unpersist()
+        with releasing_scratch(store.spark):
+            apply(version, verified(take_in(version, batch)))
         version.publish(**{note: {"query": query_id, "batch": batch_id}})
 
     progress = store.locate(f"streams/{name}/{generation}")

@@ -14,7 +14,7 @@ from martloom.streaming.feeds import backfill_feed, read_feed
 from martloom.streaming.marts import maintain_marts
 from martloom.streaming.tables import maintain_load_monitor, maintain_table
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, bag, deliver
+from tests.support import assert_matches_sql, bag, deliver, plan_of, scratch_files
 
 
 def test_a_late_change_turns_a_dropped_resend_into_a_version(spark, store, tmp_path):
@@ -136,3 +136,30 @@ def test_a_stream_that_is_ahead_of_its_tables_publishes_nothing(spark, store, tm
     with pytest.raises(StreamingQueryException, match="ahead of the tables"):
         deliver_and_follow()
     assert store.read("loads").first().row_count == 1
+
+
+def test_batches_are_read_once_and_never_cached(spark, store, tmp_path, monkeypatch):
+    def recorded(version, table, rows):
+        plans.append(plan_of(rows))
+        return write(version, table, rows)
+
+    for feed in (*Finance.feeds, JOB_EVENTS):
+        deliver(tmp_path, feed, [{}] * 4)
+    feeds = {feed: read_feed(spark, str(tmp_path), feed) for feed in Finance.feeds}
+    plans, write, before = [], Version._write, scratch_files(spark)
+    monkeypatch.setattr(Version, "_write", recorded)
+    marts = maintain_marts(Finance, feeds, store, drain=True)
+    loads = maintain_load_monitor(read_feed(spark, str(tmp_path), JOB_EVENTS), store, "loads")
+    assert plans and not any("InMemoryRelation" in plan for plan in plans)
+    assert (marts.lastProgress.numInputRows, loads.lastProgress.numInputRows) == (12, 4)
+    assert (store.read("f_budget_variance").count(), store.read("loads").first().row_count) == (1, 4)
+    assert scratch_files(spark) <= before
+
+
+def test_a_file_that_lacks_a_column_reaches_no_published_backlog(spark, store, tmp_path):
+    for feed in Finance.feeds:
+        deliver(tmp_path, feed, [{}], without="division" if feed == COST_CENTERS else "")
+    feeds = {feed: read_feed(spark, str(tmp_path), feed) for feed in Finance.feeds}
+    with pytest.raises(StreamingQueryException, match="division is"):
+        maintain_marts(Finance, feeds, store, drain=True)
+    assert store.current().number == 0
