@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martloom.operators.history import CloseOn, scd2_history
 from martloom.operators.latest import latest_per_key
@@ -38,14 +39,16 @@ class LatestWins:
         """The leading key."""
         return self.keys[0]
 
-    def build(self, raw: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    def build(self, raw: DataFrame, hot: HotKeys | None = None, in_ranges: bool = False) -> DataFrame:
+        """A table that is clustered ``in_ranges`` of its key, nulls last, can also be sorted without a shuffle."""
         rows = self.prepare(raw)
         if not self.clustered:
             return latest_per_key(rows, self.keys, self.order_by)
         if hot := find_hot_keys(raw, self.key) if hot is None else hot:
             ordinary, crowded = hot.split(rows, self.key)
             rows = ordinary.union(latest_per_key(crowded, self.keys, self.order_by))
-        return latest_per_key(rows.repartition(self.key), self.keys, self.order_by, in_key_order=True)
+        rows = rows.repartitionByRange(F.asc_nulls_last(self.key)) if in_ranges else rows.repartition(self.key)
+        return latest_per_key(rows, self.keys, self.order_by, in_key_order=True)
 
 
 @dataclass(frozen=True)

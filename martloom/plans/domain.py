@@ -153,6 +153,12 @@ class Domain:
     def share_inputs(self) -> None:
         """Compute once what several marts are about to read."""
 
+    def take_over(self, other: Self, feeds: Collection[str]) -> None:
+        """Use what ``other`` has computed from these feeds alone. They must hold the same rows in both domains."""
+        for feed in other._materialized.intersection(feeds):
+            self._staged[feed] = other._staged[feed]
+            self._materialized.add(feed)
+
     def tags(self, model: str) -> Mapping[str, Tag]:
         """The personal-data tags, by column name, that apply to a model."""
         return {}

@@ -258,10 +258,15 @@ def hr_delivery_load(
     base = Store(spark, output_root or new_folder(spark, Workforce.name))
     raw, is_old = Workforce.from_folder(spark, data_dir, verify=True).raw, loaded_before(cutoff)
     delivery = {feed: raw(feed).where(~is_old) for feed in Workforce.feeds if feed != EMPLOYEES}
-    if not base.current().number:
-        known = {feed: raw(feed).where(is_old) if feed in delivery else raw(feed) for feed in Workforce.feeds}
-        _publish_with_marts(Workforce, _with_raw_rows(base, known))
-    before, after = base.current(), try_delivery(Workforce, base, sandbox, delivery, None, AS_OF)
+    before, built = base.current(), None
+    with releasing_scratch(spark):
+        if not before.number:
+            known = {feed: raw(feed).where(is_old) if feed in delivery else raw(feed) for feed in Workforce.feeds}
+            before = _with_raw_rows(base, known)
+            built = Workforce.from_store(before, None)
+            store_marts(built, before)
+            before.publish()
+        after = try_delivery(Workforce, base, sandbox, delivery, None, AS_OF, built)
 
     def changes(mart: str) -> DataFrame:
         changed = changed_rows(before.read(mart), after.read(mart), _MART_ROWS[mart])
@@ -273,7 +278,7 @@ def hr_delivery_load(
             "changed_columns",
         )
 
-    return _stack(map(changes, _MART_ROWS))
+    return _stack(side_by_side(spark, changes, _MART_ROWS))
 
 
 def stream_finance_recovery(

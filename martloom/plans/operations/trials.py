@@ -5,40 +5,83 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from martloom.operators.lookup import join_on_keys
+from martloom.operators.skew import fits_one_task
 from martloom.plans.domain import Domain
 from martloom.plans.refresh import store_marts
 from martloom.sources.deliveries import load_rows
 from martloom.sources.raw import reserve_identities
-from martloom.sources.scratch import releasing_scratch
+from martloom.sources.scratch import as_table, releasing_scratch
 from martloom.sources.store import Store, Version
 
+_BITMAP_BITS = 2**26
+
 
 def try_delivery(
-    kind: type[Domain], base: Store, sandbox: str, delivery: Mapping[str, DataFrame], folder: str | None, as_of: date
+    kind: type[Domain],
+    base: Store,
+    sandbox: str,
+    delivery: Mapping[str, DataFrame],
+    folder: str | None,
+    as_of: date,
+    built: Domain | None = None,
 ) -> Version:
     """Load typed rows per raw table into a sandbox of ``base``, and publish them with the refreshed marts.
 
     ``folder`` holds the input tables, if the store has any. The base stays as it is, and a repeated
-    call loads nothing twice.
+    call loads nothing twice. ``built`` is the domain from which the base's marts were just stored, if
+    its scratch is still there. Its work on the feeds that the sandbox leaves alone is then not done again.
     """
-    version = base.sandbox(sandbox).current()
+
+    def files(state: Version, feed: str) -> list[str]:
+        return [state.store.locate(name) for name in state.folders(feed)]
+
+    before, version = base.current(), base.sandbox(sandbox).current()
     with releasing_scratch(base.spark):
         if folder:
             reserve_identities(version, folder, delivery)
         load_rows(version, delivery)
-        store_marts(kind.from_store(version, folder, as_of), version)
+        domain = kind.from_store(version, folder, as_of)
+        if built:
+            domain.take_over(built, [feed for feed in kind.feeds if files(version, feed) == files(before, feed)])
+        store_marts(domain, version)
     version.publish()
     return version
 
 
+def _in_doubt(before: DataFrame, after: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> list[DataFrame]:
+    """Both states without most of the rows that they have in common, at the price of shuffling a digest per row.
+
+    The keys of digests that only one state has are hashed into a bitmap of fixed size, which is broadcast.
+    """
+    # The hash passes over nulls, so it is also told where they are.
+    values = [*keys, *compared, *map(F.isnull, [*keys, *compared])]
+    digest = {f"half_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
+    states = [state.withColumn("_bit", F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_BITS))) for state in (before, after)]
+    old, new = (
+        state.withColumns(digest).select("_bit", *digest, F.lit(side).alias("side"))
+        for side, state in enumerate(states, 1)
+    )
+    lone = old.union(new).repartition("_bit").groupBy("_bit", *digest).agg(F.bit_or("side").alias("sides"))
+    page, word, mask = map(F.expr, ("_bit div 4096", "tinyint(_bit div 64 % 64)", "shiftleft(1L, int(_bit % 64))"))
+    words = lone.where("sides < 3").groupBy(page.alias("_page"), word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    pages = as_table(words.groupBy("_page").agg(F.expr("map_from_entries(collect_list((word, bits))) as _words")))
+    is_set = (page == F.col("_page")) & (F.try_element_at("_words", word).bitwiseAND(mask) != 0)
+    return [state.join(F.broadcast(pages), is_set, "semi").drop("_bit") for state in states]
+
+
 def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys``, ``change_type`` and ``changed_columns`` of each row in which two states of a mart differ.
 
     Surrogate keys are left out of the comparison, since renumbering changes nothing about a row.
+    In large marts of flat columns, a row with the same 128-bit digest in both states counts as unchanged
+    and is not shuffled. All others are compared value by value.
     """
     compared = sorted(name for name in before.columns if name not in keys and not name.endswith("_key"))
+    if not fits_one_task(after) and all(isinstance(column.dataType, AtomicType) for column in after.schema):
+        before, after = _in_doubt(before, after, keys, compared)
     values = F.struct(*compared)
     old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
     differing = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in compared]

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from functools import cached_property
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,10 @@ def _links_for(wanted: Collection[str]) -> list[_Link]:
     return [link for link in _LINKS if not {link.full_name, link.surrogate_key, *link.brings}.isdisjoint(wanted)]
 
 
+def _spells(events: DataFrame, current_flag: str) -> DataFrame:
+    return effective_intervals(events.drop("src_updated_at", "load_ts"), "employee_id", "effective_date", current_flag)
+
+
 class Workforce(Domain):
     """Histories of people, departments and jobs; job and pay spells; five marts and five reports."""
 
@@ -121,6 +125,11 @@ class Workforce(Domain):
 
         side_by_side(self.spark, share, self.feeds)
 
+    def take_over(self, other: Self, feeds: Collection[str]) -> None:
+        super().take_over(other, feeds)
+        if EMPLOYEES in feeds and "numbered_employees" in vars(other):
+            self.numbered_employees = other.numbered_employees
+
     def _share_history(self, feed: str) -> None:
         if feed not in self._materialized:
             self._staged[feed] = checkpointed(self.versions(feed).drop("raw_sk", "raw_row_id", "attr_hash"))
@@ -190,13 +199,11 @@ class Workforce(Domain):
 
     @cached_property
     def job_spells(self) -> DataFrame:
-        events = self.employee_job_events.drop("src_updated_at", "load_ts")
-        return effective_intervals(events, "employee_id", "effective_date", "is_current_job")
+        return _spells(self.employee_job_events, "is_current_job")
 
     @cached_property
     def pay_spells(self) -> DataFrame:
-        events = self.compensation_events.drop("src_updated_at", "load_ts")
-        return effective_intervals(events, "employee_id", "effective_date", "is_current_comp")
+        return _spells(self.compensation_events, "is_current_comp")
 
     @cached_property
     def open_job_spells(self) -> DataFrame:
@@ -289,13 +296,21 @@ class Workforce(Domain):
         people = self.employees_current.select("employee_id", "first_name", "last_name", *columns.PERSONAL_DETAILS)
         return with_surrogate_key(people, ["employee_id"], "employee_key")
 
+    def _numbered_spells(self, feed: str, current_flag: str, name: str) -> DataFrame:
+        """One shuffle into ranges of employees serves to choose the events, close the spells and number them."""
+        if feed in self._materialized:
+            events = self.staged(feed)
+        else:
+            events = self.feeds[feed].build(self.raw(feed), self.hot(feed, "employee_id"), in_ranges=True)
+        return with_surrogate_key(_spells(event_view(events), current_flag), _SPELL_ID, name)
+
     @cached_property
     def numbered_job_spells(self) -> DataFrame:
-        return with_surrogate_key(self.job_spells, _SPELL_ID, "employee_job_history_key")
+        return self._numbered_spells(JOB_EVENTS, "is_current_job", "employee_job_history_key")
 
     @cached_property
     def numbered_pay_spells(self) -> DataFrame:
-        return with_surrogate_key(self.pay_spells, _SPELL_ID, "employee_comp_history_key")
+        return self._numbered_spells(PAY_EVENTS, "is_current_comp", "employee_comp_history_key")
 
     @cached_property
     def d_department_current(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martloom import crosscheck
+from martloom.session import setting
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.scratch import shared_folder
 
@@ -85,3 +86,16 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
 def plan_of(df: DataFrame) -> str:
     """What ``explain("formatted")`` would print."""
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run ``df`` and add up the uncompressed size of the rows that its plan shuffles."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    with setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        run = df.select("*")
+        run.collect()
+    return below(run._jdf.queryExecution().executedPlan())

@@ -7,13 +7,15 @@ import pytest
 from martloom.plans.finance.models import ACCOUNTS
 from martloom.plans.general.models import COUNTRIES
 from martloom.plans.operations.queries import hr_delivery_load
+from martloom.plans.operations.trials import changed_rows, try_delivery
 from martloom.plans.workforce.models import Workforce
-from martloom.plans.workforce.staging import EMPLOYEES, JOB_EVENTS
+from martloom.plans.workforce.staging import DEPARTMENTS, EMPLOYEES, JOB_EVENTS
 from martloom.sources.deliveries import load_rows, rejected_table
 from martloom.sources.footers import SchemaMismatch
+from martloom.sources.scratch import as_table
 from martloom.sources.store import Store
 from tests.messy import messy_tables
-from tests.support import bag, raw_frame, sql_result, write_tables
+from tests.support import bag, frame, plan_of, raw_frame, shuffled_bytes, sql_result, write_tables
 
 
 def test_one_wrong_column_anywhere_loads_nothing(spark, store):
@@ -61,3 +63,37 @@ def test_a_trial_lists_the_differences_between_the_marts_and_can_be_repeated(spa
     base = Store(spark, root)
     assert base.read(JOB_EVENTS).count() == len(known[JOB_EVENTS])
     assert base.sandbox("delivery-trial").read(JOB_EVENTS).count() == len(tables[JOB_EVENTS])
+
+
+def test_a_comparison_shuffles_only_the_rows_that_differ(spark, as_if_huge):
+    common = [(f"P{number}", "a" * 200, "b") for number in range(2000)]
+    old = [(None, "x", None), ("case", "x", "y"), ("border", "xy", ""), ("blank", None, None), ("gone", None, None)]
+    new = [(None, None, "x"), ("case", "X", "y"), ("border", "x", "y"), ("blank", None, ""), ("new", None, None)]
+    before, after = (
+        as_table(frame(spark, "row_key int, id string, a string, b string", [(n, *row) for n, row in enumerate(rows)]))
+        for rows in (old + common, common + new)
+    )
+    changed = changed_rows(before, after, ["id"])
+    edits = {None: "a,b", "case": "a", "border": "a,b", "blank": "b"}
+    expected = [(key, "changed", names) for key, names in edits.items()]
+    assert bag(changed) == bag([*expected, ("gone", "removed", None), ("new", "added", None)])
+    assert shuffled_bytes(changed) < 5000
+    assert changed_rows(before, before, ["id"]).collect() == []
+
+
+def test_events_are_shuffled_once_on_the_way_to_numbered_spells(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr("martloom.operators.numbering.with_position", lambda ordered, name: ordered)
+    hr = Workforce.from_folder(spark, messy_dir)
+    for spells in (hr.numbered_job_spells, hr.numbered_pay_spells):
+        assert plan_of(spells).count(") Exchange") == 1
+
+
+def test_a_trial_builds_only_the_histories_that_its_delivery_touches(spark, store, messy_dir, monkeypatch):
+    refreshed, built = [], Workforce.from_store(store.current(), messy_dir)
+    built.share_inputs()
+    monkeypatch.setattr("martloom.plans.operations.trials.store_marts", lambda hr, version: refreshed.append(hr))
+    delivery = {DEPARTMENTS: raw_frame(spark, DEPARTMENTS, [{"raw_sk": 10**6, "department_id": "new"}])}
+    try_delivery(Workforce, store, "trial", delivery, messy_dir, built.as_of, built)
+    (trial,) = refreshed
+    assert trial.staged(EMPLOYEES) is built.staged(EMPLOYEES) and trial.numbered_employees is built.numbered_employees
+    assert [hr.departments_current.where("department_id = 'new'").count() for hr in (built, trial)] == [0, 1]
