@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.llm.corpus import one_row_per_id, with_findings
+from martloom.llm.corpus import one_row_per_id, sift_by_ids, with_findings
 from martloom.llm.ragged import Ragged, hashed, offsets_of, ranges, scrambled, sliding, true_runs
 from martloom.llm.suffix_dedup import remove_repeated_bytes
 from martloom.llm.tasks import Columns, in_phases, map_batches, with_results
@@ -151,6 +151,27 @@ def _abridge(min_bytes: int, batch: pa.RecordBatch) -> Columns:
     return batch["doc_id"], abridged, settled
 
 
+def _abridged(texts: DataFrame, min_bytes: int, chunk_bytes: int, within_documents: bool) -> DataFrame:
+    """The texts, abridged by the spans that chunks have ``settled``. Each phase removes the tables it has used up."""
+    spark = texts.sparkSession
+    with in_phases(spark):
+        with in_phases(spark):
+            chunks = as_table(content_chunks(texts, chunk_bytes))
+            alignments = as_table(_alignments(chunks, max(min_bytes, 5 * chunk_bytes), within_documents), keep=True)
+        requests = alignments.selectExpr("excerpt.source as doc_id", "excerpt")
+        wanted = requests.distinct().groupBy("doc_id").agg(F.collect_list("excerpt").alias("wanted"))
+        asked, _ = sift_by_ids(texts, requests)
+        ddl = "excerpt struct<source:long, first:int, last:int>, content binary"
+        with in_phases(spark):
+            excerpts = as_table(map_batches(asked.join(wanted, "doc_id"), _excerpts, ddl))
+            answered = lookup(alignments, excerpts, "excerpt", row_id=["doc_id"])
+            sources = answered.groupBy("doc_id").agg(F.collect_list(F.struct("at", "content")).alias("sources"))
+            compared, found = with_findings(texts, as_table(sources, keep=True))
+        compared = compared.withColumnRenamed(found, "sources")
+        ddl = f"doc_id long, text binary, settled {_SPANS}"
+        return as_table(map_batches(compared, partial(_abridge, min_bytes), ddl), keep=True)
+
+
 def _copied_spans(data: bytes, found: dict, min_bytes: int) -> list[Span]:
     """Merge the spans that are ``settled`` in the text with those ``removed`` from its abridged form."""
     settled, further = ([(span["start"], span["end"]) for span in found[name]] for name in ("settled", "removed"))
@@ -193,17 +214,7 @@ def remove_repeated_passages(
     docs = one_row_per_id(docs)
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     with in_phases(docs.sparkSession):
-        chunks = as_table(content_chunks(texts, chunk_bytes))
-        alignments = as_table(_alignments(chunks, max(min_bytes, 5 * chunk_bytes), within_documents))
-        requests = alignments.selectExpr("excerpt.source as doc_id", "excerpt").distinct()
-        wanted = requests.groupBy("doc_id").agg(F.collect_list("excerpt").alias("wanted"))
-        ddl = "excerpt struct<source:long, first:int, last:int>, content binary"
-        excerpts = as_table(map_batches(texts.join(wanted, "doc_id"), _excerpts, ddl))
-        answered = lookup(alignments, excerpts, "excerpt", row_id=["doc_id"])
-        sources = answered.groupBy("doc_id").agg(F.collect_list(F.struct("at", "content")).alias("sources"))
-        compared = texts.join(as_table(sources), "doc_id", "left")
-        ddl = f"doc_id long, text binary, settled {_SPANS}"
-        abridged = as_table(map_batches(compared, partial(_abridge, min_bytes), ddl))
+        abridged = _abridged(texts, min_bytes, chunk_bytes, within_documents)
         searched = remove_repeated_bytes(abridged, min_bytes).where("size(settled) + size(removed) > 0")
         spans = as_table(searched.selectExpr("doc_id", "struct(settled, removed) as spans"), keep=True)
     docs, found = with_findings(docs, spans)

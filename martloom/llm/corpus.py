@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.tasks import unused_name
 from martloom.operators.latest import top_per_key
+from martloom.operators.skew import fits_broadcast
 
 _BITMAP_WORDS = 2**20
 
@@ -40,11 +41,18 @@ def shard_count(docs: DataFrame, shard_bytes: int) -> int:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
-    """Join a table of ``doc_id`` and one value to the documents. Returns them and the name that the value got."""
+    """Join a table of ``doc_id`` and one value to the documents. Returns them and the name that the value got.
+
+    Documents that sifting shows to have no value get a null and are not shuffled.
+    """
     name = unused_name(docs)
-    joined = docs.join(findings.toDF("doc_id", name), "doc_id", "left")
-    in_order = [F.col("`" + column.replace("`", "``") + "`") for column in docs.columns]
-    return joined.select(*in_order, name), name
+    findings = findings.toDF("doc_id", name)
+    in_order = [F.col("`" + column.replace("`", "``") + "`") for column in (*docs.columns, name)]
+    if fits_broadcast(findings):
+        return docs.join(findings, "doc_id", "left").select(in_order), name
+    possible, ruled_out = sift_by_ids(docs, findings)
+    joined = possible.join(findings, "doc_id", "left").select(in_order)
+    return joined.union(ruled_out.withColumn(name, F.lit(None))), name
 
 
 def sift_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:

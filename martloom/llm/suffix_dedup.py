@@ -278,7 +278,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_documents: int
         anchors = map_batches(texts, dealer.anchors, "shard long, tags binary, doc_ids binary")
         shared = map_groups(anchors, ["shard"], _shared_anchors, "doc_id long, tag int")
         tags = as_table(_per_document(shared, F.collect_list("tag").alias("tags")))
-        tagged = texts.join(tags, "doc_id", "left")
+        tagged, found = with_findings(texts, tags)
+        tagged = tagged.withColumnRenamed(found, "tags")
         pieces = map_batches(tagged, dealer.pieces, "shard long, pieces binary, contents binary")
         spans = map_groups(pieces, ["shard"], partial(_sort_shard, length), "doc_id long, span long")
         spans = as_table(_per_document(spans, F.collect_list("span").alias("spans")), keep=True)

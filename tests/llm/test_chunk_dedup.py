@@ -3,8 +3,10 @@
 import numpy as np
 
 from martloom.llm.chunk_dedup import content_chunks, gear_hashes, remove_repeated_passages
+from martloom.llm.suffix_dedup import remove_repeated_bytes
+from martloom.sources.scratch import as_table
 from tests.llm.texts import documents, odd_rows, one_per_id
-from tests.support import bag
+from tests.support import bag, scratch_files, shuffled_bytes
 
 
 def test_the_doubled_hash_equals_the_rolling_one():
@@ -98,3 +100,18 @@ def test_odd_rows_are_unchanged_but_for_their_own_repeats(spark, prose):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_unaffected_texts_are_not_shuffled_and_used_up_tables_go_early(spark, prose, as_if_huge, monkeypatch):
+    def search(abridged, length):
+        tables.update(file.parent for file in scratch_files(spark) - before)
+        return remove_repeated_bytes(abridged, length)
+
+    rows = [(doc_id, prose.text(200)) for doc_id in range(200)]
+    docs = as_table(documents(spark, [*rows, (200, rows[0][1])]))
+    tables, before = set(), scratch_files(spark)
+    monkeypatch.setattr("martloom.llm.chunk_dedup.remove_repeated_bytes", search)
+    result = remove_repeated_passages(docs)
+    assert bag(result.select("doc_id", "text")) == bag([*rows, (200, "")])
+    assert shuffled_bytes(result) < sum(len(text) for _, text in rows) / 20
+    assert len(tables) == 1
