@@ -1,6 +1,6 @@
 """The workforce models, from cleaned records to reports."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -31,7 +31,7 @@ from martloom.plans.workforce.staging import (
     last_events,
 )
 from martloom.session import side_by_side
-from martloom.sources.scratch import checkpointed
+from martloom.sources.scratch import as_table, checkpointed
 
 
 class _Link(NamedTuple):
@@ -107,6 +107,8 @@ class Workforce(Domain):
     )
     sorted_by_personal_data = ("manager_span_of_control",)
     freshness = "5 minutes"
+    keeps_spells = False
+    """Whether building a fact leaves its joined spells in scratch, so that their staging model is a plain scan."""
 
     def tags(self, model: str) -> Mapping[str, Tag]:
         return policy.model_tags(model)
@@ -329,18 +331,27 @@ class Workforce(Domain):
         self._set_up_keys("open_job_spells", "open_pay_spells")
         return self.staff(*columns.EMPLOYEE_DIMENSION)
 
+    def _fact(self, spells: DataFrame, wanted: Sequence[str], staging: str, staged: Sequence[str]) -> DataFrame:
+        """The ``wanted`` columns of described spells, of which the model ``staging`` shows the ``staged`` ones."""
+        if self.keeps_spells:
+            spells = as_table(spells.select(*dict.fromkeys([*wanted, *staged])))
+            setattr(self, staging, spells.select(*staged))
+        return spells.select(*wanted)
+
     @cached_property
     def f_employee_job_history(self) -> DataFrame:
         self._set_up_keys("numbered_job_spells")
         spells = self.numbered_job_spells.join(self.staff("employee_id", "employee_key"), "employee_id", "left")
-        return self.describe(spells, JOB_EVENTS, columns.JOB_FACT).select(*columns.JOB_FACT)
+        spells = self.describe(spells, JOB_EVENTS, columns.JOB_FACT)
+        return self._fact(spells, columns.JOB_FACT, "employee_job_history", columns.JOB_HISTORY)
 
     @cached_property
     def f_employee_comp_history(self) -> DataFrame:
         self._set_up_keys("numbered_pay_spells")
         present_keys = self.staff("employee_id", *columns.DIMENSION_KEYS)
         spells = self.numbered_pay_spells.join(present_keys, "employee_id", "left")
-        return self.describe(spells, PAY_EVENTS, ["employee_name"]).select(*columns.PAY_FACT)
+        spells = self.describe(spells, PAY_EVENTS, ["employee_name"])
+        return self._fact(spells, columns.PAY_FACT, "employee_comp_history", columns.PAY_HISTORY)
 
     # Reports
 

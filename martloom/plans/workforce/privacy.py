@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType
 
 from martloom.operators.masking import MASK, Access, column_tags, tag_audit
 from martloom.plans.workforce.models import Workforce
@@ -45,6 +46,16 @@ def audit_stored_tags(store: Store) -> DataFrame:
     return tag_audit({table: version.read(table) for table in sorted(version.tables)})
 
 
+def _figures(column: str, kind: DataType) -> str:
+    """The SQL that counts what a view shows of a column. Only values that could hold a mask are searched for one."""
+    text = "string(null)" if isinstance(kind, NumericType | DateType) else f"string(`{column}`)"
+    has_mask = f"contains({text}, '{MASK}')"
+    return f"""struct(
+        count(`{column}`) as populated,
+        count(`{column}`) - count_if({has_mask} and {text} rlike '{_MASKED}') as readable,
+        count_if(endswith({text}, '{MASK}') and length({text}) = {1 + len(MASK)}) as hinted) as `{column}`"""
+
+
 def _exposure(name: str, model: DataFrame, access_by_role: Mapping[str, Access]) -> DataFrame:
     """What each role's view shows of each tagged column of a model. Views with the same plan are read once."""
     tags, sources, source_of = column_tags(model), [model], {}
@@ -55,11 +66,7 @@ def _exposure(name: str, model: DataFrame, access_by_role: Mapping[str, Access])
             sources.append(view)
 
     def counted(number: int, source: DataFrame) -> DataFrame:
-        figures = [
-            f"""struct(count(`{column}`) as populated, count_if(string(`{column}`) not rlike '{_MASKED}') as readable,
-                       count_if(string(`{column}`) like '_{MASK}') as hinted) as `{column}`"""
-            for column in tags
-        ]
+        figures = [_figures(column, source.schema[column].dataType) for column in tags]
         return source.selectExpr(f"{number} as number", f"struct({', '.join(['count(*) as n', *figures])}) as figures")
 
     def entry(role: str, column: str | None) -> str:

@@ -267,5 +267,6 @@ def hr_models_masked_by_role(
 ) -> DataFrame:
     """Refresh the marts, give each role masked views of all models and report what each can read."""
     hr = Workforce.from_folder(spark, data_dir, verify=True)
+    hr.keeps_spells = True
     refresh_domain(hr, Store(spark, output_root or new_folder(spark, hr.name)))
     return privacy.serve_by_role(hr, roles)

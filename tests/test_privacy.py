@@ -11,7 +11,7 @@ from martloom.plans.workforce import privacy, queries
 from martloom.plans.workforce.models import Workforce
 from martloom.plans.workforce.policy import RAW_TAGS, access_of, model_tags
 from tests.messy import messy_tables
-from tests.support import bag, frame, scratch_files, sql_result, write_tables
+from tests.support import assert_matches_sql, bag, frame, plan_of, scratch_files, sql_result, write_tables
 
 
 @pytest.mark.parametrize(
@@ -98,3 +98,12 @@ def test_extract_files_hold_tags_but_no_pay(spark, messy_dir, tmp_path):
         stored = pq.read_table(file)
         assert stored["salary_amount"].null_count == stored["bonus_target_pct"].null_count == stored.num_rows
         assert column_tags(spark.read.parquet(str(file))).keys() == {"salary_amount", "bonus_target_pct"}
+
+
+def test_views_of_spells_do_not_repeat_the_joins_of_the_refresh(spark, messy_dir):
+    queries.hr_models_masked_by_role(spark, messy_dir, roles=["owner", "intern"])
+    for model in ("employee_job_history", "employee_comp_history"):
+        clear, masked = spark.table(f"owner_{model}"), spark.table(f"intern_{model}")
+        assert "Exchange" not in plan_of(clear) + plan_of(masked)
+        assert_matches_sql(clear, messy_dir, model)
+        assert {row.first_name for row in masked.collect()} - {None} == {"****"}
